@@ -1,11 +1,11 @@
-"""Submitting independent Spark actions together, so that one's last tasks do not idle the cluster."""
+"""Keeping the cluster's cores busy."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -18,3 +18,17 @@ def run_together(spark: SparkSession, action: Callable[[Item], Result], items: I
     with ThreadPoolExecutor(_MAX_THREADS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out a scan with too few splits for the cores, ahead of costly work on each row.
+
+    A large table has splits to spare and is left as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
+def before_fan_out(totals: DataFrame) -> DataFrame:
+    """Deal out aggregated rows that are about to be multiplied; Spark would size tasks by their present bulk."""
+    return totals.repartition(totals.sparkSession.sparkContext.defaultParallelism)

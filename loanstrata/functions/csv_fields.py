@@ -7,6 +7,8 @@ and doubled quotes. Any other quote, like a backslash, is an ordinary character.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loanstrata.functions.sql import identifier, literal, literals
+
 # Whole fields that mean "no value", whether quoted or not.
 NULL_WORDS = (
     "",
@@ -44,7 +46,7 @@ def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
 
 def is_blank(record: Column) -> Column:
     """Whether a line holds nothing but spaces and tabs."""
-    return F.btrim(record, F.lit(" \t\r")) == ""
+    return F.ltrim(record, F.lit(" \t\r")) == ""
 
 
 def split_fields(record: Column) -> Column:
@@ -53,12 +55,23 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ","))
 
 
-def unquote(field: Column) -> Column:
+def unquote(column: str) -> Column:
     """The text that a field stands for."""
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    return F.expr(_unquoted(identifier(column)))
+
+
+def unquote_all(column: str) -> Column:
+    """`unquote` for an array of fields."""
+    return F.expr(f"transform({identifier(column)}, field -> {_unquoted('field')})")
+
+
+def _unquoted(field: str) -> str:
+    quote, doubled = literal('"'), literal('""')
+    inner = f"replace(substring({field}, 2, length({field}) - 2), {doubled}, {quote})"
+    return f"if(startswith({field}, {quote}), {inner}, {field})"
 
 
-def null_word_to_null(text: Column) -> Column:
+def null_word_to_null(column: str) -> Column:
     """Null for any of the `NULL_WORDS`, and otherwise the text exactly as it is."""
-    return F.when(~text.isin(*NULL_WORDS), text)
+    text = identifier(column)
+    return F.expr(f"if({text} IN ({literals(NULL_WORDS)}), NULL, {text})")

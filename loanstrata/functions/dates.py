@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loanstrata.functions.text import padded
+from loanstrata.functions.sql import identifier, literal
+from loanstrata.functions.text import WHITE_SPACE, padded
 
 _MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 _MONTH_YEAR_PATTERN = padded(f"(?i:{'|'.join(_MONTH_NAMES)})-(?!0000)[0-9]{{4}}")
@@ -14,16 +15,17 @@ MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
-def is_month_year(text: Column) -> Column:
+def is_month_year(column: str) -> Column:
     """Whether the text, once stripped, reads like `Jan-2015` in any case."""
-    return text.rlike(_MONTH_YEAR_PATTERN)
+    return F.expr(f"{identifier(column)} RLIKE {literal(_MONTH_YEAR_PATTERN)}")
 
 
-def parse_month_year(stripped: Column) -> Column:
-    """Read stripped text like `Jan-2015` as the first day of that month; anything else is null."""
-    month = F.find_in_set(F.lower(F.substring(stripped, 1, 3)), F.lit(",".join(_MONTH_NAMES)))
-    year = F.substring(stripped, 5, 4).cast("int")
-    return F.when(is_month_year(stripped), F.make_date(year, month, F.lit(1)))
+def parse_month_year(column: str) -> Column:
+    """Read text that `is_month_year` as the first day of that month; anything else is null."""
+    text = identifier(column)
+    stripped = f"if(octet_length({text}) = 8, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
+    month = f"find_in_set(lower(substring({stripped}, 1, 3)), {literal(','.join(_MONTH_NAMES))})"
+    return F.when(is_month_year(column), F.expr(f"make_date(int(substring({stripped}, 5)), {month}, 1)"))
 
 
 def month_index(day: Column | date) -> Column:

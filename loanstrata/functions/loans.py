@@ -10,12 +10,12 @@ from loanstrata.schema import EMPLOYMENT_YEARS, RISK_BANDS, STATUS_OUTCOMES
 _DAYS_PER_HISTORY_MONTH = 30
 
 
-def loan_key(loan_id: Column) -> Column:
+def loan_key() -> Column:
     """What identifies a loan across tables: its stripped id. A null or blank id gives no key."""
-    return strip_to_null(loan_id)
+    return strip_to_null("id")
 
 
-def outcome_flag(status: Column) -> Column:
+def outcome_flag(status: Column | str) -> Column:
     """1 for the stripped status of a defaulted loan, 0 for a repaid one and null for any other."""
     return look_up(status, STATUS_OUTCOMES).cast("tinyint")
 
@@ -25,19 +25,19 @@ def is_in_arrears(status: Column) -> Column:
     return (status == "In Grace Period") | status.startswith("Late")
 
 
-def employment_years(label: Column) -> Column:
+def employment_years(label: str) -> Column:
     """Whole years from 0 to 10 for a label like `3 years`; null for an unknown label."""
     return look_up(label, EMPLOYMENT_YEARS).cast("tinyint")
 
 
-def credit_history_months(first_credit: Column, issued: Column) -> Column:
+def credit_history_months(first_credit: str, issued: str) -> Column:
     """The age of the borrower's credit at issue, in months of 30 days; it may be negative."""
     return F.rint(F.datediff(issued, first_credit) / _DAYS_PER_HISTORY_MONTH).try_cast("smallint")
 
 
-def score_midpoint(low: Column, high: Column) -> Column:
+def score_midpoint(low: str, high: str) -> Column:
     """The middle of a credit score range."""
-    return ((low.cast("double") + high) / 2).cast("float")
+    return ((F.col(low).cast("double") + F.col(high)) / 2).cast("float")
 
 
 def risk_band(score: Column) -> Column:

@@ -16,26 +16,27 @@ HEADLINE_AMOUNTS = ("funded_amnt", "int_rate", "loan_amnt")
 
 def partial_totals(*amounts: str) -> list[Column]:
     """Aggregates over silver rows: `loans`, `defaults`, and each amount's `_sum` and `_count`."""
-    return [
-        F.count("id").alias("loans"),
-        F.sum("is_default").alias("defaults"),
-        *[F.sum(F.col(name).cast("double")).alias(f"{name}_sum") for name in amounts],
-        *[F.count(name).alias(f"{name}_count") for name in amounts],
-    ]
+    totals = ["count(id) AS loans", "sum(is_default) AS defaults"]
+    for name in amounts:
+        totals += [f"sum(double({name})) AS {name}_sum", f"count({name}) AS {name}_count"]
+    return [F.expr(total) for total in totals]
 
 
 def partial_totals_of_tallies(*amounts: str) -> list[Column]:
     """`partial_totals` and `rows`, from tallies of the amounts that are split by `has_id` and `is_default`."""
-    column, value, rows = F.col("column"), F.col("value"), F.col("rows")
+
+    def added(what: str, amount: str, condition: str = "true") -> str:
+        return f"sum(if(column = '{amount}' AND {condition}, {what}, 0))"
+
     # Every loan is tallied once for each amount, so any one amount counts the loans.
-    once = column == amounts[0]
-    return [
-        sum_where(once, rows).alias("rows"),
-        sum_where(once & F.col("has_id"), rows).alias("loans"),
-        sum_where(once & is_defaulted(), rows).alias("defaults"),
-        *[sum_where(column == name, value * rows).alias(f"{name}_sum") for name in amounts],
-        *[sum_where((column == name) & value.isNotNull(), rows).alias(f"{name}_count") for name in amounts],
-    ]
+    totals = {
+        "rows": added("rows", amounts[0]),
+        "loans": added("rows", amounts[0], "has_id"),
+        "defaults": added("rows", amounts[0], "is_default = 1"),
+        **{f"{name}_sum": added("value * rows", name) for name in amounts},
+        **{f"{name}_count": added("rows", name, "value IS NOT NULL") for name in amounts},
+    }
+    return [F.expr(f"{total} AS {name}") for name, total in totals.items()]
 
 
 def loan_count() -> Column:

@@ -3,10 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loanstrata.functions.sql import identifier
 
-def nan_to_null(number: Column) -> Column:
+
+def nan_to_null(column: str) -> Column:
     """Turn NaN into null, so that it cannot poison a sum."""
-    return F.when(~F.isnan(number), number)
+    return F.expr(f"nanvl({identifier(column)}, NULL)")
 
 
 def clamp(number: Column, low: float, high: float) -> Column:

@@ -1,10 +1,14 @@
-"""Stripping text and reading numbers out of it."""
+"""Stripping text and reading numbers out of it. The functions take the name of a column."""
 
 from collections.abc import Mapping
+from itertools import chain
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loanstrata.functions.sql import identifier, literal, literals
+
 # Every character that `str.isspace` accepts; the last of them is U+3000.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 # The same characters as a regular expression class.
@@ -18,48 +22,53 @@ def padded(pattern: str) -> str:
     return rf"^{SPACE_PATTERN}*+({pattern}){SPACE_PATTERN}*+\z"
 
 
-def strip(text: Column) -> Column:
+def strip(column: str) -> Column:
     """Remove outer Unicode white space.
 
     Nearly all values start and end with a printable ASCII byte. They skip the search through the
-    white space characters, which makes a scan of text columns about three times as fast.
+    white space characters, which makes a scan of text columns almost three times as fast.
     """
-    last_byte = F.substring(text.cast("binary"), -1, 1)
-    is_bare = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
-    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    text = identifier(column)
+    last_byte = f"string(substring(binary({text}), -1))"
+    is_bare = f"{text} >= '!' AND {text} <= '~' AND {last_byte} >= '!' AND {last_byte} <= '~'"
+    return F.expr(f"if({is_bare}, {text}, btrim({text}, {literal(WHITE_SPACE)}))")
 
 
-def strip_to_null(text: Column) -> Column:
+def strip_to_null(column: str) -> Column:
     """Like `strip`, but a blank value becomes null."""
-    return F.nullif(strip(text), F.lit(""))
+    return F.nullif(strip(column), F.lit(""))
 
 
-def fold_title(text: Column) -> Column:
+def fold_title(column: str) -> Column:
     """Lower-case A to Z and turn each run of white space into one space."""
-    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    return F.regexp_replace(F.translate(text, upper, upper.lower()), f"{SPACE_PATTERN}+", " ")
+    return F.regexp_replace(F.translate(column, ascii_uppercase, ascii_lowercase), f"{SPACE_PATTERN}+", " ")
 
 
-def parse_decimal(text: Column) -> Column:
-    """Read a decimal number as a float; anything else, or a number too large, is null.
+def parse_decimal(column: str) -> Column:
+    """Read a decimal number, perhaps within spaces, as a float; anything else, or too large, is null.
 
     A bare cast would also accept Java's own forms, such as `10d`, `0x1p3` and `Infinity`.
     """
-    number = F.nullif(F.regexp_extract(text, padded(_DECIMAL_PATTERN), 1), F.lit("")).try_cast("float")
-    infinity = F.lit(float("inf")).cast("float")
-    return F.nullif(F.nullif(number, infinity), -infinity)
+    text, pattern = identifier(column), literal(rf"^ *+{_DECIMAL_PATTERN} *+\z")
+    return F.expr(f"if({text} RLIKE {pattern}, {_finite_float(text)}, NULL)")
+
+
+def parse_percentage(column: str) -> Column:
+    """Read `10.5%`, `10.5` or the number 10.5 as the float 10.5; anything else is null."""
+    text = f"replace(string({identifier(column)}), '%')"
+    return F.expr(_finite_float(f"regexp_extract({text}, {literal(padded(_DECIMAL_PATTERN))}, 1)"))
 
 
-def parse_percentage(value: Column) -> Column:
-    """Read `10.5%`, `10.5` or the number 10.5 as the float 10.5."""
-    return parse_decimal(F.replace(value.cast("string"), F.lit("%")))
+def _finite_float(text: str) -> str:
+    """The remainder by infinity leaves a finite number as it is, and makes an infinite one NaN."""
+    return f"nanvl(try_cast({text} AS float) % float('inf'), NULL)"
 
 
-def first_integer(text: Column) -> Column:
+def first_integer(column: str) -> Column:
     """The first run of digits as a smallint; null if there is none or it does not fit."""
-    return F.regexp_substr(text, F.lit("[0-9]+")).try_cast("smallint")
+    return F.expr(f"try_cast(regexp_extract({identifier(column)}, '[0-9]+', 0) AS smallint)")
 
 
-def look_up(key: Column, table: Mapping) -> Column:
+def look_up(key: Column | str, table: Mapping) -> Column:
     """Translate a value by a short fixed table; null if it is not listed."""
-    return F.try_element_at(F.create_map(*[F.lit(item) for entry in table.items() for item in entry]), key)
+    return F.try_element_at(F.expr(f"map({literals(chain.from_iterable(table.items()))})"), key)

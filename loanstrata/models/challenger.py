@@ -8,7 +8,7 @@ from loanstrata.functions.numbers import logistic
 from loanstrata.models.scorecard import Scorecard, fit_scorecard
 from loanstrata.plans.cleaning import reads
 from loanstrata.plans.lake import Lake
-from loanstrata.sources.storage import materialize
+from loanstrata.sources.storage import materialize, write_dataset
 
 NUMBERS = (
     "int_rate",
@@ -70,35 +70,33 @@ def load(spark: SparkSession, lake: Lake) -> Scorecard:
 
 
 @reads("id", "issue_d", *train.columns)
-def score_held_out(silver: DataFrame, card: Scorecard) -> DataFrame:
-    """The held-out settled loans with their outcome and their predicted `default_probability`."""
+def score_held_out(silver: DataFrame, lake: Lake) -> DataFrame:
+    """Store the held-out settled loans with their outcome and the stored model's `default_probability`."""
+    chance = logistic(load(silver.sparkSession, lake).log_odds()).alias("default_probability")
     held_out = _with_burden(silver.where(is_settled() & _is_held_out()))
-    return held_out.select("id", "issue_d", "int_rate", "is_default", logistic(card.log_odds()).alias("default_probability"))
+    return write_dataset(held_out.select("id", "issue_d", "int_rate", "is_default", chance), lake.gold("held_out"))
 
 
 @reads("id", "issue_d", "sub_grade", "is_default", *_INPUTS)
-def risk_reasons(silver: DataFrame, card: Scorecard, reasons: int = 3) -> DataFrame:
-    """Every open loan's `default_probability` and the attributes that raise it most.
+def explain_open_loans(silver: DataFrame, lake: Lake, reasons: int = 3) -> DataFrame:
+    """Store every open loan's `default_probability` and the attributes that raise it most.
 
     `reason_n` names an attribute and `effect_n` gives the log odds that it adds, against the average
     training loan. A loan with fewer attributes against it has nulls in the remaining places.
     """
-    loan = ["id", "issue_d", "sub_grade"]
-    points = _with_burden(silver.where(is_active())).select(*loan, *[one.score().alias(one.name) for one in card.attributes])
-    names = [one.name for one in card.attributes]
-    effects = [F.struct(F.col(name).alias("effect"), F.lit(name).alias("reason")) for name in names if name not in _NOT_A_REASON]
-    ranked = points.select(
-        *loan,
-        logistic(sum(map(F.col, names), F.lit(card.base))).alias("default_probability"),
-        F.sort_array(F.array(*effects), asc=False).alias("ranked"),
-    )
-    entries = {place + 1: F.get("ranked", place) for place in range(reasons)}
-    return ranked.select(
-        *loan,
-        "default_probability",
-        *[
-            F.when(entry.effect > 0, entry[field]).alias(f"{field}_{place}")
-            for place, entry in entries.items()
-            for field in ("reason", "effect")
-        ],
+    card, loan = load(silver.sparkSession, lake), ["id", "issue_d", "sub_grade"]
+    points = {one.name: one.score() for one in card.attributes}
+    effects = [f"struct({name} AS effect, '{name}' AS reason)" for name in points if name not in _NOT_A_REASON]
+    places = [
+        f"if(get(ranked, {place}).effect > 0, get(ranked, {place}).{field}, NULL) AS {field}_{place + 1}"
+        for place in range(reasons)
+        for field in ("reason", "effect")
+    ]
+    explained = (
+        _with_burden(silver.where(is_active()))
+        .withColumns(points)
+        .withColumn("default_probability", logistic(card.base + F.expr(" + ".join(points))))
+        .withColumn("ranked", F.sort_array(F.array(*map(F.expr, effects)), asc=False))
+        .selectExpr(*loan, "default_probability", *places)
     )
+    return write_dataset(explained, lake.gold("risk_reasons"))

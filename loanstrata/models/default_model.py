@@ -54,7 +54,8 @@ def with_default_probability(silver: DataFrame, model: LinearModel) -> DataFrame
 def score_open_loans(silver: DataFrame, lake: Lake) -> DataFrame:
     """Score every open loan with the stored model, and overwrite the score table."""
     scored = with_default_probability(silver.where(is_active()), load(silver.sparkSession, lake))
-    return write_dataset(scored.select("id", "issue_d", "sub_grade", "default_probability"), lake.gold("default_scores"))
+    scores = scored.select("id", "issue_d", "sub_grade", "default_probability")
+    return write_dataset(scores, lake.gold("default_scores"))
 
 
 @reads("issue_year", "is_default", *FEATURE_INPUTS)
@@ -67,7 +68,7 @@ def backtest(silver: DataFrame, years: Sequence[int] = BACKTEST_YEARS) -> DataFr
 
     models = dict(zip(years, run_together(silver.sparkSession, fit_before, years), strict=True))
     log_odds = F.coalesce(*[F.when(year == test_year, model.prediction()) for test_year, model in models.items()])
-    training_rows = look_up(F.col("test_year"), {test_year: model.training_rows for test_year, model in models.items()})
+    training_rows = look_up("test_year", {test_year: model.training_rows for test_year, model in models.items()})
     chance = F.col("chance")
     return (
         rows.withColumn("chance", logistic(log_odds))

@@ -51,7 +51,7 @@ class LinearModel:
 
 
 def _labelled(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    return rows.select(array_to_vector(F.array(*features)).alias("features"), F.col(label).cast("double").alias("label"))
+    return rows.select(array_to_vector(F.array(*features)).alias("features"), F.col(label).alias("label"))
 
 
 def _from_fit(fit, features: Sequence[str], training_rows: int) -> LinearModel:

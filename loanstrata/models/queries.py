@@ -1,7 +1,10 @@
 """The models, trained on the tables in a folder and stored in a fresh lake."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from loanstrata.concurrency import spread
 from loanstrata.models import challenger, default_model, recovery_model, segments
 from loanstrata.plans.cleaning import clean_loans
 from loanstrata.plans.lake import Lake
@@ -33,14 +36,14 @@ def default_challenger_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_risk_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store the challenger, then name what raises each open loan's risk."""
-    return _with_challenger(spark, data_dir, challenger.risk_reasons)
+    return _with_challenger(spark, data_dir, challenger.explain_open_loans)
 
 
-def _with_challenger(spark: SparkSession, data_dir: str, use) -> DataFrame:
+def _with_challenger(spark: SparkSession, data_dir: str, use: Callable[..., DataFrame]) -> DataFrame:
     columns = list(dict.fromkeys([*challenger.train.columns, *use.columns]))
-    silver, lake = clean_loans(read_bronze(spark, data_dir), columns), Lake.fresh(spark)
+    silver, lake = clean_loans(spread(read_bronze(spark, data_dir)), columns), Lake.fresh(spark)
     challenger.train(silver, lake)
-    return use(silver, challenger.load(spark, lake))
+    return use(silver, lake)
 
 
 def recovery_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:

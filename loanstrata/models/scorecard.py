@@ -6,17 +6,18 @@ logistic regression gives each level its points. Because the points just add up,
 score exactly.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass, replace
+from itertools import chain
 
 import numpy as np
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanstrata.functions.numbers import or_zero
+from loanstrata.functions.sql import identifier, literal, literals
 from loanstrata.operators.columns import unpivot_as
 from loanstrata.sources import storage
 from loanstrata.sources.tables import small_table
@@ -42,17 +43,17 @@ class Attribute:
 
     def level(self) -> Column:
         """A row's level; never null."""
-        value = F.col(self.name)
-        if self.labels is not None:
-            return or_zero(F.array_position(F.lit(list(self.labels)).cast("array<string>"), value.cast("string")))
-        level = F.when(value.isNull(), 0)
-        for number, edge in enumerate(self.edges, start=1):
-            level = level.when(value <= edge, number)
-        return level.otherwise(len(self.edges) + 1)
+        value = identifier(self.name)
+        if self.labels is None:
+            tests = [*(f"{value} <= {literal(edge)}" for edge in self.edges), f"{value} IS NOT NULL"]
+        else:
+            tests = [f"string({value}) = {literal(label)}" for label in self.labels]
+        branches = " ".join(f"WHEN {test} THEN {number}" for number, test in enumerate(tests, start=1))
+        return F.expr(f"CASE {branches} ELSE 0 END" if tests else "0")
 
     def score(self) -> Column:
         """A row's points: how much this attribute raises its log odds above the training average."""
-        return F.lit(list(self.points))[self.level().cast("int")]
+        return F.get(F.expr(f"array({literals(self.points)})"), self.level())
 
 
 @dataclass(frozen=True)
@@ -112,27 +113,19 @@ def _common_labels(rows: DataFrame, categories: Sequence[str], min_rows: float)
 
 
 def _fit_points(rows: DataFrame, attributes: Sequence[Attribute], label: str, penalty: float) -> Scorecard:
-    # The encoder insists on two levels; stating their number spares it a scan.
-    sizes = [max(one.level_count, 2) for one in attributes]
-    levels = [
-        one.level().cast("double").alias(one.name, metadata={"ml_attr": {"type": "nominal", "num_vals": size}})
-        for one, size in zip(attributes, sizes, strict=True)
-    ]
-    names = [one.name for one in attributes]
-    encoded = [f"{name}_levels" for name in names]
-    training = rows.select(*levels, label)
-    stages = [
-        OneHotEncoder(inputCols=names, outputCols=encoded, dropLast=False),
-        VectorAssembler(inputCols=encoded, outputCol="features"),
-        LogisticRegression(labelCol=label, regParam=penalty, standardization=False, tol=1e-5),
-    ]
-    fit = Pipeline(stages=stages).fit(training).stages[-1]
-
-    weights = np.split(fit.coefficients.toArray(), np.cumsum(sizes)[:-1])
-    raw = [replace(one, points=points.tolist()) for one, points in zip(attributes, weights, strict=True)]
-    averages = rows.agg(*[F.avg(one.score()) for one in raw]).first()
-    centred = [
-        replace(one, points=[points - average for points in one.points])
-        for one, average in zip(raw, averages, strict=True)
-    ]
-    return Scorecard(fit.intercept + sum(averages), centred)
+    tokens = F.array(*[F.concat(F.lit(f"{one.name}="), one.level().cast("string")) for one in attributes])
+    training = storage.materialize(rows.select(tokens.alias("tokens"), label), "scorecard-levels")
+    vocabulary = {one.name: [f"{one.name}={level}" for level in range(one.level_count)] for one in attributes}
+    encoder = CountVectorizerModel.from_vocabulary(list(chain(*vocabulary.values())), "tokens", "features")
+    solver = LogisticRegression(labelCol=label, regParam=penalty, standardization=False, tol=1e-5)
+    fit = solver.fit(encoder.transform(training))
+
+    weights = dict(zip(chain(*vocabulary.values()), fit.coefficients.toArray().tolist(), strict=True))
+    seen = Counter(dict(training.select(F.explode("tokens").alias("token")).groupBy("token").count().collect()))
+    base, centred = fit.intercept, []
+    for one in attributes:
+        points = np.array([weights[token] for token in vocabulary[one.name]])
+        average = float(np.average(points, weights=[seen[token] for token in vocabulary[one.name]]))
+        centred.append(replace(one, points=(points - average).tolist()))
+        base += average
+    return Scorecard(base, centred)

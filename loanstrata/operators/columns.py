@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 
 from loanstrata.functions.numbers import nan_to_null
+from loanstrata.functions.sql import identifier
 from loanstrata.functions.text import strip
 
 
@@ -15,9 +16,9 @@ def columns_of_type(table: DataFrame, *types: type[DataType]) -> list[str]:
     return [field.name for field in table.schema if isinstance(field.dataType, types)]
 
 
-def apply_to(table: DataFrame, columns: Sequence[str], rule: Callable[[Column], Column]) -> DataFrame:
-    """Replace each of the columns that the table has by `rule(column)`."""
-    return table.withColumns({name: rule(F.col(name)) for name in columns if name in table.columns})
+def apply_to(table: DataFrame, columns: Sequence[str], rule: Callable[[str], Column]) -> DataFrame:
+    """Replace each of the columns that the table has by `rule(name)`."""
+    return table.withColumns({name: rule(name) for name in columns if name in table.columns})
 
 
 def select_present(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -54,5 +55,5 @@ def stack(table: DataFrame, keep: Sequence[str], label: str, rows: Mapping[str,
 
 def unpivot_as(table: DataFrame, keep: Sequence[str], columns: Sequence[str], label: str, kind: str) -> DataFrame:
     """One row per input row and column: its name in `label`, and its `value` cast to `kind`."""
-    values = [F.col(name).cast(kind).alias(name) for name in columns]
+    values = [F.expr(f"CAST({name} AS {kind}) AS {name}") for name in map(identifier, columns)]
     return table.unpivot(list(keep), values, label, "value")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FloatType, IntegralType, NumericType, StructType
 
+from loanstrata.functions.sql import identifier, literal
 from loanstrata.operators import medians
 from loanstrata.operators.columns import columns_of_type
 from loanstrata.operators.medians import ColumnSummary
@@ -63,9 +64,12 @@ def _as_stored(median: float, kind: DataType) -> float:
 
 def apply_fills(table: DataFrame, fills: Mapping[str, float]) -> DataFrame:
     """Replace nulls by known fill values. This looks at one row at a time, so it works on streams."""
-    return table.withColumns(
-        {name: F.coalesce(name, F.lit(fills[name]).cast(kind)) for name, kind in table.dtypes if name in fills}
-    )
+    filled = {
+        name: F.expr(f"coalesce({identifier(name)}, CAST({literal(fills[name])} AS {kind}))")
+        for name, kind in table.dtypes
+        if name in fills
+    }
+    return table.withColumns(filled)
 
 
 def fill_with_medians(table: DataFrame, policy: FillPolicy = FillPolicy()) -> DataFrame:

@@ -54,7 +54,7 @@ def _follow(states: DataFrame, moves: DataFrame, steps: int) -> DataFrame:
         moved = (
             moves.join(chances, F.col("destination") == F.col("state"))
             .groupBy(F.col("source").alias("state"))
-            .agg(F.sum(F.col("share") * F.col("within")).alias("soon"), F.sum(F.col("jump") * F.col("ever")).alias("late"))
+            .agg(F.expr("sum(share * within) AS soon"), F.expr("sum(jump * ever) AS late"))
         )
         updated = chances.join(moved, "state", "left").select(
             "state",

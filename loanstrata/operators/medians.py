@@ -8,12 +8,13 @@ A cell with a single value ends the search, so coarse columns take one scan and
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanstrata.functions.numbers import leading_bits, sum_where
+from loanstrata.functions.numbers import leading_bits
+from loanstrata.functions.sql import identifier, literals
 from loanstrata.functions.text import look_up
-from loanstrata.operators.columns import unpivot_as
+from loanstrata.session import WIDE_ROW_SETTINGS, with_defaults
 
 # How many leading binary digits successive scans tell apart. A float has 24 and a double 53.
 _SCAN_BITS = (12, 24, 36, 48, 53)
@@ -29,6 +30,7 @@ class ColumnSummary:
 
 
 MedianWanted = Callable[[int, int], bool]
+# Gives the `value`s of some columns with their number of `rows`; `slot` is the column's place in the list.
 ValueSource = Callable[[Sequence[str]], DataFrame]
 
 
@@ -39,7 +41,8 @@ def exact_summaries(table: DataFrame, columns: Sequence[str], wanted: MedianWant
     """
 
     def values_of(names: Sequence[str]) -> DataFrame:
-        return unpivot_as(table, [], names, "column", "double").withColumn("rows", F.lit(1))
+        numbers = ", ".join(f"double({identifier(name)})" for name in names)
+        return table.selectExpr(f"posexplode(array({numbers})) AS (slot, value)", "1 AS rows")
 
     return _search(values_of, columns, wanted)
 
@@ -48,7 +51,12 @@ def exact_summaries_of_counts(
     counts: DataFrame, columns: Sequence[str], wanted: MedianWanted
 ) -> dict[str, ColumnSummary]:
     """Like `exact_summaries`, from a table that gives the `rows` for each `column` and `value`."""
-    return _search(lambda names: counts.where(F.col("column").isin(list(names))), columns, wanted)
+
+    def values_of(names: Sequence[str]) -> DataFrame:
+        slot = look_up("column", {name: position for position, name in enumerate(names)})
+        return counts.where(F.col("column").isin(*names)).select(slot.alias("slot"), "value", "rows")
+
+    return _search(values_of, columns, wanted)
 
 
 def approximate_summaries(
@@ -68,56 +76,59 @@ def approximate_summaries(
 
 def _search(values_of: ValueSource, columns: Sequence[str], wanted: MedianWanted) -> dict[str, ColumnSummary]:
     summaries = dict.fromkeys(columns, ColumnSummary(0, 0, None))
-    pending: dict[str, Row | None] = dict.fromkeys(columns)
+    names, ranges = list(columns), []
     for bits in _SCAN_BITS:
-        if not pending:
+        if not names:
             break
-        middles = _middle_cells(values_of(list(pending)), _cell(pending, bits)).collect()
-        pending = {}
-        for found in middles:
-            if not (found.present and wanted(found.nulls, found.present)):
-                summaries[found.column] = ColumnSummary(found.nulls, found.present, None)
-            elif found.low == found.high or found.cells == 2:
-                summaries[found.column] = ColumnSummary(found.nulls, found.present, (found.low + found.high) / 2)
+        values, undecided = values_of(names), {}
+        with with_defaults(values.sparkSession, WIDE_ROW_SETTINGS):
+            middles = _middle_cells(values, _cell(bits, ranges)).collect()
+        for slot, nulls, present, cells, low, high in middles:
+            if not (present and wanted(nulls, present)):
+                summaries[names[slot]] = ColumnSummary(nulls, present, None)
+            elif low == high or cells == 2:
+                summaries[names[slot]] = ColumnSummary(nulls, present, (low + high) / 2)
             else:
-                pending[found.column] = found
+                undecided[names[slot]] = (low, high)
+        names, ranges = list(undecided), list(undecided.values())
     return summaries
 
 
-def _cell(pending: dict[str, Row | None], bits: int) -> Column:
-    """Histogram cells: fine within the range still in question, and one on either side of it."""
+def _cell(bits: int, ranges: Sequence[tuple[float, float]]) -> Column:
+    """Histogram cells: fine within each slot's range, if it has one yet, and one on either side of it."""
     value = F.col("value")
     cell = value if bits == _SCAN_BITS[-1] else leading_bits(value, bits)
-    if None in pending.values():
+    if not ranges:
         return cell
-    low = look_up(F.col("column"), {name: found.low for name, found in pending.items()})
-    high = look_up(F.col("column"), {name: found.high for name, found in pending.items()})
+    low, high = (F.expr(f"array({literals(ends)})[slot]") for ends in zip(*ranges, strict=True))
     return F.when(value < low, float("-inf")).when(value > high, float("inf")).otherwise(cell)
 
 
 def _middle_cells(values: DataFrame, cell: Column) -> DataFrame:
-    """One row per column, with bounds `low` and `high` on its middle two values.
+    """One row per slot: `nulls`, `present`, and bounds `low` and `high` on its middle two values.
 
     If those two fall into different `cells`, they are the last value of one and the first of the
     next, so the bounds are the values themselves.
     """
-    histogram = values.groupBy("column", cell.alias("cell")).agg(
-        F.sum("rows").alias("rows"), F.min("value").alias("least"), F.max("value").alias("greatest")
+    histogram = values.groupBy("slot", cell.alias("cell")).agg(
+        *map(F.expr, ["sum(rows) AS rows", "min(value) AS least", "max(value) AS greatest"])
     )
-    by_column = Window.partitionBy("column")
-    present = F.when(F.col("cell").isNotNull(), F.col("rows")).otherwise(0)
-    through = F.sum(present).over(by_column.orderBy("cell"))
-    total = F.sum(present).over(by_column)
-    holds_middle = (present > 0) & total.between(2 * (through - present), 2 * through)
-    edges = F.min(F.when(F.col("middle"), F.col("greatest"))), F.max(F.when(F.col("middle"), F.col("least")))
+    edges = "min(greatest) FILTER (WHERE middle), max(least) FILTER (WHERE middle)"
+    figures = [
+        "sum(rows - present) AS nulls",
+        "sum(present) AS present",
+        "count_if(middle) AS cells",
+        f"least({edges}) AS low",
+        f"greatest({edges}) AS high",
+    ]
     return (
-        histogram.withColumn("middle", holds_middle)
-        .groupBy("column")
-        .agg(
-            sum_where(F.col("cell").isNull(), "rows").alias("nulls"),
-            F.sum(present).alias("present"),
-            F.count_if("middle").alias("cells"),
-            F.least(*edges).alias("low"),
-            F.greatest(*edges).alias("high"),
+        histogram.selectExpr("*", "if(cell IS NULL, 0, rows) AS present")
+        .selectExpr(
+            "*",
+            "sum(present) OVER (PARTITION BY slot ORDER BY cell ROWS UNBOUNDED PRECEDING) AS through",
+            "sum(present) OVER (PARTITION BY slot) AS total",
         )
+        .selectExpr("*", "present > 0 AND 2 * (through - present) <= total AND total <= 2 * through AS middle")
+        .groupBy("slot")
+        .agg(*map(F.expr, figures))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loanstrata.functions.numbers import rounded_percent
+from loanstrata.functions.sql import identifier
 from loanstrata.operators.columns import nans_to_nulls, unpivot_as
 from loanstrata.operators.ordered import number_distinct
 
@@ -13,7 +14,7 @@ _ROWS = "_rows"
 
 
 def _presence_counts(table: DataFrame) -> list[Column]:
-    return [F.count("*").alias(_ROWS), *[F.count(name).alias(name) for name in table.columns]]
+    return [F.count("*").alias(_ROWS), *[F.expr(f"count({name}) AS {name}") for name in map(identifier, table.columns)]]
 
 
 def null_counts(table: DataFrame) -> DataFrame:

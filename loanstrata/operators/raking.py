@@ -13,10 +13,8 @@ def rake(cells: DataFrame, keys: Sequence[str], dimensions: Sequence[str], sweep
     dimensions must have few values: a group's cells are gathered in an array, so that all sweeps run
     in one expression and not in a job each.
     """
-    margins = [
-        F.struct(F.col(name).cast("string").alias("value"), F.sum("rows").over(Window.partitionBy(name)).alias("target"))
-        for name in dimensions
-    ]
+    targets = {name: F.sum("rows").over(Window.partitionBy(name)).alias("target") for name in dimensions}
+    margins = [F.struct(F.col(name).cast("string").alias("value"), target) for name, target in targets.items()]
     groups = (
         cells.withColumn("margins", F.array(*margins))
         .groupBy(*keys)

@@ -2,17 +2,16 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from datetime import UTC, datetime
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanstrata.concurrency import run_together
-from loanstrata.functions.numbers import or_zero, sum_or_zero
-from loanstrata.operators.columns import narrow_doubles, select_present
+from loanstrata.functions.numbers import sum_or_zero
+from loanstrata.operators.columns import nans_to_nulls, narrow_doubles, select_present
 from loanstrata.operators.profiling import NullWatch
+from loanstrata.plans import lineage
 from loanstrata.plans.lake import Lake
 from loanstrata.schema import BRONZE_COLUMNS
 from loanstrata.sources import csv_files, exports, storage
@@ -24,12 +23,6 @@ log = logging.getLogger(__name__)
 # How many records a development run ingests.
 DEVELOPMENT_SAMPLE_SIZE = 200_000
 
-LINEAGE_SCHEMA = (
-    "ingested_at timestamp, source_file string, rows bigint, columns array<string>, "
-    "sample_size bigint, bronze_parquet string"
-)
-FILE_LINEAGE_SCHEMA = f"{LINEAGE_SCHEMA}, file_name string, missing_columns array<string>, ignored_columns int"
-
 # A first guess at how much of the source a sample needs. A wrong guess costs time, not rows.
 _GUESSED_RECORD_BYTES = 2048
 
@@ -61,32 +54,17 @@ def run_bronze(spark: SparkSession, source: str, lake: Lake, sample_size: int |
     found = csv_files.list_exports(spark, source)
     if not found:
         raise storage.MissingDatasetError(f"The CSV source {source} holds no exports")
-
     if sample_size:
-        found, files, numbered = _read_sample(spark, found, sample_size)
-        loans, counts = numbered, numbered.groupBy("file_id").agg(F.count("*").alias("rows"))
-        numbered = numbered.drop("file_id")
-    else:
-        records = csv_files.read_records(spark, found)
-        files = exports.outline(records)
-        loans, counts, numbered = exports.parse_loans(exports.loan_records(records, files)), files, None
-
-    watch = NullWatch()
-    stored = storage.write_dataset(watch.attach(loans.select(*BRONZE_COLUMNS)), lake.bronze)
-
-    now, sample_size = datetime.now(UTC), sample_size or None
-    per_file = file_lineage(csv_files.export_names(spark, found), files, counts, now, sample_size, lake.bronze)
-    lacking = warn_of_missing_columns(per_file)
-    columns = [name for name in BRONZE_COLUMNS if lacking.get(name, 0) < len(found)]
-    record = small_table(spark, [(now, source, watch.rows, columns, sample_size, lake.bronze)], LINEAGE_SCHEMA)
-    run_together(spark, lambda job: storage.write_records(*job), [(record, lake.lineage), (per_file, lake.file_lineage)])
+        return _ingest_sample(spark, source, found, lake, sample_size)
 
-    log.info("Bronze: %d rows from %d export(s); nulls %s", watch.rows, len(found), watch.nulls)
-    return BronzeReport(stored, watch.rows, watch.nulls, numbered)
+    records = csv_files.read_records(spark, found)
+    files = exports.outline(records)
+    loans = exports.parse_loans(exports.loan_records(records, files))
+    return _store(loans, exports.layouts(csv_files.export_names(spark, found), files), source, lake)
 
 
-def _read_sample(spark: SparkSession, found: Sequence[Entry], size: int) -> tuple[Sequence[Entry], DataFrame, DataFrame]:
-    """Read ever more of the leading exports until they hold `size` records, and number those."""
+def _ingest_sample(spark: SparkSession, source: str, found: Sequence[Entry], lake: Lake, size: int) -> BronzeReport:
+    """Read ever more of the leading exports until they hold `size` records, and store those."""
     starts = list(accumulate((entry.size for entry in found), initial=0))
     budget = size * _GUESSED_RECORD_BYTES
     while True:
@@ -94,76 +72,38 @@ def _read_sample(spark: SparkSession, found: Sequence[Entry], size: int) -> tupl
         records = csv_files.read_records(spark, leading)
         files = exports.outline(records)
         if len(leading) == len(found) or files.agg(sum_or_zero("records")).first()[0] >= size:
-            numbered = exports.parse_loans(exports.first_records(records, files, size), "file_id", "record_no")
-            return leading, files, storage.materialize(numbered, "first-records")
+            break
         budget = 4 * starts[len(leading)]
 
+    first = exports.parse_loans(exports.first_records(records, files, size), "file_id", "record_no")
+    first = storage.materialize(first, "first-records")
+    taken = first.groupBy("file_id").agg(F.count("*").alias("rows"))
+    layouts = exports.layouts(csv_files.export_names(spark, leading), files.drop("rows").join(taken, "file_id", "left"))
+    report = _store(first.select(*BRONZE_COLUMNS), layouts, source, lake, size)
+    return replace(report, numbered=first.drop("file_id"))
 
-def file_lineage(
-    names: DataFrame, files: DataFrame, counts: DataFrame, moment: datetime, sample_size: int | None, target: str
-) -> DataFrame:
-    """One record for each named export, even an empty one, from its outline and its count of `rows`."""
-    wanted = F.lit(list(BRONZE_COLUMNS))
-    return (
-        names.join(exports.layouts(files), "file_id", "left")
-        .join(counts.select("file_id", "rows"), "file_id", "left")
-        .select(
-            F.lit(moment).alias("ingested_at"),
-            "source_file",
-            or_zero("rows").alias("rows"),
-            F.coalesce("columns", F.array()).alias("columns"),
-            F.lit(sample_size).cast("bigint").alias("sample_size"),
-            F.lit(target).alias("bronze_parquet"),
-            "file_name",
-            F.coalesce("missing_columns", wanted).alias("missing_columns"),
-            or_zero("ignored_columns").alias("ignored_columns"),
-        )
-    )
-
-
-def warn_of_missing_columns(per_file: DataFrame) -> dict[str, int]:
-    """Log each bronze column that some exports lack, and return how many exports lack it."""
-    lacking = (
-        per_file.select("file_name", F.explode("missing_columns").alias("column"))
-        .groupBy("column")
-        .agg(F.count("*").alias("files"), F.min("file_name").alias("example"))
-        .collect()
-    )
-    for column, files, example in sorted(lacking):
-        log.warning("Column %s is missing from %d export(s), such as %s", column, files, example)
-    return {row.column: row.files for row in lacking}
-
-
-def stored_lineage(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The one-row record of the last ingestion."""
-    return storage.read_records(spark, lake.lineage, LINEAGE_SCHEMA, "lineage record")
-
-
-def stored_file_lineage(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The rows and columns that each export gave in the last ingestion, so that layout changes show."""
-    return storage.read_records(spark, lake.file_lineage, FILE_LINEAGE_SCHEMA, "lineage record")
-
-
-def conform_extract(extract: DataFrame) -> DataFrame:
-    """Shape an extract that is already a table like bronze: known columns only, doubles as floats.
-
-    Absent columns stay absent; the later layers leave out what depends on them.
+
+def load_extract(extract: DataFrame, source: str, lake: Lake) -> BronzeReport:
+    """Overwrite the bronze layer and its lineage from a table, such as a Parquet extract at `source`.
+
+    Only the bronze columns are kept, with doubles as floats. Absent ones stay absent, and the later
+    layers leave out what depends on them.
     """
-    absent = [name for name in BRONZE_COLUMNS if name not in extract.columns]
-    if absent:
-        log.warning("The extract lacks %s", ", ".join(absent))
-    return narrow_doubles(select_present(extract, BRONZE_COLUMNS))
+    loans = nans_to_nulls(narrow_doubles(select_present(extract, BRONZE_COLUMNS)))
+    missing = [name for name in BRONZE_COLUMNS if name not in loans.columns]
+    ignored = len(extract.columns) - len(loans.columns)
+    layout = (source, source.rpartition("/")[2], extract.count(), loans.columns, missing, ignored)
+    return _store(loans, small_table(extract.sparkSession, [layout], exports.LAYOUT_SCHEMA), source, lake)
 
 
-def load_extract(extract: DataFrame, source: str, lake: Lake) -> BronzeReport:
-    """Overwrite the bronze layer and its lineage from a table, such as a Parquet extract from `source`."""
+def _store(loans: DataFrame, layouts: DataFrame, source: str, lake: Lake, size: int | None = None) -> BronzeReport:
     watch = NullWatch()
-    stored = storage.write_dataset(watch.attach(conform_extract(extract)), lake.bronze)
-    absent = [name for name in BRONZE_COLUMNS if name not in stored.columns]
-    run = (datetime.now(UTC), source, watch.rows, stored.columns, None, lake.bronze)
-    layout = (source.rpartition("/")[2], absent, len(extract.columns) - len(stored.columns))
-    spark = extract.sparkSession
-    storage.write_records(small_table(spark, [run], LINEAGE_SCHEMA), lake.lineage)
-    storage.write_records(small_table(spark, [(*run, *layout)], FILE_LINEAGE_SCHEMA), lake.file_lineage)
+    stored = storage.write_dataset(watch.attach(loans), lake.bronze)
+    lineage.record(lineage.stamp(layouts, lake.bronze, size), source, lake)
     log.info("Bronze: %d rows from %s; nulls %s", watch.rows, source, watch.nulls)
     return BronzeReport(stored, watch.rows, watch.nulls)
+
+
+def stored_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The bronze layer of the last complete ingestion."""
+    return storage.read_dataset(spark, lake.bronze, "bronze layer")

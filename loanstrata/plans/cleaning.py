@@ -10,10 +10,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from loanstrata.functions import dates, loans, text
-from loanstrata.operators.columns import apply_to, columns_of_type, nans_to_nulls, select_present
+from loanstrata.functions import dates, loans, numbers, text
+from loanstrata.operators.columns import nans_to_nulls, select_present
 from loanstrata.operators.imputation import FillPolicy, fill_with_medians
 from loanstrata.schema import (
     BRONZE_COLUMNS,
@@ -31,6 +30,14 @@ class Derivation(NamedTuple):
     rule: Callable[..., Column]
 
 
+PARSERS = {
+    **dict.fromkeys(PERCENTAGE_COLUMNS, text.parse_percentage),
+    **dict.fromkeys(MONTH_COLUMNS, dates.parse_month_year),
+}
+_RULES_BY_TYPE = {"string": text.strip, "float": numbers.nan_to_null, "double": numbers.nan_to_null}
+
+_SCORE_RANGE = ("fico_range_low", "fico_range_high")
+
 DERIVATIONS = {
     "issue_year": Derivation(("issue_d",), lambda day: F.year(day).cast("smallint")),
     "issue_quarter": Derivation(("issue_d",), lambda day: F.quarter(day).cast("tinyint")),
@@ -39,8 +46,8 @@ DERIVATIONS = {
     "emp_length_num": Derivation(("emp_length",), loans.employment_years),
     "term_months": Derivation(("term",), text.first_integer),
     "is_default": Derivation(("loan_status",), loans.outcome_flag),
-    "fico_mid": Derivation(("fico_range_low", "fico_range_high"), loans.score_midpoint),
-    "risk_band": Derivation(("fico_mid",), loans.risk_band),
+    "fico_mid": Derivation(_SCORE_RANGE, loans.score_midpoint),
+    "risk_band": Derivation(_SCORE_RANGE, lambda low, high: loans.risk_band(loans.score_midpoint(low, high))),
 }
 SILVER_COLUMNS = (*BRONZE_COLUMNS, *DERIVATIONS)
 
@@ -60,7 +67,7 @@ def has_status() -> Column:
 
 def has_issue_date() -> Column:
     """Whether a bronze row has a readable month of issue."""
-    return F.col("issue_d").isNotNull() & dates.is_month_year(F.col("issue_d"))
+    return F.col("issue_d").isNotNull() & dates.is_month_year("issue_d")
 
 
 def is_usable() -> Column:
@@ -80,22 +87,16 @@ def unusable_loans(bronze: DataFrame) -> DataFrame:
 
 
 def parse_values(bronze: DataFrame) -> DataFrame:
-    """Strip text, and give percentages and months their types. What cannot be read becomes null."""
-    labels = [name for name in columns_of_type(bronze, StringType) if name not in PERCENTAGE_COLUMNS]
-    return (
-        nans_to_nulls(bronze)
-        .transform(apply_to, labels, text.strip)
-        .transform(apply_to, PERCENTAGE_COLUMNS, text.parse_percentage)
-        .transform(apply_to, MONTH_COLUMNS, dates.parse_month_year)
-    )
+    """Strip text, and give percentages and months their types. NaN and what cannot be read become null."""
+    rules = {name: PARSERS.get(name) or _RULES_BY_TYPE.get(kind) for name, kind in bronze.dtypes}
+    return bronze.withColumns({name: rule(name) for name, rule in rules.items() if rule})
 
 
 def derive_columns(parsed: DataFrame) -> DataFrame:
     """Append each of the `DERIVATIONS` whose inputs are there."""
-    for name, (inputs, rule) in DERIVATIONS.items():
-        if set(inputs) <= set(parsed.columns):
-            parsed = parsed.withColumn(name, rule(*map(F.col, inputs)))
-    return parsed
+    present = set(parsed.columns)
+    derived = {name: rule(*inputs) for name, (inputs, rule) in DERIVATIONS.items() if present.issuperset(inputs)}
+    return parsed.withColumns(derived)
 
 
 def typed_loans(bronze: DataFrame) -> DataFrame:
@@ -106,10 +107,8 @@ def typed_loans(bronze: DataFrame) -> DataFrame:
 
 def bronze_inputs(silver_columns: Sequence[str]) -> list[str]:
     """The bronze columns needed to produce the given silver columns."""
-    needed = {*MANDATORY_COLUMNS, *silver_columns}
-    for name, derivation in reversed(DERIVATIONS.items()):
-        if name in needed:
-            needed.update(derivation.inputs)
+    derived = [DERIVATIONS[name].inputs for name in silver_columns if name in DERIVATIONS]
+    needed = set(MANDATORY_COLUMNS).union(silver_columns, *derived)
     return [name for name in BRONZE_COLUMNS if name in needed]
 
 

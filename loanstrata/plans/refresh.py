@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from loanstrata.functions.numbers import sum_or_zero
 from loanstrata.operators.imputation import FillPolicy
-from loanstrata.plans.bronze import BronzeReport, run_bronze
+from loanstrata.plans.bronze import BronzeReport, run_bronze, stored_bronze
 from loanstrata.plans.gold import run_gold, stored_marts
 from loanstrata.plans.lake import Lake
-from loanstrata.plans.silver import SilverReport, run_silver, stored_bronze, stored_silver
+from loanstrata.plans.silver import SilverReport, run_silver, stored_silver
 
 LAYERS = ("bronze", "silver", "gold")
 

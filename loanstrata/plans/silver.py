@@ -7,12 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from loanstrata.concurrency import spread
 from loanstrata.functions.loans import outcome_flag
 from loanstrata.functions.numbers import sum_or_zero
 from loanstrata.functions.text import strip
 from loanstrata.operators.imputation import FillPolicy, apply_fills, fill_values, measure_gaps
 from loanstrata.operators.profiling import NullWatch
 from loanstrata.plans import cleaning
+from loanstrata.plans.bronze import stored_bronze
 from loanstrata.plans.lake import Lake
 from loanstrata.sources import storage, tables
 
@@ -65,9 +67,10 @@ def load_fills(spark: SparkSession, lake: Lake) -> dict[str, float]:
 
 def write_silver(bronze: DataFrame, lake: Lake, policy: FillPolicy = FillPolicy()) -> SilverReport:
     """Clean bronze rows and overwrite the silver layer. The report is counted during that write."""
+    bronze = spread(bronze)
     fills = store_fills(cleaning.typed_loans(bronze), lake, policy)
 
-    outcome = outcome_flag(strip(F.col("loan_status")))
+    outcome = outcome_flag(strip("loan_status"))
     incoming, outgoing = Observation(), NullWatch()
     watched = bronze.observe(
         incoming, F.count("*").alias("rows"), F.count(outcome).alias("settled"), sum_or_zero(outcome).alias("bad")
@@ -96,11 +99,6 @@ def run_silver(spark: SparkSession, lake: Lake, policy: FillPolicy = FillPolicy(
     return write_silver(stored_bronze(spark, lake), lake, policy)
 
 
-def stored_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The bronze layer of the last complete ingestion."""
-    return storage.read_dataset(spark, lake.bronze, "bronze layer")
-
-
 def stored_silver(spark: SparkSession, lake: Lake) -> DataFrame:
     """The silver layer of the last complete cleaning run."""
     return storage.read_dataset(spark, lake.silver, "silver layer")

@@ -1,23 +1,16 @@
 """Checks of the bronze layer: what cleaning will drop, null or count twice."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanstrata.functions.dates import parse_month_year
 from loanstrata.functions.loans import employment_years, loan_key, outcome_flag
 from loanstrata.functions.numbers import percent
-from loanstrata.functions.text import first_integer, parse_percentage, strip
+from loanstrata.functions.text import first_integer, strip
 from loanstrata.operators.columns import nans_to_nulls, select_present, stack, strip_text
 from loanstrata.plans import cleaning
-from loanstrata.schema import MONTH_COLUMNS, PERCENTAGE_COLUMNS
 from loanstrata.sources.storage import materialize
 
-_PARSERS = {
-    **dict.fromkeys(PERCENTAGE_COLUMNS, parse_percentage),
-    **dict.fromkeys(MONTH_COLUMNS, parse_month_year),
-    "emp_length": employment_years,
-    "term": first_integer,
-}
+_PARSERS = {**cleaning.PARSERS, "emp_length": employment_years, "term": first_integer}
 
 
 def row_reconciliation(bronze: DataFrame) -> DataFrame:
@@ -34,7 +27,7 @@ def row_reconciliation(bronze: DataFrame) -> DataFrame:
 
 def outcome_distribution(bronze: DataFrame) -> DataFrame:
     """Rows per outcome, open ones included, before any is dropped or filled."""
-    outcome = outcome_flag(strip(F.col("loan_status")))
+    outcome = outcome_flag(strip("loan_status"))
     return bronze.groupBy(outcome.alias("is_default")).agg(F.count("*").alias("row_count"))
 
 
@@ -42,12 +35,12 @@ def parse_failures(bronze: DataFrame) -> DataFrame:
     """The values that cleaning turns into null, with their share of the column's non-null values."""
     texts = strip_text(select_present(bronze, list(_PARSERS)))
     failures = {
-        name: {"present": F.col(name).isNotNull(), "value": F.when(_PARSERS[name](F.col(name)).isNull(), F.col(name))}
+        name: {"present": F.col(name).isNotNull(), "value": F.when(_PARSERS[name](name).isNull(), F.col(name))}
         for name in texts.columns
     }
     # Readable values all count under a null `value`, so only failing texts are shuffled.
-    counts = stack(texts, [], "column", failures).groupBy("column", "value").agg(F.count_if("present").alias("row_count"))
-    counts = materialize(counts, "parse-failures")
+    attempts = stack(texts, [], "column", failures).groupBy("column", "value")
+    counts = materialize(attempts.agg(F.count_if("present").alias("row_count")), "parse-failures")
     totals = counts.groupBy("column").agg(F.sum("row_count").alias("values"))
     return (
         counts.dropna(subset="value")
@@ -62,7 +55,7 @@ def repeated_ids(bronze: DataFrame) -> DataFrame:
     The repeated ids are found first, so only their rows are compared in all columns.
     """
     others = [name for name in bronze.columns if name != "id"]
-    keyed = nans_to_nulls(bronze).withColumn("id", loan_key(F.col("id")))
+    keyed = nans_to_nulls(bronze).withColumn("id", loan_key())
     repeated = keyed.groupBy("id").count().where(F.col("count") > 1).select("id")
     versions = keyed.join(materialize(repeated, "repeated-ids"), "id", "left_semi").groupBy("id", *others).count()
 

@@ -1,4 +1,4 @@
-"""Checks of the CSV exports themselves, on the records of `sources.exports`."""
+"""Checks of the CSV exports themselves, on a table of their lines: `file_id`, `line_no`, `line_text`."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,9 @@ from loanstrata.sources import exports
 _AMOUNT_TOLERANCE = 1
 
 
-def control_totals(records: DataFrame) -> DataFrame:
+def control_totals(lines: DataFrame) -> DataFrame:
     """Compare the loans read from each export with its footer, to find cut-off or damaged files."""
+    records = exports.without_blank_lines(lines)
     files = exports.outline(records)
     loans = exports.parse_loans(exports.loan_records(records, files), "file_id", columns=["funded_amnt"])
     funded = loans.groupBy("file_id").agg(F.sum("funded_amnt").alias("funded"))
@@ -24,9 +25,10 @@ def control_totals(records: DataFrame) -> DataFrame:
         .when(same_count & same_amount, "match")
         .otherwise("mismatch")
     )
-    return files.join(funded, "file_id", "left").select(
+    all_files = lines.select("file_id").distinct().join(files, "file_id", "left")
+    return all_files.join(funded, "file_id", "left").select(
         "file_id",
-        F.col("rows").alias("loans_read"),
+        or_zero("rows").alias("loans_read"),
         or_zero("funded").alias("funded_read"),
         "declared_loans",
         "declared_funded",
@@ -34,8 +36,9 @@ def control_totals(records: DataFrame) -> DataFrame:
     )
 
 
-def damaged_records(records: DataFrame) -> DataFrame:
+def damaged_records(lines: DataFrame) -> DataFrame:
     """Locate the ingested records that repeat the header or have another number of fields."""
+    records = exports.without_blank_lines(lines)
     expected, found = F.col("expected_fields"), F.col("found_fields")
     fault = (
         F.when(exports.repeats_header(), "repeated_header")

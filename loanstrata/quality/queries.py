@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanstrata.concurrency import spread
 from loanstrata.operators import profiling
 from loanstrata.plans import cleaning
 from loanstrata.plans.gold import run_gold
@@ -9,18 +10,17 @@ from loanstrata.plans.lake import Lake
 from loanstrata.plans.silver import on_unfilled_silver, write_quarantine, write_silver
 from loanstrata.quality import bronze_checks, export_checks, gold_checks, silver_checks, sketches
 from loanstrata.schema import CATEGORY_COLUMNS
-from loanstrata.sources.exports import without_blank_lines
 from loanstrata.sources.tables import read_bronze, read_export_lines, read_state_regions
 
 
 def source_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived export against its own footer."""
-    return export_checks.control_totals(without_blank_lines(read_export_lines(spark, data_dir)))
+    return export_checks.control_totals(read_export_lines(spark, data_dir))
 
 
 def source_damaged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived records that do not fit their export's header."""
-    return export_checks.damaged_records(without_blank_lines(read_export_lines(spark, data_dir)))
+    return export_checks.damaged_records(read_export_lines(spark, data_dir))
 
 
 def bronze_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +65,12 @@ def loan_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values still missing after cleaning and filling."""
-    return silver_checks.nulls_after_filling(cleaning.typed_loans(read_bronze(spark, data_dir)))
+    return silver_checks.nulls_after_filling(cleaning.typed_loans(spread(read_bronze(spark, data_dir))))
 
 
 def imputation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps in each numeric column and the medians that fill them."""
-    return silver_checks.imputation_report(cleaning.typed_loans(read_bronze(spark, data_dir)))
+    return silver_checks.imputation_report(cleaning.typed_loans(spread(read_bronze(spark, data_dir))))
 
 
 def outcome_imputation_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def frequent_titles(typed: DataFrame, min_share: float = 0.0075) -> DataFrame:
     """
     most_results = round(1 / min_share) + 1
     counters = most_results * _COUNTERS_PER_RESULT
-    top = F.call_function("approx_top_k", fold_title(F.col("title")), F.lit(2 * most_results), F.lit(counters))
+    top = F.call_function("approx_top_k", fold_title("title"), F.lit(2 * most_results), F.lit(counters))
     return (
         typed.where(F.col("purpose").isNotNull() & (F.col("title") != ""))
         .groupBy("purpose")

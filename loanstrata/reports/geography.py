@@ -28,7 +28,7 @@ def regional_rollup(silver: DataFrame, state_regions: DataFrame) -> DataFrame:
     states = silver.where(is_settled()).groupBy("addr_state").agg(*measures.partial_totals("funded_amnt"))
     keys = ["region_name", "addr_state"]
     levels = subtotals(with_region(states, state_regions), keys, [keys, keys[:1], []], measures.volume_figures())
-    return levels.select(look_up(F.col("rolled_up"), _LEVELS).alias("level"), "*").drop("rolled_up")
+    return levels.select(look_up("rolled_up", _LEVELS).alias("level"), "*").drop("rolled_up")
 
 
 @reads("addr_state", "issue_d", "id", "is_default", "funded_amnt")

@@ -131,15 +131,15 @@ def _monthly_log_growth(funded: Column, received: Column, latest_first: Column)
     hold if everything had come back in the first month.
     """
 
-    def bracket(low: Column, high: Column) -> Column:
-        return F.array(low, high)
+    def worth_at(discount: Column) -> Column:
+        return F.aggregate(latest_first, F.lit(0.0), lambda later, amount: (later + amount) * discount)
 
     def halve(ends: Column, _: Column) -> Column:
         middle = (ends[0] + ends[1]) / 2
-        start = F.array(F.lit(0.0), F.exp(-middle))
-        worth = F.aggregate(latest_first, start, lambda sofar, amount: F.array((sofar[0] + amount) * sofar[1], sofar[1]))
-        return F.when(worth[0] > funded, bracket(middle, ends[1])).otherwise(bracket(ends[0], middle))
+        # Passing the discount through an array computes it once, not for every receipt.
+        too_low = F.exists(F.array(F.exp(-middle)), lambda discount: worth_at(discount) > funded)
+        return F.when(too_low, F.array(middle, ends[1])).otherwise(F.array(ends[0], middle))
 
     steps = F.sequence(F.lit(1), F.lit(_BISECTION_STEPS))
-    first = F.sort_array(bracket(F.lit(0.0), F.log(received / funded)))
-    return F.aggregate(steps, first, halve, lambda ends: (ends[0] + ends[1]) / 2)
+    bracket = F.sort_array(F.array(F.lit(0.0), F.log(received / funded)))
+    return F.aggregate(steps, bracket, halve, lambda ends: (ends[0] + ends[1]) / 2)

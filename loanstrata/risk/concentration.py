@@ -6,8 +6,10 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanstrata.concurrency import before_fan_out
 from loanstrata.functions.loans import is_settled
 from loanstrata.functions.numbers import percent
+from loanstrata.functions.sql import literals
 from loanstrata.operators.ordered import running_totals
 from loanstrata.plans.cleaning import reads
 from loanstrata.sources.storage import materialize
@@ -68,16 +70,23 @@ def riskiest_segments(
     A profile fixes the values of up to `max_attributes` attributes. Loans are counted per
     combination of all attributes first, so only those counts are fanned out to the profiles.
     """
-    profiles = [list(names) for size in range(max_attributes + 1) for names in combinations(attributes, size)]
-    fixed = F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in attributes]))
+    bits = {name: 1 << position for position, name in enumerate(attributes)}
+    profiles = [sum(chosen) for size in range(max_attributes + 1) for chosen in combinations(bits.values(), size)]
+    profile = F.col("profile")
+    unknown = sum(F.isnull(name).cast("int") * bit for name, bit in bits.items())
+    fixed = [F.when(profile.bitwiseAND(bit) > 0, F.col(name)).alias(name) for name, bit in bits.items()]
+    labels = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in attributes]
     segments = (
         silver.where(is_settled())
         .groupBy(*attributes)
         .agg(F.count("*").alias("rows"), F.sum("is_default").alias("bad"))
-        .groupingSets(profiles, *attributes)
-        .agg(F.bit_count(F.grouping_id()).alias("free"), F.sum("rows").alias("row_count"), F.sum("bad").alias("defaults"))
-        .where((F.col("row_count") >= min_rows) & (F.size(fixed) + F.col("free") == len(attributes)))
-        .select(F.array_join(fixed, " & ").alias("segment"), "row_count", "defaults")
+        .transform(before_fan_out)
+        .withColumn("profile", F.explode(F.expr(f"array({literals(profiles)})")))
+        .where(profile.bitwiseAND(unknown) == 0)
+        .groupBy(fixed)
+        .agg(F.sum("rows").alias("row_count"), F.sum("bad").alias("defaults"))
+        .where(F.col("row_count") >= min_rows)
+        .select(F.concat_ws(" & ", *labels).alias("segment"), "row_count", "defaults")
     )
     segments = materialize(segments, "segments")
 

@@ -2,13 +2,12 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanstrata.functions.numbers import or_zero
-from loanstrata.plans.bronze import file_lineage, warn_of_missing_columns
+from loanstrata.plans.lineage import stamp, warn_of_missing_columns
 from loanstrata.schema import BRONZE_COLUMNS
 from loanstrata.sources import csv_files, exports
 from loanstrata.sources.batches import BatchStore
@@ -40,7 +39,7 @@ class GrowingBronze:
         loans = exports.parse_loans(exports.loan_records(records, files).join(names, "file_id"), "source_file")
 
         self._store.write("loans", loans.select(*BRONZE_COLUMNS, "source_file"))
-        entries = file_lineage(names, files, files, datetime.now(UTC), None, f"{self._store.root}/loans")
+        entries = stamp(exports.layouts(names, files), f"{self._store.root}/loans")
         warn_of_missing_columns(self._store.write("lineage", entries))
         self._store.commit()
         return len(new)

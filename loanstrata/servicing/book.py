@@ -27,23 +27,24 @@ def message_order() -> Column:
 
 def latest_messages(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each loan's latest message: its `loan_key`, version and the given columns. Keyless ones are ignored."""
+    kept = [name for name in columns if name in messages.columns]
     return (
         _with_key(messages)
-        .groupBy(_KEY)
-        .agg(F.max_by(F.struct(*_VERSION, *columns), message_order()).alias("latest"))
         .dropna(subset=_KEY)
+        .groupBy(_KEY)
+        .agg(F.max_by(F.struct(*_VERSION, *kept), message_order()).alias("latest"))
         .select(_KEY, "latest.*")
     )
 
 
-def overlay(opening: DataFrame, latest: DataFrame) -> DataFrame:
-    """The opening rows of loans without a message, together with the `latest_messages`."""
-    untouched = _with_key(opening).join(latest.select(_KEY), _KEY, "left_anti")
+def overlay(opening: DataFrame, latest: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """The `latest_messages`, and the opening rows of all other loans. `keys` may list the former more cheaply."""
+    untouched = _with_key(opening).join(latest.select(_KEY) if keys is None else keys, _KEY, "left_anti")
     return nans_to_nulls(untouched.select(opening.columns).unionByName(latest.select(opening.columns)))
 
 
 def _with_key(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(_KEY, loan_key(F.col("id")))
+    return rows.withColumn(_KEY, loan_key())
 
 
 class Change(NamedTuple):
@@ -60,13 +61,19 @@ class LoanBook:
     is for as long as the store is used.
     """
 
-    def __init__(self, opening: DataFrame, store: BatchStore) -> None:
+    def __init__(
+        self, opening: DataFrame, store: BatchStore, prepare: Callable[[DataFrame], DataFrame] = nans_to_nulls
+    ) -> None:
+        """`prepare` brings the winning messages into the form of the opening rows."""
         self._opening = opening
         self._store = store
+        self._prepare = prepare
 
     def read(self) -> DataFrame:
         """The book after the last complete merge."""
-        return overlay(self._opening, self._messages()) if self._store.committed else nans_to_nulls(self._opening)
+        if not self._store.committed:
+            return nans_to_nulls(self._opening)
+        return overlay(self._opening, self._messages(), self._store.upserted_keys("messages", [_KEY]))
 
     def merge(self, messages: DataFrame) -> None:
         """Merge a batch of messages and commit it."""
@@ -84,7 +91,7 @@ class LoanBook:
             incoming = incoming.withColumn("is_first", F.isnull("held")).drop("held")
         else:
             incoming = incoming.withColumn("is_first", F.lit(True))
-        accepted = self._store.upsert("messages", [_KEY], incoming)
+        accepted = self._store.upsert("messages", [_KEY], self._prepare(incoming))
 
         removed = replaceable.join(accepted.where("is_first").select(_KEY), _KEY, "left_semi").select(columns)
         if self._store.committed:

@@ -9,8 +9,7 @@ a batch only has to clean and count the rows that it changes.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanstrata.concurrency import run_together
-from loanstrata.functions.loans import is_settled
+from loanstrata.concurrency import run_together, spread
 from loanstrata.functions.measures import partial_totals_of_tallies
 from loanstrata.functions.text import look_up
 from loanstrata.operators.imputation import FillPolicy, apply_fills, fill_values
@@ -39,14 +38,24 @@ class LiveCreditSummary:
     def open(self, bronze: DataFrame) -> None:
         """Clean the opening book and publish its mart, unless that has been done."""
         if not self._store.committed:
-            storage.write_dataset(cleaning.typed_loans(bronze), self._opening_path)
-            no_messages = small_table(self._spark, [], FEED_SCHEMA).select("update_id", "reported_at")
-            self._apply_typed(self._opening().limit(0).unionByName(no_messages, allowMissingColumns=True))
+            storage.write_dataset(cleaning.typed_loans(spread(bronze)), self._opening_path)
+            self.apply(small_table(self._spark, [], FEED_SCHEMA))
 
     def apply(self, messages: DataFrame) -> None:
         """Merge a batch of messages, and commit the new silver and mart together."""
-        # Unusable messages stay in: they remove their loan, and keep older messages from restoring it.
-        self._apply_typed(cleaning.derive_columns(cleaning.parse_values(messages)))
+        opening = self._opening()
+        fillable = self._policy.candidates(opening)
+        amounts = [name for name in SUMMARY_AMOUNTS if name in opening.columns]
+        book = LoanBook(opening, self._store, _typed_messages)
+        tallies = book.stage_with_tallies(messages, lambda rows: _tally(rows, amounts, fillable))
+
+        fills = fill_values(exact_summaries_of_counts(tallies, fillable, self._policy.admits), opening.schema)
+        results = {
+            "fills": small_table(self._spark, fills.items(), "column string, fill_value double"),
+            "credit_summary": _mart(tallies, amounts, fills),
+        }
+        run_together(self._spark, lambda result: self._store.write(*result), results.items())
+        self._store.commit()
 
     def mart(self) -> DataFrame:
         """The mart as of the last complete batch."""
@@ -60,20 +69,10 @@ class LiveCreditSummary:
     def _opening(self) -> DataFrame:
         return storage.read_dataset(self._spark, self._opening_path, "opening book")
 
-    def _apply_typed(self, messages: DataFrame) -> None:
-        opening = self._opening()
-        fillable = self._policy.candidates(opening)
-        amounts = [name for name in SUMMARY_AMOUNTS if name in opening.columns]
-        book = LoanBook(opening, self._store)
-        tallies = book.stage_with_tallies(messages, lambda rows: _tally(rows, amounts, fillable))
 
-        fills = fill_values(exact_summaries_of_counts(tallies, fillable, self._policy.admits), opening.schema)
-        results = {
-            "fills": small_table(self._spark, fills.items(), "column string, fill_value double"),
-            "credit_summary": _mart(tallies, amounts, fills),
-        }
-        run_together(self._spark, lambda result: self._store.write(*result), results.items())
-        self._store.commit()
+def _typed_messages(messages: DataFrame) -> DataFrame:
+    """Unusable messages stay in: they remove their loan, and keep older messages from restoring it."""
+    return cleaning.derive_columns(cleaning.parse_values(messages))
 
 
 def _tally(rows: DataFrame, amounts: list[str], fillable: list[str]) -> DataFrame:
@@ -87,5 +86,5 @@ def _tally(rows: DataFrame, amounts: list[str], fillable: list[str]) -> DataFram
 def _mart(tallies: DataFrame, amounts: list[str], fills: dict[str, float]) -> DataFrame:
     filled = apply_fills(tallies.where(F.col("column").isin(amounts)), fills)
     if fills:
-        filled = filled.withColumn("value", F.coalesce("value", look_up(F.col("column"), fills)))
+        filled = filled.withColumn("value", F.coalesce("value", look_up("column", fills)))
     return credit_summary_of_totals(filled.groupBy(*MONTH_KEYS, "is_default").agg(*partial_totals_of_tallies(*amounts)))

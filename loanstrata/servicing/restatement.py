@@ -37,7 +37,7 @@ def compare_vintages(old: DataFrame, new: DataFrame) -> DataFrame:
     differs = (
         (before.cohort_size != after.cohort_size)
         | (before.total_defaults != after.total_defaults)
-        | (F.abs(nan_to_null(before.total_exposure - after.total_exposure)) >= _EXPOSURE_TOLERANCE)
+        | (F.abs(before.total_exposure - after.total_exposure) >= _EXPOSURE_TOLERANCE)
     )
     change = F.when(before.isNull(), "added").when(after.isNull(), "removed").when(differs, "restated")
     figures = [F.col(side)[name].alias(f"{side}_{name}") for name in _COMPARED for side in ("old", "new")]
@@ -67,13 +67,14 @@ def portfolio_as_known(bronze: DataFrame, feed: DataFrame, as_of: date = BOOK_MO
         return F.least(F.greatest(month_index(utc_date(F.col(moment))) + 1 - first_cutoff, F.lit(0)), F.lit(months))
 
     state = [
-        loan_key(F.col("id")).alias("key"),
-        outcome_flag(strip(F.col("loan_status"))).alias("is_default"),
-        nan_to_null(F.col("funded_amnt")).alias("funded"),
+        loan_key().alias("key"),
+        outcome_flag(strip("loan_status")).alias("is_default"),
+        nan_to_null("funded_amnt").alias("funded"),
     ]
     entries = [first_cutoff_after(moment).alias(basis) for basis, moment in _BASES.items()]
     messages = feed.select(*state, *entries, message_order().alias("version")).dropna(subset="key")
-    every_cutoff = small_table(feed.sparkSession, [(basis, 0, months) for basis in _BASES], "basis string, since int, until int")
+    whole_range = [(basis, 0, months) for basis in _BASES]
+    every_cutoff = small_table(feed.sparkSession, whole_range, "basis string, since int, until int")
     ranges = (
         _opening_ranges(bronze.select(*state), messages, months)
         .unionByName(_message_ranges(messages, months))

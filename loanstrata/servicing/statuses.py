@@ -15,8 +15,8 @@ from loanstrata.sources.storage import materialize
 
 def _status_messages(feed: DataFrame) -> DataFrame:
     """The messages that name both a loan and a status."""
-    status = strip_to_null(F.col("loan_status")).alias("loan_status")
-    return feed.select(loan_key(F.col("id")).alias("id"), "reported_at", "update_id", status).dropna()
+    status = strip_to_null("loan_status").alias("loan_status")
+    return feed.select(loan_key().alias("id"), "reported_at", "update_id", status).dropna()
 
 
 class StatusHistory:
@@ -82,7 +82,7 @@ def eventual_default_by_status(roll_rates: DataFrame, months: int = 12) -> DataF
     states = (
         moves.select(F.explode(F.array("source", "destination")).alias("state"))
         .distinct()
-        .withColumn("is_target", outcome_flag(F.col("state")).eqNullSafe(1))
+        .withColumn("is_target", outcome_flag("state").eqNullSafe(1))
     )
-    chances = hitting_chances(states, moves.where(outcome_flag(F.col("source")).isNull()), months)
+    chances = hitting_chances(states, moves.where(outcome_flag("source").isNull()), months)
     return chances.toDF("loan_status", f"default_within_{months}", "default_ever")

@@ -1,13 +1,22 @@
-"""The Spark session that the command line runs on."""
+"""Spark settings: those of the command line's session, and those that single steps need for a while."""
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Adaptive execution splits the join partitions of hot keys; the rest only trims overhead.
-SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Cleaning dozens of columns in one fused stage gives a method so long that the JVM never compiles it,
+# and runs several times slower. At the JVM's own limit, Spark generates short methods instead.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+# Adaptive execution splits a hot key's join partition. This lets it do so even at the price of a shuffle.
+HOT_KEY_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+SESSION_SETTINGS = {
+    **WIDE_ROW_SETTINGS,
+    **HOT_KEY_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -15,7 +24,30 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_lock = threading.Lock()
+_users: Counter[tuple[int, str]] = Counter()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to `spark-submit`."""
-    return SparkSession.builder.appName("loanstrata").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName("loanstrata")
+    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open, until the last block that wants them has ended."""
+    with _lock:
+        ours = [name for name in settings if _users[id(spark), name] or spark.conf.get(name, None) is None]
+        for name in ours:
+            _users[id(spark), name] += 1
+            spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        with _lock:
+            for name in ours:
+                _users[id(spark), name] -= 1
+                if not _users[id(spark), name]:
+                    del _users[id(spark), name]
+                    spark.conf.unset(name)

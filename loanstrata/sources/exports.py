@@ -5,22 +5,34 @@ from `csv_files.read_records` or from an archive of export lines. Each export is
 header, so exports of different layouts share one scan.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanstrata.functions.csv_fields import is_blank, null_word_to_null, split_fields, unquote
+from loanstrata.functions.csv_fields import is_blank, null_word_to_null, split_fields, unquote, unquote_all
 from loanstrata.functions.numbers import or_zero
+from loanstrata.functions.sql import literals
 from loanstrata.functions.text import parse_decimal
 from loanstrata.operators.columns import apply_to
 from loanstrata.schema import BRONZE_COLUMNS, BRONZE_TYPES
 from loanstrata.sources.storage import materialize
 
 FOOTER_RECORDS = 2
+LAYOUT_SCHEMA = (
+    "source_file string, file_name string, rows bigint, columns array<string>, "
+    "missing_columns array<string>, ignored_columns int"
+)
 
 _FLOAT_COLUMNS = [name for name, kind in BRONZE_TYPES.items() if kind == "float"]
 _CHUNK_BITS = 16
 
 
+def wanted_columns() -> Column:
+    """The names of the bronze columns as an array."""
+    return F.expr(f"array({literals(BRONZE_COLUMNS)})")
+
+
 def without_blank_lines(lines: DataFrame) -> DataFrame:
     """Turn an archive of export lines into records."""
     return lines.where(~is_blank(F.col("line_text")))
@@ -53,9 +65,10 @@ def outline(records: DataFrame) -> DataFrame:
             _declared(F.max_by("line_text", inner_line), "Loans").alias("declared_loans"),
             _declared(text_at("last_line"), "Funded").alias("declared_funded"),
         )
-        .withColumn("names", F.transform(split_fields(F.col("header")), unquote))
+        .withColumn("names", split_fields(F.col("header")))
+        .withColumn("names", unquote_all("names"))
     )
-    wanted, names = F.lit(list(BRONZE_COLUMNS)), F.col("names")
+    wanted, names = wanted_columns(), F.col("names")
     has_footer = F.col("declared_loans").isNotNull() & F.col("declared_funded").isNotNull()
     described = files.select(
         "file_id",
@@ -88,14 +101,19 @@ def repeats_header() -> Column:
     return same_size & (_digest("line_text") == F.col("header_digest"))
 
 
-def layouts(files: DataFrame) -> DataFrame:
-    """From an `outline`: the bronze `columns` that each export has, and its `missing_columns`."""
-    wanted = F.lit(list(BRONZE_COLUMNS))
-    return files.select(
-        "file_id",
-        F.filter(wanted, lambda _, index: F.col("positions")[index] > 0).alias("columns"),
-        F.filter(wanted, lambda _, index: F.col("positions")[index] == 0).alias("missing_columns"),
-        "ignored_columns",
+def layouts(names: DataFrame, files: DataFrame) -> DataFrame:
+    """What each of the `export_names` gives, by its `outline` row, in the form of `LAYOUT_SCHEMA`.
+
+    An export without a header has no outline; it lacks every column.
+    """
+    present = F.filter(wanted_columns(), lambda _, index: F.col("positions")[index] > 0)
+    return names.join(files, "file_id", "left").select(
+        "source_file",
+        "file_name",
+        or_zero("rows").alias("rows"),
+        present.alias("columns"),
+        F.array_except(wanted_columns(), present).alias("missing_columns"),
+        or_zero("ignored_columns").alias("ignored_columns"),
     )
 
 
@@ -127,17 +145,17 @@ def first_records(records: DataFrame, files: DataFrame, limit: int) -> DataFrame
     )
 
 
-def parse_loans(records: DataFrame, *keep: str, columns=BRONZE_COLUMNS) -> DataFrame:
+def parse_loans(records: DataFrame, *keep: str, columns: Sequence[str] = BRONZE_COLUMNS) -> DataFrame:
     """Read bronze columns from records that carry their `outline` row.
 
     A column that the export lacks, or that lies beyond a short record's end, is null.
     """
     # The leading null is what position 0, an absent column, picks.
     fields = F.concat(F.array(F.lit(None).cast("string")), split_fields(F.col("line_text")))
-    picked = [F.get("fields", F.col("positions")[BRONZE_COLUMNS.index(name)]).alias(name) for name in columns]
+    picked = [f"get(fields, positions[{BRONZE_COLUMNS.index(name)}]) AS {name}" for name in columns]
     return (
         records.withColumn("fields", fields)
-        .select(*keep, *picked)
+        .selectExpr(*keep, *picked)
         .transform(apply_to, columns, unquote)
         .transform(apply_to, [name for name in columns if name not in _FLOAT_COLUMNS], null_word_to_null)
         .transform(apply_to, _FLOAT_COLUMNS, parse_decimal)

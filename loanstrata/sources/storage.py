@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanstrata.session import HOT_KEY_SETTINGS, WIDE_ROW_SETTINGS, with_defaults
+
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _COMPLETE_MARKER = "_SUCCESS"
 
@@ -68,13 +70,14 @@ def create_marker(spark: SparkSession, path: str) -> None:
 
 def write_dataset(table: DataFrame, path: str) -> DataFrame:
     """Overwrite a Snappy Parquet dataset, and return the stored rows."""
-    table.write.parquet(path, mode="overwrite", compression="snappy")
+    with with_defaults(table.sparkSession, WIDE_ROW_SETTINGS | HOT_KEY_SETTINGS):
+        table.write.parquet(path, mode="overwrite", compression="snappy")
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def write_records(table: DataFrame, path: str) -> None:
     """Overwrite a dataset of JSON lines, for small records that people read too."""
-    table.coalesce(1).write.options(ignoreNullFields=False, timeZone="UTC").json(path, mode="overwrite")
+    table.write.options(ignoreNullFields=False, timeZone="UTC").json(path, mode="overwrite")
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

@@ -39,7 +39,7 @@ def read_report_filters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few Python rows as a table. They travel as Arrow data, so no Python worker has to start."""
+    """A few Python rows as a table of one partition. They travel as Arrow data, so no Python worker starts."""
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields).coalesce(1)

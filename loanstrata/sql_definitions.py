@@ -27,7 +27,8 @@ class SqlDefinitions:
 
     def _in_order_of_use(self, entry: str) -> list[str]:
         name, _, bronze = entry.partition(" on ")
-        direct = [bronze] if bronze else [used for line in _USES.findall(self._texts[name]) for used in line.split(", ")]
+        listed = [used for line in _USES.findall(self._texts[name]) for used in line.split(", ")]
+        direct = [bronze] if bronze else listed
         return list(dict.fromkeys([*(inner for used in direct for inner in self._in_order_of_use(used)), entry]))
 
     def _subquery(self, entry: str) -> str:

@@ -1,5 +1,6 @@
 """Structured Streaming jobs on the servicing feed.
 
 The feed gives no bound on lateness or on when a message may come again, so no job has a watermark:
-a late message always counts. State grows with the feed in return, and is kept on disk in RocksDB.
+a late message always counts. What a job remembers therefore grows with the feed, and is kept on disk,
+in its stored tables or in RocksDB.
 """

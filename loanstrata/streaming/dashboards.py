@@ -12,7 +12,7 @@ from loanstrata.operators.tallies import tally
 from loanstrata.plans.cleaning import bronze_inputs, typed_loans
 from loanstrata.reports.geography import with_region
 from loanstrata.servicing.book import LoanBook
-from loanstrata.streaming.job import CommittingJob
+from loanstrata.streaming.job import CommittingJob, once_each
 
 _WEEK_AND_REGION = ["week_start", "region_name"]
 
@@ -35,7 +35,8 @@ class LiveGradeKpis(CommittingJob):
 
     def write_batch(self, rows: DataFrame) -> None:
         tallies = self._book.stage_with_tallies(rows, _tally_by_grade)
-        totals = tallies.groupBy("grade", "is_default").agg(*measures.partial_totals_of_tallies(*measures.HEADLINE_AMOUNTS))
+        sums = measures.partial_totals_of_tallies(*measures.HEADLINE_AMOUNTS)
+        totals = tallies.groupBy("grade", "is_default").agg(*sums)
         of_settled = {name: F.when(is_settled(), F.col(name)) for name in totals.drop("grade", "rows").columns}
         figures = [sum_where(is_active(), "rows").alias("active_rows"), *measures.headline_figures()]
         self.store.write("figures", totals.withColumns(of_settled).groupBy("grade").agg(*figures))
@@ -67,16 +68,16 @@ class WeeklyRegionArrears(CommittingJob):
             week_start(utc_date(F.col("reported_at"))).alias("week_start"),
             "region_name",
             "update_id",
-            loan_key(F.col("id")).alias("loan"),
+            loan_key().alias("loan"),
             is_in_arrears(status).alias("late"),
             (outcome_flag(status) == 1).alias("defaulted"),
             F.explode(F.lit([True, False])).alias("is_message"),
         )
         is_message, late = F.col("is_message"), F.col("late")
+        token = F.when(is_message, F.col("update_id").cast("string")).when(late, loan)
+        tokens = messages.withColumn("token", token).dropna(subset="token")
         return (
-            messages.where(is_message | (late & loan.isNotNull()))
-            .withColumn("token", F.when(is_message, F.col("update_id").cast("string")).otherwise(loan))
-            .dropDuplicates([*_WEEK_AND_REGION, "is_message", "token"])
+            once_each(tokens, *_WEEK_AND_REGION, "is_message", "token")
             .groupBy(_WEEK_AND_REGION)
             .agg(
                 F.count_if(is_message).alias("messages"),

@@ -9,15 +9,15 @@ from loanstrata.functions.text import strip
 from loanstrata.schema import EARLY_WARNING_STATUSES
 from loanstrata.servicing.book import message_order
 from loanstrata.sources import storage
-from loanstrata.streaming.job import AppendingJob, CommittingJob
+from loanstrata.streaming.job import AppendingJob, CommittingJob, once_each
 
 
 def _statuses(rows: DataFrame, *keep: str) -> DataFrame:
     """The rows that name a loan: its stripped `id` and `status`, and whether that is a default."""
     return (
-        rows.select(*keep, loan_key(F.col("id")).alias("id"), strip(F.col("loan_status")).alias("status"))
+        rows.select(*keep, loan_key().alias("id"), strip("loan_status").alias("status"))
         .where(F.col("id").isNotNull())
-        .withColumn("defaulted", outcome_flag(F.col("status")).eqNullSafe(1))
+        .withColumn("defaulted", outcome_flag("status").eqNullSafe(1))
     )
 
 
@@ -42,7 +42,8 @@ class DefaultAlerts(CommittingJob):
                 F.max_by(~F.col("defaulted"), message_order()).alias("withdrawn"),
             )
             .where(F.col("first_default").isNotNull())
-            .select("id", "first_default.update_id", F.col("first_default.reported_at").alias("defaulted_at"), "withdrawn")
+            .select("id", "first_default.update_id", "first_default.reported_at", "withdrawn")
+            .withColumnRenamed("reported_at", "defaulted_at")
         )
 
     def write_batch(self, rows: DataFrame) -> None:
@@ -75,15 +76,12 @@ class ArrearsToDefault(AppendingJob):
         messages, moment = _statuses(feed, "reported_at", "update_id"), F.col("reported_at")
         slot = time_slot(moment, self._slot)
         earliest_slot = time_slot(F.timestamp_micros(F.unix_micros(moment) - self._reach), self._slot)
-        warnings = (
-            messages.where(F.col("status").isin(*EARLY_WARNING_STATUSES))
-            .select("id", F.col("update_id").alias("warning_id"), moment.alias("warned_at"), slot.alias("slot"))
-            .dropDuplicates(["warning_id"])
+        warnings = once_each(messages.where(F.col("status").isin(*EARLY_WARNING_STATUSES)), "update_id").select(
+            "id", F.col("update_id").alias("warning_id"), moment.alias("warned_at"), slot.alias("slot")
         )
         defaults = (
-            messages.where("defaulted")
+            once_each(messages.where("defaulted"), "update_id")
             .select("id", F.col("update_id").alias("default_id"), moment)
-            .dropDuplicates(["default_id"])
             .withColumn("slot", F.explode(F.sequence(earliest_slot, slot)))
         )
         gap = F.unix_micros(moment) - F.unix_micros("warned_at")

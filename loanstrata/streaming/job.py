@@ -1,13 +1,13 @@
 """What all stream jobs share: the source, the checkpoint, and exactly-once output."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loanstrata.schema import FEED_SCHEMA
+from loanstrata.session import WIDE_ROW_SETTINGS, with_defaults
 from loanstrata.sources.batches import BatchStore
 from loanstrata.sources.storage import escape_glob
 
@@ -28,17 +28,14 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_batch: int =
     return spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", max_files_per_batch).parquet(pattern)
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they need to hold only that long."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def once_each(stream: DataFrame, *keys: str) -> DataFrame:
+    """Let the first row with each key pass.
+
+    A stream's `dropDuplicates` sends all copies of a key to one task. Salting a first pass with the
+    input partition leaves at most one copy from each, however often a message was sent.
+    """
+    salted = stream.withColumn("_salt", F.spark_partition_id())
+    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
 
 
 class StreamJob(ABC):
@@ -64,7 +61,8 @@ class StreamJob(ABC):
         """Run a batch `every` so often, such as "1 minute", or else until the feed so far is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._sink(self.transform(feed)).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _state_on_disk(feed.sparkSession):
+        # A stream copies the settings as it starts, so they need to hold only that long.
+        with with_defaults(feed.sparkSession, _STATE_SETTINGS | WIDE_ROW_SETTINGS):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:

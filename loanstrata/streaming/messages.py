@@ -1,10 +1,15 @@
-"""Jobs that treat each message on its own: landing, cleaning and scoring it exactly once."""
+"""Jobs that treat each message on its own: landing, cleaning and scoring it exactly once.
+
+They keep no stream state. The stored table itself says which messages have been seen, so a copy is
+recognised however late it comes.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanstrata.concurrency import run_together
 from loanstrata.functions.dates import utc_date
 from loanstrata.functions.loans import is_active
 from loanstrata.models.default_model import with_default_probability
@@ -14,7 +19,7 @@ from loanstrata.operators.columns import nans_to_nulls
 from loanstrata.operators.imputation import apply_fills
 from loanstrata.plans.cleaning import bronze_inputs, typed_loans, unusable_loans
 from loanstrata.schema import BRONZE_COLUMNS
-from loanstrata.streaming.job import AppendingJob, CommittingJob
+from loanstrata.streaming.job import CommittingJob
 
 
 def clean_messages(messages: DataFrame, fills: Mapping[str, float]) -> DataFrame:
@@ -25,15 +30,44 @@ def clean_messages(messages: DataFrame, fills: Mapping[str, float]) -> DataFrame
     return apply_fills(typed_loans(messages), {name: value for name, value in fills.items() if name != "is_default"})
 
 
-class LandMessages(AppendingJob):
+class _OncePerMessage(CommittingJob):
+    def transform(self, feed: DataFrame) -> DataFrame:
+        return feed
+
+    def _append_unseen(self, batch: DataFrame, outputs: Mapping[str, DataFrame]) -> None:
+        """Add to each dataset one row for every message that it does not hold yet.
+
+        Copies within the batch collapse before the shuffle. Of the stored rows, only the message
+        numbers within the batch's own range are read.
+        """
+        has_history = self.store.committed > 0
+        numbers = batch.agg(F.min("update_id"), F.max("update_id")).first() if has_history else None
+
+        def append(name: str) -> None:
+            rows = outputs[name].dropDuplicates(["update_id"])
+            if has_history:
+                seen = self.store.appended(name).select("update_id").where(F.col("update_id").between(*numbers))
+                rows = rows.join(seen, "update_id", "left_anti")
+            self.store.write(name, rows)
+
+        run_together(self.spark, append, outputs)
+
+    def _stored(self, name: str) -> DataFrame:
+        return self.store.appended(name).drop("batch")
+
+
+class LandMessages(_OncePerMessage):
     """Stores every message once, as it was sent, with the UTC date that it reports on."""
 
-    def transform(self, feed: DataFrame) -> DataFrame:
-        once = nans_to_nulls(feed).dropDuplicates(["update_id"])
-        return once.withColumn("report_date", utc_date(F.col("reported_at")))
+    def write_batch(self, rows: DataFrame) -> None:
+        landed = nans_to_nulls(rows).withColumn("report_date", utc_date(F.col("reported_at")))
+        self._append_unseen(rows, {"messages": landed})
+
+    def read(self) -> DataFrame:
+        return self._stored("messages")
 
 
-class CleanMessages(CommittingJob):
+class CleanMessages(_OncePerMessage):
     """Stores every usable message once as a silver row, and the others in a quarantine."""
 
     def __init__(self, spark: SparkSession, folder: str, fills: Mapping[str, float]) -> None:
@@ -41,26 +75,19 @@ class CleanMessages(CommittingJob):
         super().__init__(spark, folder)
         self._fills = fills
 
-    def transform(self, feed: DataFrame) -> DataFrame:
-        return feed.dropDuplicates(["update_id"])
-
     def write_batch(self, rows: DataFrame) -> None:
-        rows.persist()
-        try:
-            self.store.write("clean", clean_messages(rows.select("update_id", *BRONZE_COLUMNS), self._fills))
-            self.store.write("quarantine", unusable_loans(rows))
-        finally:
-            rows.unpersist()
+        clean = clean_messages(rows.select("update_id", *BRONZE_COLUMNS), self._fills)
+        self._append_unseen(rows, {"clean": clean, "quarantine": unusable_loans(rows)})
 
     def read(self) -> DataFrame:
-        return self.store.appended("clean").drop("batch")
+        return self._stored("clean")
 
     def quarantine(self) -> DataFrame:
         """The unusable messages, each with its `reason`."""
-        return self.store.appended("quarantine").drop("batch")
+        return self._stored("quarantine")
 
 
-class ScoreMessages(AppendingJob):
+class ScoreMessages(_OncePerMessage):
     """Stores a probability of default for every message about an open loan."""
 
     def __init__(self, spark: SparkSession, folder: str, fills: Mapping[str, float], model: LinearModel) -> None:
@@ -70,6 +97,11 @@ class ScoreMessages(AppendingJob):
         self._model = model
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        needed = feed.select("update_id", *bronze_inputs(["id", *FEATURE_INPUTS]))
-        scored = with_default_probability(clean_messages(needed, self._fills).where(is_active()), self._model)
-        return scored.select("update_id", "id", "default_probability").dropDuplicates(["update_id"])
+        return feed.select("update_id", *bronze_inputs(["id", *FEATURE_INPUTS]))
+
+    def write_batch(self, rows: DataFrame) -> None:
+        scored = with_default_probability(clean_messages(rows, self._fills).where(is_active()), self._model)
+        self._append_unseen(rows, {"scores": scored.select("update_id", "id", "default_probability")})
+
+    def read(self) -> DataFrame:
+        return self._stored("scores")
