@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanstrata.concurrency import run_together
 from loanstrata.functions.loans import is_active, is_defaulted, is_settled
 from loanstrata.functions.numbers import logistic
 from loanstrata.functions.text import look_up
@@ -30,7 +29,7 @@ def _training_rows(silver: DataFrame, *keep: str) -> DataFrame:
 @reads("is_default", *FEATURE_INPUTS)
 def train(silver: DataFrame, lake: Lake) -> LinearModel:
     """Fit the model on the settled loans that have all features, and store it."""
-    model = fit_logistic(_training_rows(silver), FEATURES, "is_default", PENALTY)
+    [model] = fit_logistic(_training_rows(silver), FEATURES, "is_default", PENALTY)
     model.save(silver.sparkSession, lake.model(_NAME))
     return model
 
@@ -62,11 +61,8 @@ def score_open_loans(silver: DataFrame, lake: Lake) -> DataFrame:
 def backtest(silver: DataFrame, years: Sequence[int] = BACKTEST_YEARS) -> DataFrame:
     """For each year, how well a model fitted on the earlier years alone predicts that year's loans."""
     rows, year = _training_rows(silver, "issue_year"), F.col("issue_year")
-
-    def fit_before(test_year: int) -> LinearModel:
-        return fit_logistic(rows.where(year < test_year), FEATURES, "is_default", PENALTY)
-
-    models = dict(zip(years, run_together(silver.sparkSession, fit_before, years), strict=True))
+    earlier = [year < test_year for test_year in years]
+    models = dict(zip(years, fit_logistic(rows, FEATURES, "is_default", PENALTY, earlier), strict=True))
     log_odds = F.coalesce(*[F.when(year == test_year, model.prediction()) for test_year, model in models.items()])
     training_rows = look_up("test_year", {test_year: model.training_rows for test_year, model in models.items()})
     chance = F.col("chance")

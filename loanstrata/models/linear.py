@@ -1,20 +1,29 @@
-"""Penalised linear and logistic regression, and the stored form of their result."""
+"""Penalised linear and logistic regression on a few features, and the stored form of their result.
+
+With so few features, one aggregation gives the whole gradient and curvature. Newton's method then
+reaches the exact optimum in about six scans, and several models can share those scans. MLlib's
+quasi-Newton solver needs dozens of scans for each model to come as close.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
+from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanstrata.functions.sql import literals
 from loanstrata.sources import storage
 from loanstrata.sources.tables import small_table
 
 INTERCEPT = "intercept"
 
 _SCHEMA = "feature string, coefficient double, training_rows bigint"
+_MAX_SCANS = 100
+# Newton's error shrinks quadratically, so a step this short leaves about its square.
+_FINAL_STEP = 1e-5
 
 
 @dataclass(frozen=True)
@@ -25,9 +34,11 @@ class LinearModel:
     training_rows: int
 
     @classmethod
-    def unfitted(cls, features: Sequence[str], training_rows: int) -> "LinearModel":
-        """A model whose every prediction is null."""
-        return cls(dict.fromkeys([*features, INTERCEPT]), training_rows)
+    def of(cls, features: Sequence[str], weights: np.ndarray | None, training_rows: int) -> "LinearModel":
+        """From one weight per feature, followed by the intercept."""
+        names = [*features, INTERCEPT]
+        values = [None] * len(names) if weights is None else weights.tolist()
+        return cls(dict(zip(names, values, strict=True)), training_rows)
 
     def prediction(self) -> Column:
         """The weighted sum of a row's feature columns; for a logistic model, the log odds."""
@@ -50,29 +61,98 @@ class LinearModel:
         return cls({row.feature: row.coefficient for row in rows}, rows[0].training_rows)
 
 
-def _labelled(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    return rows.select(array_to_vector(F.array(*features)).alias("features"), F.col(label).alias("label"))
+class _Loss(NamedTuple):
+    """A row's loss and its first two derivatives, in SQL over the prediction `z` and the label `y`."""
+
+    value: str
+    slope: str
+    curvature: str
+
 
+_SQUARED_ERROR = _Loss("(z - y) * (z - y)", "2 * (z - y)", "2")
+_LOG_LOSS = _Loss("greatest(z, 0) - y * z + log1p(exp(-abs(z)))", "1 / (1 + exp(-z)) - y", "1 / (2 + exp(z) + exp(-z))")
 
-def _from_fit(fit, features: Sequence[str], training_rows: int) -> LinearModel:
-    weights = dict(zip(features, fit.coefficients.toArray().tolist(), strict=True))
-    return LinearModel({**weights, INTERCEPT: fit.intercept}, training_rows)
 
+class _Position(NamedTuple):
+    """What one scan tells about a model at its current weights."""
 
-def fit_logistic(rows: DataFrame, features: Sequence[str], label: str, penalty: float) -> LinearModel:
-    """Minimise the mean log loss plus `penalty` times the squared coefficients, not counting the intercept."""
-    count, share = rows.agg(F.count("*"), F.avg(label)).first()
-    if not count or share in (0, 1):
-        return LinearModel.unfitted(features, count)
-    solver = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=300)
-    return _from_fit(solver.fit(_labelled(rows, features, label)), features, count)
+    rows: int
+    label_mean: float
+    objective: float
+    newton_step: np.ndarray
 
 
 def fit_ridge(rows: DataFrame, features: Sequence[str], label: str, penalty: float) -> LinearModel:
     """Minimise the mean squared error plus `penalty` times the squared coefficients, not counting the intercept."""
-    count, spread = rows.agg(F.count("*"), F.stddev_pop(label)).first()
-    if not count:
-        return LinearModel.unfitted(features, count)
-    # MLlib divides its penalty by the label's standard deviation.
-    solver = LinearRegression(regParam=penalty * spread, standardization=False, solver="normal")
-    return _from_fit(solver.fit(_labelled(rows, features, label)), features, count)
+    start = {0: np.zeros(len(features) + 1)}
+    found = _scan(_by_subset(rows, features, label, [F.lit(True)]), features, start, _SQUARED_ERROR, penalty).get(0)
+    return LinearModel.of(features, found.newton_step, found.rows) if found else LinearModel.of(features, None, 0)
+
+
+def fit_logistic(
+    rows: DataFrame, features: Sequence[str], label: str, penalty: float, subsets: Sequence[Column] | None = None
+) -> list[LinearModel]:
+    """Minimise the mean log loss plus `penalty` times the squared coefficients, not counting the intercept.
+
+    There is one model for each condition in `subsets`, or a single one for all rows. A model whose
+    rows lack one of the two labels has no coefficients.
+    """
+    subsets = [F.lit(True)] if subsets is None else subsets
+    examples = _by_subset(rows, features, label, subsets)
+    models = [LinearModel.of(features, None, 0)] * len(subsets)
+    trials = {subset: np.zeros(len(features) + 1) for subset in range(len(subsets))}
+    best: dict[int, tuple[float, np.ndarray]] = {}
+    for _ in range(_MAX_SCANS):
+        if not trials:
+            return models
+        tried, trials = trials, {}
+        for subset, found in _scan(examples, features, tried, _LOG_LOSS, penalty).items():
+            weights = tried[subset]
+            if found.label_mean in (0, 1):
+                models[subset] = LinearModel.of(features, None, found.rows)
+            elif np.abs(found.newton_step).max() < _FINAL_STEP:
+                models[subset] = LinearModel.of(features, weights + found.newton_step, found.rows)
+            elif subset in best and found.objective > best[subset][0]:
+                trials[subset] = (weights + best[subset][1]) / 2
+            else:
+                best[subset], trials[subset] = (found.objective, weights), weights + found.newton_step
+    raise ArithmeticError(f"The logistic regression has not converged after {_MAX_SCANS} scans")
+
+
+def _by_subset(rows: DataFrame, features: Sequence[str], label: str, subsets: Sequence[Column]) -> DataFrame:
+    memberships = F.posexplode(F.array(*subsets)).alias("subset", "is_member")
+    return rows.select(*features, F.col(label).cast("double").alias("y"), memberships).where("is_member")
+
+
+def _scan(
+    examples: DataFrame, features: Sequence[str], trials: Mapping[int, np.ndarray], loss: _Loss, penalty: float
+) -> dict[int, _Position]:
+    """Evaluate each subset at its trial weights. Only a few dozen means per subset are collected."""
+    inputs = [*features, "1"]
+    table = ", ".join(f"{subset}, array({literals(weights.tolist())})" for subset, weights in trials.items())
+    prediction = " + ".join(f"weights[{index}] * {name}" for index, name in enumerate(inputs))
+    terms = [
+        "y",
+        "loss",
+        *[f"slope * {name}" for name in inputs],
+        *[f"curvature * {one} * {other}" for one, other in combinations_with_replacement(inputs, 2)],
+    ]
+    sums = (
+        examples.selectExpr("*", f"try_element_at(map({table}), subset) AS weights")
+        .dropna(subset="weights")
+        .selectExpr("*", f"{prediction} AS z")
+        .selectExpr("*", f"{loss.value} AS loss", f"{loss.slope} AS slope", f"{loss.curvature} AS curvature")
+        .groupBy("subset")
+        .agg(F.count("*"), F.expr(f"array({', '.join(f'sum({term})' for term in terms)})"))
+    )
+
+    penalties, size, positions = np.array([penalty] * len(features) + [0.0]), len(inputs), {}
+    for subset, rows, totals in sums.collect():
+        weights = trials[subset]
+        (label_mean, mean_loss), gradient, triangle = np.split(np.array(totals) / rows, [2, 2 + size])
+        hessian = np.zeros((size, size))
+        hessian[np.triu_indices(size)] = triangle
+        hessian += np.triu(hessian, 1).T + np.diag(2 * penalties)
+        step = -np.linalg.solve(hessian, gradient + 2 * penalties * weights)
+        positions[subset] = _Position(rows, label_mean, mean_loss + penalties @ weights**2, step)
+    return positions

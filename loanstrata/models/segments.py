@@ -1,15 +1,10 @@
 """Borrower profiles: k-means clusters in price, debt, credit score and income."""
 
-import math
-from collections.abc import Sequence
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanstrata.concurrency import run_together
 from loanstrata.models.features import inputs_of, with_complete_features
+from loanstrata.operators.clustering import assign, find_centres
 from loanstrata.plans.cleaning import reads
 from loanstrata.plans.lake import Lake
 from loanstrata.sources import storage
@@ -17,75 +12,30 @@ from loanstrata.sources.tables import small_table
 
 SEGMENT_FEATURES = ("rate", "debt", "score", "income")
 
-Centre = tuple[float, ...]
-
-# Centres that move less than this, in units of the features, have settled.
-_TOLERANCE = 0.02
 _CENTRES_SCHEMA = "segment int, " + ", ".join(f"{name} double" for name in SEGMENT_FEATURES)
 
 
 @reads("id", "issue_d", "is_default", *inputs_of(SEGMENT_FEATURES))
-def segment_borrowers(silver: DataFrame, lake: Lake, segments: int = 6, starts: int = 4) -> DataFrame:
+def segment_borrowers(silver: DataFrame, lake: Lake, segments: int = 6) -> DataFrame:
     """Store the centres and each loan's segment, and return the segments' sizes and default rates.
 
-    Segments are numbered from 1 by rising interest rate. The best of several `starts` is kept.
+    Segments are numbered from 1 by rising interest rate.
     """
-    spark = silver.sparkSession
     points = with_complete_features(silver, SEGMENT_FEATURES).select("id", "issue_d", "is_default", *SEGMENT_FEATURES)
     points = storage.materialize(points, "segment-points")
-    centres = [] if points.isEmpty() else _fill_empty_segments(points, _k_means(points, segments, starts), segments)
+    centres = find_centres(points, SEGMENT_FEATURES, segments)
 
-    described = small_table(spark, [(number, *centre) for number, centre in enumerate(centres, 1)], _CENTRES_SCHEMA)
+    numbered = [(number, *centre) for number, centre in enumerate(centres, start=1)]
+    described = small_table(silver.sparkSession, numbered, _CENTRES_SCHEMA)
     storage.write_records(described, lake.model("segments"))
-    loans = storage.write_dataset(_assign(points, centres).drop(*SEGMENT_FEATURES), lake.gold("borrower_segments"))
-    figures = loans.groupBy("segment").agg(
-        F.count("*").alias("row_count"),
-        F.sum("squared_distance").alias("within_ss"),
-        (F.avg("is_default") * 100).alias("default_pct"),
+    members = assign(points, SEGMENT_FEATURES, centres).withColumnRenamed("cluster", "segment").drop(*SEGMENT_FEATURES)
+    figures = (
+        storage.write_dataset(members, lake.gold("borrower_segments"))
+        .groupBy("segment")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum("squared_distance").alias("within_ss"),
+            (F.avg("is_default") * 100).alias("default_pct"),
+        )
     )
     return described.join(figures, "segment")
-
-
-def _k_means(points: DataFrame, segments: int, starts: int) -> list[Centre]:
-    vectors = points.select(array_to_vector(F.array(*SEGMENT_FEATURES)).alias("features"))
-
-    def fit(seed: int) -> tuple[float, list[Centre]]:
-        model = KMeans(k=segments, seed=seed, tol=_TOLERANCE, maxIter=100).fit(vectors)
-        return model.summary.trainingCost, sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
-
-    return min(run_together(points.sparkSession, fit, range(starts)))[1]
-
-
-def _assign(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
-    """Append each point's nearest `segment`, the lower one in a tie, and its `squared_distance`."""
-    distances = []
-    for centre in centres:
-        gaps = [F.col(name) - position for name, position in zip(SEGMENT_FEATURES, centre, strict=True)]
-        distances.append(sum((gap * gap for gap in gaps), F.lit(0.0)))
-    nearest = F.array_min("_distances")
-    return (
-        points.withColumn("_distances", F.array(*distances).cast("array<double>"))
-        .withColumns({"segment": F.array_position("_distances", nearest).cast("int"), "squared_distance": nearest})
-        .drop("_distances")
-    )
-
-
-def _fill_empty_segments(points: DataFrame, centres: list[Centre], segments: int) -> list[Centre]:
-    """With heavily repeated points, k-means may end with too few clusters. Seed more at the farthest points."""
-    while True:
-        clusters = (
-            _assign(points, centres)
-            .groupBy("segment")
-            .agg(
-                F.array(*map(F.avg, SEGMENT_FEATURES)).alias("mean"),
-                F.max(F.array("squared_distance", *SEGMENT_FEATURES)).alias("farthest"),
-                (F.min(F.array(*SEGMENT_FEATURES)) != F.max(F.array(*SEGMENT_FEATURES))).alias("divisible"),
-            )
-            .collect()
-        )
-        shift = max(math.dist(row.mean, centres[row.segment - 1]) for row in clusters)
-        farthest = [row.farthest for row in clusters if row.divisible and len(clusters) < segments]
-        if not farthest and len(clusters) == len(centres) and shift <= 2 * _TOLERANCE:
-            return centres
-        seeds = [tuple(max(farthest)[1:])] if farthest else []
-        centres = sorted([*(tuple(row.mean) for row in clusters), *seeds])

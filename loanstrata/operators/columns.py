@@ -57,3 +57,12 @@ def unpivot_as(table: DataFrame, keep: Sequence[str], columns: Sequence[str], la
     """One row per input row and column: its name in `label`, and its `value` cast to `kind`."""
     values = [F.expr(f"CAST({name} AS {kind}) AS {name}") for name in map(identifier, columns)]
     return table.unpivot(list(keep), values, label, "value")
+
+
+def unpivot_numbers(table: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per input row and numeric column: the column's `slot` in the list and its double `value`.
+
+    Unlike `unpivot_as`, this generates the same short loop however many columns there are.
+    """
+    numbers = ", ".join(f"double({identifier(name)})" for name in columns)
+    return table.selectExpr(*map(identifier, keep), f"posexplode(array({numbers})) AS (slot, value)")

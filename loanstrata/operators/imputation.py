@@ -21,12 +21,12 @@ class FillPolicy:
     Attributes:
         max_null_pct: A column with a larger share of nulls is left alone, as a median would distort it.
         leave_unfilled: Columns that are never filled.
-        rank_error: Allows medians that are off by this share of the rows. None asks for exact ones.
+        rank_error: Allows medians that are off by this share of the rows. 0 asks for exact ones.
     """
 
     max_null_pct: float = 5
     leave_unfilled: Collection[str] = ()
-    rank_error: float | None = None
+    rank_error: float = 0
 
     def admits(self, nulls, values):
         """Whether a gap is filled. It takes counts as numbers or as Spark columns."""
@@ -43,10 +43,7 @@ class FillPolicy:
 
 def measure_gaps(table: DataFrame, policy: FillPolicy) -> dict[str, ColumnSummary]:
     """Scan the candidate columns. Only those to be filled get a median."""
-    columns = policy.candidates(table)
-    if policy.rank_error is None:
-        return medians.exact_summaries(table, columns, policy.admits)
-    return medians.approximate_summaries(table, columns, policy.admits, policy.rank_error)
+    return medians.summaries(table, policy.candidates(table), policy.admits, policy.rank_error)
 
 
 def fill_values(gaps: Mapping[str, ColumnSummary], schema: StructType) -> dict[str, float]:

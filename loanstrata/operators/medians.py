@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanstrata.functions.numbers import leading_bits
-from loanstrata.functions.sql import identifier, literals
+from loanstrata.functions.sql import literals
 from loanstrata.functions.text import look_up
+from loanstrata.operators.columns import unpivot_numbers
 from loanstrata.session import WIDE_ROW_SETTINGS, with_defaults
 
 # How many leading binary digits successive scans tell apart. A float has 24 and a double 53.
@@ -34,48 +35,38 @@ MedianWanted = Callable[[int, int], bool]
 ValueSource = Callable[[Sequence[str]], DataFrame]
 
 
-def exact_summaries(table: DataFrame, columns: Sequence[str], wanted: MedianWanted) -> dict[str, ColumnSummary]:
-    """Count each column's nulls, and find its exact median where `wanted(nulls, values)` holds.
+def summaries(
+    table: DataFrame, columns: Sequence[str], wanted: MedianWanted, rank_error: float = 0
+) -> dict[str, ColumnSummary]:
+    """Count each column's nulls, and find its median where `wanted(nulls, values)` holds.
 
-    The median of an even number of values is the mean of the middle two.
+    The median of an even number of values is the mean of the middle two. A `rank_error` lets the
+    search stop at a cell with no more than that share of the values, which nearly always saves the
+    second scan.
     """
 
     def values_of(names: Sequence[str]) -> DataFrame:
-        numbers = ", ".join(f"double({identifier(name)})" for name in names)
-        return table.selectExpr(f"posexplode(array({numbers})) AS (slot, value)", "1 AS rows")
+        return unpivot_numbers(table, [], names).withColumn("rows", F.lit(1))
 
-    return _search(values_of, columns, wanted)
+    return _search(values_of, columns, wanted, rank_error)
 
 
-def exact_summaries_of_counts(
-    counts: DataFrame, columns: Sequence[str], wanted: MedianWanted
+def summaries_of_counts(
+    counts: DataFrame, columns: Sequence[str], wanted: MedianWanted, rank_error: float = 0
 ) -> dict[str, ColumnSummary]:
-    """Like `exact_summaries`, from a table that gives the `rows` for each `column` and `value`."""
+    """Like `summaries`, from a table that gives the `rows` for each `column` and `value`."""
 
     def values_of(names: Sequence[str]) -> DataFrame:
         slot = look_up("column", {name: position for position, name in enumerate(names)})
         return counts.where(F.col("column").isin(*names)).select(slot.alias("slot"), "value", "rows")
 
-    return _search(values_of, columns, wanted)
+    return _search(values_of, columns, wanted, rank_error)
 
 
-def approximate_summaries(
-    table: DataFrame, columns: Sequence[str], wanted: MedianWanted, rank_error: float
+def _search(
+    values_of: ValueSource, columns: Sequence[str], wanted: MedianWanted, rank_error: float
 ) -> dict[str, ColumnSummary]:
-    """Like `exact_summaries` in one scan, with medians off by at most `rank_error` of the rows."""
-    accuracy = round(1 / rank_error)
-    figures = [
-        F.struct(F.count(name), F.percentile_approx(F.col(name).cast("double"), 0.5, accuracy)) for name in columns
-    ]
-    rows, *found = table.agg(F.count("*"), *figures).first()
-    return {
-        name: ColumnSummary(rows - values, values, median if wanted(rows - values, values) else None)
-        for name, (values, median) in zip(columns, found, strict=True)
-    }
-
-
-def _search(values_of: ValueSource, columns: Sequence[str], wanted: MedianWanted) -> dict[str, ColumnSummary]:
-    summaries = dict.fromkeys(columns, ColumnSummary(0, 0, None))
+    found = dict.fromkeys(columns, ColumnSummary(0, 0, None))
     names, ranges = list(columns), []
     for bits in _SCAN_BITS:
         if not names:
@@ -83,15 +74,15 @@ def _search(values_of: ValueSource, columns: Sequence[str], wanted: MedianWanted
         values, undecided = values_of(names), {}
         with with_defaults(values.sparkSession, WIDE_ROW_SETTINGS):
             middles = _middle_cells(values, _cell(bits, ranges)).collect()
-        for slot, nulls, present, cells, low, high in middles:
+        for slot, nulls, present, cells, inside, low, high in middles:
             if not (present and wanted(nulls, present)):
-                summaries[names[slot]] = ColumnSummary(nulls, present, None)
-            elif low == high or cells == 2:
-                summaries[names[slot]] = ColumnSummary(nulls, present, (low + high) / 2)
+                found[names[slot]] = ColumnSummary(nulls, present, None)
+            elif low == high or cells == 2 or inside <= rank_error * present:
+                found[names[slot]] = ColumnSummary(nulls, present, (low + high) / 2)
             else:
                 undecided[names[slot]] = (low, high)
         names, ranges = list(undecided), list(undecided.values())
-    return summaries
+    return found
 
 
 def _cell(bits: int, ranges: Sequence[tuple[float, float]]) -> Column:
@@ -108,7 +99,7 @@ def _middle_cells(values: DataFrame, cell: Column) -> DataFrame:
     """One row per slot: `nulls`, `present`, and bounds `low` and `high` on its middle two values.
 
     If those two fall into different `cells`, they are the last value of one and the first of the
-    next, so the bounds are the values themselves.
+    next, so the bounds are the values themselves. `inside` counts the rows of those cells.
     """
     histogram = values.groupBy("slot", cell.alias("cell")).agg(
         *map(F.expr, ["sum(rows) AS rows", "min(value) AS least", "max(value) AS greatest"])
@@ -118,6 +109,7 @@ def _middle_cells(values: DataFrame, cell: Column) -> DataFrame:
         "sum(rows - present) AS nulls",
         "sum(present) AS present",
         "count_if(middle) AS cells",
+        "sum(rows) FILTER (WHERE middle) AS inside",
         f"least({edges}) AS low",
         f"greatest({edges}) AS high",
     ]

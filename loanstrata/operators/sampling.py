@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanstrata.concurrency import before_fan_out
 from loanstrata.functions.numbers import or_zero
 from loanstrata.operators.ordered import join_null_safe
 from loanstrata.sources.storage import materialize
@@ -60,6 +61,6 @@ def repeat_rows(table: DataFrame, times: str, copy_number: str, chunk: int = 65_
     last = F.col(times) - 1
     first_chunks = table.withColumn("_start", F.lit(0).cast("bigint"))
     starts = F.when(last >= chunk, F.sequence(F.lit(chunk), last, F.lit(chunk)))
-    later_chunks = table.withColumn("_start", F.explode(starts)).repartition("_start")
+    later_chunks = before_fan_out(table.withColumn("_start", F.explode(starts)))
     numbers = F.sequence("_start", F.least(F.col("_start") + chunk - 1, last))
     return first_chunks.unionByName(later_chunks).withColumn(copy_number, F.explode(numbers)).drop("_start")

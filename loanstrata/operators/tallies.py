@@ -10,12 +10,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanstrata.operators.columns import unpivot_as
+from loanstrata.functions.sql import literals
+from loanstrata.operators.columns import unpivot_numbers
 
 
 def tally(table: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Tally entries `keys`, `column`, `value`, `rows` for rows that each count `rows` times (1 or -1)."""
-    return unpivot_as(table, [*keys, "rows"], columns, "column", "double")
+    values = unpivot_numbers(table, [*keys, "rows"], columns)
+    return values.select(*keys, F.expr(f"array({literals(columns)})[slot] AS column"), "value", "rows")
 
 
 def add_tallies(*tallies: DataFrame) -> DataFrame:

@@ -55,3 +55,7 @@ class Lake:
 
     def model(self, name: str) -> str:
         return f"{self.root}/models/{name}"
+
+    def state(self, job: str) -> str:
+        """The folder of a job that goes on from batch to batch."""
+        return f"{self.root}/state/{job}"

@@ -9,7 +9,7 @@ from loanstrata.plans.lake import Lake
 from loanstrata.plans.silver import on_silver
 from loanstrata.sources.tables import read_bronze
 
-APPROXIMATE_MEDIANS = FillPolicy(rank_error=0.0001)
+APPROXIMATE_MEDIANS = FillPolicy(rank_error=0.001)
 
 
 def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from loanstrata.plans.gold import run_gold
 from loanstrata.plans.lake import Lake
 from loanstrata.plans.silver import on_unfilled_silver, write_quarantine, write_silver
 from loanstrata.quality import bronze_checks, export_checks, gold_checks, silver_checks, sketches
-from loanstrata.schema import CATEGORY_COLUMNS
 from loanstrata.sources.tables import read_bronze, read_export_lines, read_state_regions
 
 
@@ -80,7 +79,7 @@ def outcome_imputation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A code for each value of silver's categorical columns."""
-    return profiling.value_codes(cleaning.typed_columns(read_bronze(spark, data_dir), CATEGORY_COLUMNS))
+    return on_unfilled_silver(spark, data_dir, silver_checks.category_dictionary)
 
 
 def approx_state_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

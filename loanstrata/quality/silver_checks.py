@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from loanstrata.functions.loans import is_active, is_defaulted, is_paid
 from loanstrata.functions.numbers import percent
-from loanstrata.operators.columns import stack
+from loanstrata.operators.columns import select_present, stack
 from loanstrata.operators.imputation import FillPolicy, fill_values, measure_gaps
-from loanstrata.operators.profiling import null_counts, profile_of_counts
+from loanstrata.operators.profiling import null_counts, profile_of_counts, value_codes
 from loanstrata.plans.cleaning import reads
+from loanstrata.schema import CATEGORY_COLUMNS
+from loanstrata.sources.storage import materialize
 from loanstrata.sources.tables import small_table
 
 
@@ -56,10 +58,16 @@ def rule_violations(typed: DataFrame, state_regions: DataFrame) -> DataFrame:
     return stack(counts, [], "rule", rows)
 
 
+@reads(optional=CATEGORY_COLUMNS)
+def category_dictionary(typed: DataFrame) -> DataFrame:
+    """A code for each value of the categorical columns, from 0 in code point order."""
+    return value_codes(select_present(typed, CATEGORY_COLUMNS))
+
+
 def nulls_after_filling(typed: DataFrame, policy: FillPolicy = FillPolicy()) -> DataFrame:
     """The null profile of finished silver. A filled column has no nulls, whatever its median is."""
     is_filled = F.col("column").isin(policy.candidates(typed)) & policy.admits(F.col("nulls"), F.col("values"))
-    return profile_of_counts(null_counts(typed).where(~is_filled))
+    return profile_of_counts(materialize(null_counts(typed), "null-counts").where(~is_filled))
 
 
 def imputation_report(typed: DataFrame, policy: FillPolicy = FillPolicy()) -> DataFrame:

@@ -28,20 +28,20 @@ def active_book_runoff(silver: DataFrame, as_of: date = BOOK_MONTH) -> DataFrame
     term, payment, funded = F.col("term_months").cast("int"), F.col("payment"), F.col("funded")
     plausible = (F.col("int_rate") > 0) & (F.col("int_rate") <= MAX_INTEREST_RATE) & term.between(1, MAX_TERM_MONTHS)
     pools = (
-        silver.where(is_active() & F.col("grade").isNotNull() & (F.col("funded_amnt") > 0) & plausible)
+        silver.where(is_active() & F.col("grade").isNotNull() & (F.col("funded_amnt") > 0))
         .groupBy("grade", month_index(F.col("issue_d")).alias("issued"), "int_rate", "term_months")
         .agg(F.count("*").alias("loans"), F.sum("funded_amnt").alias("funded"))
     )
     rate = F.col("int_rate").cast("double") / 1200
     first_payment = F.greatest(month_index(as_of) + 1 - F.col("issued"), F.lit(1))
+    payments_left = F.when(plausible & (first_payment <= term), F.sequence(first_payment, term))
 
     def balance(payments_made: Column) -> Column:
         return funded * (1 - F.expm1(payments_made * F.col("log_growth")) / F.col("full_growth"))
 
     return (
-        pools.where(first_payment <= term)
-        .withColumns({"log_growth": F.log1p(rate), "full_growth": F.expm1(term * F.log1p(rate))})
-        .withColumn("payment", F.explode(F.sequence(first_payment, term)))
+        pools.withColumns({"log_growth": F.log1p(rate), "full_growth": F.expm1(term * F.log1p(rate))})
+        .withColumn("payment", F.explode(payments_left))
         .withColumns({"opening": balance(payment - 1), "closing": balance(payment)})
         .groupBy("grade", (F.col("issued") + payment).alias("month_start"))
         .agg(

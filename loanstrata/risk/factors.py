@@ -121,17 +121,12 @@ def attribute_information_value(silver: DataFrame) -> DataFrame:
 def risk_factor_correlations(silver: DataFrame) -> DataFrame:
     """Spearman's correlation of each pair of factors, over the loans that have all of them."""
     ranks = with_centred_ranks(silver.select(*CORRELATED_FACTORS).dropna())
-    products = ranks.agg(
-        F.count("*").alias("row_count"),
-        *[F.sum(F.col(a) * F.col(b)).alias(f"{a}_by_{b}") for a, b in combinations_with_replacement(ranks.columns, 2)],
-    )
+    sums = [f"sum({a} * {b}) AS {a}_by_{b}" for a, b in combinations_with_replacement(CORRELATED_FACTORS, 2)]
+    products = materialize(ranks.selectExpr("count(*) AS row_count", *sums), "rank-products")
     pairs = [
-        F.struct(
-            F.lit(a).alias("factor_a"),
-            F.lit(b).alias("factor_b"),
-            "row_count",
-            F.try_divide(f"{a}_by_{b}", F.sqrt(F.col(f"{a}_by_{a}") * F.col(f"{b}_by_{b}"))).alias("rank_correlation"),
-        )
+        f"struct('{a}' AS a, '{b}' AS b, {a}_by_{b} AS joint, {a}_by_{a} * {b}_by_{b} AS own)"
         for a, b in combinations(CORRELATED_FACTORS, 2)
     ]
-    return products.select(F.inline(F.array(*pairs)))
+    return products.selectExpr("row_count", f"inline(array({', '.join(pairs)}))").selectExpr(
+        "a AS factor_a", "b AS factor_b", "row_count", "try_divide(joint, sqrt(own)) AS rank_correlation"
+    )

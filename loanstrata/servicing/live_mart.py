@@ -13,7 +13,7 @@ from loanstrata.concurrency import run_together, spread
 from loanstrata.functions.measures import partial_totals_of_tallies
 from loanstrata.functions.text import look_up
 from loanstrata.operators.imputation import FillPolicy, apply_fills, fill_values
-from loanstrata.operators.medians import exact_summaries_of_counts
+from loanstrata.operators.medians import summaries_of_counts
 from loanstrata.operators.tallies import tally
 from loanstrata.plans import cleaning
 from loanstrata.plans.marts import MONTH_KEYS, SUMMARY_AMOUNTS, credit_summary_of_totals
@@ -49,7 +49,8 @@ class LiveCreditSummary:
         book = LoanBook(opening, self._store, _typed_messages)
         tallies = book.stage_with_tallies(messages, lambda rows: _tally(rows, amounts, fillable))
 
-        fills = fill_values(exact_summaries_of_counts(tallies, fillable, self._policy.admits), opening.schema)
+        gaps = summaries_of_counts(tallies, fillable, self._policy.admits, self._policy.rank_error)
+        fills = fill_values(gaps, opening.schema)
         results = {
             "fills": small_table(self._spark, fills.items(), "column string, fill_value double"),
             "credit_summary": _mart(tallies, amounts, fills),

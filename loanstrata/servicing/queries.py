@@ -66,4 +66,4 @@ def status_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eventual_default_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of default within a year, and ever, for a loan in each status."""
-    return statuses.eventual_default_by_status(status_roll_rates(spark, data_dir))
+    return statuses.eventual_default_by_status(read_feed(spark, data_dir))

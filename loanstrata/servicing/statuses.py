@@ -73,12 +73,12 @@ def status_roll_rates(feed: DataFrame) -> DataFrame:
     )
 
 
-def eventual_default_by_status(roll_rates: DataFrame, months: int = 12) -> DataFrame:
+def eventual_default_by_status(feed: DataFrame, months: int = 12) -> DataFrame:
     """The chance that a loan in each status has defaulted after so many `months`, and that it ever does.
 
     The roll rates are taken as a Markov chain in which a settled loan stays settled.
     """
-    moves = materialize(roll_rates.withColumnsRenamed({"from_status": "source", "to_status": "destination"}), "moves")
+    moves = materialize(status_roll_rates(feed).toDF("source", "destination", "moves", "share"), "roll-rates")
     states = (
         moves.select(F.explode(F.array("source", "destination")).alias("state"))
         .distinct()

@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 
 from loanstrata.functions.csv_fields import ends_in_quotes, is_blank
 from loanstrata.functions.numbers import or_zero
+from loanstrata.session import with_defaults
 from loanstrata.sources import storage
 from loanstrata.sources.storage import Entry
 from loanstrata.sources.tables import small_table
 
-_BLOCK = ["path", "block_start"]
+_BLOCK = ["path", "block_start", "block_length"]
+_SPLITS_PER_CORE = 4
+# Parsing is the costly step, and a row group is the least that one task can take of it.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(8 * 2**20)}
 
 
 def list_exports(spark: SparkSession, source: str) -> list[Entry]:
@@ -49,13 +53,20 @@ def read_records(spark: SparkSession, exports: Sequence[Entry]) -> DataFrame:
     The columns are `file_id` as in `export_names`, the `line_no` on which the record starts, and its
     `line_text`. The result is stored in the shared folder, since callers scan it more than once.
     """
-    lines = _read_lines(spark, exports)
-    blocks = storage.materialize(_describe_blocks(lines, exports), "csv-blocks")
+    # Both scans must cut the files alike, even if executors come or go in between.
+    splits = {"spark.sql.files.minPartitionNum": str(_SPLITS_PER_CORE * spark.sparkContext.defaultParallelism)}
+    with with_defaults(spark, splits | _SMALL_ROW_GROUPS):
+        lines = _read_lines(spark, exports)
+        blocks = storage.materialize(_describe_blocks(lines, exports), "csv-blocks")
+        return storage.materialize(_records(lines, blocks), "csv-records")
 
+
+def _records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     in_block = Window.partitionBy(*_BLOCK).orderBy("position")
     continues = _starts_in_quotes(in_block, F.col("block_continues"))
-    line_no = F.col("lines_before") + F.row_number().over(in_block)
-    tagged = lines.join(blocks, _BLOCK).select(
+    changed = F.raise_error(F.concat("path", F.lit(" changed while it was being read")))
+    line_no = F.coalesce("lines_before", changed) + F.row_number().over(in_block)
+    tagged = lines.join(blocks, _BLOCK, "left").select(
         "file_id",
         "lines_before",
         "line_text",
@@ -69,7 +80,7 @@ def read_records(spark: SparkSession, exports: Sequence[Entry]) -> DataFrame:
 
     text = F.col("line_text")
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return storage.materialize(records.where(~is_blank(text)).withColumn("line_text", without_return), "csv-records")
+    return records.where(~is_blank(text)).withColumn("line_text", without_return)
 
 
 def _read_lines(spark: SparkSession, exports: Sequence[Entry]) -> DataFrame:
@@ -79,6 +90,7 @@ def _read_lines(spark: SparkSession, exports: Sequence[Entry]) -> DataFrame:
     return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
         file.file_path.alias("path"),
         file.file_block_start.alias("block_start"),
+        file.file_block_length.alias("block_length"),
         (file.file_block_start + file.file_block_length < file.file_size).alias("block_follows"),
         F.monotonically_increasing_id().alias("position"),
         line.alias("line_text"),
