@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loanstrata.functions.dates import month_index, quarter_label
+from loanstrata.functions.nulls import has
 from loanstrata.functions.text import look_up, strip_to_null
 from loanstrata.schema import EMPLOYMENT_YEARS, RISK_BANDS, STATUS_OUTCOMES
 
@@ -55,7 +56,7 @@ def risk_band_position(band: Column) -> Column:
 
 def is_settled() -> Column:
     """Whether a silver loan has ended, by default or repayment."""
-    return F.col("is_default").isNotNull()
+    return has("is_default")
 
 
 def is_active() -> Column:

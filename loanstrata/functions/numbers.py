@@ -3,13 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loanstrata.functions.sql import identifier
-
-
-def nan_to_null(column: str) -> Column:
-    """Turn NaN into null, so that it cannot poison a sum."""
-    return F.expr(f"nanvl({identifier(column)}, NULL)")
-
 
 def clamp(number: Column, low: float, high: float) -> Column:
     """Limit a number to a range. Null stays null, which `least` and `greatest` would not ensure."""

@@ -6,6 +6,9 @@ the JVM in one call, where the same rule built from `Column` operators takes a f
 
 from collections.abc import Iterable
 
+# Spark would take `${name}` for a setting to substitute, even inside a string.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\044"})
+
 
 def identifier(name: str) -> str:
     """A column name in SQL."""
@@ -15,7 +18,7 @@ def identifier(name: str) -> str:
 def literal(value: str | int | float) -> str:
     """A text, whole number or double in SQL."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(_ESCAPES)}'"
     return f"double('{value}')" if isinstance(value, float) else str(value)
 
 

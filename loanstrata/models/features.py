@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanstrata.functions.nulls import has
 from loanstrata.functions.numbers import clamp
 
 # Each feature's silver input and its rule. Fixed ranges tame outliers, and fixed scales make a
@@ -41,4 +42,4 @@ def with_features(silver: DataFrame, features: Sequence[str] = FEATURES) -> Data
 
 def with_complete_features(silver: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Like `with_features`, for just the rows that have all of them."""
-    return with_features(silver.dropna(subset=list(inputs_of(features))), features)
+    return with_features(silver.where(has(*inputs_of(features))), features)

@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanstrata.functions.nulls import has
 from loanstrata.functions.sql import literals
 from loanstrata.sources import storage
 from loanstrata.sources.tables import small_table
@@ -139,7 +140,7 @@ def _scan(
     ]
     sums = (
         examples.selectExpr("*", f"try_element_at(map({table}), subset) AS weights")
-        .dropna(subset="weights")
+        .where(has("weights"))
         .selectExpr("*", f"{prediction} AS z")
         .selectExpr("*", f"{loss.value} AS loss", f"{loss.slope} AS slope", f"{loss.curvature} AS curvature")
         .groupBy("subset")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanstrata.functions.loans import is_defaulted
+from loanstrata.functions.nulls import has
 from loanstrata.functions.numbers import clamp
 from loanstrata.models.features import FEATURE_INPUTS, FEATURES, with_complete_features
 from loanstrata.models.linear import fit_ridge
@@ -17,7 +18,7 @@ PENALTY = 0.001
 @reads("grade", "is_default", "funded_amnt", "recoveries", *FEATURE_INPUTS)
 def train(silver: DataFrame, lake: Lake) -> DataFrame:
     """Fit and store the model, and return how its predictions compare with each grade's recoveries."""
-    defaulted = silver.where(is_defaulted() & (F.col("funded_amnt") > 0) & F.col("recoveries").isNotNull())
+    defaulted = silver.where(is_defaulted() & (F.col("funded_amnt") > 0) & has("recoveries"))
     share = clamp(F.col("recoveries") / F.col("funded_amnt"), 0, 1).alias("share")
     rows = materialize(with_complete_features(defaulted).select("grade", *FEATURES, share), "training-rows")
 

@@ -25,7 +25,7 @@ _TOLERANCE = 0.02
 
 def find_centres(points: DataFrame, features: Sequence[str], clusters: int, starts: int = 6) -> list[Centre]:
     """Sorted centres, none without points. There are fewer than `clusters` only if distinct points are."""
-    variances = points.agg(*map(F.var_pop, features)).first()
+    variances = list(points.agg(*map(F.var_pop, features)).first())
     if None in variances:
         return []
     deviation = math.sqrt(sum(variances) / len(features)) or 1.0
@@ -34,14 +34,17 @@ def find_centres(points: DataFrame, features: Sequence[str], clusters: int, star
         .agg(F.array(*map(F.avg, features)).alias("mean"), F.count("*").alias("rows"))
         .select("mean", "rows")
     )
-    cells = materialize(cells, "grid-cells").select(array_to_vector(F.col("mean")).alias("features"), "rows")
+    cells = materialize(cells, "grid-cells")
+    vectors = cells.select(array_to_vector(F.col("mean")).alias("features"), "rows")
 
     def fit(seed: int) -> tuple[float, list[Centre]]:
-        model = KMeans(k=clusters, weightCol="rows", seed=seed, tol=_TOLERANCE * deviation, maxIter=100).fit(cells)
-        return model.summary.trainingCost, sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
+        model = KMeans(k=clusters, weightCol="rows", seed=seed, tol=_TOLERANCE * deviation, maxIter=100).fit(vectors)
+        return model.summary.trainingCost, [tuple(centre.tolist()) for centre in model.clusterCenters()]
 
-    _, centres = min(run_together(points.sparkSession, fit, range(starts)))
-    return _settle(points, features, centres, clusters, 2 * _TOLERANCE * deviation)
+    centres = [tuple(cell.mean) for cell in cells.take(clusters + 1)]
+    if len(centres) > clusters:
+        _, centres = min(run_together(points.sparkSession, fit, range(starts)))
+    return _settle(points, features, sorted(centres), clusters, 2 * _TOLERANCE * deviation)
 
 
 def assign(points: DataFrame, features: Sequence[str], centres: Sequence[Centre]) -> DataFrame:

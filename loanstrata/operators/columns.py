@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 
-from loanstrata.functions.numbers import nan_to_null
+from loanstrata.functions.nulls import nan_to_null
 from loanstrata.functions.sql import identifier
 from loanstrata.functions.text import strip
 
@@ -38,7 +38,7 @@ def nans_to_nulls(table: DataFrame) -> DataFrame:
 
 def narrow_doubles(table: DataFrame) -> DataFrame:
     """Store every double as a float. Integer columns stay as they are."""
-    return apply_to(table, columns_of_type(table, DoubleType), lambda number: number.cast("float"))
+    return apply_to(table, columns_of_type(table, DoubleType), lambda name: F.col(name).cast("float"))
 
 
 def stack(table: DataFrame, keep: Sequence[str], label: str, rows: Mapping[str, Mapping[str, Column]]) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanstrata.functions.nulls import has
 from loanstrata.functions.numbers import leading_bits, or_zero
 from loanstrata.operators.columns import unpivot_as
 from loanstrata.sources.storage import materialize, materialize_parts
@@ -56,7 +57,7 @@ def running_totals(
 
 def value_ranks(table: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group and non-null numeric value, with `rows`, `rows_before` and `rows_total`."""
-    counts = table.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("rows"))
+    counts = table.where(has(value)).groupBy(*keys, value).agg(F.count("*").alias("rows"))
     return running_totals(counts, keys, F.col(value), ["rows"])
 
 

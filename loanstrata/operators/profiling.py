@@ -5,10 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from loanstrata.functions.nulls import has
 from loanstrata.functions.numbers import rounded_percent
 from loanstrata.functions.sql import identifier
 from loanstrata.operators.columns import nans_to_nulls, unpivot_as
 from loanstrata.operators.ordered import number_distinct
+from loanstrata.sources.tables import small_table
 
 _ROWS = "_rows"
 
@@ -65,10 +67,12 @@ def distinct_profile(table: DataFrame, relative_error: float = 0.01) -> DataFram
     Values are hashed so that columns of all types share one aggregate. The sketch's size is fixed,
     and its estimate does not depend on the order or repetition of rows.
     """
-    hashes = [F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(name) for name in table.columns]
+    hashes = [F.expr(f"nvl2({name}, xxhash64({name}), NULL) AS {name}") for name in map(identifier, table.columns)]
+    every_column = small_table(table.sparkSession, [[name] for name in table.columns], "column string")
     return (
         nans_to_nulls(table)
         .unpivot([], hashes, "column", "value")
+        .unionByName(every_column, allowMissingColumns=True)
         .groupBy("column")
         .agg(
             F.count("value").alias("non_null_count"),
@@ -79,5 +83,5 @@ def distinct_profile(table: DataFrame, relative_error: float = 0.01) -> DataFram
 
 def value_codes(table: DataFrame) -> DataFrame:
     """A dictionary of text columns: each non-null `value` with its `code`, from 0 in sorted order."""
-    values = unpivot_as(table, [], table.columns, "column", "string").where(F.col("value").isNotNull())
+    values = unpivot_as(table, [], table.columns, "column", "string").where(has("value"))
     return number_distinct(values, ["column"], "value", "code").withColumn("code", F.col("code").cast("int"))

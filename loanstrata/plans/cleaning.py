@@ -11,7 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanstrata.functions import dates, loans, numbers, text
+from loanstrata.functions import dates, loans, nulls, text
+from loanstrata.functions.nulls import has
 from loanstrata.operators.columns import nans_to_nulls, select_present
 from loanstrata.operators.imputation import FillPolicy, fill_with_medians
 from loanstrata.schema import (
@@ -34,7 +35,7 @@ PARSERS = {
     **dict.fromkeys(PERCENTAGE_COLUMNS, text.parse_percentage),
     **dict.fromkeys(MONTH_COLUMNS, dates.parse_month_year),
 }
-_RULES_BY_TYPE = {"string": text.strip, "float": numbers.nan_to_null, "double": numbers.nan_to_null}
+_RULES_BY_TYPE = {"string": text.strip, "float": nulls.nan_to_null, "double": nulls.nan_to_null}
 
 _SCORE_RANGE = ("fico_range_low", "fico_range_high")
 
@@ -57,17 +58,17 @@ ALWAYS_PRESENT = ("loan_amnt", "issue_year", "issue_quarter", "issue_month")
 
 def has_amount() -> Column:
     """Whether a bronze row has a loan amount."""
-    return F.col("loan_amnt").isNotNull() & ~F.isnan("loan_amnt")
+    return has("loan_amnt") & ~F.isnan("loan_amnt")
 
 
 def has_status() -> Column:
     """Whether a bronze row has a status. A blank one counts."""
-    return F.col("loan_status").isNotNull()
+    return has("loan_status")
 
 
 def has_issue_date() -> Column:
     """Whether a bronze row has a readable month of issue."""
-    return F.col("issue_d").isNotNull() & dates.is_month_year("issue_d")
+    return has("issue_d") & dates.is_month_year("issue_d")
 
 
 def is_usable() -> Column:

@@ -18,7 +18,7 @@ _RUN_SCHEMA = (
     "ingested_at timestamp, source_file string, rows bigint, columns array<string>, "
     "sample_size bigint, bronze_parquet string"
 )
-_FILE_SCHEMA = f"{_RUN_SCHEMA}, file_name string, missing_columns array<string>, ignored_columns int"
+ENTRY_SCHEMA = f"{_RUN_SCHEMA}, file_name string, missing_columns array<string>, ignored_columns int"
 
 
 def stamp(layouts: DataFrame, target: str, sample_size: int | None = None) -> DataFrame:
@@ -67,4 +67,4 @@ def stored_lineage(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def stored_file_lineage(spark: SparkSession, lake: Lake) -> DataFrame:
     """The rows and columns that each export gave in the last ingestion, so that layout changes show."""
-    return storage.read_records(spark, lake.file_lineage, _FILE_SCHEMA, "lineage record")
+    return storage.read_records(spark, lake.file_lineage, ENTRY_SCHEMA, "lineage record")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loanstrata.functions import measures
 from loanstrata.functions.loans import is_settled, risk_band_position, vintage_quarter
+from loanstrata.functions.nulls import has
 from loanstrata.plans.cleaning import reads
 
 log = logging.getLogger(__name__)
@@ -55,7 +56,7 @@ def vintage_analysis(silver: DataFrame) -> DataFrame:
     """Size, exposure, pricing and default rate of each cohort: a quarter of issue and a grade."""
     return (
         _with_null_keys(silver, "vintage_analysis", "issue_year", "issue_quarter")
-        .dropna(subset=["is_default", "issue_year", "issue_quarter", "grade"])
+        .where(has("is_default", "issue_year", "issue_quarter", "grade"))
         .groupBy("issue_year", "issue_quarter", "grade")
         .agg(*measures.partial_totals(*measures.HEADLINE_AMOUNTS))
         .groupBy("issue_year", "issue_quarter", vintage_quarter(), "grade")
@@ -81,7 +82,7 @@ def grade_performance(silver: DataFrame) -> DataFrame:
     """
     bands = ["risk_band"] if "risk_band" in silver.columns else []
     totals = (
-        silver.dropna(subset=["is_default", "sub_grade"])
+        silver.where(has("is_default", "sub_grade"))
         .groupBy("grade", "sub_grade", *bands)
         .agg(F.count("*").alias("rows"), *measures.partial_totals("funded_amnt", *_SUMMARY_MEANS))
     )
@@ -99,7 +100,7 @@ def grade_performance(silver: DataFrame) -> DataFrame:
         totals = totals.withColumn("band_rows", F.sum("rows").over(same_band))
         totals = totals.withColumn("dominant", dominant.over(sub_grade))
         figures.append(F.max("dominant").alias("risk_band_dominant"))
-    return totals.dropna(subset="grade").groupBy("grade", "sub_grade").agg(*figures).orderBy("grade", "sub_grade")
+    return totals.where(has("grade")).groupBy("grade", "sub_grade").agg(*figures).orderBy("grade", "sub_grade")
 
 
 @reads("id", "is_default", *measures.HEADLINE_AMOUNTS, optional=["addr_state", "purpose"])
@@ -119,7 +120,7 @@ def geo_distribution(silver: DataFrame) -> DataFrame:
         figures.append(measures.most_frequent(purpose, F.col("rows"), purpose).alias("dominant_purpose"))
     return (
         _with_null_keys(silver, "geo_distribution", "addr_state")
-        .dropna(subset=["is_default", "addr_state"])
+        .where(has("is_default", "addr_state"))
         .groupBy("addr_state", *purposes)
         .agg(F.count("*").alias("rows"), *measures.partial_totals(*measures.HEADLINE_AMOUNTS))
         .groupBy("addr_state")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanstrata.functions.loans import employment_years, loan_key, outcome_flag
+from loanstrata.functions.nulls import has
 from loanstrata.functions.numbers import percent
 from loanstrata.functions.text import first_integer, strip
 from loanstrata.operators.columns import nans_to_nulls, select_present, stack, strip_text
@@ -43,7 +44,7 @@ def parse_failures(bronze: DataFrame) -> DataFrame:
     counts = materialize(attempts.agg(F.count_if("present").alias("row_count")), "parse-failures")
     totals = counts.groupBy("column").agg(F.sum("row_count").alias("values"))
     return (
-        counts.dropna(subset="value")
+        counts.where(has("value"))
         .join(totals, "column")
         .select("column", "value", "row_count", percent("row_count", "values").alias("share_pct"))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanstrata.functions.csv_fields import split_fields
+from loanstrata.functions.nulls import has
 from loanstrata.functions.numbers import or_zero
 from loanstrata.sources import exports
 
@@ -52,5 +53,5 @@ def damaged_records(lines: DataFrame) -> DataFrame:
         .withColumnRenamed("header_fields", "expected_fields")
         .withColumn("found_fields", field_count)
         .select("file_id", "line_no", fault.alias("fault"), expected, found)
-        .where(F.col("fault").isNotNull())
+        .where(has("fault"))
     )

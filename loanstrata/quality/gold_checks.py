@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanstrata.functions.loans import is_settled
+from loanstrata.functions.nulls import has
 from loanstrata.functions.numbers import or_zero, sum_where
 from loanstrata.plans.cleaning import reads
 from loanstrata.plans.gold import combine_marts
@@ -13,7 +14,7 @@ from loanstrata.plans.gold import combine_marts
 
 def _totals_where(condition: Column) -> Column:
     return F.struct(
-        F.count_if(condition & F.col("id").isNotNull()).alias("loans"),
+        F.count_if(condition & has("id")).alias("loans"),
         sum_where(condition, "is_default").alias("defaults"),
         sum_where(condition, "funded_amnt").cast("double").alias("funded"),
     )

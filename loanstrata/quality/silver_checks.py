@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanstrata.functions.loans import is_active, is_defaulted, is_paid
+from loanstrata.functions.nulls import has
 from loanstrata.functions.numbers import percent
 from loanstrata.operators.columns import select_present, stack
 from loanstrata.operators.imputation import FillPolicy, fill_values, measure_gaps
@@ -26,7 +27,7 @@ def _breaches() -> dict[str, Column]:
         "accounts_reversed": F.col("open_acc") > F.col("total_acc"),
         "credit_after_issue": F.col("earliest_cr_line") > F.col("issue_d"),
         "paid_before_issue": F.col("last_pymnt_d") < F.col("issue_d"),
-        "unknown_state": F.when(F.col("addr_state").isNotNull(), F.col("region_name").isNull()),
+        "unknown_state": F.when(has("addr_state"), F.col("region_name").isNull()),
     }
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanstrata.functions.nulls import has
 from loanstrata.functions.text import fold_title
 from loanstrata.operators.columns import stack
 from loanstrata.plans.cleaning import reads
@@ -18,7 +19,7 @@ _COUNTERS_PER_RESULT = 40
 def state_quantiles(typed: DataFrame, rank_error: float = 0.0002) -> DataFrame:
     """The middle and upper tail of income, funding and revolving debt in each state."""
     fractions, accuracy = list(_QUANTILES.values()), round(1 / rank_error)
-    sketches = typed.dropna(subset="addr_state").groupBy("addr_state").agg(
+    sketches = typed.where(has("addr_state")).groupBy("addr_state").agg(
         *[F.count(name).alias(f"{name}_count") for name in _STATE_MEASURES],
         *[F.percentile_approx(F.col(name).cast("double"), fractions, accuracy).alias(name) for name in _STATE_MEASURES],
     )
@@ -40,7 +41,7 @@ def frequent_titles(typed: DataFrame, min_share: float = 0.0075) -> DataFrame:
     counters = most_results * _COUNTERS_PER_RESULT
     top = F.call_function("approx_top_k", fold_title("title"), F.lit(2 * most_results), F.lit(counters))
     return (
-        typed.where(F.col("purpose").isNotNull() & (F.col("title") != ""))
+        typed.where(has("purpose") & (F.col("title") != ""))
         .groupBy("purpose")
         .agg(F.count("*").alias("purpose_rows"), top.alias("top"))
         .select("purpose", "purpose_rows", F.inline("top"))

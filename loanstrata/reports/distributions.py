@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanstrata.functions.loans import is_active, is_defaulted, is_paid
+from loanstrata.functions.nulls import has
 from loanstrata.functions.numbers import clamp, percent, sum_where
 from loanstrata.operators.ordered import quantile, running_totals
 from loanstrata.plans.cleaning import reads
@@ -19,7 +20,7 @@ def funded_amount_histogram(silver: DataFrame, width: int = 2500, bins: int = 17
     last_start = width * (bins - 1)
     bin_start = (F.floor(clamp(F.col("funded_amnt").cast("double"), 0, last_start) / width) * width).cast("int")
     counted = (
-        silver.dropna(subset="funded_amnt")
+        silver.where(has("funded_amnt"))
         .groupBy(bin_start.alias("bin_start"))
         .agg(
             F.count_if(is_paid()).alias("paid_rows"),
@@ -39,7 +40,7 @@ def interest_rate_quantiles(silver: DataFrame) -> DataFrame:
     """Exact quantiles of the interest rate per year and grade, and the rate weighted by funded amount."""
     keys = ["issue_year", "grade"]
     rates = (
-        silver.dropna(subset=["grade", "int_rate"])
+        silver.where(has("grade", "int_rate"))
         .groupBy(*keys, "int_rate")
         .agg(F.count("*").alias("rows"), sum_where(F.col("funded_amnt") > 0, "funded_amnt").alias("funded"))
     )
@@ -60,7 +61,7 @@ def risk_heatmap(silver: DataFrame) -> DataFrame:
     bands = {label.split()[0].lower(): F.col("risk_band") == label for label in RISK_BANDS}
     bands["unbanded"] = F.col("risk_band").isNull()
     return (
-        silver.dropna(subset=["is_default", "sub_grade"])
+        silver.where(has("is_default", "sub_grade"))
         .groupBy("sub_grade", "risk_band")
         .agg(F.count("*").alias("rows"), F.sum("is_default").alias("defaults"))
         .groupBy("sub_grade")

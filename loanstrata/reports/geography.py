@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loanstrata.functions import measures
 from loanstrata.functions.dates import month_index, month_start
 from loanstrata.functions.loans import is_settled
+from loanstrata.functions.nulls import has
 from loanstrata.functions.numbers import or_zero, rounded_percent
 from loanstrata.functions.text import look_up
 from loanstrata.operators.subtotals import subtotals
@@ -38,7 +39,7 @@ def trailing_year_kpis(silver: DataFrame) -> DataFrame:
     Every state has a row for every month of the book's life, so the windows follow the calendar.
     """
     monthly = (
-        silver.dropna(subset=["is_default", "addr_state"])
+        silver.where(has("is_default", "addr_state"))
         .groupBy("addr_state", month_index(F.col("issue_d")).alias("month"))
         .agg(*measures.partial_totals("funded_amnt"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loanstrata.functions import measures
 from loanstrata.functions.loans import is_defaulted, is_settled
+from loanstrata.functions.nulls import has
 from loanstrata.functions.numbers import percent
 from loanstrata.operators.columns import stack
 from loanstrata.plans.cleaning import reads
@@ -41,7 +42,7 @@ def grade_mix_pricing(silver: DataFrame) -> DataFrame:
     loans, funded = measures.loan_count(), measures.total("funded_amnt")
     all_grades = Window.partitionBy()
     return (
-        silver.dropna(subset=["is_default", "grade"])
+        silver.where(has("is_default", "grade"))
         .groupBy("grade")
         .agg(*measures.partial_totals("funded_amnt", "int_rate"), F.min(rate).alias("low"), F.max(rate).alias("high"))
         .groupBy("grade")
@@ -62,7 +63,7 @@ def grade_mix_pricing(silver: DataFrame) -> DataFrame:
 def defaulted_loan_profile(silver: DataFrame) -> DataFrame:
     """Exposure, recoveries and borrower risk of each grade's defaulted loans."""
     return (
-        silver.where(is_defaulted() & F.col("grade").isNotNull())
+        silver.where(is_defaulted() & has("grade"))
         .groupBy("grade")
         .agg(F.lit(1).alias("is_default"), *measures.partial_totals("funded_amnt", "recoveries", "dti", "fico_mid"))
         .groupBy("grade")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loanstrata.functions.dates import month_index, month_start
 from loanstrata.functions.loans import is_active, is_defaulted, is_paid, months_paid, shortfall, vintage_quarter
+from loanstrata.functions.nulls import has
 from loanstrata.functions.numbers import clamp, percent, sum_where
 from loanstrata.plans.cleaning import reads
 from loanstrata.schema import BOOK_MONTH
@@ -28,7 +29,7 @@ def active_book_runoff(silver: DataFrame, as_of: date = BOOK_MONTH) -> DataFrame
     term, payment, funded = F.col("term_months").cast("int"), F.col("payment"), F.col("funded")
     plausible = (F.col("int_rate") > 0) & (F.col("int_rate") <= MAX_INTEREST_RATE) & term.between(1, MAX_TERM_MONTHS)
     pools = (
-        silver.where(is_active() & F.col("grade").isNotNull() & (F.col("funded_amnt") > 0))
+        silver.where(is_active() & has("grade") & (F.col("funded_amnt") > 0))
         .groupBy("grade", month_index(F.col("issue_d")).alias("issued"), "int_rate", "term_months")
         .agg(F.count("*").alias("loans"), F.sum("funded_amnt").alias("funded"))
     )
@@ -58,7 +59,7 @@ def active_book_runoff(silver: DataFrame, as_of: date = BOOK_MONTH) -> DataFrame
 def realized_return_by_grade(silver: DataFrame) -> DataFrame:
     """Gains on repaid loans against losses on defaulted ones, per year and grade; not annualised."""
     return (
-        silver.dropna(subset=["is_default", "grade", "total_pymnt"])
+        silver.where(has("is_default", "grade", "total_pymnt"))
         .where(F.col("funded_amnt") > 0)
         .groupBy("issue_year", "grade")
         .agg(
@@ -91,7 +92,7 @@ def vintage_internal_return(silver: DataFrame) -> DataFrame:
     cohort, last, age = ["vintage_quarter", "grade"], F.col("last_age"), F.col("age")
     received = F.col("total_pymnt").cast("double")
     pools = (
-        silver.dropna(subset=["is_default", "grade"])
+        silver.where(has("is_default", "grade"))
         .where((F.col("funded_amnt") > 0) & (F.col("installment") >= 0) & (received >= 0))
         .withColumn("last_age", clamp(months_paid(), 1, MAX_TERM_MONTHS))
         .withColumn("regular", F.least(F.col("installment").cast("double"), received / last))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanstrata.functions.loans import is_defaulted, is_paid, is_settled
+from loanstrata.functions.nulls import has
 from loanstrata.functions.numbers import percent
 from loanstrata.operators.columns import stack, unpivot_as
 from loanstrata.operators.ordered import running_totals, with_centred_ranks
@@ -46,7 +47,7 @@ def income_decile_risk(silver: DataFrame) -> DataFrame:
     """The default rate in each decile of income. Equal incomes share a decile, so deciles may be uneven."""
     income = F.col("annual_inc").cast("double")
     incomes = (
-        silver.dropna(subset=["is_default", "annual_inc"])
+        silver.where(has("is_default", "annual_inc"))
         .groupBy("annual_inc")
         .agg(F.count("*").alias("rows"), F.sum("is_default").alias("defaults"))
     )
@@ -81,7 +82,7 @@ def ranking_power(scored: DataFrame, keys: list[str], score: str) -> DataFrame:
     Each distinct score outranks the repaid loans below it, so no pairs of loans are formed.
     """
     counts = (
-        scored.dropna(subset=score)
+        scored.where(has(score))
         .groupBy(*keys, score)
         .agg(F.count_if(is_defaulted()).alias("bad"), F.count_if(is_paid()).alias("good"))
     )
@@ -120,7 +121,7 @@ def attribute_information_value(silver: DataFrame) -> DataFrame:
 @reads(*CORRELATED_FACTORS)
 def risk_factor_correlations(silver: DataFrame) -> DataFrame:
     """Spearman's correlation of each pair of factors, over the loans that have all of them."""
-    ranks = with_centred_ranks(silver.select(*CORRELATED_FACTORS).dropna())
+    ranks = with_centred_ranks(silver.select(*CORRELATED_FACTORS).where(has(*CORRELATED_FACTORS)))
     sums = [f"sum({a} * {b}) AS {a}_by_{b}" for a, b in combinations_with_replacement(CORRELATED_FACTORS, 2)]
     products = materialize(ranks.selectExpr("count(*) AS row_count", *sums), "rank-products")
     pairs = [

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanstrata.functions.loans import is_active, is_defaulted, is_settled, shortfall
+from loanstrata.functions.nulls import has
 from loanstrata.functions.numbers import or_zero, percent, sum_where
 from loanstrata.operators.bootstrap import ratio_interval
 from loanstrata.plans.cleaning import reads
@@ -17,7 +18,7 @@ def active_book_expected_loss(silver: DataFrame, min_history: int = 30) -> DataF
     A loan takes the loss rate of its sub-grade and term; with fewer than `min_history` settled loans
     there, that of its grade; and failing that, the rate of the whole book.
     """
-    is_history = is_settled() & F.col("total_pymnt").isNotNull()
+    is_history = is_settled() & has("total_pymnt")
     cells = (
         silver.where(F.col("funded_amnt") > 0)
         .groupBy("addr_state", "grade", "sub_grade", "term_months")
@@ -54,7 +55,7 @@ def largest_losses_by_state(silver: DataFrame, places: int = 10) -> DataFrame:
     Distinct amounts are ranked rather than loans, so no number of ties can crowd one task.
     """
     losses = (
-        silver.where(is_defaulted() & F.col("addr_state").isNotNull())
+        silver.where(is_defaulted() & has("addr_state"))
         .withColumn("loss", shortfall())
         .where(F.col("loss") > 0)
     )
@@ -84,7 +85,7 @@ def largest_losses_by_state(silver: DataFrame, places: int = 10) -> DataFrame:
 @reads("grade", "is_default", "recoveries", "funded_amnt")
 def recovery_rate_interval(silver: DataFrame, confidence: float = 0.95, seed: int = 0) -> DataFrame:
     """Each grade's recovery rate with a bootstrap confidence interval."""
-    defaulted = silver.where(is_defaulted() & (F.col("funded_amnt") > 0)).dropna(subset=["grade", "recoveries"])
+    defaulted = silver.where(is_defaulted() & (F.col("funded_amnt") > 0)).where(has("grade", "recoveries"))
     shares = ratio_interval(defaulted, ["grade"], "recoveries", "funded_amnt", confidence, seed=seed)
     rates = {"recovery_rate": "ratio", "rate_low": "low", "rate_high": "high"}
     return shares.select("grade", "row_count", *[(F.col(share) * 100).alias(name) for name, share in rates.items()])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanstrata.functions.loans import is_settled
+from loanstrata.functions.nulls import has
 from loanstrata.functions.numbers import percent, sum_where
 from loanstrata.operators.columns import unpivot_as
 from loanstrata.operators.raking import rake
@@ -59,7 +60,7 @@ def state_mix_adjusted_defaults(silver: DataFrame) -> DataFrame:
     rows, peer_rate = F.col("rows"), F.col("peer_rate")
     expected = F.sum(rows * peer_rate)
     return (
-        silver.dropna(subset=["is_default", "addr_state"])
+        silver.where(has("is_default", "addr_state"))
         .groupBy("addr_state", "issue_year", "sub_grade")
         .agg(F.count("*").alias("rows"), F.sum("is_default").alias("bad"))
         .withColumn("peer_rate", F.sum("bad").over(peers) / F.sum(rows).over(peers))
@@ -82,7 +83,7 @@ def constant_mix_default_rate(silver: DataFrame, sweeps: int = 20) -> DataFrame:
     """
     is_standard = F.col("grade").isin(*STANDARD_GRADES) & F.col("term_months").isin(*STANDARD_TERMS)
     cells = (
-        silver.where(is_settled() & is_standard & F.col("risk_band").isNotNull())
+        silver.where(is_settled() & is_standard & has("risk_band"))
         .groupBy("issue_year", *_MIX_DIMENSIONS)
         .agg(F.count("*").alias("rows"), F.sum("is_default").alias("bad"))
     )

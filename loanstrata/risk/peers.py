@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanstrata.concurrency import run_together
+from loanstrata.functions.nulls import has
 from loanstrata.operators.ordered import quantile, value_ranks
 from loanstrata.plans.cleaning import reads
 from loanstrata.sources.storage import materialize
@@ -19,11 +20,11 @@ def loan_peer_standing(silver: DataFrame) -> DataFrame:
     state. They are stored first, which lets Spark broadcast them or else split a hot key's partition.
     """
     at_most = (F.col("rows_before") + F.col("rows")) / F.col("rows_total")
-    incomes = value_ranks(silver.dropna(subset="addr_state"), ["addr_state"], "annual_inc").select(
+    incomes = value_ranks(silver.where(has("addr_state")), ["addr_state"], "annual_inc").select(
         "addr_state", "annual_inc", at_most.alias("income_percentile")
     )
     prices = (
-        value_ranks(silver.dropna(subset="sub_grade"), _PRICE_PEERS, "int_rate")
+        value_ranks(silver.where(has("sub_grade")), _PRICE_PEERS, "int_rate")
         .groupBy(_PRICE_PEERS)
         .agg(quantile("int_rate", 0.5).alias("peer_int_rate"))
     )

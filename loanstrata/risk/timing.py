@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loanstrata.functions.dates import month_index, month_start
 from loanstrata.functions.loans import is_active, is_defaulted, is_paid, months_paid, vintage_quarter
+from loanstrata.functions.nulls import has
 from loanstrata.functions.numbers import or_zero, percent, sum_where
 from loanstrata.plans.cleaning import reads
 from loanstrata.schema import BOOK_MONTH
@@ -47,7 +48,7 @@ def _life_table(silver: DataFrame, as_of: date, *extra) -> DataFrame:
     duration = F.coalesce(months_paid() + F.col("is_default"), open_for)
     at_least_as_old = Window.partitionBy("grade").orderBy(F.desc("age_months"))
     return (
-        silver.dropna(subset="grade")
+        silver.where(has("grade"))
         .groupBy("grade", duration.alias("age_months"))
         .agg(
             F.count("*").alias("rows"),

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanstrata.functions.numbers import or_zero
-from loanstrata.plans.lineage import stamp, warn_of_missing_columns
-from loanstrata.schema import BRONZE_COLUMNS
+from loanstrata.plans.lineage import ENTRY_SCHEMA, stamp, warn_of_missing_columns
+from loanstrata.schema import BRONZE_COLUMNS, BRONZE_SCHEMA
 from loanstrata.sources import csv_files, exports
 from loanstrata.sources.batches import BatchStore
 from loanstrata.sources.storage import Entry
@@ -51,13 +51,18 @@ class GrowingBronze:
         paths = {row.source_file for row in unknown.select("source_file").collect()}
         return [entry for entry in found if entry.path in paths]
 
+    def _ingested(self, name: str, schema: str) -> DataFrame:
+        if self._store.committed:
+            return self._store.appended(name)
+        return small_table(self._spark, [], f"{schema}, batch int")
+
     def loans(self) -> DataFrame:
         """The bronze rows, each with its `source_file`."""
-        return self._store.appended("loans").drop("batch")
+        return self._ingested("loans", f"{BRONZE_SCHEMA}, source_file string").drop("batch")
 
     def lineage(self) -> DataFrame:
         """One entry per export. `run_no` counts the runs that found something, from 1."""
-        return self._store.appended("lineage").withColumn("run_no", F.col("batch") + 1).drop("batch")
+        return self._ingested("lineage", ENTRY_SCHEMA).withColumn("run_no", F.col("batch") + 1).drop("batch")
 
     def file_totals(self) -> DataFrame:
         """For each ingested export: its run, and the rows and funded amount that bronze holds from it."""

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanstrata.functions.loans import loan_key
+from loanstrata.functions.nulls import has
 from loanstrata.operators.columns import nans_to_nulls
 from loanstrata.operators.tallies import add_tallies
 from loanstrata.sources.batches import BatchStore
@@ -30,7 +31,7 @@ def latest_messages(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
     kept = [name for name in columns if name in messages.columns]
     return (
         _with_key(messages)
-        .dropna(subset=_KEY)
+        .where(has(_KEY))
         .groupBy(_KEY)
         .agg(F.max_by(F.struct(*_VERSION, *kept), message_order()).alias("latest"))
         .select(_KEY, "latest.*")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loanstrata.concurrency import run_together, spread
 from loanstrata.functions.measures import partial_totals_of_tallies
+from loanstrata.functions.nulls import has
 from loanstrata.functions.text import look_up
 from loanstrata.operators.imputation import FillPolicy, apply_fills, fill_values
 from loanstrata.operators.medians import summaries_of_counts
@@ -64,7 +65,7 @@ class LiveCreditSummary:
 
     def silver(self) -> DataFrame:
         """Finished silver as of the last complete batch."""
-        typed = LoanBook(self._opening(), self._store).read().dropna(subset=list(MANDATORY_COLUMNS))
+        typed = LoanBook(self._opening(), self._store).read().where(has(*MANDATORY_COLUMNS))
         return apply_fills(typed, dict(self._store.latest("fills").collect()))
 
     def _opening(self) -> DataFrame:
@@ -78,7 +79,7 @@ def _typed_messages(messages: DataFrame) -> DataFrame:
 
 def _tally(rows: DataFrame, amounts: list[str], fillable: list[str]) -> DataFrame:
     """Tally the mart's amounts by month and outcome, and the other fillable columns for the whole book."""
-    usable = rows.dropna(subset=list(MANDATORY_COLUMNS)).withColumn("has_id", F.col("id").isNotNull())
+    usable = rows.where(has(*MANDATORY_COLUMNS)).withColumn("has_id", has("id"))
     entries = tally(usable, _MART_KEYS, list(dict.fromkeys([*amounts, *fillable])))
     in_mart = F.col("column").isin(amounts)
     return entries.withColumns({key: F.when(in_mart, F.col(key)) for key in _MART_KEYS})

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from loanstrata.concurrency import run_together
 from loanstrata.functions.dates import month_index, month_start, utc_date
 from loanstrata.functions.loans import is_active, is_defaulted, is_paid, loan_key, outcome_flag
-from loanstrata.functions.numbers import nan_to_null, sum_or_zero, sum_where
+from loanstrata.functions.nulls import has, nan_to_null
+from loanstrata.functions.numbers import sum_or_zero, sum_where
 from loanstrata.functions.text import strip
 from loanstrata.operators.columns import select_present
 from loanstrata.plans.cleaning import bronze_inputs, clean_loans
@@ -41,7 +42,7 @@ def compare_vintages(old: DataFrame, new: DataFrame) -> DataFrame:
     )
     change = F.when(before.isNull(), "added").when(after.isNull(), "removed").when(differs, "restated")
     figures = [F.col(side)[name].alias(f"{side}_{name}") for name in _COMPARED for side in ("old", "new")]
-    return old.join(new, _COHORT, "full").select(*_COHORT, change.alias("change"), *figures).dropna(subset="change")
+    return old.join(new, _COHORT, "full").select(*_COHORT, change.alias("change"), *figures).where(has("change"))
 
 
 def preview_restatement(bronze: DataFrame, feed: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def portfolio_as_known(bronze: DataFrame, feed: DataFrame, as_of: date = BOOK_MO
         nan_to_null("funded_amnt").alias("funded"),
     ]
     entries = [first_cutoff_after(moment).alias(basis) for basis, moment in _BASES.items()]
-    messages = feed.select(*state, *entries, message_order().alias("version")).dropna(subset="key")
+    messages = feed.select(*state, *entries, message_order().alias("version")).where(has("key"))
     whole_range = [(basis, 0, months) for basis in _BASES]
     every_cutoff = small_table(feed.sparkSession, whole_range, "basis string, since int, until int")
     ranges = (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loanstrata.functions.dates import MICROS_PER_HOUR, month_index, time_slot, utc_date
 from loanstrata.functions.loans import loan_key, outcome_flag
+from loanstrata.functions.nulls import has
 from loanstrata.functions.text import strip_to_null
 from loanstrata.operators.markov import hitting_chances
 from loanstrata.operators.runs import runs
@@ -16,7 +17,7 @@ from loanstrata.sources.storage import materialize
 def _status_messages(feed: DataFrame) -> DataFrame:
     """The messages that name both a loan and a status."""
     status = strip_to_null("loan_status").alias("loan_status")
-    return feed.select(loan_key().alias("id"), "reported_at", "update_id", status).dropna()
+    return feed.select(loan_key().alias("id"), "reported_at", "update_id", status).where(has("id", "loan_status"))
 
 
 class StatusHistory:
@@ -66,7 +67,7 @@ def status_roll_rates(feed: DataFrame) -> DataFrame:
         .groupBy("id", month_index(utc_date(F.col("reported_at"))).alias("month"))
         .agg(F.max_by("loan_status", message_order()).alias("from_status"))
         .select("from_status", next_status.alias("to_status"))
-        .dropna()
+        .where(has("to_status"))
         .groupBy("from_status", "to_status")
         .agg(F.count("*").alias("moves"))
         .withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_status")))

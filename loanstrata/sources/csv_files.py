@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loanstrata.functions.csv_fields import ends_in_quotes, is_blank
+from loanstrata.functions.nulls import has
 from loanstrata.functions.numbers import or_zero
 from loanstrata.session import with_defaults
 from loanstrata.sources import storage
@@ -159,7 +160,7 @@ def _join_lines(pieces: DataFrame) -> DataFrame:
         *joined, F.max_by("unfinished", "line_no").alias("unfinished")
     )
     # Only the parts that touch a block edge, at most two per block, share a window.
-    is_complete = F.col("record_line").isNotNull() & ~F.col("unfinished")
+    is_complete = has("record_line") & ~F.col("unfinished")
     edges = Window.partitionBy("file_id", "alone").orderBy("line_no")
     return (
         parts.withColumn("alone", F.when(is_complete, F.col("line_no")))

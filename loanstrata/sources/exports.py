@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanstrata.functions.csv_fields import is_blank, null_word_to_null, split_fields, unquote, unquote_all
+from loanstrata.functions.nulls import has
 from loanstrata.functions.numbers import or_zero
 from loanstrata.functions.sql import literals
 from loanstrata.functions.text import parse_decimal
@@ -69,7 +70,7 @@ def outline(records: DataFrame) -> DataFrame:
         .withColumn("names", unquote_all("names"))
     )
     wanted, names = wanted_columns(), F.col("names")
-    has_footer = F.col("declared_loans").isNotNull() & F.col("declared_funded").isNotNull()
+    has_footer = has("declared_loans") & has("declared_funded")
     described = files.select(
         "file_id",
         "records",

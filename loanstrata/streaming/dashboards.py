@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loanstrata.functions import measures
 from loanstrata.functions.dates import utc_date, week_start
 from loanstrata.functions.loans import is_active, is_in_arrears, is_settled, loan_key, outcome_flag
+from loanstrata.functions.nulls import has
 from loanstrata.functions.numbers import sum_where
 from loanstrata.operators.columns import strip_text
 from loanstrata.operators.tallies import tally
@@ -46,7 +47,7 @@ class LiveGradeKpis(CommittingJob):
 
 
 def _tally_by_grade(rows: DataFrame) -> DataFrame:
-    graded = typed_loans(rows).dropna(subset="grade").withColumn("has_id", F.col("id").isNotNull())
+    graded = typed_loans(rows).where(has("grade")).withColumn("has_id", has("id"))
     return tally(graded, ["grade", "is_default", "has_id"], measures.HEADLINE_AMOUNTS)
 
 
@@ -75,7 +76,7 @@ class WeeklyRegionArrears(CommittingJob):
         )
         is_message, late = F.col("is_message"), F.col("late")
         token = F.when(is_message, F.col("update_id").cast("string")).when(late, loan)
-        tokens = messages.withColumn("token", token).dropna(subset="token")
+        tokens = messages.withColumn("token", token).where(has("token"))
         return (
             once_each(tokens, *_WEEK_AND_REGION, "is_message", "token")
             .groupBy(_WEEK_AND_REGION)

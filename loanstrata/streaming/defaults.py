@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loanstrata.functions.dates import MICROS_PER_DAY, time_slot
 from loanstrata.functions.loans import loan_key, outcome_flag
+from loanstrata.functions.nulls import has
 from loanstrata.functions.text import strip
 from loanstrata.schema import EARLY_WARNING_STATUSES
 from loanstrata.servicing.book import message_order
@@ -16,7 +17,7 @@ def _statuses(rows: DataFrame, *keep: str) -> DataFrame:
     """The rows that name a loan: its stripped `id` and `status`, and whether that is a default."""
     return (
         rows.select(*keep, loan_key().alias("id"), strip("loan_status").alias("status"))
-        .where(F.col("id").isNotNull())
+        .where(has("id"))
         .withColumn("defaulted", outcome_flag("status").eqNullSafe(1))
     )
 
@@ -41,7 +42,7 @@ class DefaultAlerts(CommittingJob):
                 F.min(F.when(F.col("defaulted"), message_order())).alias("first_default"),
                 F.max_by(~F.col("defaulted"), message_order()).alias("withdrawn"),
             )
-            .where(F.col("first_default").isNotNull())
+            .where(has("first_default"))
             .select("id", "first_default.update_id", "first_default.reported_at", "withdrawn")
             .withColumnRenamed("reported_at", "defaulted_at")
         )

@@ -2,17 +2,25 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from loanstrata.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, FEED_SCHEMA
+from loanstrata.sources.batches import BatchStore
 from loanstrata.sources.tables import small_table
+from loanstrata.sql_definitions import SqlDefinitions
 
+DEFINITIONS = SqlDefinitions()
 TABLES = ("loans_raw", "loan_csv_lines", "loan_updates", "state_regions", "report_filters")
 
 # A made-up loan in which nothing is missing or odd.
@@ -83,14 +91,36 @@ def feed_of(spark: SparkSession, messages: Iterable[Mapping]) -> DataFrame:
     return small_table(spark, [list(row.values()) for row in messages], FEED_SCHEMA)
 
 
-def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
-    """A DuckDB session with a view of each table in a folder."""
+def run_sql(data_dir: str, statement: str) -> pa.Table:
+    """Run a statement in DuckDB, with a view of each table in a folder."""
     connection = duckdb.connect()
     for name in TABLES:
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
             connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-    return connection
+    return pa.table(connection.sql(statement))
+
+
+def sql_table(data_dir: str, name: str) -> pa.Table:
+    """What the SQL definition `name` gives on a folder's tables."""
+    return run_sql(data_dir, DEFINITIONS.statement(name))
+
+
+def sql_frame(data_dir: str, name: str) -> pd.DataFrame:
+    return sql_table(data_dir, name).to_pandas()
+
+
+def store_sql_result(spark: SparkSession, data_dir: str, name: str, path: Path) -> DataFrame:
+    pq.write_table(sql_table(data_dir, name), path, row_group_size=20_000)
+    return spark.read.parquet(str(path))
+
+
+@contextmanager
+def stopped_before_commit(raised: type[Exception] = InterruptedError) -> Iterator[None]:
+    """Expect the block to stop after a batch has written everything, but before it has committed."""
+    with patch.object(BatchStore, "commit", side_effect=InterruptedError("made-up stop")):
+        with pytest.raises(raised, match="made-up stop"):
+            yield
 
 
 def _plain_type(kind: pa.DataType) -> pa.DataType:
@@ -134,7 +164,3 @@ def assert_same_table(actual: pa.Table | DataFrame, expected: pa.Table | DataFra
         assert found == wanted or all(_same(*pair, tolerance) for pair in zip(found, wanted, strict=True)), (
             f"{found} is not {wanted}"
         )
-
-
-def assert_matches_sql(actual: pa.Table | DataFrame, connection: duckdb.DuckDBPyConnection, statement: str) -> None:
-    assert_same_table(actual, pa.table(connection.sql(statement)))
