@@ -2,7 +2,7 @@
 
 from loanstrata.models import default_model
 from loanstrata.operators import profiling
-from loanstrata.quality import bronze_checks, export_checks, gold_checks, silver_checks, sketches
+from loanstrata.quality import bronze_checks, export_checks, feed_checks, gold_checks, silver_checks, sketches
 from loanstrata.reports import distributions, geography, overview, slicers
 from loanstrata.risk import cash_flows, concentration, factors, losses, mix, peers, timing
 from loanstrata.servicing import restatement, statuses
@@ -38,6 +38,7 @@ ANALYSES = {
     "saved_filter_kpis": (slicers.saved_filter_kpis, "silver", "filters"),
     "vintage_default_curve": (timing.vintage_default_curve, "silver"),
     "default_survival_curve": (timing.default_survival_curve, "silver"),
+    "prepayment_curve": (timing.prepayment_curve, "silver"),
     "monthly_default_forecast": (timing.monthly_default_forecast, "silver"),
     "active_book_runoff": (cash_flows.active_book_runoff, "silver"),
     "realized_return_by_grade": (cash_flows.realized_return_by_grade, "silver"),
@@ -56,6 +57,8 @@ ANALYSES = {
     "state_mix_adjusted_defaults": (mix.state_mix_adjusted_defaults, "silver"),
     "constant_mix_default_rate": (mix.constant_mix_default_rate, "silver"),
     "default_model_backtest": (default_model.backtest, "silver"),
+    "default_model_calibration": (default_model.calibration, "silver"),
+    "feed_timeliness": (feed_checks.feed_timeliness, "feed"),
     "mart_restatement": (restatement.preview_restatement, "bronze", "feed"),
     "portfolio_as_known": (restatement.portfolio_as_known, "bronze", "feed"),
     "status_roll_rates": (statuses.status_roll_rates, "feed"),

@@ -62,8 +62,13 @@ class _Run:
         options = self._options
         layers = [options.layer] if options.layer else refresh.LAYERS
         source = self._option("source") if "bronze" in layers else None
-        policy = FillPolicy(leave_unfilled=options.leave_unfilled, rank_error=options.median_rank_error)
-        refresh.refresh(self._spark, self._lake, source, layers, options.sample, policy)
+        refresh.refresh(self._spark, self._lake, source, layers, options.sample, self._policy())
+
+    def publish(self) -> None:
+        """Rebuild silver and gold from the table that ingest-new or merge-book keeps."""
+        loans = self._arrivals().loans() if self._options.name == "arrivals" else self._book().read()
+        silver.write_silver(loans, self._lake, self._policy())
+        gold.run_gold(self._spark, self._lake)
 
     def load_extract(self) -> None:
         """Overwrite bronze from a Parquet extract, which may lack optional columns."""
@@ -72,9 +77,8 @@ class _Run:
 
     def ingest_new(self) -> DataFrame:
         """Add the exports that have arrived since the last run to a growing bronze table."""
-        table = GrowingBronze(self._spark, self._lake.state("arrivals"))
-        table.ingest_new(self._option("source"))
-        return table.loans()
+        self._arrivals().ingest_new(self._option("source"))
+        return self._arrivals().loans()
 
     def quarantine(self) -> DataFrame:
         """Store the bronze rows that cleaning drops, with the reason."""
@@ -95,7 +99,7 @@ class _Run:
 
     def merge_book(self) -> DataFrame:
         """Merge a batch of servicing messages into the book that started as bronze."""
-        book = LoanBook(self._input("bronze"), BatchStore(self._spark, self._lake.state("book")))
+        book = self._book()
         book.merge(self._input("feed"))
         return book.read()
 
@@ -119,6 +123,15 @@ class _Run:
         job.start(read_feed_stream(self._spark, self._option("feed")), self._options.every).awaitTermination()
         return job.read()
 
+    def _arrivals(self) -> GrowingBronze:
+        return GrowingBronze(self._spark, self._lake.state("arrivals"))
+
+    def _book(self) -> LoanBook:
+        return LoanBook(self._input("bronze"), BatchStore(self._spark, self._lake.state("book")))
+
+    def _policy(self) -> FillPolicy:
+        return FillPolicy(leave_unfilled=self._options.leave_unfilled, rank_error=self._options.median_rank_error)
+
     def _option(self, name: str) -> str:
         if (value := getattr(self._options, name)) is None:
             raise UsageError(f"This job needs --{name.replace('_', '-')}")
@@ -169,10 +182,11 @@ def _parser() -> argparse.ArgumentParser:
         metavar="N",
         help="ingest only the first N records (%(const)s if N is left out)",
     )
-    layers.add_argument("--leave-unfilled", nargs="+", default=(), metavar="COLUMN", help="never fill these columns")
-    layers.add_argument(
-        "--median-rank-error", type=float, default=0, metavar="SHARE", help="allow approximate medians, such as 0.001"
-    )
+    for cleaner in (layers, command(_Run.publish, names=["arrivals", "book"])):
+        cleaner.add_argument("--leave-unfilled", nargs="+", default=(), metavar="COLUMN", help="never fill these")
+        cleaner.add_argument(
+            "--median-rank-error", type=float, default=0, metavar="SHARE", help="allow approximate medians, as in 0.001"
+        )
     command(_Run.load_extract, "source")
     command(_Run.ingest_new, "source", "output")
     command(_Run.quarantine)

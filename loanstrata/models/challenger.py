@@ -1,10 +1,11 @@
 """The challenger to the default model: a scorecard on all that was known when a loan was issued."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanstrata.functions.loans import is_active, is_settled
 from loanstrata.functions.numbers import logistic
+from loanstrata.models.features import is_held_out
 from loanstrata.models.scorecard import Scorecard, fit_scorecard
 from loanstrata.plans.cleaning import reads
 from loanstrata.plans.lake import Lake
@@ -35,8 +36,6 @@ CATEGORIES = (
     "addr_state",
     "issue_year",
 )
-# Loans issued in these months are kept out of training, to judge the model by.
-HELD_OUT_MONTHS = (3, 6, 9, 12)
 
 _NAME = "challenger"
 _BURDEN = "payment_to_income"
@@ -50,15 +49,11 @@ def _with_burden(silver: DataFrame) -> DataFrame:
     return silver.withColumn(_BURDEN, F.try_divide(F.col("installment") * 12, "annual_inc"))
 
 
-def _is_held_out() -> Column:
-    return F.col("issue_month").isin(*HELD_OUT_MONTHS)
-
-
 @reads("issue_month", "is_default", *_INPUTS)
 def train(silver: DataFrame, lake: Lake) -> Scorecard:
     """Fit the scorecard on the settled loans that are not held out, and store it."""
     numbers = (*NUMBERS, _BURDEN)
-    rows = _with_burden(silver.where(is_settled() & ~_is_held_out())).select(*numbers, *CATEGORIES, "is_default")
+    rows = _with_burden(silver.where(is_settled() & ~is_held_out())).select(*numbers, *CATEGORIES, "is_default")
     card = fit_scorecard(materialize(rows, "training-rows"), numbers, CATEGORIES, "is_default")
     card.save(silver.sparkSession, lake.model(_NAME))
     return card
@@ -73,7 +68,7 @@ def load(spark: SparkSession, lake: Lake) -> Scorecard:
 def score_held_out(silver: DataFrame, lake: Lake) -> DataFrame:
     """Store the held-out settled loans with their outcome and the stored model's `default_probability`."""
     chance = logistic(load(silver.sparkSession, lake).log_odds()).alias("default_probability")
-    held_out = _with_burden(silver.where(is_settled() & _is_held_out()))
+    held_out = _with_burden(silver.where(is_settled() & is_held_out()))
     return write_dataset(held_out.select("id", "issue_d", "int_rate", "is_default", chance), lake.gold("held_out"))
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanstrata.functions.loans import is_active, is_defaulted, is_settled
+from loanstrata.functions.nulls import has
 from loanstrata.functions.numbers import logistic
 from loanstrata.functions.text import look_up
-from loanstrata.models.features import FEATURE_INPUTS, FEATURES, with_complete_features, with_features
+from loanstrata.models.features import FEATURES, FEATURE_INPUTS, is_held_out, with_complete_features, with_features
 from loanstrata.models.linear import LinearModel, fit_logistic
 from loanstrata.plans.cleaning import reads
 from loanstrata.plans.lake import Lake
@@ -80,3 +81,24 @@ def backtest(silver: DataFrame, years: Sequence[int] = BACKTEST_YEARS) -> DataFr
         .withColumn("training_rows", training_rows.cast("bigint"))
         .select("test_year", "training_rows", "test_rows", "observed_rate", "predicted_rate", "brier_score", "log_loss")
     )
+
+
+@reads("issue_month", "is_default", *FEATURE_INPUTS)
+def calibration(silver: DataFrame, bands: int = 20) -> DataFrame:
+    """Whether held-out loans default as often as the model says, in equally wide bands of probability.
+
+    `z_score` is the excess of defaults in standard deviations; beyond about 3, the band is mispriced.
+    """
+    rows, chance = _training_rows(silver, "issue_month"), F.col("chance")
+    [model] = fit_logistic(rows.where(~is_held_out()), FEATURES, "is_default", PENALTY)
+    return (
+        rows.withColumn("chance", logistic(model.prediction()))
+        .where(is_held_out() & has("chance"))
+        .groupBy((F.floor(chance * bands) / bands).alias("band_start"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.avg(chance).alias("predicted_rate"),
+            F.avg("is_default").alias("observed_rate"),
+            F.try_divide(F.sum(F.col("is_default") - chance), F.sqrt(F.sum(chance * (1 - chance)))).alias("z_score"),
+        )
+    )

@@ -20,6 +20,14 @@ _RULES = {
 }
 FEATURES = tuple(_RULES)
 
+# Where a model is judged on loans that it has not seen, those issued in these months are kept from it.
+HELD_OUT_MONTHS = (3, 6, 9, 12)
+
+
+def is_held_out() -> Column:
+    """Whether a silver loan is one of those kept for judging."""
+    return F.col("issue_month").isin(*HELD_OUT_MONTHS)
+
 
 def inputs_of(features: Sequence[str]) -> tuple[str, ...]:
     """The silver columns that the features are built from."""

@@ -29,6 +29,11 @@ def default_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_silver(spark, data_dir, default_model.backtest)
 
 
+def default_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed defaults of held-out loans, by band of probability."""
+    return on_silver(spark, data_dir, default_model.calibration)
+
+
 def default_challenger_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store the challenger, then score the held-out loans with the stored model."""
     return _with_challenger(spark, data_dir, challenger.score_held_out)

@@ -8,8 +8,8 @@ from loanstrata.plans import cleaning
 from loanstrata.plans.gold import run_gold
 from loanstrata.plans.lake import Lake
 from loanstrata.plans.silver import on_unfilled_silver, write_quarantine, write_silver
-from loanstrata.quality import bronze_checks, export_checks, gold_checks, silver_checks, sketches
-from loanstrata.sources.tables import read_bronze, read_export_lines, read_state_regions
+from loanstrata.quality import bronze_checks, export_checks, feed_checks, gold_checks, silver_checks, sketches
+from loanstrata.sources.tables import read_bronze, read_export_lines, read_feed, read_state_regions
 
 
 def source_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +97,8 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.fresh(spark)
     silver = write_silver(read_bronze(spark, data_dir), lake).loans
     return gold_checks.reconcile_marts(silver, run_gold(spark, lake))
+
+
+def feed_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each month's servicing messages were."""
+    return feed_checks.feed_timeliness(read_feed(spark, data_dir))

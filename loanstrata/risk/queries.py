@@ -16,6 +16,11 @@ def default_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_silver(spark, data_dir, timing.default_survival_curve)
 
 
+def prepayment_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast loans of each term are repaid early, by age."""
+    return on_silver(spark, data_dir, timing.prepayment_curve)
+
+
 def monthly_default_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open book's expected defaults in each of the next twelve months."""
     return on_silver(spark, data_dir, timing.monthly_default_forecast)

@@ -1,7 +1,8 @@
--- For how many months each graded loan was observed.
+-- For how many months each loan was observed.
 -- uses: silver_clean
 SELECT
     grade,
+    term_months,
     is_default,
     funded_amnt,
     CASE is_default
@@ -10,4 +11,3 @@ SELECT
         ELSE greatest(date_diff('month', issue_d, DATE '2018-12-01'), 0)
     END::INTEGER AS duration
 FROM silver_clean
-WHERE grade IS NOT NULL

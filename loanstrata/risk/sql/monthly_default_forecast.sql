@@ -1,7 +1,7 @@
 -- uses: loan_durations, life_table
 WITH months AS (
     SELECT *, unnest(generate_series(1, 12)) AS ahead
-    FROM (SELECT *, row_number() OVER () AS loan FROM loan_durations WHERE is_default IS NULL)
+    FROM (SELECT *, row_number() OVER () AS loan FROM loan_durations WHERE is_default IS NULL AND grade IS NOT NULL)
 ),
 chances AS (
     SELECT

@@ -1,4 +1,4 @@
-"""When loans default: by vintage, by age, and in the year ahead.
+"""When loans default or are repaid early: by vintage, by age, and in the year ahead.
 
 A loan defaults in the month after its last payment. Loans are first counted per age, so every
 window here runs over a number of rows that the calendar bounds.
@@ -6,7 +6,7 @@ window here runs over a number of rows that the calendar bounds.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanstrata.functions.dates import month_index, month_start
@@ -16,10 +16,10 @@ from loanstrata.functions.numbers import or_zero, percent, sum_where
 from loanstrata.plans.cleaning import reads
 from loanstrata.schema import BOOK_MONTH
 
-_LIFE_COLUMNS = ("grade", "is_default", "issue_d", "last_pymnt_d")
+_LIFE_COLUMNS = ("is_default", "issue_d", "last_pymnt_d")
 
 
-@reads("issue_year", "issue_quarter", "is_default", "issue_d", "last_pymnt_d", "funded_amnt")
+@reads("issue_year", "issue_quarter", *_LIFE_COLUMNS, "funded_amnt")
 def vintage_default_curve(silver: DataFrame, as_of: date = BOOK_MONTH, max_age: int = 60) -> DataFrame:
     """Cumulative defaults of each quarter of issue, at every age that all its loans have reached."""
     vintage = ["issue_year", "issue_quarter"]
@@ -42,14 +42,14 @@ def vintage_default_curve(silver: DataFrame, as_of: date = BOOK_MONTH, max_age:
     )
 
 
-def _life_table(silver: DataFrame, as_of: date, *extra) -> DataFrame:
-    """Per grade and age: the loans that defaulted, were repaid or are open at it, and those `at_risk`."""
+def _life_table(silver: DataFrame, key: str, as_of: date, *extra: Column) -> DataFrame:
+    """Per key and age: the loans that defaulted, were repaid or are open at it, and those `at_risk`."""
     open_for = F.greatest(month_index(as_of) - month_index(F.col("issue_d")), F.lit(0))
     duration = F.coalesce(months_paid() + F.col("is_default"), open_for)
-    at_least_as_old = Window.partitionBy("grade").orderBy(F.desc("age_months"))
+    at_least_as_old = Window.partitionBy(key).orderBy(F.desc("age_months"))
     return (
-        silver.where(has("grade"))
-        .groupBy("grade", duration.alias("age_months"))
+        silver.where(has(key))
+        .groupBy(key, duration.alias("age_months"))
         .agg(
             F.count("*").alias("rows"),
             F.count_if(is_defaulted()).alias("defaults"),
@@ -60,23 +60,44 @@ def _life_table(silver: DataFrame, as_of: date, *extra) -> DataFrame:
     )
 
 
-@reads(*_LIFE_COLUMNS)
+@reads("grade", *_LIFE_COLUMNS)
 def default_survival_curve(silver: DataFrame, as_of: date = BOOK_MONTH) -> DataFrame:
     """The Kaplan-Meier chance of reaching each age without default; other loans count while observed."""
     up_to_age = Window.partitionBy("grade").orderBy("age_months")
     survival = F.product(1 - F.col("defaults") / F.col("at_risk")).over(up_to_age)
-    steps = _life_table(silver, as_of).where(F.col("defaults") > 0)
+    steps = _life_table(silver, "grade", as_of).where(F.col("defaults") > 0)
     return steps.select("grade", "age_months", "at_risk", "defaults", survival.alias("survival"))
 
 
-@reads(*_LIFE_COLUMNS, "funded_amnt")
+@reads("term_months", *_LIFE_COLUMNS)
+def prepayment_curve(silver: DataFrame, as_of: date = BOOK_MONTH) -> DataFrame:
+    """The share of the loans still running that are repaid early at each age, per month and as a yearly pace.
+
+    Early repayment is why a book earns less interest than its schedule promises.
+    """
+    share = F.col("repaid") / F.col("at_risk")
+    return (
+        _life_table(silver, "term_months", as_of)
+        .where((F.col("repaid") > 0) & (F.col("age_months") < F.col("term_months")))
+        .select(
+            "term_months",
+            "age_months",
+            "at_risk",
+            F.col("repaid").alias("prepaid"),
+            (100 * share).alias("monthly_pct"),
+            (100 * (1 - (1 - share) ** 12)).alias("yearly_pct"),
+        )
+    )
+
+
+@reads("grade", *_LIFE_COLUMNS, "funded_amnt")
 def monthly_default_forecast(silver: DataFrame, as_of: date = BOOK_MONTH, months: int = 12) -> DataFrame:
     """Expected defaults of the open loans in each coming month, per grade.
 
     An open loan faces, at each age ahead, the rates of default and of repayment that its grade has
     shown at that age, and can only default if neither happened before.
     """
-    life = _life_table(silver, as_of, sum_where(is_active(), "funded_amnt").alias("open_funded"))
+    life = _life_table(silver, "grade", as_of, sum_where(is_active(), "funded_amnt").alias("open_funded"))
     rates = F.struct(
         (F.col("defaults") / F.col("at_risk")).alias("defaulting"),
         ((F.col("defaults") + F.col("repaid")) / F.col("at_risk")).alias("ending"),

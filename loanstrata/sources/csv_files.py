@@ -48,40 +48,24 @@ def export_names(spark: SparkSession, exports: Sequence[Entry]) -> DataFrame:
     return small_table(spark, rows, "file_id bigint, file_name string, source_file string")
 
 
-def read_records(spark: SparkSession, exports: Sequence[Entry]) -> DataFrame:
+def read_records(spark: SparkSession, exports: Sequence[Entry], max_record_bytes: int = 2**25) -> DataFrame:
     """The headers and records of exports from one folder, without blank lines.
 
     The columns are `file_id` as in `export_names`, the `line_no` on which the record starts, and its
     `line_text`. The result is stored in the shared folder, since callers scan it more than once.
+
+    A quote that is never closed would make the rest of its file one record. Reading therefore fails
+    where a block holds more than `max_record_bytes` of a record that spans lines.
     """
     # Both scans must cut the files alike, even if executors come or go in between.
     splits = {"spark.sql.files.minPartitionNum": str(_SPLITS_PER_CORE * spark.sparkContext.defaultParallelism)}
     with with_defaults(spark, splits | _SMALL_ROW_GROUPS):
         lines = _read_lines(spark, exports)
         blocks = storage.materialize(_describe_blocks(lines, exports), "csv-blocks")
-        return storage.materialize(_records(lines, blocks), "csv-records")
+        tagged = storage.materialize(_tag_lines(lines, blocks), "csv-lines")
 
-
-def _records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    in_block = Window.partitionBy(*_BLOCK).orderBy("position")
-    continues = _starts_in_quotes(in_block, F.col("block_continues"))
-    changed = F.raise_error(F.concat("path", F.lit(" changed while it was being read")))
-    line_no = F.coalesce("lines_before", changed) + F.row_number().over(in_block)
-    tagged = lines.join(blocks, _BLOCK, "left").select(
-        "file_id",
-        "lines_before",
-        "line_text",
-        line_no.alias("line_no"),
-        F.max(F.when(~continues, line_no)).over(in_block).alias("record_line"),
-        F.when(continues, F.col("stays_open")).otherwise(F.col("opens")).alias("unfinished"),
-    )
-    is_whole = F.col("record_line").eqNullSafe(F.col("line_no")) & ~F.col("unfinished")
-    whole = tagged.where(is_whole).select("file_id", "line_no", "line_text")
-    records = whole.unionByName(_join_lines(tagged.where(~is_whole)))
-
-    text = F.col("line_text")
-    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return records.where(~is_blank(text)).withColumn("line_text", without_return)
+    joined = storage.materialize(_join_lines(tagged.where(~F.col("whole")), max_record_bytes), "csv-joined-lines")
+    return tagged.where(F.col("whole") & ~F.col("blank")).select(joined.columns).unionByName(joined)
 
 
 def _read_lines(spark: SparkSession, exports: Sequence[Entry]) -> DataFrame:
@@ -152,12 +136,42 @@ def _describe_blocks(lines: DataFrame, exports: Sequence[Entry]) -> DataFrame:
     )
 
 
-def _join_lines(pieces: DataFrame) -> DataFrame:
+def _tag_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Number the lines, and tell those that are a `whole` record from the pieces of longer ones.
+
+    `record_line` is where a line's record starts; null if that is in an earlier block.
+    """
+    in_block = Window.partitionBy(*_BLOCK).orderBy("position")
+    changed = F.raise_error(F.concat("path", F.lit(" changed while it was being read")))
+    numbered = lines.join(blocks, _BLOCK, "left").withColumns(
+        {
+            "line_no": F.coalesce("lines_before", changed) + F.row_number().over(in_block),
+            "continues": _starts_in_quotes(in_block, F.col("block_continues")),
+        }
+    )
+    text, continues = F.col("line_text"), F.col("continues")
+    unfinished = F.when(continues, F.col("stays_open")).otherwise(F.col("opens"))
+    return numbered.select(
+        "file_id",
+        "lines_before",
+        "line_no",
+        F.when(~unfinished & text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line_text"),
+        F.max(F.when(~continues, F.col("line_no"))).over(in_block).alias("record_line"),
+        unfinished.alias("unfinished"),
+        (~continues & ~unfinished).alias("whole"),
+        is_blank(text).alias("blank"),
+    )
+
+
+def _join_lines(pieces: DataFrame, max_record_bytes: int) -> DataFrame:
     """Put together the records that span lines: first within each block, then across block edges."""
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
-    joined = [F.min("line_no").alias("line_no"), F.array_join(in_order.line_text, "\n").alias("line_text")]
+    start = F.min("line_no")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).line_text, "\n")
+    runaway = F.raise_error(F.format_string("Export %d has an unclosed quote by line %d", "file_id", start))
     parts = pieces.groupBy("file_id", "lines_before", "record_line").agg(
-        *joined, F.max_by("unfinished", "line_no").alias("unfinished")
+        start.alias("line_no"),
+        F.when(F.sum(F.octet_length("line_text")) > max_record_bytes, runaway).otherwise(text).alias("line_text"),
+        F.max_by("unfinished", "line_no").alias("unfinished"),
     )
     # Only the parts that touch a block edge, at most two per block, share a window.
     is_complete = has("record_line") & ~F.col("unfinished")
@@ -166,6 +180,6 @@ def _join_lines(pieces: DataFrame) -> DataFrame:
         parts.withColumn("alone", F.when(is_complete, F.col("line_no")))
         .withColumn("record_line", F.max("record_line").over(edges))
         .groupBy("file_id", "alone", "record_line")
-        .agg(*joined)
+        .agg(start.alias("line_no"), text.alias("line_text"))
         .select("file_id", "line_no", "line_text")
     )

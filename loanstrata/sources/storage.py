@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanstrata.session import HOT_KEY_SETTINGS, WIDE_ROW_SETTINGS, with_defaults
+from loanstrata.session import HOT_KEY_SETTINGS, WIDE_ROW_SETTINGS, is_local, with_defaults
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _COMPLETE_MARKER = "_SUCCESS"
@@ -110,7 +110,7 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     """
     shared = spark.conf.get(_CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError(f"Set {_CHECKPOINT_SETTING} to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="loanstrata-"))
         shared = spark.sparkContext.getCheckpointDir()

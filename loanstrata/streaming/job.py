@@ -7,17 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loanstrata.schema import FEED_SCHEMA
-from loanstrata.session import WIDE_ROW_SETTINGS, with_defaults
+from loanstrata.session import is_local, with_defaults
 from loanstrata.sources.batches import BatchStore
 from loanstrata.sources.storage import escape_glob
 
-# Used unless the session makes its own choice.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """Keep state on disk. Its partitions are never merged, so a single machine gets just one per core."""
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
 
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_batch: int = 1000) -> DataFrame:
@@ -25,7 +30,9 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_batch: int =
     parent, slash, name = escape_glob(path.rstrip("/")).rpartition("/")
     # A file source takes a single file only through a pattern, hence the braces.
     pattern = f"{parent}{slash}{{{name}}}"
-    return spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", max_files_per_batch).parquet(pattern)
+    # By default, Spark would pass over a file that was written a week before the newest one.
+    reader = spark.readStream.schema(FEED_SCHEMA).options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
+    return reader.parquet(pattern)
 
 
 def once_each(stream: DataFrame, *keys: str) -> DataFrame:
@@ -62,7 +69,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._sink(self.transform(feed)).option("checkpointLocation", f"{self.folder}/checkpoint")
         # A stream copies the settings as it starts, so they need to hold only that long.
-        with with_defaults(feed.sparkSession, _STATE_SETTINGS | WIDE_ROW_SETTINGS):
+        with with_defaults(feed.sparkSession, _stream_settings(feed.sparkSession)):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The command line, on a lake built from made-up exports."""
 
 import inspect
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,7 @@ from loanstrata.cli import main
 from loanstrata.plans import lineage, silver
 from loanstrata.plans.lake import Lake
 from tests import odd_tables
+from tests.support import assert_same_table
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +47,14 @@ def test_feed_jobs_can_export_their_result(spark, root, odd_folder, tmp_path, co
     assert spark.read.parquet(output).count() > 100
 
 
+def test_arriving_exports_can_be_published(spark, root, tmp_path):
+    lake = ["--lake", str(tmp_path)]
+    assert main(["ingest-new", *lake, "--source", str(Path(root).with_name("export.csv"))]) == 0
+    assert main(["publish", "arrivals", *lake, "--leave-unfilled", "dti"]) == 0
+    marts = [spark.read.parquet(Lake(folder).gold("credit_summary")) for folder in (str(tmp_path), root)]
+    assert_same_table(*marts)
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

@@ -1,10 +1,12 @@
 """The parallel CSV reader against Python's `csv` module. All file contents are made up."""
 
 import csv
+import gzip
 import io
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from loanstrata.functions.csv_fields import split_fields, unquote_all
@@ -58,6 +60,17 @@ def test_exports_are_ordered_by_name_and_lines_keep_their_numbers(spark, tmp_pat
     assert read(spark, tmp_path).collect() == expected
 
 
+def test_an_unclosed_quote_fails_instead_of_swallowing_the_file(spark, tmp_path):
+    (tmp_path / "export.csv").write_text('id,title\n1,"never closed\n' + "2,plain\n" * 500)
+    with pytest.raises(PySparkException, match="Export 1 has an unclosed quote by line 2"):
+        csv_files.read_records(spark, csv_files.list_exports(spark, str(tmp_path)), max_record_bytes=1000)
+
+
+def test_compressed_exports_are_read(spark, tmp_path):
+    (tmp_path / "export.csv.gz").write_bytes(gzip.compress(b'id,title\n1,"two\nlines"\n'))
+    assert fields_of(read(spark, tmp_path, 10)) == [["id", "title"], ["1", "two\nlines"]]
+
+
 def test_an_absent_source_is_named(spark, tmp_path):
     with pytest.raises(MissingDatasetError, match="nowhere.csv"):
         csv_files.list_exports(spark, str(tmp_path / "nowhere.csv"))

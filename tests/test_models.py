@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from loanstrata.models import challenger, default_model, queries, recovery_model, segments
-from loanstrata.models.features import FEATURES
+from loanstrata.models.features import FEATURES, HELD_OUT_MONTHS
 from loanstrata.models.linear import INTERCEPT, LinearModel, fit_logistic
 from loanstrata.plans.cleaning import typed_loans
 from loanstrata.plans.lake import Lake
@@ -83,6 +83,18 @@ def test_the_backtest_learns_only_from_earlier_years(spark, folder, silver, trai
     assert expected and rows_of(queries.default_model_backtest(spark, folder)) == expected
 
 
+def test_calibration_compares_held_out_loans_band_by_band(spark, folder, silver, training):
+    held, outcome = silver.issue_month[training.index].isin(HELD_OUT_MONTHS), silver.is_default[training.index]
+    chances = 1 / (1 + np.exp(-training[held] @ descend(training[~held], outcome[~held])))
+    expected = []
+    for band, chance in chances.groupby(np.floor(chances * 20) / 20):
+        seen = outcome[chance.index]
+        excess = (seen - chance).sum() / np.sqrt((chance * (1 - chance)).sum())
+        expected.append(pytest.approx((band, len(seen), chance.mean(), seen.mean(), excess), abs=1e-6))
+    found = queries.default_model_calibration(spark, folder).orderBy("band_start").collect()
+    assert expected and [tuple(row) for row in found] == expected
+
+
 def test_the_recovery_model_solves_the_normal_equations(spark, folder, silver):
     loans = silver[(silver.is_default == 1) & (silver.funded_amnt > 0) & silver.recoveries.notna()]
     x = features_of(loans).dropna()
@@ -154,7 +166,7 @@ def challenged(spark, tmp_path_factory):
 
 def test_the_challenger_ranks_held_out_loans_better_than_their_price(challenged):
     scored = challenger.score_held_out(*challenged).toPandas()
-    assert set(pd.to_datetime(scored.issue_d).dt.month) == set(challenger.HELD_OUT_MONTHS)
+    assert set(pd.to_datetime(scored.issue_d).dt.month) == set(HELD_OUT_MONTHS)
     assert auc(scored.default_probability, scored.is_default) > auc(scored.int_rate, scored.is_default) + 0.02
     assert scored.default_probability.mean() == pytest.approx(scored.is_default.mean(), abs=0.01)
 

@@ -1,6 +1,9 @@
 """Stream jobs give the same result whatever the order of arrival, and resume after any kind of stop."""
 
+import os
 import random
+import time
+from datetime import timedelta
 from pathlib import Path
 from unittest.mock import patch
 
@@ -34,7 +37,7 @@ def stop_after_commit(store: BatchStore, commit=BatchStore.commit) -> None:
 
 
 def run_with_stops(spark, folder: Path, kind, *inputs):
-    """Deliver the odd feed shuffled in three files. The job is stopped on both sides of a commit."""
+    """Deliver the odd feed shuffled in three ever older files. The job is stopped on both sides of a commit."""
     messages = odd_tables.build()["loan_updates"]
     random.Random(0).shuffle(messages)
     inbox = folder / "feed"
@@ -42,6 +45,8 @@ def run_with_stops(spark, folder: Path, kind, *inputs):
 
     def deliver(part: int) -> None:
         odd_tables.write_rows(inbox / f"{part}.parquet", "loan_updates", messages[part::3])
+        written = time.time() - timedelta(days=30 * part).total_seconds()
+        os.utime(inbox / f"{part}.parquet", (written, written))
 
     def run():
         job = kind(spark, str(folder / "job"), *inputs)
