@@ -159,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
         "feed": "Parquet servicing messages",
         "state-regions": "the Parquet table of sales regions",
         "filters": "the Parquet table of saved filters",
-        "output": "also write the job's result here, as plain Parquet",
+        "output": "also write the job's result to this new folder, as plain Parquet",
     }
 
     def command(job: Callable, *options: str, names: Sequence[str] = ()) -> argparse.ArgumentParser:
@@ -208,7 +208,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         result = options.job(_Run(SparkSession.getActiveSession() or build_session(), options))
         if options.output:
-            storage.write_dataset(result, options.output)
+            result.write.parquet(options.output, mode="errorifexists")
     except (storage.MissingDatasetError, MissingColumnsError, UsageError) as error:
         log.error("%s", error)
         return 1

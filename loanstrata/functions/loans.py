@@ -38,7 +38,7 @@ def credit_history_months(first_credit: str, issued: str) -> Column:
 
 def score_midpoint(low: str, high: str) -> Column:
     """The middle of a credit score range."""
-    return ((F.col(low).cast("double") + F.col(high)) / 2).cast("float")
+    return F.nanvl((F.col(low).cast("double") + F.col(high)) * 0.5, F.lit(None)).cast("float")
 
 
 def risk_band(score: Column) -> Column:

@@ -117,7 +117,7 @@ def _fit_points(rows: DataFrame, attributes: Sequence[Attribute], label: str, pe
     training = storage.materialize(rows.select(tokens.alias("tokens"), label), "scorecard-levels")
     vocabulary = {one.name: [f"{one.name}={level}" for level in range(one.level_count)] for one in attributes}
     encoder = CountVectorizerModel.from_vocabulary(list(chain(*vocabulary.values())), "tokens", "features")
-    solver = LogisticRegression(labelCol=label, regParam=penalty, standardization=False, tol=1e-5)
+    solver = LogisticRegression(labelCol=label, regParam=penalty, standardization=False, tol=1e-4)
     fit = solver.fit(encoder.transform(training))
 
     weights = dict(zip(chain(*vocabulary.values()), fit.coefficients.toArray().tolist(), strict=True))

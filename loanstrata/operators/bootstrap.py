@@ -35,7 +35,8 @@ def ratio_interval(
     This is the Poisson bootstrap for massive data of Chamandy et al. (2012). A group's rows are dealt
     at random into at most `blocks` blocks, and each resample takes every block a Poisson number of
     times. All rows count, yet the cost of resampling does not grow with them. Empty resamples, which
-    only tiny groups have, are passed over.
+    only tiny groups have, are passed over. `table` should come from a scan, so that a retried task
+    deals its rows in the same order.
     """
     dealt = (
         table.select(*keys, numerator, denominator, F.floor(F.rand(seed) * blocks).alias("block"))

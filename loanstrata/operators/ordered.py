@@ -12,19 +12,13 @@ from pyspark.sql import functions as F
 from loanstrata.functions.nulls import has
 from loanstrata.functions.numbers import leading_bits, or_zero
 from loanstrata.operators.columns import unpivot_as
+from loanstrata.operators.joins import join_null_safe, lookup_join
 from loanstrata.sources.storage import materialize, materialize_parts
 
 # With 12 of a float's 24 digits, a cell has at most 4,097 values and a doubling has 2,048 cells.
 _CELL_BITS = 12
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join on columns of the same names, in which null matches null."""
-    renamed = {name: f"_right_{name}" for name in keys}
-    matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches).drop(*renamed.values())
-
-
 def running_totals(
     table: DataFrame, keys: Sequence[str], order: Column, amounts: Sequence[str], cell: Column | None = None
 ) -> DataFrame:
@@ -79,13 +73,15 @@ def with_centred_ranks(table: DataFrame) -> DataFrame:
     Equal values share their mean rank. One scan ranks the distinct values of all columns. Each
     column's ranks are stored apart, so that Spark broadcasts the short lists and shuffles for the rest.
     """
-    ranks = value_ranks(unpivot_as(table, [], table.columns, "column", "double"), ["column"], "value")
+    names = table.columns
     centred = F.col("rows_before") + (F.col("rows") - F.col("rows_total")) / 2
-    lookups = materialize_parts(ranks.select("column", "value", centred.alias("_rank")), "column", table.columns)
+    ranks = value_ranks(unpivot_as(table, [], names, "column", "double"), ["column"], "value")
+    lookups = materialize_parts(ranks.select("column", "value", "rows", centred.alias("rank")), "column", names)
+    ranked = table.select([F.col(name).cast("double") for name in names])
     for name, lookup in lookups.items():
-        ranked = table.join(lookup.withColumnRenamed("value", name), name, "left")
-        table = ranked.withColumn(name, F.col("_rank")).select(table.columns)
-    return table
+        joined = lookup_join(ranked, lookup.toDF(name, "_rows", "_rank"), [name], "left", counted="_rows")
+        ranked = joined.withColumn(name, F.col("_rank")).select(names)
+    return ranked
 
 
 def number_distinct(table: DataFrame, keys: Sequence[str], value: str, position: str) -> DataFrame:

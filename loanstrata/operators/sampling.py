@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanstrata.concurrency import before_fan_out
 from loanstrata.functions.numbers import or_zero
-from loanstrata.operators.ordered import join_null_safe
+from loanstrata.operators.joins import join_null_safe
 from loanstrata.sources.storage import materialize
 
 # The leading bits of a ticket that name its cell. Only one cell of each stratum is ever sorted.

@@ -1,6 +1,6 @@
 """Checks of the bronze layer: what cleaning will drop, null or count twice."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanstrata.functions.loans import employment_years, loan_key, outcome_flag
@@ -8,6 +8,7 @@ from loanstrata.functions.nulls import has
 from loanstrata.functions.numbers import percent
 from loanstrata.functions.text import first_integer, strip
 from loanstrata.operators.columns import nans_to_nulls, select_present, stack, strip_text
+from loanstrata.operators.joins import lookup_join
 from loanstrata.plans import cleaning
 from loanstrata.sources.storage import materialize
 
@@ -56,11 +57,11 @@ def repeated_ids(bronze: DataFrame) -> DataFrame:
     The repeated ids are found first, so only their rows are compared in all columns.
     """
     others = [name for name in bronze.columns if name != "id"]
-    keyed = nans_to_nulls(bronze).withColumn("id", loan_key())
-    repeated = keyed.groupBy("id").count().where(F.col("count") > 1).select("id")
-    versions = keyed.join(materialize(repeated, "repeated-ids"), "id", "left_semi").groupBy("id", *others).count()
+    keyed = nans_to_nulls(bronze).withColumn("id", loan_key()).where(has("id"))
+    repeated = materialize(keyed.groupBy("id").count().where(F.col("count") > 1), "repeated-ids")
+    versions = lookup_join(keyed, repeated, ["id"], "left_semi", counted="count").groupBy("id", *others).count()
 
-    def differs(name: str):
+    def differs(name: str) -> Column:
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return F.when(partly_null | (F.min(name) != F.max(name)), name)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanstrata.functions import measures
 from loanstrata.functions.loans import is_settled
 from loanstrata.operators.columns import nans_to_nulls
-from loanstrata.operators.ordered import join_null_safe
+from loanstrata.operators.joins import join_null_safe
 from loanstrata.operators.subtotals import all_subsets, subtotals
 from loanstrata.plans.cleaning import reads
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanstrata.concurrency import before_fan_out
@@ -39,7 +39,7 @@ def zip_concentration(silver: DataFrame) -> DataFrame:
     # Sums of doubles may differ in their last digit between runs, so both passes read one stored copy.
     sizes = materialize(sizes, "area-sizes").withColumn("funded", amount * areas)
 
-    def areas_up_to(wanted):
+    def areas_up_to(wanted: Column) -> Column:
         return F.greatest(F.least(wanted, areas), F.lit(0))
 
     share = amount / F.col("funded_total")

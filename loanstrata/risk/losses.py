@@ -7,6 +7,7 @@ from loanstrata.functions.loans import is_active, is_defaulted, is_settled, shor
 from loanstrata.functions.nulls import has
 from loanstrata.functions.numbers import or_zero, percent, sum_where
 from loanstrata.operators.bootstrap import ratio_interval
+from loanstrata.operators.joins import lookup_join
 from loanstrata.plans.cleaning import reads
 from loanstrata.sources.storage import materialize
 
@@ -71,7 +72,7 @@ def largest_losses_by_state(silver: DataFrame, places: int = 10) -> DataFrame:
         .where(F.col("place") <= places)
         .join(state_totals, "addr_state")
     )
-    return losses.join(materialize(top, "top-losses"), ["addr_state", "loss"]).select(
+    return lookup_join(losses, materialize(top, "top-losses"), ["addr_state", "loss"]).select(
         "addr_state",
         F.col("place").cast("int"),
         "id",

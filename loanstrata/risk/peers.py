@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loanstrata.concurrency import run_together
 from loanstrata.functions.nulls import has
+from loanstrata.operators.joins import lookup_join
 from loanstrata.operators.ordered import quantile, value_ranks
 from loanstrata.plans.cleaning import reads
 from loanstrata.sources.storage import materialize
@@ -16,8 +17,7 @@ _PRICE_PEERS = ["sub_grade", "issue_year", "issue_quarter"]
 def loan_peer_standing(silver: DataFrame) -> DataFrame:
     """Every loan's income percentile in its state, and its rate against its sub-grade's in that quarter.
 
-    Both yardsticks are worked out on distinct values and joined back, so loans are never sorted by
-    state. They are stored first, which lets Spark broadcast them or else split a hot key's partition.
+    Both yardsticks are worked out on distinct values and joined back, so loans are never sorted by state.
     """
     at_most = (F.col("rows_before") + F.col("rows")) / F.col("rows_total")
     incomes = value_ranks(silver.where(has("addr_state")), ["addr_state"], "annual_inc").select(
@@ -29,16 +29,14 @@ def loan_peer_standing(silver: DataFrame) -> DataFrame:
         .agg(quantile("int_rate", 0.5).alias("peer_int_rate"))
     )
     incomes, prices = run_together(silver.sparkSession, lambda peers: materialize(peers, "peers"), [incomes, prices])
-    return (
-        silver.join(incomes, ["addr_state", "annual_inc"], "left")
-        .join(prices, _PRICE_PEERS, "left")
-        .select(
-            "id",
-            "issue_d",
-            "addr_state",
-            "sub_grade",
-            "income_percentile",
-            "peer_int_rate",
-            (F.col("int_rate") > F.col("peer_int_rate")).alias("priced_above_peers"),
-        )
+
+    placed = lookup_join(silver, incomes, ["addr_state", "annual_inc"], "left")
+    return lookup_join(placed, prices, _PRICE_PEERS, "left").select(
+        "id",
+        "issue_d",
+        "addr_state",
+        "sub_grade",
+        "income_percentile",
+        "peer_int_rate",
+        (F.col("int_rate") > F.col("peer_int_rate")).alias("priced_above_peers"),
     )

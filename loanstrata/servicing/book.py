@@ -6,7 +6,6 @@ so batches may come in any order and any number of times.
 """
 
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from loanstrata.functions.loans import loan_key
 from loanstrata.functions.nulls import has
 from loanstrata.operators.columns import nans_to_nulls
+from loanstrata.operators.joins import lookup_join
 from loanstrata.operators.tallies import add_tallies
 from loanstrata.sources.batches import BatchStore
 
@@ -30,7 +30,7 @@ def latest_messages(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each loan's latest message: its `loan_key`, version and the given columns. Keyless ones are ignored."""
     kept = [name for name in columns if name in messages.columns]
     return (
-        _with_key(messages)
+        messages.withColumn(_KEY, loan_key())
         .where(has(_KEY))
         .groupBy(_KEY)
         .agg(F.max_by(F.struct(*_VERSION, *kept), message_order()).alias("latest"))
@@ -38,28 +38,21 @@ def latest_messages(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def overlay(opening: DataFrame, latest: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-    """The `latest_messages`, and the opening rows of all other loans. `keys` may list the former more cheaply."""
-    untouched = _with_key(opening).join(latest.select(_KEY) if keys is None else keys, _KEY, "left_anti")
-    return nans_to_nulls(untouched.select(opening.columns).unionByName(latest.select(opening.columns)))
+def overlay(opening: DataFrame, latest: DataFrame) -> DataFrame:
+    """The `latest_messages`, together with the opening rows of all other loans."""
+    return nans_to_nulls(_opening_rows(opening, latest, "left_anti").unionByName(latest.select(opening.columns)))
 
 
-def _with_key(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(_KEY, loan_key())
-
-
-class Change(NamedTuple):
-    """The rows that a batch puts into the book, and the rows that they replace."""
-
-    added: DataFrame
-    removed: DataFrame
+def _opening_rows(opening: DataFrame, messages: DataFrame, how: str) -> DataFrame:
+    keyed = opening.withColumn(_KEY, loan_key())
+    return lookup_join(keyed, messages.select(_KEY), [_KEY], how).select(opening.columns)
 
 
 class LoanBook:
     """A stored opening table and, in a store, the latest message of every loan that has had one.
 
-    The opening table is never rewritten, so a merge costs what its batch changes. It must stay as it
-    is for as long as the store is used.
+    The opening table is never rewritten, so a merge writes only what its batch changes. It must stay
+    as it is for as long as the store is used.
     """
 
     def __init__(
@@ -72,46 +65,44 @@ class LoanBook:
 
     def read(self) -> DataFrame:
         """The book after the last complete merge."""
-        if not self._store.committed:
-            return nans_to_nulls(self._opening)
-        return overlay(self._opening, self._messages(), self._store.upserted_keys("messages", [_KEY]))
+        return overlay(self._opening, self._messages()) if self._store.committed else nans_to_nulls(self._opening)
 
     def merge(self, messages: DataFrame) -> None:
         """Merge a batch of messages and commit it."""
-        self.stage(messages)
+        self._stage(messages)
         self._store.commit()
 
-    def stage(self, messages: DataFrame) -> Change:
-        """Write the messages that are newer than what the book holds, leaving the commit to the caller."""
-        columns = self._opening.columns
-        incoming, replaceable = latest_messages(messages, columns), _with_key(self._opening)
-        if self._store.committed:
-            held = self._messages().select(_KEY, message_order().alias("held"))
-            is_newer = F.isnull("held") | (message_order() > F.col("held"))
-            incoming = incoming.join(held, _KEY, "left").where(is_newer)
-            incoming = incoming.withColumn("is_first", F.isnull("held")).drop("held")
-        else:
-            incoming = incoming.withColumn("is_first", F.lit(True))
-        accepted = self._store.upsert("messages", [_KEY], self._prepare(incoming))
-
-        removed = replaceable.join(accepted.where("is_first").select(_KEY), _KEY, "left_semi").select(columns)
-        if self._store.committed:
-            superseded = self._messages().join(accepted.select(_KEY), _KEY, "left_semi")
-            removed = removed.unionByName(superseded.select(columns))
-        return Change(accepted.select(columns), removed)
-
     def stage_with_tallies(self, messages: DataFrame, tally: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """`stage` a batch and store the book's new tallies, from the old ones and the changed rows alone.
+        """Merge a batch and store the book's new tallies, leaving the commit to the caller.
 
-        `tally` turns rows of the book, signed by a column `rows`, into tally entries.
+        `tally` turns rows of the book, signed by a column `rows`, into tally entries. After the first
+        batch, it is given only the rows that enter and leave the book.
         """
-        added, removed = self.stage(messages)
+        accepted, columns = self._stage(messages), self._opening.columns
+        entering = accepted.select(columns)
+        leaving = _opening_rows(self._opening, accepted.where("is_first"), "left_semi")
         if self._store.committed:
             previous = [self._store.latest("tallies")]
+            superseded = self._messages().join(accepted.select(_KEY), _KEY, "left_semi")
+            leaving = leaving.unionByName(superseded.select(columns))
         else:
-            previous, added = [], added.unionByName(self._opening)
-        signed = added.withColumn("rows", F.lit(1)).unionByName(removed.withColumn("rows", F.lit(-1)))
+            previous = []
+            entering = entering.unionByName(self._opening)
+        signed = entering.withColumn("rows", F.lit(1)).unionByName(leaving.withColumn("rows", F.lit(-1)))
         return self._store.write("tallies", add_tallies(*previous, tally(signed)))
 
+    def _stage(self, messages: DataFrame) -> DataFrame:
+        """Write and return the messages that are newer than what the book holds, or a loan's first."""
+        incoming = latest_messages(messages, self._opening.columns).withColumn("is_first", F.lit(True))
+        if self._store.committed:
+            held = self._messages().select(_KEY, message_order().alias("held"))
+            incoming = (
+                incoming.join(held, _KEY, "left")
+                .withColumn("is_first", F.isnull("held"))
+                .where(F.col("is_first") | (message_order() > F.col("held")))
+                .drop("held")
+            )
+        return self._store.upsert("messages", [_KEY], self._prepare(incoming))
+
     def _messages(self) -> DataFrame:
         return self._store.upserted("messages", [_KEY])

@@ -24,11 +24,16 @@ class BatchStore:
         self.spark = spark
         self.root = root
         self._rewrite_every = rewrite_every
+        self._known_commits = 0
 
     @property
     def committed(self) -> int:
         """How many batches are committed, which is also the number of the pending one."""
-        return storage.count_entries(self.spark, f"{self.root}/commits")
+        count = self._known_commits or storage.count_entries(self.spark, f"{self.root}/commits")
+        while storage.exists(self.spark, f"{self.root}/commits/{count}"):
+            count += 1
+        self._known_commits = count
+        return count
 
     def commit(self) -> None:
         """Make everything that the pending batch wrote visible at once."""
@@ -63,22 +68,16 @@ class BatchStore:
 
     def upserted(self, name: str, keys: Sequence[str]) -> DataFrame:
         """A dataset kept by `upsert`: for each key, the rows of the last batch that had it."""
-        rewritten = self._last_rewrite()
+        last = self.committed - 1
+        rewritten = last - last % self._rewrite_every
         rows = self._since(name, rewritten)
-        if rewritten == self.committed - 1:
+        if rewritten == last:
             return rows.drop("batch")
         changed = rows.where(F.col("batch") > rewritten).select(*keys, "batch").distinct()
         changed = changed.toDF(*[f"_changed_{column}" for column in changed.columns])
         same_key = [F.col(key) == F.col(f"_changed_{key}") for key in keys]
         return rows.join(changed, [*same_key, F.col("batch") < F.col("_changed_batch")], "left_anti").drop("batch")
 
-    def upserted_keys(self, name: str, keys: Sequence[str]) -> DataFrame:
-        """The keys of an upserted dataset, perhaps repeated. Unlike its rows, they need no join."""
-        return self._since(name, self._last_rewrite()).select(*keys)
-
-    def _last_rewrite(self) -> int:
-        return (self.committed - 1) // self._rewrite_every * self._rewrite_every
-
     def _since(self, name: str, first: int) -> DataFrame:
         committed, folder = self.committed, f"{self.root}/{name}"
         if not committed:

@@ -16,6 +16,7 @@ from loanstrata.functions.numbers import or_zero
 from loanstrata.functions.sql import literals
 from loanstrata.functions.text import parse_decimal
 from loanstrata.operators.columns import apply_to
+from loanstrata.operators.joins import lookup_join
 from loanstrata.schema import BRONZE_COLUMNS, BRONZE_TYPES
 from loanstrata.sources.storage import materialize
 
@@ -26,7 +27,7 @@ LAYOUT_SCHEMA = (
 )
 
 _FLOAT_COLUMNS = [name for name, kind in BRONZE_TYPES.items() if kind == "float"]
-_CHUNK_BITS = 16
+_CHUNK_BITS = 14
 
 
 def wanted_columns() -> Column:
@@ -48,7 +49,9 @@ def outline(records: DataFrame) -> DataFrame:
     - `header_fields`, `ignored_columns`, `header_bytes`, `header_digest`: the header's shape.
     - `declared_loans`, `declared_funded`: what the footer states; null unless it states both.
     """
-    ends = records.groupBy("file_id").agg(F.min("line_no").alias("header_line"), F.max("line_no").alias("last_line"))
+    ends = records.groupBy("file_id").agg(
+        (F.count("*") - 1).alias("records"), F.min("line_no").alias("header_line"), F.max("line_no").alias("last_line")
+    )
     line = F.col("line_no")
     inner_line = F.when((line > F.col("header_line")) & (line < F.col("last_line")), line)
 
@@ -57,10 +60,9 @@ def outline(records: DataFrame) -> DataFrame:
         return F.collect_list(F.when(line == F.col(position), F.col("line_text")))[0]
 
     files = (
-        records.join(materialize(ends, "export-ends"), "file_id")
-        .groupBy("file_id", "header_line")
+        _with_file_row(records, materialize(ends, "export-ends"))
+        .groupBy("file_id", "records", "header_line")
         .agg(
-            (F.count("*") - 1).alias("records"),
             F.max(inner_line).alias("footer_line"),
             text_at("header_line").alias("header"),
             _declared(F.max_by("line_text", inner_line), "Loans").alias("declared_loans"),
@@ -88,6 +90,10 @@ def outline(records: DataFrame) -> DataFrame:
     return materialize(described, "export-outline")
 
 
+def _with_file_row(records: DataFrame, files: DataFrame) -> DataFrame:
+    return lookup_join(records, files, ["file_id"], counted="records")
+
+
 def _declared(summary: Column, what: str) -> Column:
     return F.regexp_extract(summary, rf"^{what} in this export: (-?[0-9]{{1,18}})\z", 1).try_cast("bigint")
 
@@ -121,7 +127,7 @@ def layouts(names: DataFrame, files: DataFrame) -> DataFrame:
 def loan_records(records: DataFrame, files: DataFrame) -> DataFrame:
     """Every record but each export's header and last two, whatever they hold, with its `outline` row."""
     line = F.col("line_no")
-    return records.join(files, "file_id").where((line > F.col("header_line")) & (line < F.col("footer_line")))
+    return _with_file_row(records, files).where((line > F.col("header_line")) & (line < F.col("footer_line")))
 
 
 def first_records(records: DataFrame, files: DataFrame, limit: int) -> DataFrame:
@@ -131,7 +137,7 @@ def first_records(records: DataFrame, files: DataFrame, limit: int) -> DataFrame
     numbered, each in a task of its own.
     """
     chunked = (
-        records.join(files, "file_id")
+        _with_file_row(records, files)
         .where(F.col("line_no") > F.col("header_line"))
         .withColumn("chunk", F.shiftright("line_no", _CHUNK_BITS))
     )

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loanstrata.schema import FEED_SCHEMA
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
@@ -25,7 +27,7 @@ def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The servicing messages received so far."""
-    return spark.read.parquet(table_path(data_dir, "loan_updates"))
+    return spark.read.schema(FEED_SCHEMA).parquet(table_path(data_dir, "loan_updates"))
 
 
 def read_state_regions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from loanstrata.functions.dates import MICROS_PER_DAY, time_slot
 from loanstrata.functions.loans import loan_key, outcome_flag
 from loanstrata.functions.nulls import has
 from loanstrata.functions.text import strip
+from loanstrata.operators.joins import lookup_join
 from loanstrata.schema import EARLY_WARNING_STATUSES
 from loanstrata.servicing.book import message_order
 from loanstrata.sources import storage
@@ -48,7 +49,9 @@ class DefaultAlerts(CommittingJob):
         )
 
     def write_batch(self, rows: DataFrame) -> None:
-        self.store.upsert("alerts", ["id"], rows.join(self._earlier_defaults(), "id", "left_anti"))
+        candidates = self.store.write("candidates", rows)
+        known = lookup_join(self._earlier_defaults(), candidates.select("id"), ["id"], "left_semi")
+        self.store.upsert("alerts", ["id"], candidates.join(known, "id", "left_anti"))
 
     def read(self) -> DataFrame:
         return self.store.upserted("alerts", ["id"])

@@ -1,10 +1,11 @@
 """Jobs that treat each message on its own: landing, cleaning and scoring it exactly once.
 
-They keep no stream state. The stored table itself says which messages have been seen, so a copy is
-recognised however late it comes.
+They keep no stream state. The numbers of the messages seen so far are stored and committed with the
+rows, so a copy is recognised however late it comes.
 """
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,22 +36,18 @@ class _OncePerMessage(CommittingJob):
         return feed
 
     def _append_unseen(self, batch: DataFrame, outputs: Mapping[str, DataFrame]) -> None:
-        """Add to each dataset one row for every message that it does not hold yet.
+        """Add to each dataset one row for every message that has not been seen, and note those as seen.
 
-        Copies within the batch collapse before the shuffle. Of the stored rows, only the message
-        numbers within the batch's own range are read.
+        Copies within the batch collapse before the shuffle. Of the numbers seen before, only those
+        within the batch's own range are read.
         """
-        has_history = self.store.committed > 0
-        numbers = batch.agg(F.min("update_id"), F.max("update_id")).first() if has_history else None
-
-        def append(name: str) -> None:
-            rows = outputs[name].dropDuplicates(["update_id"])
-            if has_history:
-                seen = self.store.appended(name).select("update_id").where(F.col("update_id").between(*numbers))
-                rows = rows.join(seen, "update_id", "left_anti")
-            self.store.write(name, rows)
-
-        run_together(self.spark, append, outputs)
+        outputs = {name: rows.dropDuplicates(["update_id"]) for name, rows in outputs.items()}
+        if self.store.committed:
+            lowest, highest = batch.agg(F.min("update_id"), F.max("update_id")).first()
+            seen = self.store.upserted("seen", ["update_id"]).where(F.col("update_id").between(lowest, highest))
+            outputs = {name: rows.join(seen, "update_id", "left_anti") for name, rows in outputs.items()}
+        stored = run_together(self.spark, lambda output: self.store.write(*output), outputs.items())
+        self.store.upsert("seen", ["update_id"], reduce(DataFrame.union, [rows.select("update_id") for rows in stored]))
 
     def _stored(self, name: str) -> DataFrame:
         return self.store.appended(name).drop("batch")

@@ -23,10 +23,10 @@ def last_cleaned(spark, loans, *columns, policy=FillPolicy()) -> tuple:
 
 
 def test_a_loan_is_stripped_typed_and_extended(spark):
-    row = silver_of(spark, loan(id="\t68407277 ", loan_status="\xa0Charged Off", issue_d="may-2015")).first().asDict()
+    row = silver_of(spark, loan(id="\t87654321 ", loan_status="\xa0Charged Off", issue_d="may-2015")).first().asDict()
     assert tuple(row) == SILVER_COLUMNS
     expected = {
-        "id": "68407277",
+        "id": "87654321",
         "int_rate": 10.5,
         "issue_d": date(2015, 5, 1),
         "term": "36 months",

@@ -1,24 +1,20 @@
 """The physical plans have the shape that large and skewed tables need."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from loanstrata.operators.joins import lookup_join
 from loanstrata.plans import marts, queries
 from loanstrata.risk import factors
-from loanstrata.servicing.book import LoanBook
 from loanstrata.session import with_defaults
-from loanstrata.sources.batches import BatchStore
-from tests.support import data_folder, feed_of, message, store_sql_result
+from loanstrata.sources.storage import materialize
+from tests.support import assert_same_table, data_folder, rows_of, store_sql_result
 
-# Nothing may be broadcast, and a few kilobytes already count as a large partition.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-}
+# Nothing is small enough to broadcast, or to share a partition.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def final_plan(table) -> str:
@@ -58,12 +54,19 @@ def test_ranking_scans_once_and_sorts_only_counted_values(silver):
     assert plan.count("FileScan") == 1 and "SinglePartition" not in plan
 
 
-def test_a_hot_loan_is_split_when_the_book_cannot_be_broadcast(spark, tmp_path):
-    hot_id = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
-    opening = spark.range(0, 30_000, 1, 8).select(hot_id.alias("id"), F.md5(F.col("id").cast("string")).alias("title"))
-    book = LoanBook(opening, BatchStore(spark, str(tmp_path)))
-    book.merge(feed_of(spark, [message(1, "2019-01-01", id="hot")]))
-    book.merge(feed_of(spark, [message(2, "2019-01-01", id="new")]))
+@pytest.mark.parametrize(
+    ("how", "hot_key", "counted"),
+    [("inner", 7, "count"), ("left_semi", 7, None), ("left", None, None), ("left_anti", 8, None)],
+)
+def test_a_lookup_join_spreads_a_hot_key_and_loses_no_row(spark, how, hot_key, counted):
+    key = F.when(F.col("id") % 3 < 2, F.lit(hot_key)).otherwise(F.col("id"))
+    rows = spark.range(0, 6000, 1, 16).select(key.alias("key"), "id")
+    lookup = materialize(rows.where("key % 2 = 1").groupBy("key").count(), "lookup")
+    assert "BroadcastHashJoin" in final_plan(lookup_join(rows, lookup, ["key"], how, counted))
+
     with with_defaults(spark, AS_IF_LARGE):
-        assert "skew=true" in final_plan(book.read())
-        assert book.read().count() == 20_002
+        joined = lookup_join(rows, lookup, ["key"], how, counted)
+        assert "Broadcast" not in final_plan(joined)
+        assert_same_table(joined, rows.join(lookup, "key", how))
+        tasks = Counter(rows_of(joined.select(F.spark_partition_id())))
+    assert max(tasks.values()) < 0.4 * tasks.total()

@@ -16,7 +16,7 @@ from tests.odd_tables import export_lines
 from tests.support import assert_same_table, bronze_of, loan, rows_of
 
 LOANS = [
-    loan(id="68407277", title='a "q", b\nc'),
+    loan(id="87654321", title='a "q", b\nc'),
     loan(id="2", loan_status="Charged Off", title=" NA"),
     loan(id="3", loan_status="Current", title="n/a"),
     loan(id="4", issue_d="soon"),
@@ -82,7 +82,7 @@ def test_a_failed_layer_stops_the_later_ones(spark, lake):
 
 def test_a_sample_is_a_prefix_that_counts_summary_lines(spark, lake, source):
     report = bronze.run_bronze(spark, source, lake, sample_size=6)
-    ids = ["68407277", "2", "3", "Loans in this export: 3", "Funded in this export: 30000", "4"]
+    ids = ["87654321", "2", "3", "Loans in this export: 3", "Funded in this export: 30000", "4"]
     assert report.numbered.orderBy("record_no").select("record_no", "id").collect() == list(enumerate(ids, start=1))
     assert report.loans.columns == list(BRONZE_COLUMNS)
     assert rows_of(lineage.stored_lineage(spark, lake), "rows", "sample_size") == [(6, 6)]
