@@ -75,53 +75,57 @@ class _Run:
         source = self._option("source")
         bronze.load_extract(self._spark.read.parquet(source), source, self._lake)
 
-    def ingest_new(self) -> DataFrame:
+    def ingest_new(self) -> None:
         """Add the exports that have arrived since the last run to a growing bronze table."""
         self._arrivals().ingest_new(self._option("source"))
-        return self._arrivals().loans()
+        self._export(self._arrivals().loans)
 
-    def quarantine(self) -> DataFrame:
+    def quarantine(self) -> None:
         """Store the bronze rows that cleaning drops, with the reason."""
-        return silver.write_quarantine(self._input("bronze"), self._lake)
+        silver.write_quarantine(self._input("bronze"), self._lake)
 
-    def sample(self) -> DataFrame:
+    def sample(self) -> None:
         """Store a weighted tenth of silver that represents every year and grade."""
-        return sample.write_sample(self._input("silver"), self._lake)
+        sample.write_sample(self._input("silver"), self._lake)
 
-    def report(self) -> DataFrame:
+    def report(self) -> None:
         """Run a check, report or analysis, and publish it in the gold folder."""
         function, *inputs = ANALYSES[self._options.name]
-        return storage.write_dataset(function(*map(self._input, inputs)), self._lake.gold(self._options.name))
+        storage.write_dataset(function(*map(self._input, inputs)), self._lake.gold(self._options.name))
 
     def model(self) -> None:
         """Train a model on silver, or score silver with a stored one."""
         _MODEL_STEPS[self._options.name](self._input("silver"), self._lake)
 
-    def merge_book(self) -> DataFrame:
+    def merge_book(self) -> None:
         """Merge a batch of servicing messages into the book that started as bronze."""
         book = self._book()
         book.merge(self._input("feed"))
-        return book.read()
+        self._export(book.read)
 
-    def merge_mart(self) -> DataFrame:
+    def merge_mart(self) -> None:
         """Bring the live silver and monthly mart up to date with a batch of servicing messages."""
         summary = LiveCreditSummary(self._spark, self._lake.state("credit_summary"))
         summary.open(self._input("bronze"))
         summary.apply(self._input("feed"))
-        return summary.mart()
+        self._export(summary.mart)
 
-    def merge_history(self) -> DataFrame:
+    def merge_history(self) -> None:
         """Merge a batch of servicing messages into the status history."""
         history = StatusHistory(self._spark, self._lake.state("status_history"))
         history.merge(self._input("feed"))
-        return history.read()
+        self._export(history.read)
 
-    def stream(self) -> DataFrame:
+    def stream(self) -> None:
         """Follow the servicing feed, resuming where the last run stopped."""
         kind, *inputs = _STREAMS[self._options.name]
         job = kind(self._spark, self._lake.state(self._options.name), *map(self._input, inputs))
         job.start(read_feed_stream(self._spark, self._option("feed")), self._options.every).awaitTermination()
-        return job.read()
+        self._export(job.read)
+
+    def _export(self, result: Callable[[], DataFrame]) -> None:
+        if self._options.output:
+            result().write.parquet(self._options.output, mode="errorifexists")
 
     def _arrivals(self) -> GrowingBronze:
         return GrowingBronze(self._spark, self._lake.state("arrivals"))
@@ -164,7 +168,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(job: Callable, *options: str, names: Sequence[str] = ()) -> argparse.ArgumentParser:
         added = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
-        added.set_defaults(job=job, output=None)
+        added.set_defaults(job=job)
         added.add_argument("--lake", required=True, help="the storage folder")
         if names:
             added.add_argument("name", choices=names, metavar="name", help=", ".join(names))
@@ -206,9 +210,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("loanstrata").setLevel(logging.INFO)
     try:
-        result = options.job(_Run(SparkSession.getActiveSession() or build_session(), options))
-        if options.output:
-            result.write.parquet(options.output, mode="errorifexists")
+        options.job(_Run(SparkSession.getActiveSession() or build_session(), options))
     except (storage.MissingDatasetError, MissingColumnsError, UsageError) as error:
         log.error("%s", error)
         return 1

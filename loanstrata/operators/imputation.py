@@ -4,7 +4,7 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FloatType, IntegralType, NumericType, StructType
 
@@ -28,7 +28,7 @@ class FillPolicy:
     leave_unfilled: Collection[str] = ()
     rank_error: float = 0
 
-    def admits(self, nulls, values):
+    def admits(self, nulls: int | Column, values: int | Column) -> bool | Column:
         """Whether a gap is filled. It takes counts as numbers or as Spark columns."""
         return (nulls > 0) & (nulls * 100 <= (nulls + values) * self.max_null_pct)
 

@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 DEVELOPMENT_SAMPLE_SIZE = 200_000
 
 # A first guess at how much of the source a sample needs. A wrong guess costs time, not rows.
-_GUESSED_RECORD_BYTES = 2048
+_GUESSED_RECORD_BYTES = 1024
 
 
 @dataclass(frozen=True)
@@ -63,18 +63,24 @@ def run_bronze(spark: SparkSession, source: str, lake: Lake, sample_size: int |
     return _store(loans, exports.layouts(csv_files.export_names(spark, found), files), source, lake)
 
 
-def _ingest_sample(spark: SparkSession, source: str, found: Sequence[Entry], lake: Lake, size: int) -> BronzeReport:
-    """Read ever more of the leading exports until they hold `size` records, and store those."""
+def _read_leading(spark: SparkSession, found: Sequence[Entry], size: int) -> tuple[list[Entry], DataFrame, DataFrame]:
+    """Read ever more of the source until it has over `size` records: the exports, records and outline.
+
+    The one record to spare may be cut short, where reading stopped inside a file.
+    """
     starts = list(accumulate((entry.size for entry in found), initial=0))
     budget = size * _GUESSED_RECORD_BYTES
     while True:
         leading = [entry for entry, start in zip(found, starts, strict=False) if start < budget]
-        records = csv_files.read_records(spark, leading)
+        records = csv_files.read_records(spark, leading, budget if leading[-1].is_file else None)
         files = exports.outline(records)
-        if len(leading) == len(found) or files.agg(sum_or_zero("records")).first()[0] >= size:
-            break
-        budget = 4 * starts[len(leading)]
+        if budget > starts[-1] or files.agg(sum_or_zero("records")).first()[0] > size:
+            return leading, records, files
+        budget *= 4
 
+
+def _ingest_sample(spark: SparkSession, source: str, found: Sequence[Entry], lake: Lake, size: int) -> BronzeReport:
+    leading, records, files = _read_leading(spark, found, size)
     first = exports.parse_loans(exports.first_records(records, files, size), "file_id", "record_no")
     first = storage.materialize(first, "first-records")
     taken = first.groupBy("file_id").agg(F.count("*").alias("rows"))

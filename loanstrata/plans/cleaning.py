@@ -130,14 +130,14 @@ def clean_loans(
     return fill_with_medians(typed_columns(bronze, columns), policy.leaving(*ALWAYS_PRESENT))
 
 
-def reads(*mandatory: str, optional: Sequence[str] = ()):
+def reads(*mandatory: str, optional: Sequence[str] = ()) -> Callable[[Callable], Callable]:
     """Declare the silver columns that a function reads from its first argument.
 
     A missing mandatory column then fails by name. The declaration is kept as `function.columns`, so
     that a caller who starts from bronze can clean just those columns.
     """
 
-    def declare(function):
+    def declare(function: Callable) -> Callable:
         @functools.wraps(function)
         def checked(silver: DataFrame, *args, **kwargs):
             require_columns(silver, mandatory, function.__name__)

@@ -86,6 +86,7 @@ def _tally(rows: DataFrame, amounts: list[str], fillable: list[str]) -> DataFram
 
 
 def _mart(tallies: DataFrame, amounts: list[str], fills: dict[str, float]) -> DataFrame:
+    """Fill the tallies as silver would be filled, both their `is_default` key and their values."""
     filled = apply_fills(tallies.where(F.col("column").isin(amounts)), fills)
     if fills:
         filled = filled.withColumn("value", F.coalesce("value", look_up("column", fills)))

@@ -30,7 +30,7 @@ def list_exports(spark: SparkSession, source: str) -> list[Entry]:
     """The exports at `source`, in order of their names, with `export-9` before `export-10`.
 
     The source is one CSV file or a folder of exports. An export in a folder is a file, or a
-    subfolder of parts that make up one file when put together in name order.
+    subfolder of parts, each of whole records, that make up one file in name order.
     """
     if not storage.exists(spark, source):
         raise storage.MissingDatasetError(f"The CSV source {source} does not exist")
@@ -48,11 +48,14 @@ def export_names(spark: SparkSession, exports: Sequence[Entry]) -> DataFrame:
     return small_table(spark, rows, "file_id bigint, file_name string, source_file string")
 
 
-def read_records(spark: SparkSession, exports: Sequence[Entry], max_record_bytes: int = 2**25) -> DataFrame:
+def read_records(
+    spark: SparkSession, exports: Sequence[Entry], sample_bytes: int | None = None, max_record_bytes: int = 2**25
+) -> DataFrame:
     """The headers and records of exports from one folder, without blank lines.
 
     The columns are `file_id` as in `export_names`, the `line_no` on which the record starts, and its
     `line_text`. The result is stored in the shared folder, since callers scan it more than once.
+    With `sample_bytes`, a file's later blocks are passed over, and its last record may be cut short.
 
     A quote that is never closed would make the rest of its file one record. Reading therefore fails
     where a block holds more than `max_record_bytes` of a record that spans lines.
@@ -60,7 +63,7 @@ def read_records(spark: SparkSession, exports: Sequence[Entry], max_record_bytes
     # Both scans must cut the files alike, even if executors come or go in between.
     splits = {"spark.sql.files.minPartitionNum": str(_SPLITS_PER_CORE * spark.sparkContext.defaultParallelism)}
     with with_defaults(spark, splits | _SMALL_ROW_GROUPS):
-        lines = _read_lines(spark, exports)
+        lines = _read_lines(spark, exports, sample_bytes)
         blocks = storage.materialize(_describe_blocks(lines, exports), "csv-blocks")
         tagged = storage.materialize(_tag_lines(lines, blocks), "csv-lines")
 
@@ -68,11 +71,14 @@ def read_records(spark: SparkSession, exports: Sequence[Entry], max_record_bytes
     return tagged.where(F.col("whole") & ~F.col("blank")).select(joined.columns).unionByName(joined)
 
 
-def _read_lines(spark: SparkSession, exports: Sequence[Entry]) -> DataFrame:
+def _read_lines(spark: SparkSession, exports: Sequence[Entry], sample_bytes: int | None) -> DataFrame:
     """Physical lines, and whether each ends in quotes if it starts outside (`opens`) or inside them."""
     paths = [storage.escape_glob(entry.path) for entry in exports]
     file, line = F.col("_metadata"), F.col("value")
-    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+    scan = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    if sample_bytes:
+        scan = scan.where(file.file_block_start < sample_bytes)
+    return scan.select(
         file.file_path.alias("path"),
         file.file_block_start.alias("block_start"),
         file.file_block_length.alias("block_length"),
@@ -104,6 +110,7 @@ def _starts_in_quotes(order: WindowSpec, first_state: Column) -> Column:
 
 def _describe_blocks(lines: DataFrame, exports: Sequence[Entry]) -> DataFrame:
     """One row per block: its `file_id`, the `lines_before` it, and whether it starts in quotes."""
+    # How a block ends matters only to the next one, so a file's last block is spared the patterns.
     deciding = F.when(F.col("block_follows") & _decides(), F.col("position"))
     blocks = lines.groupBy(*_BLOCK).agg(
         F.count("*").alias("lines"),

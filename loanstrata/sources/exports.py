@@ -72,7 +72,7 @@ def outline(records: DataFrame) -> DataFrame:
         .withColumn("names", unquote_all("names"))
     )
     wanted, names = wanted_columns(), F.col("names")
-    has_footer = has("declared_loans") & has("declared_funded")
+    has_footer = has("declared_loans", "declared_funded")
     described = files.select(
         "file_id",
         "records",
@@ -134,7 +134,7 @@ def first_records(records: DataFrame, files: DataFrame, limit: int) -> DataFrame
     """The first `limit` records in file order, footers included, with `record_no` and their `outline` row.
 
     Records are counted per chunk of lines. Only the chunks that start within the limit are then
-    numbered, each in a task of its own.
+    numbered, each in a window of its own.
     """
     chunked = (
         _with_file_row(records, files)
@@ -157,11 +157,9 @@ def parse_loans(records: DataFrame, *keep: str, columns: Sequence[str] = BRONZE_
 
     A column that the export lacks, or that lies beyond a short record's end, is null.
     """
-    # The leading null is what position 0, an absent column, picks.
-    fields = F.concat(F.array(F.lit(None).cast("string")), split_fields(F.col("line_text")))
-    picked = [f"get(fields, positions[{BRONZE_COLUMNS.index(name)}]) AS {name}" for name in columns]
+    picked = [f"get(fields, positions[{BRONZE_COLUMNS.index(name)}] - 1) AS {name}" for name in columns]
     return (
-        records.withColumn("fields", fields)
+        records.withColumn("fields", split_fields(F.col("line_text")))
         .selectExpr(*keep, *picked)
         .transform(apply_to, columns, unquote)
         .transform(apply_to, [name for name in columns if name not in _FLOAT_COLUMNS], null_word_to_null)

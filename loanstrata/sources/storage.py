@@ -25,6 +25,7 @@ class Entry:
     path: str
     name: str
     size: int
+    is_file: bool
 
 
 def _locate(spark: SparkSession, path: str):
@@ -51,8 +52,9 @@ def list_entries(spark: SparkSession, path: str) -> list[Entry]:
         found = status.getPath()
         name = found.getName()
         if not name.startswith(("_", ".")):
-            size = status.getLen() if status.isFile() else file_system.getContentSummary(found).getLength()
-            entries.append(Entry(found.toString(), name, size))
+            is_file = status.isFile()
+            size = status.getLen() if is_file else file_system.getContentSummary(found).getLength()
+            entries.append(Entry(found.toString(), name, size, is_file))
     return entries
 
 

@@ -11,6 +11,7 @@ from loanstrata.plans import bronze, gold, lineage, silver
 from loanstrata.plans.marts import MARTS
 from loanstrata.plans.refresh import column_inventory, dataset_totals, refresh
 from loanstrata.schema import BRONZE_COLUMNS, MissingColumnsError
+from loanstrata.session import with_defaults
 from loanstrata.sources.storage import MissingDatasetError
 from tests.odd_tables import export_lines
 from tests.support import assert_same_table, bronze_of, loan, rows_of
@@ -97,6 +98,14 @@ def test_a_sample_reads_further_exports_only_as_far_as_needed(spark, lake, tmp_p
     assert 2 <= lineage.stored_file_lineage(spark, lake).count() < 9
 
 
+def test_a_sample_from_the_start_of_one_large_export_has_only_whole_records(spark, lake, tmp_path):
+    title = "line\n" * 250
+    (tmp_path / "large.csv").write_text("id,title\n" + "".join(f'{number},"{title}"\n' for number in range(40)))
+    with with_defaults(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        report = bronze.run_bronze(spark, str(tmp_path / "large.csv"), lake, sample_size=2)
+    assert rows_of(report.numbered, "record_no", "id", "title") == [(1, "0", title), (2, "1", title)]
+
+
 def test_a_narrow_extract_replaces_the_marts_with_narrow_ones(spark, lake):
     wide = bronze_of(spark, LOANS)
     silver.write_silver(wide, lake)
