@@ -13,19 +13,25 @@ def rake(cells: DataFrame, keys: Sequence[str], dimensions: Sequence[str], sweep
     dimensions must have few values: a group's cells are gathered in an array, so that all sweeps run
     in one expression and not in a job each.
     """
-    targets = {name: F.sum("rows").over(Window.partitionBy(name)).alias("target") for name in dimensions}
-    margins = [F.struct(F.col(name).cast("string").alias("value"), target) for name, target in targets.items()]
+
+    def margin(dimension: str) -> Column:
+        """The whole table's rows with the cell's value, and the places of the group's cells that share it."""
+        return F.struct(
+            F.sum("rows").over(Window.partitionBy(dimension)).alias("target"),
+            F.sort_array(F.collect_list("place").over(Window.partitionBy(dimension, *keys))).alias("peers"),
+        )
+
     groups = (
-        cells.withColumn("margins", F.array(*margins))
+        cells.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(*dimensions)) - 1)
+        .withColumn("margins", F.array(*map(margin, dimensions)))
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct(*cells.columns, "margins"))).alias("cells"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", *cells.columns, "margins"))).alias("cells"))
     )
 
     def fit_margin(masses: Column, dimension: Column) -> Column:
         def scaled(cell: Column, mass: Column) -> Column:
             own = cell.margins[dimension]
-            peers = F.filter(masses, lambda _, other: F.col("cells")[other].margins[dimension].value == own.value)
-            return mass * own.target / F.aggregate(peers, F.lit(0.0), lambda total, peer: total + peer)
+            return mass * own.target / F.aggregate(own.peers, F.lit(0.0), lambda total, place: total + masses[place])
 
         return F.zip_with("cells", masses, scaled)
 

@@ -14,6 +14,7 @@ from loanstrata.operators.profiling import NullWatch
 from loanstrata.plans import lineage
 from loanstrata.plans.lake import Lake
 from loanstrata.schema import BRONZE_COLUMNS
+from loanstrata.session import fine_splits, with_defaults
 from loanstrata.sources import csv_files, exports, storage
 from loanstrata.sources.storage import Entry
 from loanstrata.sources.tables import small_table
@@ -104,7 +105,8 @@ def load_extract(extract: DataFrame, source: str, lake: Lake) -> BronzeReport:
 
 def _store(loans: DataFrame, layouts: DataFrame, source: str, lake: Lake, size: int | None = None) -> BronzeReport:
     watch = NullWatch()
-    stored = storage.write_dataset(watch.attach(loans), lake.bronze)
+    with with_defaults(loans.sparkSession, fine_splits(loans.sparkSession)):
+        stored = storage.write_dataset(watch.attach(loans), lake.bronze)
     lineage.record(lineage.stamp(layouts, lake.bronze, size), source, lake)
     log.info("Bronze: %d rows from %s; nulls %s", watch.rows, source, watch.nulls)
     return BronzeReport(stored, watch.rows, watch.nulls)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from loanstrata.functions.numbers import or_zero
 from loanstrata.plans.lineage import ENTRY_SCHEMA, stamp, warn_of_missing_columns
 from loanstrata.schema import BRONZE_COLUMNS, BRONZE_SCHEMA
+from loanstrata.session import fine_splits, with_defaults
 from loanstrata.sources import csv_files, exports
 from loanstrata.sources.batches import BatchStore
 from loanstrata.sources.storage import Entry
@@ -39,7 +40,8 @@ class GrowingBronze:
         files = exports.outline(records)
         loans = exports.parse_loans(exports.loan_records(records, files).join(names, "file_id"), "source_file")
 
-        self._store.write("loans", loans.select(*BRONZE_COLUMNS, "source_file"))
+        with with_defaults(self._spark, fine_splits(self._spark)):
+            self._store.write("loans", loans.select(*BRONZE_COLUMNS, "source_file"))
         entries = stamp(exports.layouts(names, files), f"{self._store.root}/loans")
         warn_of_missing_columns(self._store.write("lineage", entries))
         self._store.commit()

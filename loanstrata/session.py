@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_SPLITS_PER_CORE = 4
+
 _lock = threading.Lock()
 _users: Counter[tuple[int, str]] = Counter()
 
@@ -39,6 +41,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def fine_splits(spark: SparkSession) -> dict[str, str]:
+    """Cut files into at least a few splits per core, so that costly rows do not leave one long last task."""
+    return {"spark.sql.files.minPartitionNum": str(_SPLITS_PER_CORE * spark.sparkContext.defaultParallelism)}
+
+
 @contextmanager
 def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open, until the last block that wants them has ended."""

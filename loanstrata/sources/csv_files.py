@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 from loanstrata.functions.csv_fields import ends_in_quotes, is_blank
 from loanstrata.functions.nulls import has
 from loanstrata.functions.numbers import or_zero
-from loanstrata.session import with_defaults
+from loanstrata.session import fine_splits, with_defaults
 from loanstrata.sources import storage
 from loanstrata.sources.storage import Entry
 from loanstrata.sources.tables import small_table
 
 _BLOCK = ["path", "block_start", "block_length"]
-_SPLITS_PER_CORE = 4
 # Parsing is the costly step, and a row group is the least that one task can take of it.
 _SMALL_ROW_GROUPS = {"parquet.block.size": str(8 * 2**20)}
 
@@ -60,9 +59,8 @@ def read_records(
     A quote that is never closed would make the rest of its file one record. Reading therefore fails
     where a block holds more than `max_record_bytes` of a record that spans lines.
     """
-    # Both scans must cut the files alike, even if executors come or go in between.
-    splits = {"spark.sql.files.minPartitionNum": str(_SPLITS_PER_CORE * spark.sparkContext.defaultParallelism)}
-    with with_defaults(spark, splits | _SMALL_ROW_GROUPS):
+    # Fixing the number of splits makes both scans cut alike, even if executors come or go in between.
+    with with_defaults(spark, fine_splits(spark) | _SMALL_ROW_GROUPS):
         lines = _read_lines(spark, exports, sample_bytes)
         blocks = storage.materialize(_describe_blocks(lines, exports), "csv-blocks")
         tagged = storage.materialize(_tag_lines(lines, blocks), "csv-lines")
