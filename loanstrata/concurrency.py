@@ -7,10 +7,13 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from loanstrata.session import estimated_bytes
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _MAX_THREADS = 8
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def run_together(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -26,7 +29,7 @@ def spread(scan: DataFrame) -> DataFrame:
     A large table has splits to spare and is left as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if estimated_bytes(scan) < cores * _SMALLEST_SPLIT_BYTES else scan
 
 
 def before_fan_out(totals: DataFrame) -> DataFrame:

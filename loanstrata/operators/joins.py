@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loanstrata.functions.sql import literals
 from loanstrata.functions.text import look_up
+from loanstrata.session import estimated_bytes
 
 # Keys beyond these each hold under a thousandth of the rows, and are joined without salt.
 _MAX_HOT_KEYS = 1000
@@ -50,9 +51,7 @@ def lookup_join(
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    """Spark's own size check. It is exact for a stored table, and errs upwards for a computed one."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _heaviest_counted(lookup: DataFrame, digest: Column, counted: str) -> tuple[int, list[tuple[int, int]]]:

@@ -5,7 +5,7 @@ from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Cleaning dozens of columns in one fused stage gives a method so long that the JVM never compiles it,
 # and runs several times slower. At the JVM's own limit, Spark generates short methods instead.
@@ -14,6 +14,9 @@ WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 # Adaptive execution splits a hot key's join partition. This lets it do so even at the price of a shuffle.
 HOT_KEY_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
+# Once a result is stored, its shuffle files are of no use. Spark would keep them until a garbage collection.
+SHUFFLE_CLEANUP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 SESSION_SETTINGS = {
     **WIDE_ROW_SETTINGS,
     **HOT_KEY_SETTINGS,
@@ -41,6 +44,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's own estimate, for which no job runs. It is exact for a stored table and errs upwards otherwise."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fine_splits(spark: SparkSession) -> dict[str, str]:
     """Cut files into at least a few splits per core, so that costly rows do not leave one long last task."""
     return {"spark.sql.files.minPartitionNum": str(_SPLITS_PER_CORE * spark.sparkContext.defaultParallelism)}

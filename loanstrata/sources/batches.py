@@ -37,7 +37,7 @@ class BatchStore:
 
     def commit(self) -> None:
         """Make everything that the pending batch wrote visible at once."""
-        storage.create_marker(self.spark, f"{self.root}/commits/{self.committed}")
+        storage.create_file(self.spark, f"{self.root}/commits/{self.committed}")
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Store the pending batch's rows of a dataset, and return them as stored."""

@@ -4,11 +4,12 @@ import re
 import tempfile
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanstrata.session import HOT_KEY_SETTINGS, WIDE_ROW_SETTINGS, is_local, with_defaults
+from loanstrata.session import HOT_KEY_SETTINGS, SHUFFLE_CLEANUP_SETTINGS, WIDE_ROW_SETTINGS, is_local, with_defaults
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _COMPLETE_MARKER = "_SUCCESS"
@@ -64,10 +65,17 @@ def count_entries(spark: SparkSession, path: str) -> int:
     return len(file_system.listStatus(location)) if file_system.exists(location) else 0
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, and fail if it is already there."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system's scheme."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    return file_system.makeQualified(location).toString()
+
+
+def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file, and fail if it is already there."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as file:
+        file.write(content)
 
 
 def write_dataset(table: DataFrame, path: str) -> DataFrame:
@@ -134,7 +142,8 @@ def materialize(table: DataFrame, label: str) -> DataFrame:
     The copy outlives any executor. Spark also knows its true size, and so broadcasts it in a join
     only while it is below `spark.sql.autoBroadcastJoinThreshold`.
     """
-    return write_dataset(table, scratch_folder(table.sparkSession, label))
+    with with_defaults(table.sparkSession, SHUFFLE_CLEANUP_SETTINGS):
+        return write_dataset(table, scratch_folder(table.sparkSession, label))
 
 
 def materialize_parts(table: DataFrame, key: str, names: Sequence[str]) -> dict[str, DataFrame]:

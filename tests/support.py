@@ -21,7 +21,6 @@ from loanstrata.sources.tables import small_table
 from loanstrata.sql_definitions import SqlDefinitions
 
 DEFINITIONS = SqlDefinitions()
-TABLES = ("loans_raw", "loan_csv_lines", "loan_updates", "state_regions", "report_filters")
 
 # A made-up loan in which nothing is missing or odd.
 PLAIN_LOAN = {
@@ -64,6 +63,8 @@ PLAIN_LOAN = {
 
 def data_folder(name: str) -> str:
     """One of the folders of test tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
@@ -94,10 +95,9 @@ def feed_of(spark: SparkSession, messages: Iterable[Mapping]) -> DataFrame:
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB, with a view of each table in a folder."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        if path.stem in statement:
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return pa.table(connection.sql(statement))
 
 
