@@ -97,7 +97,8 @@ def extract_main_text(pages: DataFrame, model: BlockModel | None = None, html_co
     def extract(batch: pa.Array) -> pa.Array:
         return pa.array([main_text(page, model) for page in batch.to_pylist()], pa.string())
 
-    return spread(pages).withColumn("text", piecewise_udf(pages.sparkSession, extract, "string")(whole_text(html_column)))
+    text = piecewise_udf(pages.sparkSession, extract, "string")(whole_text(html_column))
+    return spread(pages).withColumn("text", text)
 
 
 def main_text(page: str, model: BlockModel) -> str:

@@ -15,7 +15,7 @@ BASE_PHRASES = {
 # Statements that a licence does not apply. They have no label, and only suppress the names within them.
 DENIALS = {
     "": [
-        r"(?:not|never|no longer) <licensed|released|available|distributed> under (?:the |an? )?(?:\S+ ){0,5}licen[sc]e",
+        r"(?:not|never|no longer) <licensed|released|available|distributed> under (?:\S+ ){0,6}licen[sc]e",
         r"(?:not|never) (?:in|part of) the public <domain>",
         r"<incompatible> with the (?:\S+ ){0,5}licen[sc]e",
     ],
@@ -53,7 +53,7 @@ LICENSE_TEXTS = {
     "fsfap": ["copying and distribution of this file with or without modification are permitted in any <medium>"],
     "gfdl": ["with no <invariant> sections no front cover texts and no back cover texts"],
     "gpl-2": ["<gnu> general public license version 2 june 1991"],
-    "gpl-3": ["<gnu> general public license version 3 29 june 2007", "the gnu general public license is a free <copyleft>"],
+    "gpl-3": ["<gnu> general public license version 3 29 june 2007", "gnu general public license is a free <copyleft>"],
     "hpnd": ["not be used in advertising or <publicity> pertaining to distribution of the software"],
     "isc": ["distribute this software for any purpose with or without <fee> is hereby granted provided that"],
     "json": ["the software shall be used for good not <evil>"],
@@ -132,7 +132,11 @@ NAMES = {
     "beerware": ["<beerware>", "<beer> ware licen[sc]e"],
     "blueoak-1": ["blue <oak> model licen[sc]e", "<blueoak> 1 0 0"],
     "bsd": ["<bsd> (?:style |like )?licen[sc]ed?", _BSD_OPENING],
-    "bsd-2-clause": ["<bsd> (?:2|two) clause", "(?:(?:2|two) clause|simplified) <bsd>(?: licen[sc]e)?", "<freebsd> license"],
+    "bsd-2-clause": [
+        "<bsd> (?:2|two) clause",
+        "(?:(?:2|two) clause|simplified) <bsd>(?: licen[sc]e)?",
+        "<freebsd> license",
+    ],
     "bsd-3-clause": ["<bsd> (?:3|three) clause", "(?:(?:3|three) clause|new|modified|revised) <bsd>(?: licen[sc]e)?"],
     "bsd-4-clause": ["<bsd> (?:4|four) clause", "(?:(?:4|four) clause|original) <bsd>(?: licen[sc]e)?"],
     "bsl-1": ["<boost> software licen[sc]e", "<bsl> 1 0", "<boost> org license 1 0"],
@@ -201,7 +205,7 @@ NOTICES = {
         "tutti i diritti <riservati>",
         "alle rechten <voorbehouden>",
     ],
-    "copyright": ["<copyright> (?:c |© ?)?(?:19|20)[0-9][0-9]", "<©> (?:19|20)[0-9][0-9]", "<urheberrechtlich> geschützt"],
+    "copyright": ["<copyright> (?:c |© ?)?(?:19|20)[0-9]{2}", "<©> (?:19|20)[0-9]{2}", "<urheberrechtlich> geschützt"],
     "creative-commons": ["creative <commons>", "<creativecommons> org"],
     "no-redistribution": [
         "(?:may|must|shall) not be <reproduced|redistributed|republished|copied>",

@@ -243,12 +243,13 @@ def _slots(sources: DataFrame, settings: MixSettings) -> DataFrame:
     draw, epoch_blocks, full_blocks = F.col("draws_before") + F.col("step"), _ceil_div(size, length), _div(size, length)
     epoch, turn = _div(draw, epoch_blocks), draw % epoch_blocks
     shuffled = permuted(turn, full_blocks, F.xxhash64(seed, "stream", epoch))
+    slot = permuted(F.col("first_slot") + F.col("step"), F.col("shard_slots"), F.xxhash64(seed, "shard"))
     return (
         before_fan_out(draws)
         .withColumn("step", _range(F.col("draws")))
         .select(
             "shard",
-            permuted(F.col("first_slot") + F.col("step"), F.col("shard_slots"), F.xxhash64(seed, "shard")).alias("slot"),
+            slot.alias("slot"),
             "stream",
             epoch.alias("epoch"),
             F.when(turn < full_blocks, shuffled).otherwise(turn).alias("block"),

@@ -166,8 +166,8 @@ def _able_to_cross(crowds: DataFrame, texts: DataFrame, settings: NearDuplicateS
     shingle = F.explode(piecewise_udf(texts.sparkSession, hashes, "array<long>")("text")).alias("shingle")
     nodes = crowds.groupBy("node").agg(F.min("component").alias("component"))
     held = materialize(nodes.join(texts, "node").select("node", "component", shingle), "crowd-shingles")
-    holders = held.groupBy("shingle").agg(F.expr("min(component) != max(component) AS several"), F.expr("count(*) AS n"))
-    crossing = materialize(holders.where("several").drop("several"), "crossing-shingles")
+    holders = held.groupBy("shingle").agg(F.expr("min(component) != max(component) AS mixed"), F.expr("count(*) AS n"))
+    crossing = materialize(holders.where("mixed").drop("mixed"), "crossing-shingles")
     shared = lookup_join(held, crossing, ["shingle"], "left_semi", counted="n").groupBy("node").count()
     members = crowds.join(shared.toDF("node", "shared"), "node")
     return members.where(100 * F.col("shared") >= settings.percent * F.col("size"))
@@ -185,7 +185,7 @@ def _block_pairs(undecided: DataFrame, settings: NearDuplicateSettings) -> DataF
 
     parts = members.groupBy("leader", "component").agg(F.count("*").alias("members"))
     largest = parts.groupBy("leader").agg(F.max(F.struct("members", "component"))["component"].alias("largest"))
-    members = lookup_join(members.select("leader", "node", "size", "component"), materialize(largest, "largest"), ["leader"])
+    members = lookup_join(members.drop("shared", "smallest", "members"), materialize(largest, "largest"), ["leader"])
     members = materialize(members.withColumn("is_main", F.col("component") == F.col("largest")), "pairing")
 
     sides = members.groupBy("leader").pivot("is_main", [False, True]).agg(_blocks_for(settings))
@@ -193,6 +193,6 @@ def _block_pairs(undecided: DataFrame, settings: NearDuplicateSettings) -> DataF
     is_main, others, mains = F.col("is_main"), F.col("others"), F.col("mains")
     own = F.when(is_main, others + _dealt(mains)).otherwise(_dealt(others))
     partner = F.explode(_numbers_below(F.when(is_main, others).otherwise(others + mains)))
-    paired = lookup_join(members, sides, ["leader"]).select("leader", "node", own.alias("own"), partner.alias("partner"))
+    paired = lookup_join(members, sides, ["leader"]).withColumn("own", own).withColumn("partner", partner)
     pair = F.shiftleft(F.least("own", "partner"), 32) + F.greatest("own", "partner")
     return paired.select("leader", "node", pair.alias("block"))

@@ -104,7 +104,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("findings", lambda found: found.kind.isin(*names))
 
     def listed(findings: Column | str) -> Column:
-        return F.array_join(F.transform(findings, lambda found: F.concat_ws(":", found.kind, found.start, found.end)), ",")
+        return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
 
     base = [kind.name for kind in secrets.BASE_KINDS]
     return secrets.scan_secrets(_texts(spark, data_dir)).select(

@@ -71,13 +71,14 @@ def remove_repeats(
     segments = materialize(_fetched(places, texts), "segment-bytes")
     runs = materialize(_repeated_runs(segments, anchor_choices(settings.min_bytes), settings), "runs")
     stride = F.col("length") - settings.min_bytes + 1
-    start, end = F.col("start") + F.col("run_start"), F.col("start") + F.col("run_end") + (F.col("repeats") - 1) * stride
+    start = F.col("start") + F.col("run_start")
+    end = F.col("start") + F.col("run_end") + (F.col("repeats") - 1) * stride
     found = lookup_join(places, runs, ["digest"]).groupBy("doc").agg(F.collect_list(F.array(start, end)).alias("runs"))
     spans = materialize(found.select("doc", _merged(F.flatten("runs")).alias("edges")), "spans")
 
     edges = F.coalesce("edges", F.array().cast("array<int>"))
     marked = rows.join(spans, "doc", "left").select("row", edges.alias("edges"))
-    return unpacked(marked, {"removed_spans": _as_spans(F.col("edges")), "kept_bytes": _outside(content, F.col("edges"))})
+    return unpacked(marked, {"removed_spans": _as_spans(marked.edges), "kept_bytes": _outside(content, marked.edges)})
 
 
 def _segment_places(texts: DataFrame, width: int) -> DataFrame:
@@ -146,7 +147,7 @@ def _indexed_runs(segments: DataFrame, settings: RepeatSettings) -> DataFrame:
     The passes go through nameless files in the shared folder, which vanish with their task. Where that folder is
     not a mounted file system, every pass would be a network request, and the same streams stay in memory.
     """
-    spark = segments.sparkSession
+    spark, width = segments.sparkSession, settings.min_bytes
     scheme, _, folder = storage.qualified(spark, storage.scratch_folder(spark, "passes")).partition(":")
 
     def open_file() -> BinaryIO:
@@ -155,11 +156,11 @@ def _indexed_runs(segments: DataFrame, settings: RepeatSettings) -> DataFrame:
     def index_shard(shard: pa.Table) -> pa.Table:
         strings, anchors, copies = shard["bytes"].to_numpy(), shard["anchor"].to_numpy(), shard["copies"].to_numpy()
         with open_file() as even, open_file() as odd:
-            owners, starts, ends = collection_bwt.repeated_runs(strings, anchors, copies, settings.min_bytes, (even, odd))
+            owners, starts, ends = collection_bwt.repeated_runs(strings, anchors, copies, width, (even, odd))
         digests = shard["digest"].take(owners)
         return pa.table({"digest": digests, "run_start": starts.astype(np.int32), "run_end": ends.astype(np.int32)})
 
-    usual_bytes = settings.min_bytes + anchor_choices(settings.min_bytes) // 2
+    usual_bytes = width + anchor_choices(width) // 2
     shard = F.pmod("key", F.lit(1 + segments.count() * usual_bytes // settings.shard_bytes))
     shards = segments.withColumn("shard", shard).drop("key").groupBy("shard")
     return shards.applyInArrow(index_shard, "digest binary, run_start int, run_end int")

@@ -71,7 +71,7 @@ KINDS = (
     Kind("url_password", "secret", r"(?<=://)[^\s/:@]{1,64}:([^\s/@]{1,128})(?=@)", value_group=1, hints=("://",)),
     Kind("session_access", "identifier", r"\b(?:ASIA[A-Z0-9]{16}|AC[0-9a-f]{32})\b", True, hints=("ASIA", "AC")),
     _assigned("account", "identifier", "user(?:_?name)?|login|uid|(?:client|account|app|key)_?id", r"[\w.@+-]+", 3),
-    _assigned("weak_secret", "secret", "password|passwd|pwd|pass(?:phrase)?|(?:access|secret)_?key", r"""[^\s"';,]+""", 4),
+    _assigned("weak_secret", "secret", "pass(?:word|wd|phrase)?|pwd|(?:access|secret)_?key", r"""[^\s"';,]+""", 4),
     Kind(
         "random_key",
         "secret",
@@ -102,8 +102,8 @@ def scan_secrets(
     A text that is null or clean has an empty list. Ids may be null or repeated.
     """
     rows = docs.select(id_column, row_key(id_column, text_column)).toDF("id", "doc")
-    scanned = _with_findings(rows, _findings(docs, kinds, reach, id_column, text_column))
-    return scanned.select(F.col("id").alias(id_column), "findings")
+    scanned = rows.join(_findings(docs, kinds, reach, id_column, text_column), "doc", "left")
+    return scanned.select("id", F.coalesce("findings", F.array().cast(_NO_FINDINGS))).toDF(id_column, "findings")
 
 
 def redact_secrets(
@@ -118,7 +118,8 @@ def redact_secrets(
 
     Values that overlap or touch get one mask. Texts without a finding, null ones included, stay as they are.
     """
-    values = _findings(docs, kinds, reach, id_column, text_column).select("doc", F.explode("findings.bytes").alias("at"))
+    findings = _findings(docs, kinds, reach, id_column, text_column)
+    values = findings.select("doc", F.explode("findings.bytes").alias("at"))
     order = Window.partitionBy("doc").orderBy("at")
     covered = F.max(F.col("at")[1]).over(order.rowsBetween(Window.unboundedPreceding, -1))
     gap = F.when(covered.isNull() | (covered < F.col("at")[0]), F.array(F.zeroifnull(covered), F.col("at")[0]))
@@ -137,10 +138,6 @@ def redact_secrets(
     return unpacked(rows, {text_column: F.when(F.col("gaps").isNull(), text).otherwise(redacted)})
 
 
-def _with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
-    return rows.join(findings, "doc", "left").withColumn("findings", F.coalesce("findings", F.array().cast(_NO_FINDINGS)))
-
-
 def _findings(docs: DataFrame, kinds: Sequence[Kind], reach: int, id_column: str, text_column: str) -> DataFrame:
     """One stored row for each `doc` that has `findings`."""
     if reach < 1:

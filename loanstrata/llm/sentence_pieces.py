@@ -70,8 +70,8 @@ class Codec:
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown)
         data, positions = flat_bytes(self._surfaces.take(ids))
         content, is_control = data.tobytes(), self._is_control[ids]
-        texts = []
-        for first, after in itertools.pairwise(np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()]).tolist()):
+        texts, edges = [], itertools.accumulate(lists.value_lengths().fill_null(0).to_pylist(), initial=0)
+        for first, after in itertools.pairwise(edges):
             while first < after and is_control[first]:
                 first += 1
             start = positions[first] + (first < after and self._has_prefix[ids[first]])

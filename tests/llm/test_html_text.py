@@ -17,13 +17,13 @@ LINKS = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "World
 STORY, TEXT = f"<h1>Title</h1><p>{FIRST}<p>Yes<p>{SECOND}</p>", f"Title\n{FIRST}\nYes\n{SECOND}"
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{STORY}</article>"
-    f"<section id=comments><article><p>{OTHER}</article></section></main><aside><p>{OTHER}</aside><footer>End.</footer>",
+    f"<section id=comments><article><p>{OTHER}</article></section></main><aside><p>{OTHER}</aside><footer>End.",
     "classes": f'<div class="cookie-notice"><p>{OTHER}</div><div class="page has-sidebar"><div class="postBody">{STORY}'
     f'<div class="ad-slot">{OTHER}</div></div><div id="sidebar"><p>{OTHER}</div></div>',
     "bare": f"<div><ul>{LINKS}</ul></div><div>{STORY}</div><div><ul>{LINKS}</ul></div><div>© 2020 All rights reserved.",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>Sign in</table>",
     "page in a form": f"<form><nav>{LINKS}</nav><div>{STORY}</div><button>Send</button></form>",
-    "form in the article": f"<article>{STORY}<form><label>Your address, please.</label><select><option>One</select></form>",
+    "form in the article": f"<article>{STORY}<form><label>Your address.</label><select><option>One</select></form>",
     "header in the article": f"<article><header><h1>Title</h1></header><p>{FIRST}<br>Yes<div>{SECOND}</div></article>",
 }
 
@@ -64,7 +64,7 @@ def test_markup_goes_and_references_are_decoded():
 def test_neighbours_keep_a_link_that_alone_would_go():
     link = "<p><a href=x>Source</a></p>"
     assert main_text(f"<article>{link}</article>", BlockModel()) == ""
-    assert main_text(f"<article><p>{FIRST}</p>{link}<p>{SECOND}</article>", BlockModel()) == f"{FIRST}\nSource\n{SECOND}"
+    assert main_text(f"<article><p>{FIRST}</p>{link}<p>{SECOND}", BlockModel()) == f"{FIRST}\nSource\n{SECOND}"
 
 
 def test_sample_pages_give_their_articles(spark):

@@ -28,10 +28,12 @@ def test_each_line_breaks_its_rule(spark):
 
 
 def test_measures_match_brute_force(spark):
-    texts = [*plain.sample_texts().values(), *plain.ODD_TEXTS, "a a a", "a a a a", "a b", "c a b c", plain.prose(2, 200_000)]
+    texts = [*plain.sample_texts().values(), *plain.ODD_TEXTS, "a a a", "a a a a", "a b", "c a b c"]
+    texts += [plain.prose(2, 200_000)]
     texts += [plain.prose(3, 49), plain.prose(3, 50), *(f"{'x ' * count}{plain.prose(4, 30)}" for count in (30, 31))]
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
-    found = apply_line_rules(plain.documents(spark, enumerate(texts))).orderBy("doc_id").select(*measures, "kept").collect()
+    judged = apply_line_rules(plain.documents(spark, enumerate(texts)))
+    found = judged.orderBy("doc_id").select(*measures, "kept").collect()
     assert [row[:-1] for row in found] == [plain.text_measures(text) for text in texts]
     assert not any(row.kept and row.base_failed for row in found)
 

@@ -48,7 +48,8 @@ def test_sample_corpus_meets_its_targets_without_python(spark, monkeypatch):
 
     monkeypatch.setattr(mixing, "materialize", stored_natively)
     usage = queries.source_mix(spark, data_folder("sf0.001"))
-    assert_meets_targets(usage.collect(), [(r["doc_id"], r["text"], r["source"]) for r in plain.sample_rows("documents")])
+    rows = [(row["doc_id"], row["text"], row["source"]) for row in plain.sample_rows("documents")]
+    assert_meets_targets(usage.collect(), rows)
     assert not plain.uses_python(usage)
 
 
@@ -81,7 +82,8 @@ def test_layout_of_the_input_does_not_matter(spark, mix):
 def test_named_weights_leave_other_sources_out(spark):
     sources = Mix(small_table(spark, ROWS, SCHEMA), {"web": 3, None: 1}, MixSettings(share=0.2)).sources
     budget = 0.2 * sum(len(plain.words(row[1])) for row in ROWS)
-    assert dict(rows_of(sources.where("target > 0"), "source", "target")) == pytest.approx({"web": budget * 0.75, None: budget / 4})
+    targets = dict(rows_of(sources.where("target > 0"), "source", "target"))
+    assert targets == pytest.approx({"web": budget * 0.75, None: budget / 4})
 
 
 def test_permutations_are_complete_and_differ_by_key(spark):

@@ -44,7 +44,8 @@ def test_crowded_neighbourhoods_lose_no_link(spark, no_broadcasts):
 
 def test_dropping_keeps_columns_and_rows_that_cannot_be_linked(spark):
     long_text = plain.prose(3, 40_000)
-    rows = [(2, long_text), (1, long_text + " end"), (None, long_text), (3, "twice"), (3, "twice"), (4, "TWICE"), (5, None)]
+    rows = [(2, long_text), (1, long_text + " end"), (None, long_text)]
+    rows += [(3, "twice"), (3, "twice"), (4, "TWICE"), (5, None)]
     docs = plain.with_clashing_columns(plain.documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

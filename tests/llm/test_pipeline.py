@@ -18,7 +18,11 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
     folder = data_folder("sf0.001")
     docs = queries.read_documents(spark, folder)
     odd = docs.where("doc_id < 12").selectExpr(
-        "if(doc_id % 2 = 0, doc_id, NULL)", "if(doc_id % 3 = 0, NULL, text)", "NULL", "if(doc_id < 6, source, NULL)", "NULL"
+        "if(doc_id % 2 = 0, doc_id, NULL)",
+        "if(doc_id % 3 = 0, NULL, text)",
+        "NULL AS lang",
+        "if(doc_id < 6, source, NULL)",
+        "NULL AS n_chars",
     )
     # The password is made up for the test.
     leak = F.when(F.col("doc_id") % 10 == 5, F.concat(F.lit("password=madeup "), "text")).otherwise(F.col("text"))
@@ -42,8 +46,11 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
     assert all(row.lossless and row.n_tokens == len(row.ids) > 0 for row in tokens)
 
 
-@pytest.mark.parametrize("job", [corpus_pipeline.run, queries.repeated_passages, queries.source_mix, queries.secret_spans])
+@pytest.mark.parametrize(
+    "job", [corpus_pipeline.run, queries.repeated_passages, queries.source_mix, queries.secret_spans]
+)
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     for table in ("documents", "labels"):
-        spark.read.parquet(f"{data_folder('sf0.001')}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
+        empty = spark.read.parquet(f"{data_folder('sf0.001')}/{table}.parquet").limit(0)
+        empty.write.parquet(f"{tmp_path}/{table}.parquet")
     assert job(spark, str(tmp_path)).isEmpty()

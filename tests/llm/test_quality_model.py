@@ -39,7 +39,8 @@ def test_held_out_accuracy_and_that_held_out_labels_are_unused(spark, tmp_path):
 
     queries.read_documents(spark, folder).repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     flipped = F.when(queries.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
-    spark.read.parquet(f"{folder}/labels.parquet").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     assert set(queries.quality_scores(spark, str(tmp_path)).collect()) == set(scores.values())
 
 
@@ -64,7 +65,8 @@ def test_without_two_classes_the_score_is_constant(spark, labels, score):
 
 
 def test_training_sample_keeps_to_both_bounds(spark):
-    texts = plain.documents(spark, [(doc, plain.prose(doc, 64 if doc % 5 else 6400)) for doc in range(40)]).toDF("id", "text")
+    rows = [(doc, plain.prose(doc, 64 if doc % 5 else 6400)) for doc in range(40)]
+    texts = plain.documents(spark, rows).toDF("id", "text")
     settings = TrainingSettings(sample_documents=30, sample_passages=140)
     bags, _ = quality_model._training_sample(texts, texts.selectExpr("id", "1.0d AS label"), settings)
     assert 20 < len(bags) < 30 and 100 < sum(map(len, bags)) <= 140

@@ -34,8 +34,9 @@ def test_segments_and_index_together_find_every_repeated_window(texts, width):
     rows, removed = pa.table(columns).to_pylist(), [set() for _ in texts]
     strings = [texts[owner].encode()[row["start"] :][: row["length"]] for owner, row in zip(owners, rows, strict=True)]
     if rows:
-        anchors, copies, files = columns["anchor"].to_numpy(), columns["repeats"].to_numpy(), (io.BytesIO(), io.BytesIO())
-        for place, start, end in zip(*collection_bwt.repeated_runs(strings, anchors, copies, width, files), strict=True):
+        anchors, copies = columns["anchor"].to_numpy(), columns["repeats"].to_numpy()
+        runs = collection_bwt.repeated_runs(strings, anchors, copies, width, (io.BytesIO(), io.BytesIO()))
+        for place, start, end in zip(*runs, strict=True):
             row = rows[place]
             end += (row["repeats"] - 1) * (row["length"] - width + 1)
             removed[owners[place]].update(range(row["start"] + start, row["start"] + end))
@@ -54,17 +55,19 @@ def assert_matches_brute_force(spark, rows, chosen: RepeatSettings) -> None:
 
 def test_sample_corpus_matches_brute_force(spark):
     texts = plain.sample_texts()
+    results = plain.repeated_spans(list(texts.values()), 400)
     expected = {
         (doc, len(text.encode()), len(text.encode()) - len(kept), len(spans), plain.sha256(kept))
-        for (doc, text), (spans, kept) in zip(texts.items(), plain.repeated_spans(list(texts.values()), 400), strict=True)
+        for (doc, text), (spans, kept) in zip(texts.items(), results, strict=True)
     }
     assert set(queries.repeated_passages(spark, data_folder("sf0.001")).collect()) == expected
 
 
 def test_edges_overlaps_and_odd_rows(spark):
     just, short, halves = (plain.prose(seed, 200).encode("ascii", "ignore").decode() for seed in (1, 2, 3))
-    texts = [f"<{just[:400]}>", f"({just[:400]})", f"<{short[:399]}>", f"({short[:399]})", halves[:300], halves[300:600]]
-    texts += [halves, "z" * 400, "y" * 401, "ab" * 30_000, f"{just[500:]}é", f"{just[500:]}è", *plain.ODD_TEXTS]
+    texts = [f"<{just[:400]}>", f"({just[:400]})", f"<{short[:399]}>", f"({short[:399]})"]
+    texts += [halves[:300], halves[300:600], halves]
+    texts += ["z" * 400, "y" * 401, "ab" * 30_000, f"{just[500:]}é", f"{just[500:]}è", *plain.ODD_TEXTS]
     texts += [f"{plain.prose(4, 90)} {plain.prose(5, 20_000)} {plain.prose(4, 90)}"]
     rows = [*enumerate(texts), (None, plain.prose(6, 99)), (None, just), (0, plain.prose(7, 99))]
     assert_matches_brute_force(spark, rows + [(99, plain.prose(8, 99))] * 2, RepeatSettings())

@@ -54,7 +54,7 @@ def test_links_by_cells_equal_links_by_all_pairs(spark):
     texts = ["".join(chance.choice("ise    ") * chance.randint(1, 9) for _ in range(40)) for _ in range(30)]
     for row in scan_secrets(plain.documents(spark, enumerate(texts)), kinds, reach).collect():
         for part in row.findings:
-            near = [other.role for other in row.findings if max(other.start - part.end, part.start - other.end) <= reach]
+            near = [one.role for one in row.findings if max(one.start - part.end, part.start - one.end) <= reach]
             assert part.is_linked == any(role in COMPLEMENTS[part.role] for role in near)
 
 
@@ -67,4 +67,5 @@ def test_redaction_masks_values_and_nothing_else(spark):
     docs = plain.with_clashing_columns(plain.documents(spark, [*enumerate(changes)] * 2))
     redacted = redact_secrets(docs, mask="#")
     assert redacted.columns == docs.columns
-    assert [row.text for row in redacted.orderBy("doc_id").collect()] == [text for text in changes.values() for _ in "12"]
+    texts = [row.text for row in redacted.orderBy("doc_id").collect()]
+    assert texts[::2] == texts[1::2] == list(changes.values())

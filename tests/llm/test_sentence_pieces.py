@@ -21,6 +21,8 @@ LIBRARY = SentencePieceProcessor(model_file=str(MODEL_FILE))
 MODEL = PieceModel.load(queries.TOKENIZER)
 CODEC = sentence_pieces.Codec(MODEL)
 
+# The unknown and control ids, bytes of whole and broken characters, and pieces that begin with a space.
+SPECIAL_IDS = [0, 1, 2, 35, 132, 153, 198, 229, 259, 264, 28705]
 PARTS = st.one_of(
     st.text(max_size=6),
     st.sampled_from(MODEL.pieces),
@@ -35,7 +37,7 @@ def test_encoding_equals_the_library(text):
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.sampled_from([0, 1, 2, 35, 132, 153, 198, 229, 259, 264, 28705]) | st.integers(0, 31_999), max_size=8))
+@given(st.lists(st.sampled_from(SPECIAL_IDS) | st.integers(0, 31_999), max_size=8))
 def test_decoding_equals_the_library(ids):
     assert CODEC.decode(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [LIBRARY.decode(ids) or ""]
 
