@@ -35,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ids, and say whether decoding them gives the text back."""
     coded = sentence_pieces.round_trip(docs, PieceModel.load(queries.TOKENIZER))
-    is_lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return coded.select("doc_id", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), is_lossless.alias("lossless"))
+    lossless = (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless")
+    return coded.select("doc_id", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), lossless)
 
 
 STAGES = [
