@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from loanstrata.concurrency import spread
 from loanstrata.llm import shingles
 from loanstrata.llm.components import connected_components
-from loanstrata.llm.rows import packed, unpacked, whole_text
+from loanstrata.llm.rows import corpus_sized, packed, unpacked, whole_text
 from loanstrata.llm.workers import piecewise_udf
 from loanstrata.operators.joins import lookup_join
 from loanstrata.sources.storage import materialize
@@ -82,7 +82,7 @@ def drop_near_duplicates(
     """The input rows, without the ids that `near_duplicate_groups` does not keep."""
     groups = near_duplicate_groups(docs, settings, id_column, text_column)
     dropped = materialize(groups.where(~F.col("kept")).select(F.col(id_column).alias("node")), "near-copies")
-    return unpacked(packed(docs, node=F.col(id_column)).join(dropped, "node", "left_anti"), {})
+    return unpacked(packed(docs, node=F.col(id_column)).join(corpus_sized(dropped), "node", "left_anti"), {})
 
 
 def _signed(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
@@ -110,7 +110,8 @@ def _neighbourhoods(distinct_texts: DataFrame) -> DataFrame:
 
 
 def _verified_components(members: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    texts = materialize(texts.join(members.select("node"), "node", "left_semi").distinct(), "candidate-texts")
+    wanted = texts.join(corpus_sized(members.select("node")), "node", "left_semi")
+    texts = corpus_sized(materialize(wanted.distinct(), "candidate-texts"))
     sizes = members.groupBy("leader").agg(F.count("*").alias("members"), _blocks_for(settings).alias("blocks"))
     crowded = materialize(sizes.where("blocks > 1"), "crowded")
 

@@ -21,6 +21,11 @@ def row_key(id_column: str, *content: str) -> Column:
     return F.unhex(F.md5(F.concat_ws(":", F.col(id_column), *hashes)))
 
 
+def corpus_sized(table: DataFrame) -> DataFrame:
+    """Mark the side of a join that grows with the corpus, so that it is shuffled, in the same way at every size."""
+    return table.hint("merge")
+
+
 def packed(table: DataFrame, **columns: Column) -> DataFrame:
     """Set the whole row aside as the struct `row`, so that working columns cannot clash with its own."""
     return table.select(F.struct("*").alias("row"), *[column.alias(name) for name, column in columns.items()])
