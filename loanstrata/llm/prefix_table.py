@@ -6,19 +6,25 @@ and it is the only token ending there that is compatible with the last token of
 lists the tokens that end at each position, and the ids are read off the table from the end of the text.
 """
 
+import codecs
 import functools
 import itertools
 import math
-import re
-from array import array
+import sys
+from collections.abc import Callable, Sequence
 
 import ahocorasick
+import numpy as np
+import pyarrow as pa
 
 from loanstrata.llm.piece_model import SPACE_MARK, PieceModel, PieceType
+from loanstrata.llm.workers import flat_bytes
 
-_REMEMBERED_WORDS = 1 << 19
-_REMEMBERED_PAIRS = 1 << 17
-_LONGEST_REMEMBERED_WORD = 40
+_REMEMBERED_WORDS = 650_000
+_REMEMBERED_PAIRS = 1_000_000
+_LONGEST_REMEMBERED = 128
+_WIDE = "utf-32-le"
+_decode_wide = codecs.getdecoder(_WIDE)
 
 
 class PrefixTableEncoder:
@@ -29,42 +35,63 @@ class PrefixTableEncoder:
         self._scores = {piece: model.scores[place] for piece, place in self._ids.items()}
         self._byte_ids = model.byte_ids()
         self._prefix = SPACE_MARK if model.dummy_prefix else ""
-        self._history = functools.lru_cache(len(self._ids))(self._merge_history)
-        self._compatible = functools.lru_cache(_REMEMBERED_PAIRS)(self._are_compatible)
-        self._words = _WordCache(self._encode_word)
+        self._history = _Memo(self._merge_history, 2 * len(self._ids))
+        self._packed_ids = _Memo(self._pack_ids, 2 * len(self._ids))
+        self._words = _Memo(self._encode_word, _REMEMBERED_WORDS)
+        self._pairs_tested = 0
         self._automaton = ahocorasick.Automaton()
         for piece in self._ids:
-            self._automaton.add_word(piece, piece)
+            may_follow = _Memo(functools.partial(self._test_pair, piece), len(self._ids))
+            self._automaton.add_word(piece, (piece, len(piece) - 1, may_follow))
         self._automaton.make_automaton()
 
-        # A text can be cut wherever no piece could span the cut: before a run of spaces, and around a line break.
-        spans_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) or "\n" in piece for piece in self._ids)
-        word = "(?s).+" if spans_words else f"{SPACE_MARK}*+[^{SPACE_MARK}\n]+|{SPACE_MARK}+|\n"
-        self._cut = re.compile(word).findall
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids, as native 32-bit integers. A character that is no piece becomes the ids of its bytes."""
-        marked = text and self._prefix + text.replace(" ", SPACE_MARK)
-        return b"".join(map(self._words.__getitem__, self._cut(marked)))
-
-    def _encode_word(self, word: str) -> bytes:
-        # Where no piece is entered, the last token is the character itself.
-        last_tokens, settled = list(word), -1
-        compatible = self._compatible
-        for end, token in self._automaton.iter(word):
-            if end != settled and compatible(last_tokens[end - len(token)] if end >= len(token) else "", token):
-                last_tokens[end], settled = token, end
-
-        ids, end = array("i"), len(word)
+        neighbours = {pair for piece in self._ids for pair in itertools.pairwise(map(ord, piece))}
+        neighbours = np.array(list(neighbours), np.int64).reshape(-1, 2)
+        letters = np.unique(neighbours)
+        self._letter = np.zeros(sys.maxunicode + 1, np.int32)
+        self._letter[letters] = np.arange(1, len(letters) + 1)
+        self._never_joined = np.ones((len(letters) + 1, len(letters) + 1), bool)
+        self._never_joined[tuple(self._letter[neighbours].T)] = False
+
+    def encode(self, texts: Sequence[str]) -> pa.ListArray:
+        """The ids of each text. A character that is no piece becomes the ids of its bytes.
+
+        No token spans two characters that stand side by side in no piece. Texts are cut into *words* at all such
+        places, and each different word is encoded once.
+        """
+        marked = [text and self._prefix + text.replace(" ", SPACE_MARK) for text in texts]
+        characters, text_edges = "".join(marked).encode(_WIDE), np.cumsum([0, *map(len, marked)])
+        letters = self._letter.take(np.frombuffer(characters, "<u4"))
+        is_edge = np.ones(len(letters) + 1, bool)
+        is_edge[1:-1] = self._never_joined.take(letters[:-1] * len(self._never_joined) + letters[1:])
+        is_edge[text_edges] = True
+        edges = np.flatnonzero(is_edge)
+        buffers = [None, pa.py_buffer(edges * 4), pa.py_buffer(characters)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).dictionary_encode()
+
+        known = list(map(self._words.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)))
+        ids, word_edges = flat_bytes(pa.array(known, pa.large_binary()).take(words.indices))
+        offsets = word_edges[np.searchsorted(edges, text_edges)] // 4
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.view(np.int32))
+
+    def _encode_word(self, characters: bytes) -> bytes:
+        # Entry `i` is for the first `i` characters. Where no piece is entered, the token is the character itself.
+        word = _decode_wide(characters)[0]
+        last_tokens, settled = ["", *word], -1
+        for end, (token, back, may_follow) in self._automaton.iter(word):
+            if end != settled and may_follow[last_tokens[end - back]]:
+                last_tokens[end + 1], settled = token, end
+
+        backwards, end = [], len(word)
         while end:
-            token = last_tokens[end - 1]
-            if token in self._ids:
-                ids.append(self._ids[token])
-            else:
-                ids.extend(self._byte_ids[value] for value in reversed(token.encode()))
+            token = last_tokens[end]
+            backwards.append(self._packed_ids[token])
             end -= len(token)
-        ids.reverse()
-        return ids.tobytes()
+        return b"".join(backwards[::-1])
+
+    def _pack_ids(self, token: str) -> bytes:
+        ids = [self._ids[token]] if token in self._ids else [self._byte_ids[value] for value in token.encode()]
+        return np.array(ids, np.int32).tobytes()
 
     def _merge_history(self, token: str) -> tuple[tuple[str, str, float], ...]:
         """The states in which a token forms from its characters: first symbol, last symbol, score of the next merge.
@@ -82,15 +109,22 @@ class PrefixTableEncoder:
             symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
         return (*states, (token, token, -math.inf))
 
+    def _test_pair(self, right: str, left: str) -> bool:
+        self._pairs_tested += 1
+        if self._pairs_tested % _REMEMBERED_PAIRS == 0:
+            for _, _, may_follow in self._automaton.values():
+                may_follow.clear()
+        return self._are_compatible(left, right)
+
     def _are_compatible(self, left: str, right: str) -> bool:
         """Replay the two histories side by side, and see whether a merge across their border ever comes first.
 
         Among equal scores the leftmost merge wins. An empty `left` is the start of the text.
         """
-        right_states = self._history(right)
+        right_states = self._history[right]
         if not left or not right_states:
             return bool(right_states)
-        left_states, left_step, right_step = self._history(left), 0, 0
+        left_states, left_step, right_step = self._history[left], 0, 0
         while True:
             _, left_symbol, left_score = left_states[left_step]
             right_symbol, _, right_score = right_states[right_step]
@@ -105,17 +139,18 @@ class PrefixTableEncoder:
                 return True
 
 
-class _WordCache(dict):
-    """Encodings by word, which starts afresh when it is full. A hit costs no Python call."""
+class _Memo(dict):
+    """A function's results for short arguments, begun afresh when it is full. A hit costs no Python call."""
+
+    __slots__ = ("_function", "_capacity")
 
-    def __init__(self, encode) -> None:
-        super().__init__()
-        self._encode = encode
+    def __init__(self, function: Callable, capacity: int) -> None:
+        self._function, self._capacity = function, capacity
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode(word)
-        if len(word) <= _LONGEST_REMEMBERED_WORD:
-            if len(self) >= _REMEMBERED_WORDS:
+    def __missing__(self, argument: str | bytes):
+        result = self._function(argument)
+        if len(argument) <= _LONGEST_REMEMBERED:
+            if len(self) >= self._capacity:
                 self.clear()
-            self[word] = ids
-        return ids
+            self[argument] = result
+        return result

@@ -61,9 +61,7 @@ class Codec:
         self._surfaces = pa.array(surfaces, pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        encoded = [self._encoder.encode(text) for text in texts.to_pylist()]
-        offsets = np.cumsum([0, *map(len, encoded)]) // 4
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(encoded), np.int32))
+        return self._encoder.encode(texts.to_pylist())
 
     def decode(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()

@@ -1,6 +1,5 @@
 import itertools
 import os
-from array import array
 from pathlib import Path
 
 import pyarrow as pa
@@ -52,7 +51,7 @@ def test_table_equals_merging_for_any_vocabulary_with_tied_scores(merges, text):
     pieces = (*scores, *(f"<0x{value:02X}>" for value in range(256)))
     types = (PieceType.NORMAL,) * len(scores) + (PieceType.BYTE,) * 256
     encoder = PrefixTableEncoder(PieceModel(pieces, (*scores.values(), *[0] * 256), types, dummy_prefix=False))
-    assert [pieces[place] for place in array("i", encoder.encode(text))] == symbols
+    assert [pieces[place] for place in encoder.encode([text])[0].as_py()] == symbols
 
 
 def test_sample_corpus_equals_the_library(spark):
