@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanstrata.concurrency import spread
-from loanstrata.llm.rows import packed, row_key, unpacked, whole_text
+from loanstrata.llm.rows import corpus_sized, packed, row_key, unpacked, whole_text
 from loanstrata.sources.storage import materialize
 
 # For each role, the roles that complete it.
@@ -133,7 +133,7 @@ def redact_secrets(
         return F.array_join(F.transform(F.array_append("gaps", F.array("last", F.length(content))), stretch), mask)
 
     text = F.col("row")[text_column]
-    rows = packed(docs, doc=row_key(id_column, text_column)).join(materialize(gaps, "redactions"), "doc", "left")
+    rows = packed(docs, doc=row_key(id_column, text_column)).join(corpus_sized(gaps), "doc", "left")
     redacted = F.transform(F.array(whole_text(text).cast("binary")), masked)[0]
     return unpacked(rows, {text_column: F.when(F.col("gaps").isNull(), text).otherwise(redacted)})
 
