@@ -6,6 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanstrata.concurrency import before_fan_out
+from loanstrata.operators.sampling import repeat_rows
+
 # A Poisson(1) draw exceeds this less than once in a billion.
 _MAX_DRAW = 11
 
@@ -27,32 +30,28 @@ def ratio_interval(
     denominator: str,
     confidence: float,
     resamples: int = 400,
-    blocks: int = 1024,
     seed: int = 0,
 ) -> DataFrame:
     """Per group: `row_count`, the `ratio` of two sums, and its percentile interval `low` to `high`.
 
-    This is the Poisson bootstrap for massive data of Chamandy et al. (2012). A group's rows are dealt
-    at random into at most `blocks` blocks, and each resample takes every block a Poisson number of
-    times. All rows count, yet the cost of resampling does not grow with them. Empty resamples, which
-    only tiny groups have, are passed over. `table` should come from a scan, so that a retried task
-    deals its rows in the same order.
+    This is the Poisson bootstrap for massive data of Chamandy et al. (2012): each resample takes every row
+    a Poisson number of times. That number comes from a hash of the row's values and of which copy of them it
+    is, so the result does not depend on how the table is laid out. The resamples are summed before they are
+    shuffled. Empty ones, which only tiny groups have, are passed over.
     """
-    dealt = (
-        table.select(*keys, numerator, denominator, F.floor(F.rand(seed) * blocks).alias("block"))
-        .groupBy(*keys, "block")
-        .agg(F.count("*").alias("rows"), F.sum(numerator).alias("top"), F.sum(denominator).alias("bottom"))
-    )
+    values = [F.col(numerator).cast("double").alias("top"), F.col(denominator).cast("double").alias("bottom")]
+    copies = repeat_rows(table.groupBy(*keys, *values).count(), "count", "copy")
+    rows = before_fan_out(copies).withColumn("row", F.xxhash64(F.lit(seed), *keys, "top", "bottom", "copy"))
     is_original = F.col("resample") == 0
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "block", "resample"), 11) / float(2**53)
+    uniform = F.shiftrightunsigned(F.xxhash64("row", "resample"), 11) / float(2**53)
     weight = F.col("weight")
     ratios = (
-        dealt.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+        rows.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
         .withColumn("uniform", uniform)
         .withColumn("weight", F.when(is_original, 1).otherwise(_poisson_draw(F.col("uniform"))))
         .groupBy(*keys, "resample")
         .agg(
-            F.sum("rows").alias("rows"),
+            F.count("*").alias("rows"),
             F.try_divide(F.sum(weight * F.col("top")), F.sum(weight * F.col("bottom"))).alias("ratio"),
         )
     )

@@ -22,6 +22,8 @@ Centre = tuple[float, ...]
 _CELL_WIDTH = 0.4
 _TOLERANCE = 0.02
 
+_MAX_TURNS = 300
+
 
 def find_centres(points: DataFrame, features: Sequence[str], clusters: int, starts: int = 6) -> list[Centre]:
     """Sorted centres, none without points. There are fewer than `clusters` only if distinct points are."""
@@ -67,7 +69,7 @@ def _settle(
     points: DataFrame, features: Sequence[str], centres: list[Centre], clusters: int, tolerance: float
 ) -> list[Centre]:
     """Move the centres to their points' means until they rest; seed missing ones at the farthest points."""
-    while True:
+    for _ in range(_MAX_TURNS):
         found = (
             assign(points, features, centres)
             .groupBy("cluster")
@@ -87,3 +89,4 @@ def _settle(
             if all(math.dist(row.mean, centres[row.cluster - 1]) <= tolerance + 1e-9 for row in found):
                 return centres
         centres = sorted(means)
+    raise RuntimeError(f"The centres did not come to rest in {_MAX_TURNS} turns")

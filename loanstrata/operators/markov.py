@@ -2,66 +2,54 @@
 
 from itertools import count
 
-import numpy as np
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanstrata.functions.numbers import or_zero
 from loanstrata.sources.storage import materialize
-from loanstrata.sources.tables import small_table
 
-_TOLERANCE = 1e-12
 
-
-def hitting_chances(states: DataFrame, moves: DataFrame, steps: int, max_solved_states: int = 300) -> DataFrame:
+def hitting_chances(states: DataFrame, moves: DataFrame, steps: int) -> DataFrame:
     """For each `state`, the chance of being in a target `within` so many steps, and `ever`.
 
     `states` has `state` and `is_target`. `moves` has `source`, `destination` and `share`; targets have
-    no moves out, and any state without them stays as it is. A small chain is solved exactly as a
-    linear system. A larger one is followed by joins until the chances stop changing.
+    no moves out, and any state without them stays as it is. Both chances are exact for a chain of any size.
     """
-    listed = states.select("state", "is_target").take(max_solved_states + 1)
-    if len(listed) > max_solved_states:
-        return _follow(states, moves, steps)
-    solution = _solve(listed, moves.select("source", "destination", "share").collect(), steps)
-    return small_table(states.sparkSession, solution, "state string, within double, ever double")
+    states, moves = materialize(states, "states"), moves.select("source", "destination", "share")
+    arrived = states.where("is_target").select("state", F.lit(1.0).alias("chance"))
+    within = arrived
+    for _ in range(steps):
+        within = _step_back(moves, within).unionByName(arrived)
+    ever = _step_back(_moves_to_final_states(moves), arrived).unionByName(arrived)
+    both = states.join(within.toDF("state", "within"), "state", "left").join(ever.toDF("state", "ever"), "state", "left")
+    chances = {"within": F.col("within"), "ever": F.greatest("within", "ever")}
+    return both.select("state", *[F.least(or_zero(chance), F.lit(1.0)).alias(name) for name, chance in chances.items()])
 
 
-def _solve(states: list[Row], moves: list[Row], steps: int) -> list[tuple[str, float, float]]:
-    index = {row.state: position for position, row in enumerate(states)}
-    target = np.array([row.is_target for row in states], dtype=bool)
-    chain = np.diag(target.astype(float))
-    for source, destination, share in moves:
-        chain[index[source], index[destination]] = share
-    within = np.minimum(np.linalg.matrix_power(chain, steps) @ target, 1)
+def _step_back(moves: DataFrame, chances: DataFrame) -> DataFrame:
+    reached = moves.join(chances.toDF("destination", "chance"), "destination")
+    return reached.groupBy(F.col("source").alias("state")).agg(F.expr("sum(share * chance) AS chance"))
 
-    # Leaving out the states that cannot reach a target keeps the system regular and their chance 0.
-    reaches = np.linalg.matrix_power(chain > 0, len(states)) @ target
-    open_states = reaches & ~target
-    ever = target.astype(float)
-    staying = np.eye(open_states.sum()) - chain[np.ix_(open_states, open_states)]
-    ever[open_states] = np.linalg.solve(staying, chain[open_states] @ target)
-    return list(zip(index, within.tolist(), np.clip(ever, within, 1).tolist(), strict=True))
 
+def _moves_to_final_states(moves: DataFrame) -> DataFrame:
+    """Route the moves past every state that can be left again (Grassmann, Taksar and Heyman, 1985).
 
-def _follow(states: DataFrame, moves: DataFrame, steps: int) -> DataFrame:
-    # Waiting in a state does not alter the limit, so `ever` follows only the moves that leave it.
-    leaving = F.when(F.col("source") != F.col("destination"), F.col("share"))
-    moves = materialize(moves.withColumn("jump", leaving / F.sum(leaving).over(Window.partitionBy("source"))), "moves")
-    start = F.col("is_target").cast("double")
-    chances = states.select("state", start.alias("within"), start.alias("ever"))
-    for step in count(1):
-        moved = (
-            moves.join(chances, F.col("destination") == F.col("state"))
-            .groupBy(F.col("source").alias("state"))
-            .agg(F.expr("sum(share * within) AS soon"), F.expr("sum(jump * ever) AS late"))
-        )
-        updated = chances.join(moved, "state", "left").select(
-            "state",
-            (F.coalesce("soon", "within") if step <= steps else F.col("within")).alias("within"),
-            F.coalesce("late", "ever").alias("ever"),
-            or_zero(F.col("late") - F.col("ever")).alias("change"),
+    Each turn bypasses states that are not neighbours, those with the fewest moves into them first. At least one
+    goes in every turn, so the loop ends, and how slowly the chain mixes does not matter.
+    """
+    for turn in count():
+        # Waiting in a state does not alter where it leads.
+        leaving = moves.where("source != destination").groupBy("source", "destination").agg(F.sum("share").alias("part"))
+        leaving = leaving.join(leaving.groupBy("source").agg(F.sum("part").alias("whole")), "source")
+        moves = materialize(leaving.selectExpr("source", "destination", "part / whole AS share"), "moves")
+
+        entered = moves.groupBy(F.col("destination").alias("source")).count().join(moves, "source", "left_semi")
+        passing = entered.select("source", F.struct("count", F.xxhash64("source", F.lit(turn)), "source").alias("rank"))
+        if passing.isEmpty():
+            return moves
+        neighbours = moves.join(passing, "source").join(passing.toDF("destination", "other"), "destination")
+        waiting = neighbours.select(F.greatest("rank", "other")["source"].alias("source"))
+        onward = moves.join(waiting, "source", "left_anti").toDF("destination", "next", "next_share")
+        moves = moves.join(onward, "destination", "left").selectExpr(
+            "source", "coalesce(next, destination) AS destination", "share * coalesce(next_share, 1) AS share"
         )
-        chances = materialize(updated, "chances")
-        if step >= steps and chances.where(F.col("change") > _TOLERANCE).isEmpty():
-            return chances.select("state", "within", F.greatest("within", "ever").alias("ever"))

@@ -1,5 +1,6 @@
 """The headline figures for the dashboard's slicers and its saved filters."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loanstrata.functions import measures
 from loanstrata.functions.loans import is_settled
+from loanstrata.functions.sql import literal
 from loanstrata.operators.columns import nans_to_nulls
 from loanstrata.operators.joins import join_null_safe
 from loanstrata.operators.subtotals import all_subsets, subtotals
@@ -16,7 +18,6 @@ DEFAULT_SLICERS = ("issue_year", "grade", "purpose", "term_months")
 
 # The silver column that each list of a saved filter restricts.
 _CHOICE_LISTS = {"grade": "grades", "addr_state": "states", "purpose": "purposes"}
-_MAX_AMOUNT_EDGES = 64
 
 
 @reads("id", "is_default", *measures.HEADLINE_AMOUNTS, optional=DEFAULT_SLICERS)
@@ -67,10 +68,14 @@ def _within(value: str, low: str, high: str) -> Column:
 
 
 def _amount_band(filters: DataFrame) -> Column:
-    """How many of the filters' amount bounds a loan is past; its own amount if they are too many."""
-    bounds = filters.unpivot([], ["min_amount", "max_amount"], "side", "bound").dropna().distinct()
-    edges, amount = bounds.take(_MAX_AMOUNT_EDGES + 1), F.col("loan_amnt").cast("double")
-    if len(edges) > _MAX_AMOUNT_EDGES:
-        return amount
-    passed = [amount >= bound if side == "min_amount" else amount > bound for side, bound in edges]
-    return sum((edge.cast("int") for edge in passed), F.lit(0.0))
+    """How many of the filters' amount bounds a loan is past, by binary search."""
+    bounds = filters.unpivot([], ["min_amount", "max_amount"], "side", "bound").dropna().distinct().collect()
+    edges = sorted({bound if side == "min_amount" else math.nextafter(bound, math.inf) for side, bound in bounds})
+
+    def search(low: int, high: int) -> str:
+        if low == high:
+            return str(low)
+        middle = (low + high) // 2
+        return f"if(double(loan_amnt) < {literal(edges[middle])}, {search(low, middle)}, {search(middle + 1, high)})"
+
+    return F.expr(f"int({search(0, len(edges))})")

@@ -73,12 +73,19 @@ def default_survival_curve(silver: DataFrame, as_of: date = BOOK_MONTH) -> DataF
 def prepayment_curve(silver: DataFrame, as_of: date = BOOK_MONTH) -> DataFrame:
     """The share of the loans still running that are repaid early at each age, per month and as a yearly pace.
 
-    Early repayment is why a book earns less interest than its schedule promises.
+    Early repayment is why a book earns less interest than its schedule promises. Every age before the end of the
+    term at which loans were running has a row. A settled loan whose last payment is missing or lies before its
+    issue ended at an unknown age, and is left out altogether.
     """
+    known = silver.where(is_active() | (F.col("last_pymnt_d") >= F.col("issue_d"))).where(F.col("term_months") > 0)
+    ages_reached = F.sequence(F.lit(0), F.least("duration", F.col("term_months") - 1))
     share = F.col("repaid") / F.col("at_risk")
     return (
-        _life_table(silver, "term_months", as_of)
-        .where((F.col("repaid") > 0) & (F.col("age_months") < F.col("term_months")))
+        _life_table(known, "term_months", as_of)
+        .withColumnRenamed("age_months", "duration")
+        .withColumn("age_months", F.explode(ages_reached))
+        .groupBy("term_months", "age_months")
+        .agg(F.sum("rows").alias("at_risk"), sum_where(F.expr("duration = age_months"), "repaid").alias("repaid"))
         .select(
             "term_months",
             "age_months",
