@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from loanstrata.catalog import ANALYSES
 from loanstrata.models import challenger, default_model, recovery_model, segments
 from loanstrata.operators.imputation import FillPolicy
-from loanstrata.plans import bronze, cleaning, gold, refresh, sample, silver
+from loanstrata.plans import bronze, cleaning, gold, refresh, sample, silver, star
 from loanstrata.plans.lake import Lake
 from loanstrata.schema import MissingColumnsError
 from loanstrata.servicing.arrivals import GrowingBronze
 from loanstrata.servicing.book import LoanBook
 from loanstrata.servicing.live_mart import LiveCreditSummary
+from loanstrata.servicing.snapshots import capture_changes
 from loanstrata.servicing.statuses import StatusHistory
 from loanstrata.session import build_session
 from loanstrata.sources import csv_files, storage
@@ -88,10 +89,19 @@ class _Run:
         """Store a weighted tenth of silver that represents every year and grade."""
         sample.write_sample(self._input("silver"), self._lake)
 
+    def star(self) -> None:
+        """Publish silver as a table of loan facts with four dimension tables."""
+        star.publish_star(self._spark, self._lake, self._input("state_regions"))
+
+    def capture_changes(self) -> None:
+        """Store what a newer Parquet snapshot inserts into, updates in and deletes from bronze."""
+        snapshot = self._spark.read.parquet(self._option("source"))
+        capture_changes(self._input("bronze"), snapshot, self._lake.state("snapshot-changes"))
+
     def report(self) -> None:
         """Run a check, report or analysis, and publish it in the gold folder."""
         function, *inputs = ANALYSES[self._options.name]
-        storage.write_dataset(function(*map(self._input, inputs)), self._lake.gold(self._options.name))
+        storage.publish(function(*map(self._input, inputs)), self._lake.gold(self._options.name))
 
     def model(self) -> None:
         """Train a model on silver, or score silver with a stored one."""
@@ -141,10 +151,13 @@ class _Run:
             raise UsageError(f"This job needs --{name.replace('_', '-')}")
         return value
 
+    def _export_records(self) -> DataFrame:
+        return csv_files.scan_exports(self._spark, csv_files.list_exports(self._spark, self._option("source"))).records
+
     def _input(self, name: str):
         spark, lake = self._spark, self._lake
         stored = {
-            "exports": lambda: csv_files.read_records(spark, csv_files.list_exports(spark, self._option("source"))),
+            "exports": self._export_records,
             "bronze": lambda: bronze.stored_bronze(spark, lake),
             "typed": lambda: cleaning.typed_loans(bronze.stored_bronze(spark, lake)),
             "silver": lambda: silver.stored_silver(spark, lake),

@@ -35,13 +35,18 @@ NULL_WORDS = (
 # The quantifiers are possessive, so long fields need neither backtracking nor a deep stack.
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _FIELD_AND_COMMA = f'((?:"{_QUOTED_TEXT}")?+[^,]*+),'
-_UNCLOSED_FIELD = f'^(?:[^"]++|(?<=[^,])"|"{_QUOTED_TEXT}")*+"'
+_SOUND_TEXT = rf'^(?:[^"]++|(?<=[^,])"|"{_QUOTED_TEXT}"(?=,|\r?\z))*+'
 
 
-def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
-    """Whether a quoted field is still open at the end of a physical line."""
+def quoting_at_end(line: Column, starts_in_quotes: bool) -> Column:
+    """How a physical line ends: `closed`, with a field still `open`, or `broken` by text after a closing quote."""
     text = F.concat(F.lit('"'), line) if starts_in_quotes else line
-    return F.when(line.contains('"'), text.rlike(_UNCLOSED_FIELD)).otherwise(starts_in_quotes)
+    return (
+        F.when(~line.contains('"'), "open" if starts_in_quotes else "closed")
+        .when(text.rlike(rf"{_SOUND_TEXT}\z"), "closed")
+        .when(text.rlike(rf'{_SOUND_TEXT}"{_QUOTED_TEXT}\z'), "open")
+        .otherwise("broken")
+    )
 
 
 def is_blank(record: Column) -> Column:
@@ -68,7 +73,7 @@ def unquote_all(column: str) -> Column:
 def _unquoted(field: str) -> str:
     quote, doubled = literal('"'), literal('""')
     inner = f"replace(substring({field}, 2, length({field}) - 2), {doubled}, {quote})"
-    return f"if(startswith({field}, {quote}), {inner}, {field})"
+    return f"if(startswith({field}, {quote}) AND endswith({field}, {quote}), {inner}, {field})"
 
 
 def null_word_to_null(column: str) -> Column:

@@ -23,7 +23,7 @@ def partial_totals(*amounts: str) -> list[Column]:
 
 
 def partial_totals_of_tallies(*amounts: str) -> list[Column]:
-    """`partial_totals` and `rows`, from tallies of the amounts that are split by `has_id` and `is_default`."""
+    """`partial_totals` and `rows`, from `tally_sums` of the amounts that are split by `has_id` and `is_default`."""
 
     def added(what: str, amount: str, condition: str = "true") -> str:
         return f"sum(if(column = '{amount}' AND {condition}, {what}, 0))"
@@ -33,7 +33,7 @@ def partial_totals_of_tallies(*amounts: str) -> list[Column]:
         "rows": added("rows", amounts[0]),
         "loans": added("rows", amounts[0], "has_id"),
         "defaults": added("rows", amounts[0], "is_default = 1"),
-        **{f"{name}_sum": added("value * rows", name) for name in amounts},
+        **{f"{name}_sum": added("value * double(units)", name) for name in amounts},
         **{f"{name}_count": added("rows", name, "value IS NOT NULL") for name in amounts},
     }
     return [F.expr(f"{total} AS {name}") for name, total in totals.items()]

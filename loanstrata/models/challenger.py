@@ -9,7 +9,7 @@ from loanstrata.models.features import is_held_out
 from loanstrata.models.scorecard import Scorecard, fit_scorecard
 from loanstrata.plans.cleaning import reads
 from loanstrata.plans.lake import Lake
-from loanstrata.sources.storage import materialize, write_dataset
+from loanstrata.sources.storage import materialize, publish
 
 NUMBERS = (
     "int_rate",
@@ -69,7 +69,7 @@ def score_held_out(silver: DataFrame, lake: Lake) -> DataFrame:
     """Store the held-out settled loans with their outcome and the stored model's `default_probability`."""
     chance = logistic(load(silver.sparkSession, lake).log_odds()).alias("default_probability")
     held_out = _with_burden(silver.where(is_settled() & is_held_out()))
-    return write_dataset(held_out.select("id", "issue_d", "int_rate", "is_default", chance), lake.gold("held_out"))
+    return publish(held_out.select("id", "issue_d", "int_rate", "is_default", chance), lake.gold("held_out"))
 
 
 @reads("id", "issue_d", "sub_grade", "is_default", *_INPUTS)
@@ -94,4 +94,4 @@ def explain_open_loans(silver: DataFrame, lake: Lake, reasons: int = 3) -> DataF
         .withColumn("ranked", F.sort_array(F.array(*map(F.expr, effects)), asc=False))
         .selectExpr(*loan, "default_probability", *places)
     )
-    return write_dataset(explained, lake.gold("risk_reasons"))
+    return publish(explained, lake.gold("risk_reasons"))

@@ -13,7 +13,7 @@ from loanstrata.models.features import FEATURES, FEATURE_INPUTS, is_held_out, wi
 from loanstrata.models.linear import LinearModel, fit_logistic
 from loanstrata.plans.cleaning import reads
 from loanstrata.plans.lake import Lake
-from loanstrata.sources.storage import materialize, write_dataset
+from loanstrata.sources.storage import materialize, publish
 
 PENALTY = 0.0005
 BACKTEST_YEARS = range(2013, 2019)
@@ -55,7 +55,7 @@ def score_open_loans(silver: DataFrame, lake: Lake) -> DataFrame:
     """Score every open loan with the stored model, and overwrite the score table."""
     scored = with_default_probability(silver.where(is_active()), load(silver.sparkSession, lake))
     scores = scored.select("id", "issue_d", "sub_grade", "default_probability")
-    return write_dataset(scores, lake.gold("default_scores"))
+    return publish(scores, lake.gold("default_scores"))
 
 
 @reads("issue_year", "is_default", *FEATURE_INPUTS)

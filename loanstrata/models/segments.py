@@ -30,7 +30,7 @@ def segment_borrowers(silver: DataFrame, lake: Lake, segments: int = 6) -> DataF
     storage.write_records(described, lake.model("segments"))
     members = assign(points, SEGMENT_FEATURES, centres).withColumnRenamed("cluster", "segment").drop(*SEGMENT_FEATURES)
     figures = (
-        storage.write_dataset(members, lake.gold("borrower_segments"))
+        storage.publish(members, lake.gold("borrower_segments"))
         .groupBy("segment")
         .agg(
             F.count("*").alias("row_count"),

@@ -1,7 +1,7 @@
-"""Tallies: how many rows hold each value of each numeric column.
+"""Tallies: sums and value counts that rows can enter and leave without any rounding error.
 
-Whole counts can be added and taken away without any rounding error, and both sums and exact medians
-follow from them. That makes them the state of choice for figures over rows that get replaced.
+Both are kept in whole numbers, which makes them the state of choice for figures over rows that get replaced.
+They take tables whose rows each count `rows` times, 1 or -1.
 """
 
 from collections.abc import Sequence
@@ -15,12 +15,25 @@ from loanstrata.operators.columns import unpivot_numbers
 
 
 def tally(table: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Tally entries `keys`, `column`, `value`, `rows` for rows that each count `rows` times (1 or -1)."""
+    """Entries that count each value: `keys`, `column`, `value`, `rows`."""
     values = unpivot_numbers(table, [*keys, "rows"], columns)
     return values.select(*keys, F.expr(f"array({literals(columns)})[slot] AS column"), "value", "rows")
 
 
+def tally_sums(table: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Entries of float columns whose sum is `value` times `units`, in a number that does not grow with the rows.
+
+    A float has 24 binary digits, so all floats within a factor of 256 are whole multiples of one power of two, which
+    becomes their `value`. Null, zero and the infinities stay as they are, with one unit for each row.
+    """
+    unit = F.expr("if(abs(value) IN (0, double('inf')), value, power(2, floor(log2(abs(value)) / 8) * 8 - 24))")
+    units = F.nanvl(F.coalesce(F.try_divide("value", unit), F.lit(1.0)), F.lit(1.0)).cast("long") * F.col("rows")
+    return tally(table, keys, columns).withColumns({"value": unit, "units": units.cast("decimal(38, 0)")})
+
+
 def add_tallies(*tallies: DataFrame) -> DataFrame:
     """Add up tally entries, dropping those that cancel out."""
     entries = reduce(DataFrame.unionByName, tallies)
-    return entries.groupBy(entries.drop("rows").columns).agg(F.sum("rows").alias("rows")).where(F.col("rows") != 0)
+    amounts = [name for name in ("rows", "units") if name in entries.columns]
+    added = entries.groupBy(entries.drop(*amounts).columns).agg(*[F.sum(name).alias(name) for name in amounts])
+    return added.where(" OR ".join(f"{name} != 0" for name in amounts))

@@ -1,21 +1,24 @@
 """The bronze job: store the loan columns of the CSV exports as they came, with a lineage record."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanstrata.concurrency import run_together
 from loanstrata.functions.numbers import sum_or_zero
 from loanstrata.operators.columns import nans_to_nulls, narrow_doubles, select_present
 from loanstrata.operators.profiling import NullWatch
 from loanstrata.plans import lineage
 from loanstrata.plans.lake import Lake
+from loanstrata.quality import export_checks
 from loanstrata.schema import BRONZE_COLUMNS
-from loanstrata.session import fine_splits, with_defaults
 from loanstrata.sources import csv_files, exports, storage
+from loanstrata.sources.csv_files import CsvScan
 from loanstrata.sources.storage import Entry
 from loanstrata.sources.tables import small_table
 
@@ -27,6 +30,8 @@ DEVELOPMENT_SAMPLE_SIZE = 200_000
 # A first guess at how much of the source a sample needs. A wrong guess costs time, not rows.
 _GUESSED_RECORD_BYTES = 1024
 
+_BROKEN_SCHEMA = "file_name string, line_no bigint"
+
 
 @dataclass(frozen=True)
 class BronzeReport:
@@ -36,12 +41,14 @@ class BronzeReport:
         loans: The stored bronze rows.
         nulls: The number of nulls in each column that has any.
         numbered: For a sample, the same rows with their `record_no` in file order.
+        quoting: For a full ingestion of exports, builds the `export_checks.broken_quoting` report on them.
     """
 
     loans: DataFrame
     rows: int
     nulls: Mapping[str, int]
     numbered: DataFrame | None = None
+    quoting: Callable[[], DataFrame] | None = None
 
 
 def run_bronze(spark: SparkSession, source: str, lake: Lake, sample_size: int | None = None) -> BronzeReport:
@@ -49,6 +56,7 @@ def run_bronze(spark: SparkSession, source: str, lake: Lake, sample_size: int |
 
     With a `sample_size`, only that many records are taken, in file order and with summary lines
     among them; cleaning drops those later. None or 0 takes every record except each export's last two.
+    A line with broken quoting is kept as one damaged row, and is reported by file and line.
     """
     if sample_size is not None and sample_size < 0:
         raise ValueError(f"The sample size must not be negative: {sample_size}")
@@ -58,14 +66,16 @@ def run_bronze(spark: SparkSession, source: str, lake: Lake, sample_size: int |
     if sample_size:
         return _ingest_sample(spark, source, found, lake, sample_size)
 
-    records = csv_files.read_records(spark, found)
-    files = exports.outline(records)
-    loans = exports.parse_loans(exports.loan_records(records, files))
-    return _store(loans, exports.layouts(csv_files.export_names(spark, found), files), source, lake)
+    scan, names = csv_files.scan_exports(spark, found), csv_files.export_names(spark, found)
+    files = exports.outline_of_ends(scan.ends)
+    records = exports.loan_records(scan.records, files)
+    broken = scan.broken.join(names, "file_id")
+    report = _store(exports.parse_loans(records), exports.layouts(names, files), broken, source, lake)
+    return replace(report, quoting=partial(export_checks.broken_quoting, records, scan.broken, names))
 
 
-def _read_leading(spark: SparkSession, found: Sequence[Entry], size: int) -> tuple[list[Entry], DataFrame, DataFrame]:
-    """Read ever more of the source until it has over `size` records: the exports, records and outline.
+def _read_leading(spark: SparkSession, found: Sequence[Entry], size: int) -> tuple[list[Entry], CsvScan, DataFrame]:
+    """Read ever more of the source until it has over `size` records: the exports, their scan and outline.
 
     The one record to spare may be cut short, where reading stopped inside a file.
     """
@@ -73,20 +83,21 @@ def _read_leading(spark: SparkSession, found: Sequence[Entry], size: int) -> tup
     budget = size * _GUESSED_RECORD_BYTES
     while True:
         leading = [entry for entry, start in zip(found, starts, strict=False) if start < budget]
-        records = csv_files.read_records(spark, leading, budget if leading[-1].is_file else None)
-        files = exports.outline(records)
+        scan = csv_files.scan_exports(spark, leading, budget if leading[-1].is_file else None)
+        files = exports.outline_of_ends(scan.ends)
         if budget > starts[-1] or files.agg(sum_or_zero("records")).first()[0] > size:
-            return leading, records, files
+            return leading, scan, files
         budget *= 4
 
 
 def _ingest_sample(spark: SparkSession, source: str, found: Sequence[Entry], lake: Lake, size: int) -> BronzeReport:
-    leading, records, files = _read_leading(spark, found, size)
-    first = exports.parse_loans(exports.first_records(records, files, size), "file_id", "record_no")
+    leading, scan, files = _read_leading(spark, found, size)
+    first = exports.parse_loans(exports.first_records(scan.records, files, size), "file_id", "record_no")
     first = storage.materialize(first, "first-records")
     taken = first.groupBy("file_id").agg(F.count("*").alias("rows"))
-    layouts = exports.layouts(csv_files.export_names(spark, leading), files.drop("rows").join(taken, "file_id", "left"))
-    report = _store(first.select(*BRONZE_COLUMNS), layouts, source, lake, size)
+    names = csv_files.export_names(spark, leading)
+    layouts = exports.layouts(names, files.drop("rows").join(taken, "file_id", "left"))
+    report = _store(first.select(*BRONZE_COLUMNS), layouts, scan.broken.join(names, "file_id"), source, lake, size)
     return replace(report, numbered=first.drop("file_id"))
 
 
@@ -100,16 +111,34 @@ def load_extract(extract: DataFrame, source: str, lake: Lake) -> BronzeReport:
     missing = [name for name in BRONZE_COLUMNS if name not in loans.columns]
     ignored = len(extract.columns) - len(loans.columns)
     layout = (source, source.rpartition("/")[2], extract.count(), loans.columns, missing, ignored)
-    return _store(loans, small_table(extract.sparkSession, [layout], exports.LAYOUT_SCHEMA), source, lake)
+    layouts = small_table(extract.sparkSession, [layout], exports.LAYOUT_SCHEMA)
+    return _store(loans, layouts, small_table(extract.sparkSession, [], _BROKEN_SCHEMA), source, lake)
+
+
+def _store(
+    loans: DataFrame, layouts: DataFrame, broken: DataFrame, source: str, lake: Lake, size: int | None = None
+) -> BronzeReport:
+    """Write the loans and all records about them, and only then let them replace those of the last run."""
+    spark, watch = loans.sparkSession, NullWatch()
+    with storage.replacing(spark, [lake.bronze, lake.lineage, lake.file_lineage, lake.broken_records]) as drafts:
+        entries = lineage.stamp(layouts, lake.bronze, size)
+        steps = [
+            lambda: storage.write_dataset(watch.attach(loans), drafts[lake.bronze]),
+            lambda: lineage.record(entries, source, drafts[lake.lineage], drafts[lake.file_lineage]),
+            lambda: _record_broken(broken, drafts[lake.broken_records]),
+        ]
+        run_together(spark, lambda step: step(), steps)
+    log.info("Bronze: %d rows from %s; nulls %s", watch.rows, source, watch.nulls)
+    return BronzeReport(storage.read_like(loans, lake.bronze), watch.rows, watch.nulls)
 
 
-def _store(loans: DataFrame, layouts: DataFrame, source: str, lake: Lake, size: int | None = None) -> BronzeReport:
-    watch = NullWatch()
-    with with_defaults(loans.sparkSession, fine_splits(loans.sparkSession)):
-        stored = storage.write_dataset(watch.attach(loans), lake.bronze)
-    lineage.record(lineage.stamp(layouts, lake.bronze, size), source, lake)
-    log.info("Bronze: %d rows from %s; nulls %s", watch.rows, source, watch.nulls)
-    return BronzeReport(stored, watch.rows, watch.nulls)
+def _record_broken(broken: DataFrame, path: str) -> None:
+    lineage.warn_of_broken_records(storage.write_dataset(broken.select("file_name", "line_no"), path))
+
+
+def stored_broken_records(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The `file_name` and `line_no` of every record with broken quoting that the last ingestion met."""
+    return storage.read_dataset(spark, lake.broken_records, "list of broken records")
 
 
 def stored_bronze(spark: SparkSession, lake: Lake) -> DataFrame:

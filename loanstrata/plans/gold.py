@@ -64,18 +64,20 @@ _OWN_NAMES = {
 def run_gold(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
     """Overwrite every mart from the stored silver layer, and return the stored marts by name.
 
-    All marts are planned before any is written, so a missing column leaves the old ones in place.
+    The old marts stay in place until all the new ones are written.
     """
     silver = stored_silver(spark, lake)
     planned = {name: build(silver) for name, build in MARTS.items()}
 
-    def publish(name: str) -> DataFrame:
-        watch = NullWatch()
-        stored = storage.write_dataset(watch.attach(planned[name]), lake.gold(name))
-        log.info("Gold: %s has %d rows; nulls %s", name, watch.rows, watch.nulls)
-        return stored
+    with storage.replacing(spark, map(lake.gold, planned)) as drafts:
 
-    return dict(zip(planned, run_together(spark, publish, planned), strict=True))
+        def write(name: str) -> None:
+            watch = NullWatch()
+            storage.write_dataset(watch.attach(planned[name]), drafts[lake.gold(name)])
+            log.info("Gold: %s has %d rows; nulls %s", name, watch.rows, watch.nulls)
+
+        run_together(spark, write, planned)
+    return {name: storage.read_like(mart, lake.gold(name)) for name, mart in planned.items()}
 
 
 def stored_marts(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:

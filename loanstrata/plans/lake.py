@@ -32,6 +32,11 @@ class Lake:
         """One JSON record for each export of the last ingestion."""
         return f"{self.root}/bronze/file_lineage"
 
+    @property
+    def broken_records(self) -> str:
+        """Where the last ingestion met broken quoting."""
+        return f"{self.root}/bronze/broken_records"
+
     @property
     def silver(self) -> str:
         return f"{self.root}/silver/loans"

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from loanstrata.concurrency import run_together
 from loanstrata.functions.numbers import sum_or_zero
 from loanstrata.plans.lake import Lake
+from loanstrata.schema import BRONZE_COLUMNS
 from loanstrata.sources import storage
 from loanstrata.sources.exports import wanted_columns
 
 log = logging.getLogger(__name__)
 
+_LOGGED_RECORDS = 20
 _RUN_SCHEMA = (
     "ingested_at timestamp, source_file string, rows bigint, columns array<string>, "
     "sample_size bigint, bronze_parquet string"
@@ -22,7 +24,7 @@ ENTRY_SCHEMA = f"{_RUN_SCHEMA}, file_name string, missing_columns array<string>,
 
 
 def stamp(layouts: DataFrame, target: str, sample_size: int | None = None) -> DataFrame:
-    """Turn the `exports.layouts` into lineage entries for an ingestion into `target` that ends now."""
+    """Turn the `exports.layouts` into lineage entries for an ingestion into `target` that is running now."""
     return layouts.withColumns(
         {
             "ingested_at": F.lit(datetime.now(UTC)),
@@ -43,11 +45,17 @@ def warn_of_missing_columns(entries: DataFrame) -> None:
         log.warning("Column %s is missing from %d export(s), such as %s", column, files, example)
 
 
-def record(entries: DataFrame, source: str, lake: Lake) -> None:
+def warn_of_broken_records(broken: DataFrame) -> None:
+    """Log the file and line of the first records in a stored list of those with broken quoting."""
+    for name, line in broken.select("file_name", "line_no").orderBy("file_name", "line_no").take(_LOGGED_RECORDS):
+        log.warning("Broken quoting in %s, line %d; the dataset broken_records lists every such line", name, line)
+
+
+def record(entries: DataFrame, source: str, run_path: str, entries_path: str) -> None:
     """Overwrite the entries of the single exports and the run's own record, which sums them up."""
     spark = entries.sparkSession
-    storage.write_records(entries, lake.file_lineage)
-    entries = stored_file_lineage(spark, lake)
+    storage.write_records(entries, entries_path)
+    entries = storage.read_records(spark, entries_path, ENTRY_SCHEMA, "lineage record")
     summary = entries.agg(
         F.max("ingested_at").alias("ingested_at"),
         F.lit(source).alias("source_file"),
@@ -56,7 +64,7 @@ def record(entries: DataFrame, source: str, lake: Lake) -> None:
         F.max("sample_size").alias("sample_size"),
         F.max("bronze_parquet").alias("bronze_parquet"),
     )
-    steps = [lambda: storage.write_records(summary, lake.lineage), lambda: warn_of_missing_columns(entries)]
+    steps = [lambda: storage.write_records(summary, run_path), lambda: warn_of_missing_columns(entries)]
     run_together(spark, lambda step: step(), steps)
 
 
@@ -65,6 +73,12 @@ def stored_lineage(spark: SparkSession, lake: Lake) -> DataFrame:
     return storage.read_records(spark, lake.lineage, _RUN_SCHEMA, "lineage record")
 
 
+def rows_and_missing_columns(spark: SparkSession, lake: Lake) -> tuple[int, list[str]]:
+    """How many rows the last ingestion stored, and the bronze columns that none of its exports had."""
+    run = stored_lineage(spark, lake).first()
+    return run.rows, [name for name in BRONZE_COLUMNS if name not in run["columns"]]
+
+
 def stored_file_lineage(spark: SparkSession, lake: Lake) -> DataFrame:
     """The rows and columns that each export gave in the last ingestion, so that layout changes show."""
     return storage.read_records(spark, lake.file_lineage, ENTRY_SCHEMA, "lineage record")

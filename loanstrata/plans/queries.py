@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanstrata.operators.imputation import FillPolicy
-from loanstrata.plans import gold, marts, sample, silver
+from loanstrata.plans import gold, marts, sample, silver, star
 from loanstrata.plans.cleaning import clean_loans
 from loanstrata.plans.lake import Lake
 from loanstrata.plans.silver import on_silver
-from loanstrata.sources.tables import read_bronze
+from loanstrata.sources.tables import read_bronze, read_state_regions
 
 APPROXIMATE_MEDIANS = FillPolicy(rank_error=0.001)
 
@@ -55,3 +55,10 @@ def stratified_loan_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a weighted tenth of silver, and return the main columns of the drawn rows."""
     drawn = sample.write_sample(clean_loans(read_bronze(spark, data_dir)), Lake.fresh(spark))
     return drawn.select(*sample.STRATA, "id", "issue_month", "loan_amnt", "int_rate", "is_default", "sample_weight")
+
+
+def dashboard_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store silver, publish it as facts and dimensions, and return every stored fact with its dimensions."""
+    lake = Lake.fresh(spark)
+    silver.write_silver(read_bronze(spark, data_dir), lake)
+    return star.join_star(star.publish_star(spark, lake, read_state_regions(spark, data_dir)))

@@ -1,5 +1,6 @@
 """The refresh: from the CSV exports to the published marts, whole or one layer at a time."""
 
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
@@ -9,13 +10,26 @@ from pyspark.sql import functions as F
 
 from loanstrata.functions.numbers import sum_or_zero
 from loanstrata.operators.imputation import FillPolicy
+from loanstrata.plans import lineage
 from loanstrata.plans.bronze import BronzeReport, run_bronze, stored_bronze
 from loanstrata.plans.gold import run_gold, stored_marts
 from loanstrata.plans.lake import Lake
+from loanstrata.plans.marts import MARTS
 from loanstrata.plans.silver import SilverReport, run_silver, stored_silver
+from loanstrata.schema import MANDATORY_COLUMNS, MissingColumnsError
+from loanstrata.sources import storage
+
+log = logging.getLogger(__name__)
 
 LAYERS = ("bronze", "silver", "gold")
 
+# The bronze columns that a source may lack, with the mart and measure that rest on each.
+_OPTIONAL_MEASURES = {
+    "recoveries": ("credit_summary", "avg_recovery_rate"),
+    "purpose": ("geo_distribution", "dominant_purpose"),
+    "fico_range_low": ("grade_performance", "risk_band_dominant"),
+    "fico_range_high": ("grade_performance", "risk_band_dominant"),
+}
 _FUNDED_NAMES = ("funded_amnt", "total_funded", "total_exposure")
 _DEFAULT_NAMES = ("is_default", "total_defaults")
 
@@ -40,22 +54,41 @@ def refresh(
     """Run the chosen layers in order; an error stops the run before the later ones.
 
     Each layer reads only the stored layer before it and writes only its own datasets. A stopped
-    refresh can thus be resumed at any layer, and only bronze needs the `source`.
+    refresh can thus be resumed at any layer, and only bronze needs the `source`. If bronze has rows but
+    its source lacked a mandatory column, the run fails with that name before it touches silver.
     """
     if unknown := set(layers) - set(LAYERS):
         raise ValueError(f"Unknown layer(s) {sorted(unknown)}; choose from {LAYERS}")
     if "bronze" in layers and source is None:
         raise ValueError("The bronze layer needs a source")
-    return RefreshReport(
-        bronze=run_bronze(spark, source, lake, sample_size) if "bronze" in layers else None,
-        silver=run_silver(spark, lake, policy) if "silver" in layers else None,
-        marts=run_gold(spark, lake) if "gold" in layers else None,
-    )
+    bronze = run_bronze(spark, source, lake, sample_size) if "bronze" in layers else None
+    if "silver" in layers:
+        _check_source(spark, lake)
+    silver = run_silver(spark, lake, policy) if "silver" in layers else None
+    return RefreshReport(bronze, silver, run_gold(spark, lake) if "gold" in layers else None)
+
+
+def unsupported_measures(missing_columns: Collection[str]) -> dict[str, str]:
+    """For each mart that has one, the optional measure whose input is among the missing bronze columns."""
+    return {mart: measure for column, (mart, measure) in _OPTIONAL_MEASURES.items() if column in missing_columns}
+
+
+def _check_source(spark: SparkSession, lake: Lake) -> None:
+    """Bronze holds nulls for a column that no export has, so only the lineage shows that a header has changed."""
+    if not storage.is_complete(spark, lake.lineage):
+        return
+    rows, missing = lineage.rows_and_missing_columns(spark, lake)
+    if rows and (mandatory := [name for name in MANDATORY_COLUMNS if name in missing]):
+        raise MissingColumnsError(f"The source lacks the mandatory column(s): {', '.join(mandatory)}")
+    for mart, measure in unsupported_measures(missing).items():
+        log.warning("The source has no input for %s of %s", measure, mart)
 
 
 def dataset_totals(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Rows, funded amount and defaults of every stored dataset, to compare one refresh with another."""
-    stored = {"bronze": stored_bronze(spark, lake), "silver": stored_silver(spark, lake), **stored_marts(spark, lake)}
+    """Rows, funded amount and defaults of every dataset stored so far, to compare one refresh with another."""
+    paths = {"silver": lake.silver, **{name: lake.gold(name) for name in MARTS}}
+    stored = {"bronze": stored_bronze(spark, lake)}
+    stored |= {name: spark.read.parquet(path) for name, path in paths.items() if storage.is_complete(spark, path)}
 
     def totals(name: str, dataset: DataFrame) -> DataFrame:
         funded, defaults = (

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from loanstrata.operators.sampling import stratified_sample
 from loanstrata.plans.lake import Lake
 from loanstrata.schema import require_columns
-from loanstrata.sources.storage import write_dataset
+from loanstrata.sources.storage import publish
 
 STRATA = ("issue_year", "grade")
 
@@ -13,4 +13,4 @@ STRATA = ("issue_year", "grade")
 def write_sample(silver: DataFrame, lake: Lake, one_in: int = 10, seed: int = 0) -> DataFrame:
     """Store one in `one_in` loans of every year and grade, with all columns and a `sample_weight`."""
     require_columns(silver, STRATA, "Sampling")
-    return write_dataset(stratified_sample(silver, STRATA, one_in, seed), lake.sample)
+    return publish(stratified_sample(silver, STRATA, one_in, seed), lake.sample)

@@ -46,12 +46,12 @@ class SilverReport:
         return self.rows_in - self.rows_out
 
 
-def store_fills(typed: DataFrame, lake: Lake, policy: FillPolicy = FillPolicy()) -> dict[str, float]:
+def store_fills(typed: DataFrame, path: str, policy: FillPolicy = FillPolicy()) -> dict[str, float]:
     """Measure the gaps of typed loans and store the fill values, for later rows to be cleaned alike."""
     gaps = measure_gaps(typed, policy.leaving(*cleaning.ALWAYS_PRESENT))
     fills = fill_values(gaps, typed.schema)
     rows = [(name, gaps[name].nulls, value) for name, value in fills.items()]
-    storage.write_records(tables.small_table(typed.sparkSession, rows, _FILLS_SCHEMA), lake.fills)
+    storage.write_records(tables.small_table(typed.sparkSession, rows, _FILLS_SCHEMA), path)
     return fills
 
 
@@ -66,16 +66,21 @@ def load_fills(spark: SparkSession, lake: Lake) -> dict[str, float]:
 
 
 def write_silver(bronze: DataFrame, lake: Lake, policy: FillPolicy = FillPolicy()) -> SilverReport:
-    """Clean bronze rows and overwrite the silver layer. The report is counted during that write."""
-    bronze = spread(bronze)
-    fills = store_fills(cleaning.typed_loans(bronze), lake, policy)
+    """Clean bronze rows, and replace silver and its fill values once both are written.
 
+    The report is counted during the write.
+    """
+    bronze = spread(bronze)
     outcome = outcome_flag(strip("loan_status"))
     incoming, outgoing = Observation(), NullWatch()
     watched = bronze.observe(
         incoming, F.count("*").alias("rows"), F.count(outcome).alias("settled"), sum_or_zero(outcome).alias("bad")
     )
-    stored = storage.write_dataset(outgoing.attach(apply_fills(cleaning.typed_loans(watched), fills)), lake.silver)
+    with storage.replacing(bronze.sparkSession, [lake.silver, lake.fills]) as drafts:
+        fills = store_fills(cleaning.typed_loans(bronze), drafts[lake.fills], policy)
+        loans = outgoing.attach(apply_fills(cleaning.typed_loans(watched), fills))
+        storage.write_dataset(loans, drafts[lake.silver])
+    stored = storage.read_like(loans, lake.silver)
 
     seen = incoming.get
     outcomes = {
@@ -91,7 +96,7 @@ def write_silver(bronze: DataFrame, lake: Lake, policy: FillPolicy = FillPolicy(
 
 def write_quarantine(bronze: DataFrame, lake: Lake) -> DataFrame:
     """Overwrite the quarantine with the rows that cleaning drops, so that they can be repaired."""
-    return storage.write_dataset(cleaning.unusable_loans(bronze), lake.quarantine)
+    return storage.publish(cleaning.unusable_loans(bronze), lake.quarantine)
 
 
 def run_silver(spark: SparkSession, lake: Lake, policy: FillPolicy = FillPolicy()) -> SilverReport:

@@ -55,3 +55,26 @@ def damaged_records(lines: DataFrame) -> DataFrame:
         .select("file_id", "line_no", fault.alias("fault"), expected, found)
         .where(has("fault"))
     )
+
+
+def broken_quoting(loan_records: DataFrame, broken: DataFrame, names: DataFrame) -> DataFrame:
+    """For each export of a scan: its records with broken quoting, and the sound loans that were read beside them."""
+    sound = exports.parse_loans(loan_records.where(~F.col("is_broken")), "file_id", columns=["funded_amnt"])
+    sound = sound.groupBy("file_id").agg(F.count("*").alias("rows"), F.sum("funded_amnt").alias("funded"))
+    faults = broken.groupBy("file_id").agg(
+        F.count("*").alias("broken"),
+        F.min("line_no").alias("first_broken_line"),
+        F.max("line_no").alias("last_broken_line"),
+    )
+    return (
+        names.join(faults, "file_id", "left")
+        .join(sound, "file_id", "left")
+        .select(
+            "file_name",
+            or_zero("broken").alias("broken_records"),
+            "first_broken_line",
+            "last_broken_line",
+            or_zero("rows").alias("sound_rows"),
+            or_zero("funded").alias("sound_funded"),
+        )
+    )

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanstrata.functions.numbers import or_zero
-from loanstrata.plans.lineage import ENTRY_SCHEMA, stamp, warn_of_missing_columns
+from loanstrata.plans.lineage import ENTRY_SCHEMA, stamp, warn_of_broken_records, warn_of_missing_columns
 from loanstrata.schema import BRONZE_COLUMNS, BRONZE_SCHEMA
-from loanstrata.session import fine_splits, with_defaults
 from loanstrata.sources import csv_files, exports
 from loanstrata.sources.batches import BatchStore
-from loanstrata.sources.storage import Entry
+from loanstrata.sources.storage import Entry, materialize
 from loanstrata.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -36,12 +35,13 @@ class GrowingBronze:
         if not new:
             return 0
         names = csv_files.export_names(self._spark, new)
-        records = csv_files.read_records(self._spark, new)
-        files = exports.outline(records)
-        loans = exports.parse_loans(exports.loan_records(records, files).join(names, "file_id"), "source_file")
+        scan = csv_files.scan_exports(self._spark, new)
+        files = exports.outline_of_ends(scan.ends)
+        named_files = materialize(files.join(names, "file_id"), "named-outline")
+        loans = exports.parse_loans(exports.loan_records(scan.records, named_files), "source_file")
 
-        with with_defaults(self._spark, fine_splits(self._spark)):
-            self._store.write("loans", loans.select(*BRONZE_COLUMNS, "source_file"))
+        self._store.write("loans", loans.select(*BRONZE_COLUMNS, "source_file"))
+        warn_of_broken_records(self._store.write("broken_records", scan.broken.join(names, "file_id").drop("file_id")))
         entries = stamp(exports.layouts(names, files), f"{self._store.root}/loans")
         warn_of_missing_columns(self._store.write("lineage", entries))
         self._store.commit()

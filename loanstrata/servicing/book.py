@@ -3,6 +3,9 @@
 A message carries a loan's whole new row. The one with the greatest `reported_at`, and then the
 greatest `update_id`, replaces every row that has the loan's key. When it was sent does not matter,
 so batches may come in any order and any number of times.
+
+Stored rows lie in the order of a *cell*, a hash of their key. A batch asks for its own cells only, and
+Parquet's page index lets the scan pass over all others.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,13 +15,16 @@ from pyspark.sql import functions as F
 
 from loanstrata.functions.loans import loan_key
 from loanstrata.functions.nulls import has
+from loanstrata.functions.sql import literals
 from loanstrata.operators.columns import nans_to_nulls
 from loanstrata.operators.joins import lookup_join
-from loanstrata.operators.tallies import add_tallies
+from loanstrata.session import with_defaults
+from loanstrata.sources import storage
 from loanstrata.sources.batches import BatchStore
 
-_KEY = "loan_key"
+_KEY, _CELL = "loan_key", "key_cell"
 _VERSION = ("reported_at", "update_id")
+_CELLS = 2048
 
 
 def message_order() -> Column:
@@ -43,6 +49,26 @@ def overlay(opening: DataFrame, latest: DataFrame) -> DataFrame:
     return nans_to_nulls(_opening_rows(opening, latest, "left_anti").unionByName(latest.select(opening.columns)))
 
 
+def store_by_key(opening: DataFrame, path: str) -> DataFrame:
+    """Store an opening book so that single loans can be found in it. A `LoanBook` then needs no copy of its own."""
+    with with_defaults(opening.sparkSession, storage.SMALL_PAGES):
+        return storage.write_dataset(_in_cells(opening, loan_key()), path)
+
+
+def _cell(key: Column) -> Column:
+    return F.pmod(F.hash(key), F.lit(_CELLS))
+
+
+def _in_cells(rows: DataFrame, key: Column) -> DataFrame:
+    return rows.withColumn(_CELL, _cell(key)).sortWithinPartitions(_CELL)
+
+
+def _in_cells_of(messages: DataFrame) -> Column:
+    """Whether a stored row lies in a cell that the messages touch. If they touch most, skipping gains nothing."""
+    cells = messages.agg(F.collect_set(_cell(loan_key()))).first()[0]
+    return F.lit(True) if 2 * len(cells) > _CELLS else F.expr(f"{_CELL} IN ({literals(cells or [-1])})")
+
+
 def _opening_rows(opening: DataFrame, messages: DataFrame, how: str) -> DataFrame:
     keyed = opening.withColumn(_KEY, loan_key())
     return lookup_join(keyed, messages.select(_KEY), [_KEY], how).select(opening.columns)
@@ -59,7 +85,8 @@ class LoanBook:
         self, opening: DataFrame, store: BatchStore, prepare: Callable[[DataFrame], DataFrame] = nans_to_nulls
     ) -> None:
         """`prepare` brings the winning messages into the form of the opening rows."""
-        self._opening = opening
+        self._opening = opening.drop(_CELL)
+        self._by_key = opening if _CELL in opening.columns else None
         self._store = store
         self._prepare = prepare
 
@@ -69,40 +96,46 @@ class LoanBook:
 
     def merge(self, messages: DataFrame) -> None:
         """Merge a batch of messages and commit it."""
-        self._stage(messages)
+        self._stage(messages, self._messages(_in_cells_of(messages)) if self._store.committed else None)
         self._store.commit()
 
-    def stage_with_tallies(self, messages: DataFrame, tally: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Merge a batch and store the book's new tallies, leaving the commit to the caller.
+    def stage_changes(self, messages: DataFrame) -> DataFrame:
+        """Merge a batch, leaving the commit to the caller, and return the rows that enter and leave the book.
 
-        `tally` turns rows of the book, signed by a column `rows`, into tally entries. After the first
-        batch, it is given only the rows that enter and leave the book.
+        Their column `rows` is 1 or -1. With the first batch, the whole opening book enters.
         """
-        accepted, columns = self._stage(messages), self._opening.columns
-        entering = accepted.select(columns)
-        leaving = _opening_rows(self._opening, accepted.where("is_first"), "left_semi")
+        columns = self._opening.columns
         if self._store.committed:
-            previous = [self._store.latest("tallies")]
-            superseded = self._messages().join(accepted.select(_KEY), _KEY, "left_semi")
-            leaving = leaving.unionByName(superseded.select(columns))
+            touched = _in_cells_of(messages)
+            held = self._messages(touched)
+            accepted = self._stage(messages, held)
+            opening = self._opening_by_key().where(touched).select(columns)
+            others = held.join(accepted.select(_KEY), _KEY, "left_semi").select(*columns, F.lit(-1).alias("rows"))
         else:
-            previous = []
-            entering = entering.unionByName(self._opening)
-        signed = entering.withColumn("rows", F.lit(1)).unionByName(leaving.withColumn("rows", F.lit(-1)))
-        return self._store.write("tallies", add_tallies(*previous, tally(signed)))
+            accepted, opening = self._stage(messages, None), self._opening
+            others = opening.withColumn("rows", F.lit(1))
+        replaced = _opening_rows(opening, accepted.where("is_first"), "left_semi").withColumn("rows", F.lit(-1))
+        return accepted.select(*columns, F.lit(1).alias("rows")).unionByName(replaced).unionByName(others)
 
-    def _stage(self, messages: DataFrame) -> DataFrame:
-        """Write and return the messages that are newer than what the book holds, or a loan's first."""
+    def _stage(self, messages: DataFrame, held: DataFrame | None) -> DataFrame:
+        """Write and return the messages that are newer than those `held`, or a loan's first."""
         incoming = latest_messages(messages, self._opening.columns).withColumn("is_first", F.lit(True))
-        if self._store.committed:
-            held = self._messages().select(_KEY, message_order().alias("held"))
+        if held is not None:
             incoming = (
-                incoming.join(held, _KEY, "left")
+                incoming.join(held.select(_KEY, message_order().alias("held")), _KEY, "left")
                 .withColumn("is_first", F.isnull("held"))
                 .where(F.col("is_first") | (message_order() > F.col("held")))
                 .drop("held")
             )
-        return self._store.upsert("messages", [_KEY], self._prepare(incoming))
-
-    def _messages(self) -> DataFrame:
-        return self._store.upserted("messages", [_KEY])
+        with with_defaults(self._store.spark, storage.SMALL_PAGES):
+            return self._store.upsert("messages", [_KEY], _in_cells(self._prepare(incoming), F.col(_KEY)))
+
+    def _messages(self, where: Column | None = None) -> DataFrame:
+        return self._store.upserted("messages", [_KEY], where)
+
+    def _opening_by_key(self) -> DataFrame:
+        if self._by_key is None:
+            spark, path = self._store.spark, f"{self._store.root}/opening_by_key"
+            is_stored = storage.is_complete(spark, path)
+            self._by_key = spark.read.parquet(path) if is_stored else store_by_key(self._opening, path)
+        return self._by_key

@@ -2,29 +2,37 @@
 
 Cleaning is not local to a row: a batch can move a median, or push a column across the limit for
 filling, and so change months that it never mentions. Silver is therefore stored with its gaps open,
-beside the current fill values. Those and the mart both follow from tallies of the stored values, so
-a batch only has to clean and count the rows that it changes.
+beside the current fill values. The mart follows from sums and null counts per month and outcome. A median
+follows from counts per range of values, and the counts of single values in just the range that holds the
+middle. So a batch cleans and counts only the rows that it changes.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanstrata.concurrency import run_together, spread
 from loanstrata.functions.measures import partial_totals_of_tallies
 from loanstrata.functions.nulls import has
+from loanstrata.functions.numbers import leading_bits
+from loanstrata.functions.sql import literal
 from loanstrata.functions.text import look_up
 from loanstrata.operators.imputation import FillPolicy, apply_fills, fill_values
 from loanstrata.operators.medians import summaries_of_counts
-from loanstrata.operators.tallies import tally
+from loanstrata.operators.tallies import add_tallies, tally, tally_sums
 from loanstrata.plans import cleaning
 from loanstrata.plans.marts import MONTH_KEYS, SUMMARY_AMOUNTS, credit_summary_of_totals
 from loanstrata.schema import FEED_SCHEMA, MANDATORY_COLUMNS
-from loanstrata.servicing.book import LoanBook
+from loanstrata.servicing.book import LoanBook, store_by_key
+from loanstrata.session import with_defaults
 from loanstrata.sources import storage
 from loanstrata.sources.batches import BatchStore
 from loanstrata.sources.tables import small_table
 
 _MART_KEYS = (*MONTH_KEYS, "is_default", "has_id")
+# Values share a range if they agree in this many leading binary digits.
+_RANGE_BITS = 5
 
 
 class LiveCreditSummary:
@@ -39,18 +47,28 @@ class LiveCreditSummary:
     def open(self, bronze: DataFrame) -> None:
         """Clean the opening book and publish its mart, unless that has been done."""
         if not self._store.committed:
-            storage.write_dataset(cleaning.typed_loans(spread(bronze)), self._opening_path)
+            store_by_key(cleaning.typed_loans(spread(bronze)), self._opening_path)
             self.apply(small_table(self._spark, [], FEED_SCHEMA))
 
     def apply(self, messages: DataFrame) -> None:
         """Merge a batch of messages, and commit the new silver and mart together."""
         opening = self._opening()
-        fillable = self._policy.candidates(opening)
+        fillable = [name for name in self._policy.candidates(opening) if name in cleaning.SILVER_COLUMNS]
         amounts = [name for name in SUMMARY_AMOUNTS if name in opening.columns]
-        book = LoanBook(opening, self._store, _typed_messages)
-        tallies = book.stage_with_tallies(messages, lambda rows: _tally(rows, amounts, fillable))
-
-        gaps = summaries_of_counts(tallies, fillable, self._policy.admits, self._policy.rank_error)
+        changes = LoanBook(opening, self._store, _typed_messages).stage_changes(messages)
+        changes = changes.where(has(*MANDATORY_COLUMNS)).withColumn("has_id", has("id"))
+        values = tally(changes, [], fillable).withColumn("range", leading_bits(F.col("value"), _RANGE_BITS))
+        steps = [
+            lambda: self._store.total("sums", tally_sums(changes, _MART_KEYS, amounts), add_tallies),
+            lambda: self._store.total("ranges", values.drop("value"), add_tallies),
+            lambda: self._store.accumulate("values", values, _add_in_order),
+        ]
+        with with_defaults(self._spark, storage.SMALL_PAGES):
+            tallies, ranges, values = run_together(self._spark, lambda step: step(), steps)
+
+        is_middle = _is_middle_range(ranges, self._policy)
+        counts = ranges.where(~is_middle).withColumn("value", F.col("range")).unionByName(values.where(is_middle))
+        gaps = summaries_of_counts(add_tallies(counts), fillable, self._policy.admits, self._policy.rank_error)
         fills = fill_values(gaps, opening.schema)
         results = {
             "fills": small_table(self._spark, fills.items(), "column string, fill_value double"),
@@ -77,12 +95,23 @@ def _typed_messages(messages: DataFrame) -> DataFrame:
     return cleaning.derive_columns(cleaning.parse_values(messages))
 
 
-def _tally(rows: DataFrame, amounts: list[str], fillable: list[str]) -> DataFrame:
-    """Tally the mart's amounts by month and outcome, and the other fillable columns for the whole book."""
-    usable = rows.where(has(*MANDATORY_COLUMNS)).withColumn("has_id", has("id"))
-    entries = tally(usable, _MART_KEYS, list(dict.fromkeys([*amounts, *fillable])))
-    in_mart = F.col("column").isin(amounts)
-    return entries.withColumns({key: F.when(in_mart, F.col(key)) for key in _MART_KEYS})
+def _add_in_order(*entries: DataFrame) -> DataFrame:
+    return add_tallies(*entries).sortWithinPartitions("column", "range")
+
+
+def _is_middle_range(ranges: DataFrame, policy: FillPolicy) -> Column:
+    """Whether a range holds one of the middle values of a column that gets filled. Floats have boundedly many."""
+    counts: defaultdict[str, dict[float | None, int]] = defaultdict(dict)
+    for row in ranges.collect():
+        counts[row.column][row.range] = row.rows
+    middles = ["false"]
+    for column, rows in counts.items():
+        nulls, total, before = rows.pop(None, 0), sum(rows.values()), 0
+        for edge in sorted(rows) if policy.admits(nulls, total) else []:
+            if 2 * before <= total <= 2 * (before + rows[edge]):
+                middles.append(f"column = {literal(column)} AND range <=> {literal(edge)}")
+            before += rows[edge]
+    return F.expr(" OR ".join(middles))
 
 
 def _mart(tallies: DataFrame, amounts: list[str], fills: dict[str, float]) -> DataFrame:

@@ -7,6 +7,7 @@ from loanstrata.functions.dates import MICROS_PER_HOUR, month_index, time_slot,
 from loanstrata.functions.loans import loan_key, outcome_flag
 from loanstrata.functions.nulls import has
 from loanstrata.functions.text import strip_to_null
+from loanstrata.operators.joins import lookup_join
 from loanstrata.operators.markov import hitting_chances
 from loanstrata.operators.runs import runs
 from loanstrata.servicing.book import message_order
@@ -35,14 +36,15 @@ class StatusHistory:
         messages = _status_messages(feed)
         if self._store.committed:
             mentioned = materialize(messages.select("id").distinct(), "mentioned-loans")
-            messages = messages.unionByName(self._store.upserted("reports", ["id"]).join(mentioned, "id", "left_semi"))
+            earlier = lookup_join(self._store.upserted("reports", ["id"]), mentioned, ["id"], "left_semi")
+            messages = messages.unionByName(earlier)
         corrected = messages.groupBy("id", "reported_at").agg(
             F.max("update_id").alias("update_id"), F.max_by("loan_status", "update_id").alias("loan_status")
         )
         reports = self._store.upsert("reports", ["id"], corrected)
 
-        hour = time_slot(F.col("reported_at"), MICROS_PER_HOUR)
-        periods = runs(reports, "id", "reported_at", "loan_status", hour).select(
+        minute = time_slot(F.col("reported_at"), MICROS_PER_HOUR // 60)
+        periods = runs(reports, "id", "reported_at", "loan_status", minute).select(
             "id",
             F.col("run_no").cast("int").alias("spell_no"),
             "loan_status",

@@ -49,6 +49,11 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def frozen_copy(spark: SparkSession) -> SparkSession:
+    """A session that keeps the present settings, whatever happens to those of the original."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+
+
 def fine_splits(spark: SparkSession) -> dict[str, str]:
     """Cut files into at least a few splits per core, so that costly rows do not leave one long last task."""
     return {"spark.sql.files.minPartitionNum": str(_SPLITS_PER_CORE * spark.sparkContext.defaultParallelism)}

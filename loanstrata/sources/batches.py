@@ -5,11 +5,12 @@ Readers see committed batches only. A stopped batch therefore changes nothing, a
 overwrites what it left. A store has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanstrata.operators.joins import lookup_join
 from loanstrata.sources import storage
 
 
@@ -54,10 +55,25 @@ class BatchStore:
         if pending == 0 or pending % self._rewrite_every:
             return self.write(name, changes)
         changes = self.write(f"{name}_changes", changes)
-        unchanged = self.upserted(name, keys).join(changes.select(*keys), list(keys), "left_anti")
+        unchanged = lookup_join(self.upserted(name, keys), changes.select(*keys).distinct(), keys, "left_anti")
         self.write(name, changes.unionByName(unchanged))
         return changes
 
+    def accumulate(self, name: str, rows: DataFrame, combine: Callable[..., DataFrame]) -> DataFrame:
+        """Add to a dataset of additive entries, and return entries that add up to its new total.
+
+        `combine` adds up one or more tables of entries. Most batches store only their own; now and then one
+        stores the total.
+        """
+        earlier = [self._since(name, self._last_rewrite()).drop("batch")] if self.committed else []
+        if self.committed % self._rewrite_every:
+            return self.write(name, combine(rows)).unionByName(*earlier)
+        return self.write(name, combine(*earlier, rows))
+
+    def total(self, name: str, rows: DataFrame, combine: Callable[..., DataFrame]) -> DataFrame:
+        """Like `accumulate`, for a dataset so small that every batch stores the total."""
+        return self.write(name, combine(self.latest(name), rows) if self.committed else combine(rows))
+
     def latest(self, name: str) -> DataFrame:
         """A dataset that each batch replaces."""
         return self._since(name, self.committed - 1).drop("batch")
@@ -66,17 +82,21 @@ class BatchStore:
         """A dataset that each batch adds to, with the number of each row's `batch`."""
         return self._since(name, 0)
 
-    def upserted(self, name: str, keys: Sequence[str]) -> DataFrame:
-        """A dataset kept by `upsert`: for each key, the rows of the last batch that had it."""
-        last = self.committed - 1
-        rewritten = last - last % self._rewrite_every
-        rows = self._since(name, rewritten)
-        if rewritten == last:
+    def upserted(self, name: str, keys: Sequence[str], where: Column | None = None) -> DataFrame:
+        """A dataset kept by `upsert`: for each key, the rows of the last batch that had it.
+
+        `where` narrows what is read, and must hold either for all rows of a key or for none.
+        """
+        rewritten = self._last_rewrite()
+        rows = self._since(name, rewritten).where(F.lit(True) if where is None else where)
+        if rewritten == self.committed - 1:
             return rows.drop("batch")
-        changed = rows.where(F.col("batch") > rewritten).select(*keys, "batch").distinct()
-        changed = changed.toDF(*[f"_changed_{column}" for column in changed.columns])
-        same_key = [F.col(key) == F.col(f"_changed_{key}") for key in keys]
-        return rows.join(changed, [*same_key, F.col("batch") < F.col("_changed_batch")], "left_anti").drop("batch")
+        changed = rows.where(F.col("batch") > rewritten).groupBy(*keys).agg(F.max("batch").alias("_newest"))
+        current = lookup_join(rows, changed, keys, "left").where(F.col("batch") == F.coalesce("_newest", "batch"))
+        return current.select(rows.drop("batch").columns)
+
+    def _last_rewrite(self) -> int:
+        return (self.committed - 1) // self._rewrite_every * self._rewrite_every
 
     def _since(self, name: str, first: int) -> DataFrame:
         committed, folder = self.committed, f"{self.root}/{name}"

@@ -1,28 +1,50 @@
 """Reading CSV files in parallel, although their records may span lines.
 
 Spark's `multiLine` CSV reader gives each file to one task, so a single large export would hold up
-the whole ingestion. Here files are read as text in ordinary blocks. A first scan works out which
-blocks start inside a quoted field. The second then joins lines into records block by block, so no
-task ever sees more than its blocks.
+the whole ingestion. Here files are read as text in ordinary blocks. A first scan sums each block up,
+which settles the lines that belong together. A second fetches the few lines that need more than
+themselves. All other lines are records as they stand, and reach the caller without a shuffle or a copy.
+
+A record is *broken* if a quoted field never closes, or closes before anything but a comma or the line
+end. It is then just its first line, and the next line starts another record.
 """
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loanstrata.functions.csv_fields import ends_in_quotes, is_blank
-from loanstrata.functions.nulls import has
+from loanstrata.functions.csv_fields import is_blank, quoting_at_end
 from loanstrata.functions.numbers import or_zero
-from loanstrata.session import fine_splits, with_defaults
+from loanstrata.session import fine_splits, frozen_copy, with_defaults
 from loanstrata.sources import storage
 from loanstrata.sources.storage import Entry
 from loanstrata.sources.tables import small_table
 
 _BLOCK = ["path", "block_start", "block_length"]
-# Parsing is the costly step, and a row group is the least that one task can take of it.
-_SMALL_ROW_GROUPS = {"parquet.block.size": str(8 * 2**20)}
+
+# A line that can start or end a record of several lines gets a letter. Read on its own, it may leave a field open;
+# read from inside a field, it may close the record or fail. So it opens (o), closes (c), does both (b), fails (f),
+# or fails and reopens (r). Over a block's letters, the sound records are then the matches of this pattern.
+_SOUND_RECORD = "(?:[br]|(?<!o)o)(o*+)[bc]"
+_UNFINISHED_RECORD = "(?:[br]|(?<!o)o)o*+$"
+
+
+@dataclass(frozen=True)
+class CsvScan:
+    """What was found in exports. `file_id` is as in `export_names`, and `line_no` is a record's first line.
+
+    Attributes:
+        records: All headers and records: `file_id`, `line_no`, `line_text`, `is_broken`. Each use reads the files.
+        ends: Each file's header and last two records, with the number of `records` after its header.
+        broken: The `file_id` and `line_no` of each broken record.
+    """
+
+    records: DataFrame
+    ends: DataFrame
+    broken: DataFrame
 
 
 def list_exports(spark: SparkSession, source: str) -> list[Entry]:
@@ -47,144 +69,163 @@ def export_names(spark: SparkSession, exports: Sequence[Entry]) -> DataFrame:
     return small_table(spark, rows, "file_id bigint, file_name string, source_file string")
 
 
-def read_records(
-    spark: SparkSession, exports: Sequence[Entry], sample_bytes: int | None = None, max_record_bytes: int = 2**25
-) -> DataFrame:
-    """The headers and records of exports from one folder, without blank lines.
+def scan_exports(spark: SparkSession, exports: Sequence[Entry], sample_bytes: int | None = None) -> CsvScan:
+    """Find the records of exports from one folder. Blank lines are none.
 
-    The columns are `file_id` as in `export_names`, the `line_no` on which the record starts, and its
-    `line_text`. The result is stored in the shared folder, since callers scan it more than once.
     With `sample_bytes`, a file's later blocks are passed over, and its last record may be cut short.
-
-    A quote that is never closed would make the rest of its file one record. Reading therefore fails
-    where a block holds more than `max_record_bytes` of a record that spans lines.
     """
-    # Fixing the number of splits makes both scans cut alike, even if executors come or go in between.
-    with with_defaults(spark, fine_splits(spark) | _SMALL_ROW_GROUPS):
-        lines = _read_lines(spark, exports, sample_bytes)
-        blocks = storage.materialize(_describe_blocks(lines, exports), "csv-blocks")
-        tagged = storage.materialize(_tag_lines(lines, blocks), "csv-lines")
+    # With its settings frozen, every scan cuts the files alike, even if executors come or go in between.
+    with with_defaults(spark, fine_splits(spark)):
+        lines = _read_lines(frozen_copy(spark), exports, sample_bytes)
+    blocks = storage.materialize(_describe_blocks(_link_blocks(_sum_up_blocks(lines, exports))), "csv-blocks")
+
+    line_no = F.col("position") - F.col("first_position") + F.col("first_line")
+    changed = F.raise_error(F.concat("path", F.lit(" changed while it was being read")))
+    line_no = F.when(line_no.between(F.col("first_line"), F.col("last_line")), line_no).otherwise(changed)
+    numbered = lines.join(blocks, _BLOCK, "left").select("file_id", line_no.alias("line_no"), "line_text")
+
+    special, line = _special_lines(blocks), ["file_id", "line_no"]
+    text = F.array_join(F.sort_array(F.collect_set(F.struct("line_no", "line_text"))).line_text, "\n")
+    fetched = numbered.join(special, line).groupBy("file_id", F.col("record_line").alias("line_no"))
+    fetched = fetched.agg(text.alias("line_text"), *[F.max(name).alias(name) for name in ("is_broken", "records")])
+    fetched = storage.materialize(_without_return(fetched), "csv-records")
+    ordinary = numbered.join(special, line, "left_anti").where(~is_blank(F.col("line_text")))
+    return CsvScan(
+        records=fetched.drop("records").unionByName(_without_return(ordinary).withColumn("is_broken", F.lit(False))),
+        ends=fetched.dropna(subset="records"),
+        broken=fetched.where("is_broken").select(*line),
+    )
 
-    joined = storage.materialize(_join_lines(tagged.where(~F.col("whole")), max_record_bytes), "csv-joined-lines")
-    return tagged.where(F.col("whole") & ~F.col("blank")).select(joined.columns).unionByName(joined)
+
+def _without_return(records: DataFrame) -> DataFrame:
+    text = F.col("line_text")
+    return records.withColumn("line_text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
 
 
 def _read_lines(spark: SparkSession, exports: Sequence[Entry], sample_bytes: int | None) -> DataFrame:
-    """Physical lines, and whether each ends in quotes if it starts outside (`opens`) or inside them."""
-    paths = [storage.escape_glob(entry.path) for entry in exports]
-    file, line = F.col("_metadata"), F.col("value")
+    paths, file = [storage.escape_glob(entry.path) for entry in exports], F.col("_metadata")
     scan = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    block_end, is_cut_off = file.file_block_start + file.file_block_length, F.lit(False)
     if sample_bytes:
         scan = scan.where(file.file_block_start < sample_bytes)
+        is_cut_off = (block_end >= sample_bytes) & (block_end < file.file_size)
     return scan.select(
         file.file_path.alias("path"),
         file.file_block_start.alias("block_start"),
         file.file_block_length.alias("block_length"),
-        (file.file_block_start + file.file_block_length < file.file_size).alias("block_follows"),
+        is_cut_off.alias("is_cut_off"),
         F.monotonically_increasing_id().alias("position"),
-        line.alias("line_text"),
-        ends_in_quotes(line, starts_in_quotes=False).alias("opens"),
-        ends_in_quotes(line, starts_in_quotes=True).alias("stays_open"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def _sum_up_blocks(lines: DataFrame, exports: Sequence[Entry]) -> DataFrame:
+    """One row per block, with the positions of its `blank` and `unsound` lines, and its lettered `events`.
+
+    A line that only closes or fails matters just if the event before it opens; the others are left out.
+    """
+    text, position = F.col("line_text"), F.col("position")
+    letter = F.expr(
+        "CASE inside WHEN 'closed' THEN if(alone = 'open', 'b', 'c') WHEN 'broken' THEN if(alone = 'open', 'r', 'f') "
+        "ELSE if(alone = 'open', 'o', NULL) END"
+    )
+    encoded_name = F.element_at(F.split("path", "/+"), len(re.split("/+", exports[0].path)))
+    matters = "i = 0 OR event.letter NOT IN ('c', 'f') OR events[i - 1].letter NOT IN ('c', 'f')"
+    return (
+        lines.withColumns({"alone": quoting_at_end(text, False), "inside": quoting_at_end(text, True)})
+        .withColumn("letter", letter)
+        .groupBy(*_BLOCK, "is_cut_off")
+        .agg(
+            F.count("*").alias("lines"),
+            F.min(position).alias("first_position"),
+            F.collect_list(F.when(is_blank(text), position)).alias("blank"),
+            F.collect_list(F.when(F.col("alone") != "closed", position)).alias("unsound"),
+            F.sort_array(F.collect_list(F.when(F.isnotnull("letter"), F.struct(position, "letter")))).alias("events"),
+        )
+        .withColumn("events", F.expr(f"filter(events, (event, i) -> {matters})"))
+        .withColumn("file_name", F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))))
+        .join(export_names(lines.sparkSession, exports), "file_name")
     )
 
 
-def _decides() -> Column:
-    """Whether a line or block ends in the same state, however it starts."""
-    return F.col("opens") == F.col("stays_open")
+def _marked(before: Column, after: Column | None = None) -> Column:
+    """A block's letters, between two that stand for the blocks around it, with `<` and `>` at each record's ends."""
+    letters = F.concat_ws("", before, "events.letter", F.lit("") if after is None else after)
+    return F.regexp_replace(letters, _SOUND_RECORD, "<$1>")
 
 
-def _flips() -> Column:
-    """Whether a line or block ends in the opposite of the state it starts in."""
-    return F.col("opens") & ~F.col("stays_open")
+def _starts_in_quotes(earlier: WindowSpec) -> Column:
+    """Follow the state along a file: the last block that ends alike however it starts, then those that flip it."""
+    opens, stays_open = F.col("opens"), F.col("stays_open")
+    flips = F.count_if(opens & ~stays_open).over(earlier)
+    anchor = F.last(F.when(opens == stays_open, opens.cast("int") - flips), ignorenulls=True).over(earlier)
+    return (or_zero(anchor) + flips) % 2 == 1
 
 
-def _starts_in_quotes(order: WindowSpec, first_state: Column) -> Column:
-    """Follow the state along lines or blocks: the last one that decides it, then the flips since."""
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    flips = F.count_if(_flips()).over(earlier)
-    anchor = F.last(F.when(_decides(), F.col("opens").cast("int") - flips), ignorenulls=True).over(earlier)
-    return (F.coalesce(anchor, first_state.cast("int")) + flips) % 2 == 1
+def _as_lines(positions: str) -> Column:
+    return F.expr(f"transform({positions}, position -> position - first_position + first_line)")
 
 
-def _describe_blocks(lines: DataFrame, exports: Sequence[Entry]) -> DataFrame:
-    """One row per block: its `file_id`, the `lines_before` it, and whether it starts in quotes."""
-    # How a block ends matters only to the next one, so a file's last block is spared the patterns.
-    deciding = F.when(F.col("block_follows") & _decides(), F.col("position"))
-    blocks = lines.groupBy(*_BLOCK).agg(
-        F.count("*").alias("lines"),
-        F.max(deciding).alias("decided_at"),
-        F.max_by("opens", deciding).alias("decided"),
-        F.collect_list(F.when(F.col("block_follows") & _flips(), F.col("position"))).alias("flips"),
+def _link_blocks(blocks: DataFrame) -> DataFrame:
+    """Number the blocks' lines, and find the `spans` of the sound records of several lines that touch each block."""
+    in_export = Window.partitionBy("file_id").orderBy(*_BLOCK)
+    in_file = Window.partitionBy("file_id", "path").rowsBetween(Window.unboundedPreceding, -1)
+    earlier, later = in_file.orderBy("block_start"), in_file.orderBy(F.desc("block_start"))
+    last_opener = F.get("event_lines", F.regexp_instr(_marked(F.col("before")), F.lit(_UNFINISHED_RECORD)) - 2)
+    first_ending = F.expr("get(array_remove(events.letter, 'o'), 0)")
+    is_cut_off = F.max("is_cut_off").over(Window.partitionBy("file_id", "path"))
+    after = F.coalesce(F.last(first_ending, ignorenulls=True).over(later), F.when(is_cut_off, "c").otherwise("f"))
+    places = F.concat(F.array(F.last(last_opener, ignorenulls=True).over(earlier)), "event_lines", F.array("last_line"))
+    starts, stops = (F.expr(f"filter(places, (line, i) -> marks[i] = '{mark}')") for mark in "<>")
+    ends_open = {"opens": F.lit("f"), "stays_open": F.lit("r")}
+    return (
+        blocks.withColumns({name: _marked(before).rlike(_UNFINISHED_RECORD) for name, before in ends_open.items()})
+        .withColumn("last_line", F.sum("lines").over(in_export))
+        .withColumn("first_line", F.col("last_line") - F.col("lines") + 1)
+        .withColumn("event_lines", _as_lines("events.position"))
+        .withColumn("before", F.when(_starts_in_quotes(earlier), "r").otherwise("f"))
+        .withColumns({"marks": F.split(_marked(F.col("before"), after), ""), "places": places})
+        .withColumn("spans", F.arrays_zip(starts.alias("start"), stops.alias("stop")))
     )
-    late_flips = F.filter("flips", lambda position: position > F.coalesce("decided_at", F.lit(-1)))
-    flipped = F.size(late_flips) % 2 == 1
 
-    depth = len(re.split("/+", exports[0].path))
-    encoded_name = F.element_at(F.split("path", "/+"), depth)
-    earlier_blocks = Window.partitionBy("file_id").orderBy(*_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    in_file = Window.partitionBy("file_id", "path").orderBy("block_start")
+
+def _describe_blocks(blocks: DataFrame) -> DataFrame:
+    """Add each block's `broken` lines, and as `ends` those that start its export's header or last two records."""
+    in_export = Window.partitionBy("file_id")
+    continued = "filter(sequence(greatest(span.start, first_line), span.stop), line -> line > span.start)"
+    first_starts = "array_except(sequence(first_line, least(last_line, first_line + size(skipped))), skipped)"
+    last_starts = "array_except(sequence(last_line, greatest(first_line, last_line - size(skipped) - 1)), skipped)"
     return (
-        blocks.select(
-            *_BLOCK,
-            "lines",
-            F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
-            (F.coalesce("decided", F.lit(False)) != flipped).alias("opens"),
-            (F.coalesce("decided", F.lit(True)) != flipped).alias("stays_open"),
-        )
-        .join(export_names(lines.sparkSession, exports), "file_name")
+        blocks.withColumn("continued", F.expr(f"flatten(transform(spans, span -> {continued}))"))
+        .withColumn("skipped", F.array_union(_as_lines("blank"), "continued"))
+        .withColumn("own", F.col("lines") - F.size("skipped"))
+        .withColumn("through", F.sum("own").over(in_export.orderBy(*_BLOCK)))
+        .withColumn("total", F.sum("own").over(in_export))
         .select(
             *_BLOCK,
             "file_id",
-            or_zero(F.sum("lines").over(earlier_blocks)).alias("lines_before"),
-            _starts_in_quotes(in_file, F.lit(False)).alias("block_continues"),
+            "first_position",
+            "first_line",
+            "last_line",
+            "spans",
+            F.array_except(_as_lines("unsound"), F.concat("continued", "spans.start")).alias("broken"),
+            F.concat(
+                F.expr(f"slice({first_starts}, 1, int(through = own))"),
+                F.expr(f"slice({last_starts}, 1, int(greatest(0, 2 + through - total)))"),
+            ).alias("ends"),
+            (F.col("total") - 1).alias("records"),
         )
     )
 
 
-def _tag_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Number the lines, and tell those that are a `whole` record from the pieces of longer ones.
+def _special_lines(blocks: DataFrame) -> DataFrame:
+    """The lines that are not ordinary records, each with its `record_line`. One may come twice."""
 
-    `record_line` is where a line's record starts; null if that is in an earlier block.
-    """
-    in_block = Window.partitionBy(*_BLOCK).orderBy("position")
-    changed = F.raise_error(F.concat("path", F.lit(" changed while it was being read")))
-    numbered = lines.join(blocks, _BLOCK, "left").withColumns(
-        {
-            "line_no": F.coalesce("lines_before", changed) + F.row_number().over(in_block),
-            "continues": _starts_in_quotes(in_block, F.col("block_continues")),
-        }
-    )
-    text, continues = F.col("line_text"), F.col("continues")
-    unfinished = F.when(continues, F.col("stays_open")).otherwise(F.col("opens"))
-    return numbered.select(
-        "file_id",
-        "lines_before",
-        "line_no",
-        F.when(~unfinished & text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line_text"),
-        F.max(F.when(~continues, F.col("line_no"))).over(in_block).alias("record_line"),
-        unfinished.alias("unfinished"),
-        (~continues & ~unfinished).alias("whole"),
-        is_blank(text).alias("blank"),
-    )
+    def entries(lines: str, record_line: str = "line", is_broken: bool = False, records: str = "bigint(NULL)") -> str:
+        fields = f"line AS line_no, {record_line} AS record_line, {is_broken} AS is_broken, {records} AS records"
+        return f"transform({lines}, line -> struct({fields}))"
 
-
-def _join_lines(pieces: DataFrame, max_record_bytes: int) -> DataFrame:
-    """Put together the records that span lines: first within each block, then across block edges."""
-    start = F.min("line_no")
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).line_text, "\n")
-    runaway = F.raise_error(F.format_string("Export %d has an unclosed quote by line %d", "file_id", start))
-    parts = pieces.groupBy("file_id", "lines_before", "record_line").agg(
-        start.alias("line_no"),
-        F.when(F.sum(F.octet_length("line_text")) > max_record_bytes, runaway).otherwise(text).alias("line_text"),
-        F.max_by("unfinished", "line_no").alias("unfinished"),
-    )
-    # Only the parts that touch a block edge, at most two per block, share a window.
-    is_complete = has("record_line") & ~F.col("unfinished")
-    edges = Window.partitionBy("file_id", "alone").orderBy("line_no")
-    return (
-        parts.withColumn("alone", F.when(is_complete, F.col("line_no")))
-        .withColumn("record_line", F.max("record_line").over(edges))
-        .groupBy("file_id", "alone", "record_line")
-        .agg(start.alias("line_no"), text.alias("line_text"))
-        .select("file_id", "line_no", "line_text")
-    )
+    pieces = entries("sequence(greatest(span.start, first_line), span.stop)", record_line="span.start")
+    lists = [f"flatten(transform(spans, span -> {pieces}))", entries("broken", is_broken=True)]
+    lists.append(entries("ends", records="records"))
+    return storage.materialize(blocks.select("file_id", F.inline(F.concat(*map(F.expr, lists)))), "csv-special-lines")

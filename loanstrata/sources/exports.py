@@ -1,7 +1,7 @@
 """The layout of a loan export: a header, loan records and two closing summary records.
 
 The functions take *records*: a table of `file_id`, `line_no` and `line_text` without blank lines,
-from `csv_files.read_records` or from an archive of export lines. Each export is read by its own
+from `csv_files.scan_exports` or from an archive of export lines. Each export is read by its own
 header, so exports of different layouts share one scan.
 """
 
@@ -68,9 +68,28 @@ def outline(records: DataFrame) -> DataFrame:
             _declared(F.max_by("line_text", inner_line), "Loans").alias("declared_loans"),
             _declared(text_at("last_line"), "Funded").alias("declared_funded"),
         )
-        .withColumn("names", split_fields(F.col("header")))
-        .withColumn("names", unquote_all("names"))
     )
+    return _describe(files)
+
+
+def outline_of_ends(ends: DataFrame) -> DataFrame:
+    """The `outline` from just each export's header and last two records, with its number of `records`."""
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
+    header, last = F.col("ends")[0], F.get("ends", 2)
+    footer = F.when(last.isNotNull(), F.get("ends", 1))
+    files = ends.groupBy("file_id", "records").agg(in_order.alias("ends"))
+    parts = {
+        "header_line": header.line_no,
+        "footer_line": footer.line_no,
+        "header": header.line_text,
+        "declared_loans": _declared(footer.line_text, "Loans"),
+        "declared_funded": _declared(last.line_text, "Funded"),
+    }
+    return _describe(files.withColumns(parts))
+
+
+def _describe(files: DataFrame) -> DataFrame:
+    files = files.withColumn("names", split_fields(F.col("header"))).withColumn("names", unquote_all("names"))
     wanted, names = wanted_columns(), F.col("names")
     has_footer = has("declared_loans", "declared_funded")
     described = files.select(

@@ -1,18 +1,23 @@
 """Folders and datasets on any file system that Spark can reach."""
 
+import functools
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
-from contextlib import closing
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanstrata.session import HOT_KEY_SETTINGS, SHUFFLE_CLEANUP_SETTINGS, WIDE_ROW_SETTINGS, is_local, with_defaults
 
+# A page is the least that a filtered scan reads of a sorted dataset.
+SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _COMPLETE_MARKER = "_SUCCESS"
+_DRAFT_SUFFIX, _OUTGOING_SUFFIX = ".draft", ".outgoing"
 
 
 class MissingDatasetError(FileNotFoundError):
@@ -82,9 +87,45 @@ def write_dataset(table: DataFrame, path: str) -> DataFrame:
     """Overwrite a Snappy Parquet dataset, and return the stored rows."""
     with with_defaults(table.sparkSession, WIDE_ROW_SETTINGS | HOT_KEY_SETTINGS):
         table.write.parquet(path, mode="overwrite", compression="snappy")
+    return read_like(table, path)
+
+
+def read_like(table: DataFrame, path: str) -> DataFrame:
+    """The dataset at `path`, which is known to have the table's schema."""
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+@contextmanager
+def replacing(spark: SparkSession, paths: Iterable[str]) -> Iterator[dict[str, str]]:
+    """Give a draft path to write to for each dataset. If the block ends well, drafts and datasets change places.
+
+    A stopped or failed write thus leaves every dataset as it was. The version before stays at the draft path
+    until the next run writes there.
+    """
+    drafts = {path: path + _DRAFT_SUFFIX for path in paths}
+    for path, draft in drafts.items():
+        _move_if_present(spark, path + _OUTGOING_SUFFIX, draft if exists(spark, path) else path)
+    yield drafts
+    for path, draft in drafts.items():
+        _require_complete(spark, draft, "draft")
+        _move_if_present(spark, path, path + _OUTGOING_SUFFIX)
+        _move_if_present(spark, draft, path)
+        _move_if_present(spark, path + _OUTGOING_SUFFIX, draft)
+
+
+def _move_if_present(spark: SparkSession, source: str, target: str) -> None:
+    file_system, location = _locate(spark, source)
+    if file_system.exists(location) and not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def publish(table: DataFrame, path: str) -> DataFrame:
+    """Like `write_dataset`, but the old dataset stays in place until the new one is complete."""
+    with replacing(table.sparkSession, [path]) as drafts:
+        write_dataset(table, drafts[path])
+    return read_like(table, path)
+
+
 def write_records(table: DataFrame, path: str) -> None:
     """Overwrite a dataset of JSON lines, for small records that people read too."""
     table.write.options(ignoreNullFields=False, timeZone="UTC").json(path, mode="overwrite")
@@ -122,11 +163,15 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     if not shared:
         if not is_local(spark):
             raise ValueError(f"Set {_CHECKPOINT_SETTING} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="loanstrata-"))
-        shared = spark.sparkContext.getCheckpointDir()
+        shared = _local_folder()
     return f"{shared.rstrip('/')}/loanstrata/{label}-{uuid.uuid4().hex}"
 
 
+@functools.cache
+def _local_folder() -> str:
+    return "file:" + tempfile.mkdtemp(prefix="loanstrata-")
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Create a `new_work_folder` for intermediate results. It is removed when the application ends."""
     path = new_work_folder(spark, label)

@@ -9,7 +9,7 @@ from loanstrata.functions.loans import is_active, is_in_arrears, is_settled, loa
 from loanstrata.functions.nulls import has
 from loanstrata.functions.numbers import sum_where
 from loanstrata.operators.columns import strip_text
-from loanstrata.operators.tallies import tally
+from loanstrata.operators.tallies import add_tallies, tally_sums
 from loanstrata.plans.cleaning import bronze_inputs, typed_loans
 from loanstrata.reports.geography import with_region
 from loanstrata.servicing.book import LoanBook
@@ -35,7 +35,7 @@ class LiveGradeKpis(CommittingJob):
         return feed.select("update_id", "reported_at", *self._columns)
 
     def write_batch(self, rows: DataFrame) -> None:
-        tallies = self._book.stage_with_tallies(rows, _tally_by_grade)
+        tallies = self.store.total("sums", _tally_by_grade(self._book.stage_changes(rows)), add_tallies)
         sums = measures.partial_totals_of_tallies(*measures.HEADLINE_AMOUNTS)
         totals = tallies.groupBy("grade", "is_default").agg(*sums)
         of_settled = {name: F.when(is_settled(), F.col(name)) for name in totals.drop("grade", "rows").columns}
@@ -48,7 +48,7 @@ class LiveGradeKpis(CommittingJob):
 
 def _tally_by_grade(rows: DataFrame) -> DataFrame:
     graded = typed_loans(rows).where(has("grade")).withColumn("has_id", has("id"))
-    return tally(graded, ["grade", "is_default", "has_id"], measures.HEADLINE_AMOUNTS)
+    return tally_sums(graded, ["grade", "is_default", "has_id"], measures.HEADLINE_AMOUNTS)
 
 
 class WeeklyRegionArrears(CommittingJob):

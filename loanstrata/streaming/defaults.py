@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanstrata.functions.dates import MICROS_PER_DAY, time_slot
+from loanstrata.functions.dates import MICROS_PER_DAY
 from loanstrata.functions.loans import loan_key, outcome_flag
 from loanstrata.functions.nulls import has
 from loanstrata.functions.text import strip
@@ -67,31 +67,31 @@ class DefaultAlerts(CommittingJob):
 class ArrearsToDefault(AppendingJob):
     """Pairs each early warning with the default reports of the same loan that follow within `days`.
 
-    The streams are joined on the loan and a slot of time. A warning belongs to one slot, and the
-    rarer default looks into each slot in reach, so a busy loan's pairs are spread over many tasks.
+    The streams are joined on the loan and a salt. A warning takes one salt by its message number, and the
+    rarer default takes all of them, so even a burst on one loan is spread over `salts` tasks. That number must
+    stay the same for the life of the job's folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, days: int = 180, slot_days: int = 10) -> None:
+    def __init__(self, spark: SparkSession, folder: str, days: int = 180, salts: int = 16) -> None:
         super().__init__(spark, folder)
         self._reach = days * MICROS_PER_DAY
-        self._slot = slot_days * MICROS_PER_DAY
+        self._salts = salts
 
     def transform(self, feed: DataFrame) -> DataFrame:
         messages, moment = _statuses(feed, "reported_at", "update_id"), F.col("reported_at")
-        slot = time_slot(moment, self._slot)
-        earliest_slot = time_slot(F.timestamp_micros(F.unix_micros(moment) - self._reach), self._slot)
+        salt = F.pmod(F.hash("update_id"), F.lit(self._salts))
         warnings = once_each(messages.where(F.col("status").isin(*EARLY_WARNING_STATUSES)), "update_id").select(
-            "id", F.col("update_id").alias("warning_id"), moment.alias("warned_at"), slot.alias("slot")
+            "id", F.col("update_id").alias("warning_id"), moment.alias("warned_at"), salt.alias("salt")
         )
         defaults = (
             once_each(messages.where("defaulted"), "update_id")
             .select("id", F.col("update_id").alias("default_id"), moment)
-            .withColumn("slot", F.explode(F.sequence(earliest_slot, slot)))
+            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))))
         )
         gap = F.unix_micros(moment) - F.unix_micros("warned_at")
         whole_days = F.call_function("div", gap, F.lit(MICROS_PER_DAY)).cast("int")
         return (
-            warnings.join(defaults, ["id", "slot"])
+            warnings.join(defaults, ["id", "salt"])
             .where((gap > 0) & (gap <= self._reach))
             .select("warning_id", "default_id", "id", whole_days.alias("days_between"))
         )

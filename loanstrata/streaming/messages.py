@@ -44,10 +44,10 @@ class _OncePerMessage(CommittingJob):
         outputs = {name: rows.dropDuplicates(["update_id"]) for name, rows in outputs.items()}
         if self.store.committed:
             lowest, highest = batch.agg(F.min("update_id"), F.max("update_id")).first()
-            seen = self.store.upserted("seen", ["update_id"]).where(F.col("update_id").between(lowest, highest))
+            seen = self._stored("seen").where(F.col("update_id").between(lowest, highest))
             outputs = {name: rows.join(seen, "update_id", "left_anti") for name, rows in outputs.items()}
         stored = run_together(self.spark, lambda output: self.store.write(*output), outputs.items())
-        self.store.upsert("seen", ["update_id"], reduce(DataFrame.union, [rows.select("update_id") for rows in stored]))
+        self.store.write("seen", reduce(DataFrame.union, [rows.select("update_id") for rows in stored]))
 
     def _stored(self, name: str) -> DataFrame:
         return self.store.appended(name).drop("batch")

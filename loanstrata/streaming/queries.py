@@ -27,7 +27,7 @@ def stream_land_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_clean_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the bronze loans' fill values, then clean each message with them."""
     lake = Lake.fresh(spark)
-    silver.store_fills(cleaning.typed_loans(read_bronze(spark, data_dir)), lake)
+    silver.store_fills(cleaning.typed_loans(read_bronze(spark, data_dir)), lake.fills)
     return _catch_up(spark, data_dir, CleanMessages, silver.load_fills(spark, lake))
 
 
@@ -35,7 +35,7 @@ def stream_score_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fill values and the default model of the bronze loans, then score each open loan's message."""
     lake = Lake.fresh(spark)
     typed = cleaning.typed_columns(read_bronze(spark, data_dir), default_model.train.columns)
-    default_model.train(apply_fills(typed, silver.store_fills(typed, lake)), lake)
+    default_model.train(apply_fills(typed, silver.store_fills(typed, lake.fills)), lake)
     return _catch_up(spark, data_dir, ScoreMessages, silver.load_fills(spark, lake), default_model.load(spark, lake))
 
 

@@ -4,6 +4,7 @@ import csv
 import io
 import math
 import random
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, timedelta
 from pathlib import Path
@@ -95,6 +96,20 @@ def csv_line(fields: Iterable, quoting: int = csv.QUOTE_MINIMAL) -> str:
     return buffer.getvalue().removesuffix("\r\n")
 
 
+def records_of(content: str) -> list[tuple[int, str, bool]]:
+    """Read a CSV text front to back: each record's first line, its text and whether its quoting is broken."""
+    field = r'(?:"(?:[^"]|"")*+"|(?!")[^,\n]*+)'
+    sound, line = re.compile(rf"{field}(?:,{field})*+\r?(?=\n|\Z)"), re.compile(".*")
+    records, position, line_no = [], 0, 1
+    while position < len(content):
+        match = sound.match(content, position)
+        text = (match or line.match(content, position))[0]
+        if text.strip(" \t\r"):
+            records.append((line_no, text.removesuffix("\r"), not match))
+        position, line_no = position + len(text) + 1, line_no + text.count("\n") + 1
+    return records
+
+
 def export_lines(loans: Sequence[Mapping], columns: Sequence[str] = BRONZE_COLUMNS, **dialect) -> list[str]:
     """A whole export: header, loans, blank lines and footer."""
     records = [csv_line([row.get(name, "other") for name in columns], **dialect) for row in loans]

@@ -164,3 +164,11 @@ def assert_same_table(actual: pa.Table | DataFrame, expected: pa.Table | DataFra
         assert found == wanted or all(_same(*pair, tolerance) for pair in zip(found, wanted, strict=True)), (
             f"{found} is not {wanted}"
         )
+
+
+def records_read_and_written(spark: SparkSession) -> tuple[int, int]:
+    """What the session's tasks have read from and written to files so far, by Spark's executor metrics."""
+    [source] = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(
+        spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem().getSourcesByName("executor")
+    )
+    return tuple(source.metricRegistry().counter(name).getCount() for name in ("recordsRead", "recordsWritten"))

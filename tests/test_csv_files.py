@@ -6,19 +6,19 @@ import io
 import random
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from loanstrata.functions.csv_fields import split_fields, unquote_all
 from loanstrata.session import with_defaults
 from loanstrata.sources import csv_files
 from loanstrata.sources.storage import MissingDatasetError
-from tests.odd_tables import csv_line
+from tests.odd_tables import csv_line, records_of
 
 
 def read(spark, source, block_bytes: int = 2**20):
     with with_defaults(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
-        return csv_files.read_records(spark, csv_files.list_exports(spark, str(source))).orderBy("file_id", "line_no")
+        scan = csv_files.scan_exports(spark, csv_files.list_exports(spark, str(source)))
+    return scan.records.drop("is_broken").orderBy("file_id", "line_no")
 
 
 def fields_of(records) -> list[list[str]]:
@@ -60,10 +60,29 @@ def test_exports_are_ordered_by_name_and_lines_keep_their_numbers(spark, tmp_pat
     assert read(spark, tmp_path).collect() == expected
 
 
-def test_an_unclosed_quote_fails_instead_of_swallowing_the_file(spark, tmp_path):
-    (tmp_path / "export.csv").write_text('id,title\n1,"never closed\n' + "2,plain\n" * 500)
-    with pytest.raises(PySparkException, match="Export 1 has an unclosed quote by line 2"):
-        csv_files.read_records(spark, csv_files.list_exports(spark, str(tmp_path)), max_record_bytes=1000)
+@pytest.mark.parametrize("block_bytes", [40, 700, 2**20])
+def test_broken_quoting_costs_only_its_own_line(spark, tmp_path, block_bytes):
+    draw = random.Random(block_bytes)
+    lines = ["1,plain", "", '2,"open', 'shut",3', '"', '",x,"', 'a","b', '4,"q"', '5,"q"junk', '6,""', '"a,",b,"', 'c"\r']
+    contents = [
+        'id,title\n1,"never closed\n' + "2,plain\n" * 40,
+        'id,title\n1,"never closed\n' + '2,plain\n3,"quoted"\n4,"two\nlines"\n' * 9,
+        *("\n".join(draw.choices(lines, k=count)) for count in (1, 2, 3, 5, 300)),
+    ]
+    expected, ends = [], []
+    for number, content in enumerate(contents, start=1):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+        records = [(number, *record) for record in records_of(content)]
+        expected += records
+        ends += [(*record, len(records) - 1) for record in records[:1] + records[1:][-2:]]
+    assert [sum(record[0] == number for record in expected) for number in (1, 2)] == [42, 29]
+
+    with with_defaults(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
+        scan = csv_files.scan_exports(spark, csv_files.list_exports(spark, str(tmp_path)))
+    assert sorted(scan.records.collect()) == expected
+    assert sorted(scan.ends.collect()) == ends
+    assert sorted(scan.broken.collect()) == [record[:2] for record in expected if record[3]]
+    assert "Exchange hash" not in scan.records._jdf.queryExecution().executedPlan().toString()
 
 
 def test_compressed_exports_are_read(spark, tmp_path):

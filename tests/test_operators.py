@@ -1,6 +1,7 @@
 """The generic operators against brute force."""
 
 from collections import Counter
+from fractions import Fraction
 from itertools import groupby
 
 import numpy as np
@@ -15,10 +16,10 @@ from loanstrata.operators.markov import hitting_chances
 from loanstrata.operators.ordered import number_distinct, quantile, value_ranks, with_centred_ranks
 from loanstrata.operators.runs import runs
 from loanstrata.operators.sampling import repeat_rows, stratified_sample
-from loanstrata.operators.tallies import add_tallies, tally
+from loanstrata.operators.tallies import add_tallies, tally, tally_sums
 from loanstrata.session import with_defaults
 from loanstrata.sources.tables import small_table
-from tests.support import rows_of
+from tests.support import assert_same_table, rows_of
 
 
 def always(nulls: int, values: int) -> bool:
@@ -101,6 +102,14 @@ def test_tallies_cancel_exactly(spark):
     assert set(rows_of(tallies)) == {("x", 0.1, 2), ("x", None, 1)}
 
 
+def test_sums_stay_exact_in_a_few_entries(spark):
+    kept = [*np.random.default_rng(1).uniform(-9e4, 9e4, 2000).astype(np.float32).tolist(), 0.0, 256.0, 2.0**-149]
+    rows = [(value, 1) for value in [*kept, None]] + [(value, sign) for value in (3e38, np.inf) for sign in (1, -1)]
+    entries = add_tallies(tally_sums(small_table(spark, rows, "x float, rows int"), [], ["x"])).dropna().collect()
+    assert len(entries) < 9
+    assert sum(Fraction(row.value) * int(row.units) for row in entries) == sum(map(Fraction, kept))
+
+
 def test_repeated_rows_are_numbered_across_chunks(spark):
     counts = {"one": 1, "full": 4, "many": 11}
     copies = repeat_rows(small_table(spark, counts.items(), "name string, times bigint"), "times", "copy", chunk=4)
@@ -130,7 +139,9 @@ def test_bootstrap_interval_agrees_with_the_standard_error(spark):
     rows = [(size, top, bottom) for size, columns in groups.items() for top, bottom in zip(*columns, strict=True)]
     table = small_table(spark, rows, "size int, recovered double, funded double")
 
-    for size, count, ratio, low, high in ratio_interval(table, ["size"], "recovered", "funded", 0.95).collect():
+    found, again = (ratio_interval(one, ["size"], "recovered", "funded", 0.95) for one in (table, table.repartition(3)))
+    assert_same_table(found, again)
+    for size, count, ratio, low, high in found.collect():
         top, bottom = groups[size]
         assert (count, ratio) == (size, pytest.approx(top.sum() / bottom.sum()))
         assert (top / bottom).min() <= low <= high <= (top / bottom).max()
@@ -139,8 +150,7 @@ def test_bootstrap_interval_agrees_with_the_standard_error(spark):
             assert (low, high) == pytest.approx((ratio - 1.96 * error, ratio + 1.96 * error), abs=0.6 * error)
 
 
-@pytest.mark.parametrize("max_solved_states", [100, 0])
-def test_hitting_chances_by_solving_and_by_following(spark, max_solved_states):
+def test_hitting_chances_by_solving_and_by_following(spark):
     moves = [
         ("fine", "fine", 0.5),
         ("fine", "late", 0.25),
@@ -156,12 +166,22 @@ def test_hitting_chances_by_solving_and_by_following(spark, max_solved_states):
         small_table(spark, [(name, name == "lost") for name in names], "state string, is_target boolean"),
         small_table(spark, moves, "source string, destination string, share double"),
         steps=2,
-        max_solved_states=max_solved_states,
     )
     expected = dict.fromkeys(names, (0, 0)) | {"lost": (1, 1), "late": (0.75, 0.75), "fine": (0.1875, 0.375)}
     assert {row.state: (row.within, row.ever) for row in chances.collect()} == expected
 
 
+def test_a_slowly_mixing_chain_of_400_states_matches_a_linear_solve(spark):
+    size, chain = 400, np.zeros((400, 400))
+    for state, up in enumerate(np.random.default_rng(2).uniform(0.0049, 0.0051, size - 2), start=1):
+        chain[state, state - 1 : state + 2] = 0.01 - up, 0.99, up
+    moves = [(int(source), int(to), chain[source, to]) for source, to in np.argwhere(chain)]
+    states = spark.range(size).selectExpr("id AS state", "id = 0 AS is_target")
+    chances = hitting_chances(states, small_table(spark, moves, "source long, destination long, share double"), steps=1)
+    expected = np.linalg.solve(np.eye(size) - chain, np.eye(size)[0])
+    assert [row.ever for row in chances.orderBy("state").collect()] == pytest.approx(expected, abs=1e-9)
+
+
 @pytest.mark.parametrize("distinct", [1, 3, 6])
 def test_clusters_are_never_empty_however_lopsided_the_points(spark, distinct):
     rare = [(100.0, 0.0), *[(0.1, step * 1e-3) for step in range(1, 5)]]

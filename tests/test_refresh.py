@@ -3,16 +3,20 @@
 import json
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from loanstrata.plans import bronze, gold, lineage, silver
+from loanstrata.operators.profiling import NullWatch
+from loanstrata.plans import bronze, gold, lineage, silver, star
 from loanstrata.plans.marts import MARTS
 from loanstrata.plans.refresh import column_inventory, dataset_totals, refresh
+from loanstrata.quality.export_checks import control_totals
 from loanstrata.schema import BRONZE_COLUMNS, MissingColumnsError
 from loanstrata.session import with_defaults
 from loanstrata.sources.storage import MissingDatasetError
+from loanstrata.sources.tables import small_table
 from tests.odd_tables import export_lines
 from tests.support import assert_same_table, bronze_of, loan, rows_of
 
@@ -119,3 +123,54 @@ def test_a_narrow_extract_replaces_the_marts_with_narrow_ones(spark, lake):
     rows = {(dataset, column): count for dataset, column, count, _ in rows_of(column_inventory(spark, lake))}
     assert not {("silver", "term_months"), ("credit_summary", "avg_recovery_rate")} & set(rows)
     assert (rows["geo_distribution", "addr_state"], rows["credit_summary", "default_rate"]) == (0, 1)
+
+
+def test_an_unclosed_quote_loses_no_loan_and_is_reported(spark, lake, tmp_path, caplog):
+    lines = export_lines([loan(id=str(number), title="plain") for number in range(1000)])
+    lines[10] = lines[10].replace("plain", '"open')
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    report = bronze.run_bronze(spark, str(tmp_path / "a.csv"), lake)
+
+    archive = small_table(spark, [(1, *line) for line in enumerate(lines)], "file_id long, line_no long, line_text string")
+    assert report.rows == control_totals(archive).first().loans_read == 1000
+    assert "Broken quoting in a.csv, line 11" in caplog.text
+    assert rows_of(bronze.stored_broken_records(spark, lake)) == [("a.csv", 11)]
+    assert rows_of(report.quoting()) == [("a.csv", 1, 11, 11, 999, 9_990_000)]
+
+
+def test_good_layers_outlive_a_renamed_header_and_a_failed_write(spark, lake, tmp_path, caplog):
+    export, content = tmp_path / "a.csv", "\n".join(export_lines([loan(dti=None), *[loan(dti=7.0)] * 30]))
+    export.write_text(content.replace("recoveries", "recovered"))
+    refresh(spark, lake, str(export))
+    assert "no input for avg_recovery_rate of credit_summary" in caplog.text
+    published = [lake.silver, lake.fills, *map(lake.gold, MARTS)]
+    before = list(map(files_under, published))
+
+    export.write_text(content.replace("loan_status", "status"))
+    for layers in (["bronze", "silver", "gold"], ["silver"]):
+        with pytest.raises(MissingColumnsError, match="loan_status"):
+            refresh(spark, lake, str(export), layers)
+
+    others = bronze_of(spark, [loan(dti=None), *[loan(dti=9.0)] * 30])
+    with patch.object(NullWatch, "attach", lambda _, rows: rows.withColumn("stop", F.expr("int(raise_error('stop'))"))):
+        for step in (lambda: silver.write_silver(others, lake), lambda: gold.run_gold(spark, lake)):
+            with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+                step()
+    assert list(map(files_under, published)) == before
+    assert silver.load_fills(spark, lake) == {"dti": 7.0}
+
+
+def test_a_star_has_every_month_and_keys_that_last(spark, lake):
+    loans = [loan(), loan(), loan(id=None, issue_d="Apr-2015", grade=None, sub_grade="B", addr_state=None)]
+    loans += [loan(grade="B", sub_grade=None), loan(grade="", sub_grade="B")]
+    silver.write_silver(bronze_of(spark, loans), lake)
+    regions = small_table(spark, [(loan()["addr_state"], "West")], "addr_state string, region_name string")
+    facts = rows_of(star.publish_star(spark, lake, regions)[star.FACTS])
+
+    tables = star.publish_star(spark, lake, regions)
+    assert rows_of(tables[star.FACTS]) == facts
+    assert [tables[name].count() for name in star.DIMENSIONS] == [4, 4, 2, 1]
+    joined = star.join_star(tables)
+    assert rows_of(joined, "region_name") == [("Unassigned",)] + [("West",)] * 4
+    values = [name for name in joined.columns if not name.endswith(("_key", "region_name"))]
+    assert_same_table(joined.select(values), silver.stored_silver(spark, lake).select(values))

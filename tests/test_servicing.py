@@ -1,13 +1,20 @@
 """Incremental jobs give the result of a rebuild, however batches are cut, ordered, repeated or stopped."""
 
+from collections import Counter
+
+from pyspark.sql import functions as F
+
 from loanstrata.plans.cleaning import clean_loans
 from loanstrata.plans.marts import credit_summary
 from loanstrata.servicing.arrivals import GrowingBronze
 from loanstrata.servicing.book import LoanBook
 from loanstrata.servicing.live_mart import LiveCreditSummary
+from loanstrata.servicing.snapshots import capture_changes
 from loanstrata.servicing.statuses import StatusHistory
+from loanstrata.session import with_defaults
 from loanstrata.sources.batches import BatchStore
 from loanstrata.sources.tables import read_bronze, read_feed
+from loanstrata.streaming.defaults import ArrearsToDefault
 from tests.odd_tables import export_lines
 from tests.support import (
     assert_same_table,
@@ -15,10 +22,12 @@ from tests.support import (
     feed_of,
     loan,
     message,
+    records_read_and_written,
     rows_of,
     sql_table,
     stopped_before_commit,
 )
+from tests.test_plans import AS_IF_LARGE
 
 
 def test_each_export_is_ingested_once_even_after_a_stopped_run(spark, tmp_path):
@@ -96,3 +105,47 @@ def test_late_messages_split_periods_and_corrections_join_them(spark, tmp_path):
     assert merge(late) == [("Current", 1, 2, 1), ("Default", 2, 3, 1), ("Current", 3, None, 1)]
     assert merge(message(9, "2019-02-01", loan_status="Current"), late) == [("Current", 1, None, 3)]
     assert history.read().where("id = 'other'").count() == 1
+
+
+def test_one_message_reads_and_writes_a_small_part_of_the_book(spark, tmp_path):
+    size = 400_000
+    varied = {"id": F.col("number").cast("string"), "dti": F.expr("float(nullif(number, 0) / 1000)")}
+    bronze = spark.range(0, size, 1, 4).toDF("number").crossJoin(F.broadcast(bronze_of(spark, [loan()])))
+    live = LiveCreditSummary(spark, str(tmp_path))
+    live.open(bronze.withColumns(varied).drop("number"))
+
+    before = records_read_and_written(spark)
+    live.apply(feed_of(spark, [message(1, "2019-03-01", id="77", loan_status="Default")]))
+    read, written = (now - earlier for now, earlier in zip(records_read_and_written(spark), before, strict=True))
+    assert 0 < read < size / 4 and 0 < written < size / 100
+    assert rows_of(live.mart(), "total_loans", "total_defaults") == [(size, 1)]
+
+
+def test_a_burst_on_one_loan_is_spread_over_the_tasks(spark, tmp_path):
+    feed = spark.range(0, 6000, 1, 16).selectExpr(
+        "id AS update_id",
+        "timestamp_seconds(1550000000 + id) AS reported_at",
+        "if(id < 5990, 'In Grace Period', 'Default') AS loan_status",
+        "if(id % 3 = 0, 'hot', string(id)) AS id",
+    )
+    store = BatchStore(spark, str(tmp_path / "reports"))
+    for batch in (feed.where("update_id < 90"), feed):
+        store.upsert("reports", ["id"], batch)
+        store.commit()
+    with with_defaults(spark, AS_IF_LARGE):
+        for result in (store.upserted("reports", ["id"]), ArrearsToDefault(spark, str(tmp_path)).transform(feed)):
+            tasks = Counter(rows_of(result.select(F.spark_partition_id())))
+            assert tasks.total() in (6000, 1997 * 3) and max(tasks.values()) < tasks.total() / 3
+
+
+def test_snapshots_differ_by_cleaned_rows_and_their_copies(spark, tmp_path):
+    old = [loan(id="same"), loan(id="gone"), loan(id="twice"), loan(id="edit", title=None), loan(id=" ")]
+    new = [loan(id=" same "), loan(id="gone", loan_amnt=None), *[loan(id="twice")] * 2, loan(id="new"), loan(id=None)]
+    new.append(loan(id="edit", title="", loan_status="Default"))
+    assert rows_of(capture_changes(bronze_of(spark, old), bronze_of(spark, new), str(tmp_path))) == [
+        ("edit", "updated", 1, 1, ["loan_status", "title", "is_default"]),
+        ("gone", "deleted", 1, 0, []),
+        ("new", "inserted", 0, 1, []),
+        ("twice", "updated", 1, 2, []),
+    ]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/new_rows"), "id") == [("edit",), ("new",), ("twice",), ("twice",)]

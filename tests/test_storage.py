@@ -60,3 +60,13 @@ def test_an_uncommitted_batch_is_invisible_and_gets_overwritten(spark, tmp_path)
     resumed.write("numbers", spark.range(2, 3))
     resumed.commit()
     assert rows_of(resumed.appended("numbers")) == [(0, 0), (1, 0), (2, 1)]
+
+
+def test_a_swap_that_was_stopped_halfway_is_undone_by_the_next_run(spark, tmp_path):
+    path = str(tmp_path / "table")
+    storage.publish(spark.range(1), path)
+    (tmp_path / "table").rename(tmp_path / "table.outgoing")
+    with pytest.raises(InterruptedError), storage.replacing(spark, [path]):
+        raise InterruptedError
+    assert rows_of(storage.read_dataset(spark, path, "table")) == [(0,)]
+    assert [storage.publish(spark.range(size), path).count() for size in (2, 3)] == [2, 3]
