@@ -21,7 +21,8 @@ def hitting_chances(states: DataFrame, moves: DataFrame, steps: int) -> DataFram
     for _ in range(steps):
         within = _step_back(moves, within).unionByName(arrived)
     ever = _step_back(_moves_to_final_states(moves), arrived).unionByName(arrived)
-    both = states.join(within.toDF("state", "within"), "state", "left").join(ever.toDF("state", "ever"), "state", "left")
+    both = states.join(within.toDF("state", "within"), "state", "left")
+    both = both.join(ever.toDF("state", "ever"), "state", "left")
     chances = {"within": F.col("within"), "ever": F.greatest("within", "ever")}
     return both.select("state", *[F.least(or_zero(chance), F.lit(1.0)).alias(name) for name, chance in chances.items()])
 
@@ -39,7 +40,8 @@ def _moves_to_final_states(moves: DataFrame) -> DataFrame:
     """
     for turn in count():
         # Waiting in a state does not alter where it leads.
-        leaving = moves.where("source != destination").groupBy("source", "destination").agg(F.sum("share").alias("part"))
+        leaving = moves.where("source != destination")
+        leaving = leaving.groupBy("source", "destination").agg(F.sum("share").alias("part"))
         leaving = leaving.join(leaving.groupBy("source").agg(F.sum("part").alias("whole")), "source")
         moves = materialize(leaving.selectExpr("source", "destination", "part / whole AS share"), "moves")
 

@@ -99,7 +99,8 @@ def scan_exports(spark: SparkSession, exports: Sequence[Entry], sample_bytes: in
 
 def _without_return(records: DataFrame) -> DataFrame:
     text = F.col("line_text")
-    return records.withColumn("line_text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
+    shortened = F.left(text, F.length(text) - 1)
+    return records.withColumn("line_text", F.when(text.endswith("\r"), shortened).otherwise(text))
 
 
 def _read_lines(spark: SparkSession, exports: Sequence[Entry], sample_bytes: int | None) -> DataFrame:

@@ -131,7 +131,8 @@ def test_an_unclosed_quote_loses_no_loan_and_is_reported(spark, lake, tmp_path,
     (tmp_path / "a.csv").write_text("\n".join(lines))
     report = bronze.run_bronze(spark, str(tmp_path / "a.csv"), lake)
 
-    archive = small_table(spark, [(1, *line) for line in enumerate(lines)], "file_id long, line_no long, line_text string")
+    numbered = [(1, *line) for line in enumerate(lines)]
+    archive = small_table(spark, numbered, "file_id long, line_no long, line_text string")
     assert report.rows == control_totals(archive).first().loans_read == 1000
     assert "Broken quoting in a.csv, line 11" in caplog.text
     assert rows_of(bronze.stored_broken_records(spark, lake)) == [("a.csv", 11)]
