@@ -57,11 +57,14 @@ def near_duplicate_groups(
     """
     texts = docs.select(F.col(id_column).cast("long").alias("node"), whole_text(text_column).alias("text"))
     signed = materialize(_signed(spread(texts), settings), "signatures")
-    copies = signed.dropna(subset="digest").groupBy("digest").agg(F.min("node").alias("first"), F.count("*").alias("n"))
-    rows = lookup_join(signed, materialize(copies.where("n > 1"), "copies"), ["digest"], "left", counted="n")
+    one_of_each = ["min(node) AS node", "count(*) AS n", "first(size) AS size", "first(buckets) AS buckets"]
+    different = signed.dropna(subset="digest").groupBy("digest").agg(*map(F.expr, one_of_each))
+    different = materialize(different, "different-texts")
+    copies = materialize(different.where("n > 1").selectExpr("digest", "node AS first", "n"), "copies")
+    rows = lookup_join(signed.drop("buckets"), copies, ["digest"], "left", counted="n")
     rows = rows.withColumn("first", F.coalesce("first", "node"))
 
-    members = materialize(_neighbourhoods(rows.where("digest IS NOT NULL AND node = first")), "neighbourhoods")
+    members = materialize(_neighbourhoods(different), "neighbourhoods")
     components = _verified_components(members, texts, settings).withColumnRenamed("node", "first")
     labelled = lookup_join(rows.select("node", "size", "first"), components, ["first"], "left")
     component = F.coalesce("component", "first")
