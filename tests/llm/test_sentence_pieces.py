@@ -64,7 +64,8 @@ def test_sample_corpus_equals_the_library(spark):
 
 def test_odd_rows_survive_a_round_trip(spark):
     texts = [*plain.ODD_TEXTS, "one", plain.prose(1, 200_000)]
-    docs = plain.with_clashing_columns(plain.documents(spark, [(None, text) for text in texts])).selectExpr("*", "0 AS ids")
+    docs = plain.with_clashing_columns(plain.documents(spark, [(None, text) for text in texts]))
+    docs = docs.selectExpr("*", "0 AS ids")
     found = sentence_pieces.decode(sentence_pieces.encode(docs, MODEL), MODEL).collect()
     assert len(found) == len(texts)
     assert all(row.ids == LIBRARY.encode(row.text or "") and row.decoded == (row.text or "") for row in found)
