@@ -63,7 +63,8 @@ def test_exports_are_ordered_by_name_and_lines_keep_their_numbers(spark, tmp_pat
 @pytest.mark.parametrize("block_bytes", [40, 700, 2**20])
 def test_broken_quoting_costs_only_its_own_line(spark, tmp_path, block_bytes):
     draw = random.Random(block_bytes)
-    lines = ["1,plain", "", '2,"open', 'shut",3', '"', '",x,"', 'a","b', '4,"q"', '5,"q"junk', '6,""', '"a,",b,"', 'c"\r']
+    lines = ["1,plain", "", '2,"open', 'shut",3', '"', '",x,"', 'a","b', '4,"q"']
+    lines += ['5,"q"junk', '6,""', '"a,",b,"', 'c"\r']
     contents = [
         'id,title\n1,"never closed\n' + "2,plain\n" * 40,
         'id,title\n1,"never closed\n' + '2,plain\n3,"quoted"\n4,"two\nlines"\n' * 9,
