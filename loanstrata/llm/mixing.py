@@ -8,6 +8,7 @@ to the slots by index. Until `Mix.blocks` or `Mix.documents` is asked for, only
 All randomness is a hash of the seed and the data, so reruns agree however the input is partitioned.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -17,15 +18,18 @@ from pyspark.sql import functions as F
 from loanstrata.concurrency import before_fan_out, spread
 from loanstrata.llm.rows import BLANKS, WORD, packed, row_key, unpacked, whole_text
 from loanstrata.operators.joins import lookup_join
-from loanstrata.operators.ordered import running_totals
+from loanstrata.operators.ordered import number_distinct, running_totals
 from loanstrata.sources.storage import materialize
 
-Weights = Mapping[str | None, float] | Callable[[Column], Column]
+Weights = Mapping[str | None, float] | Callable[[Column, Column], Column]
 
 _SWAP_ROUNDS = 24
 # Running totals and fan-outs work in cells of about this many rows, so that no task gets a whole source.
 _CELL_ROWS = 256
 _MAX_CELL_BITS = 20
+_SOURCE_CELL_BITS = 12
+# Unlike doubles, decimals add up to the same sum in any order.
+_WEIGHT_TYPE = "decimal(30, 12)"
 
 
 @dataclass(frozen=True)
@@ -41,12 +45,7 @@ class MixSettings:
 
 def weights_in_turn(cycle: Sequence[float]) -> Weights:
     """Give the sources, in code point order with null last, the weights of `cycle` again and again."""
-
-    def weight(source: Column) -> Column:
-        place = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
-        return F.lit([float(value) for value in cycle])[place % len(cycle)]
-
-    return weight
+    return lambda source, place: F.lit([float(value) for value in cycle])[(place % len(cycle)).cast("int")]
 
 
 def permuted(index: Column, size: Column, key: Column) -> Column:
@@ -65,9 +64,10 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
 class Mix:
     """The plan of a mix. Building it scans the texts once.
 
-    `weights` maps sources to weights, a source that it lacks weighing nothing, or derives a weight from the
-    source column of a table with one row per source. Null is a source like any other. Repeated rows each
-    count, and rows without an id take part. A document without words is never taken.
+    `weights` maps sources to weights, a source that it lacks weighing nothing, or derives a weight from a
+    source and its place among all sources: from 0, in code point order with null last. Null is a source like
+    any other, and there may be as many sources as documents. Repeated rows each count, and rows without an id
+    take part. A document without words is never taken, and an empty table gives an empty mix.
 
     - `sources`: each source's `source_size` and `target`. The mix takes exactly the target, rounded.
     - `slots`: for each `shard` and `slot`, the `block` of which `epoch` it holds, and its `length` in words. Only
@@ -90,11 +90,11 @@ class Mix:
             "key",
             row[id_column].alias("id"),
             row[source_column].alias("source"),
-            F.concat_ws(":", F.lit("source"), row[source_column]).alias("stream"),
+            _stream(row[source_column]).alias("stream"),
             F.regexp_count(whole_text(row[text_column]), F.lit(WORD)).cast("long").alias("size"),
         )
         sizes = materialize(sizes, "mix-sizes")
-        self.sources = materialize(_targets(sizes, weights, settings), "mix-sources")
+        self.sources = materialize(_targets(_weighed(sizes, weights), settings), "mix-sources")
         self._placed = materialize(_placed(sizes), "mix-offsets")
         self.slots = _slots(self.sources, settings)
 
@@ -168,40 +168,54 @@ def _cut(piece: Column, words: Column | str = "all_words") -> Column:
     return F.slice(words, (piece.first_word + 1).cast("int"), piece.words.cast("int"))
 
 
-def _weight(weights: Weights) -> Column:
+def _stream(source: Column) -> Column:
+    """A join key for a source, never null. The keys sort as their sources do, with that of the null source last."""
+    return F.coalesce(F.concat(F.lit("named:"), source), F.lit("unnamed"))
+
+
+def _weighed(sizes: DataFrame, weights: Weights) -> DataFrame:
+    """One stored row per source, with its `source_size`, number of `documents` and `weight`."""
+    sources = sizes.groupBy("stream", "source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     source = F.col("source")
     if callable(weights):
-        return weights(source)
-    if any(weight < 0 for weight in weights.values()):
+        sources = materialize(sources, "mix-totals")
+        sources = sources.join(number_distinct(sources, [], "stream", "place"), "stream")
+        weight = weights(source, F.col("place"))
+    elif any(weight < 0 for weight in weights.values()):
         raise ValueError("Weights cannot be negative")
-    return F.coalesce(*[F.when(source.eqNullSafe(name), float(value)) for name, value in weights.items()], F.lit(0.0))
+    else:
+        named = [F.when(source.eqNullSafe(name), float(value)) for name, value in weights.items()]
+        weight = F.coalesce(*named, F.lit(0.0))
+    return materialize(sources.withColumn("weight", weight.cast(_WEIGHT_TYPE)).drop("place"), "mix-weights")
 
 
-def _targets(sizes: DataFrame, weights: Weights, settings: MixSettings) -> DataFrame:
-    """One row per source, with its target and its run of the tickets that stand for the slots of the mix.
+def _words_per_weight(sources: DataFrame, settings: MixSettings) -> float:
+    """How many words a source below its cap gets for each unit of its weight.
 
-    Sources reach their caps in the order of cap over weight. Supposing any leading run of them to be capped
+    Sources reach their caps in the order of size over weight. Supposing any leading run of them to be capped
     leaves the others some words per unit of weight; the right run is the one that leaves them most.
     """
-    size, weight = F.col("source_size"), F.col("weight")
-    cap = size * settings.max_epochs
-    order = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "stream")
-    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before, onward = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(0, Window.unboundedFollowing)
-    left_over = F.sum(size).over(everything) * settings.share - F.coalesce(F.sum(cap).over(before), F.lit(0))
-    words, divisor = F.col("target_words"), F.greatest(size, F.lit(1))
-    epoch_blocks = _ceil_div(size, settings.block_words)
-    return (
-        sizes.groupBy("stream", "source")
-        .agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
-        .withColumn("weight", _weight(weights))
-        .withColumn("level", F.try_divide(left_over, F.sum(weight).over(onward)))
-        .withColumn("target", F.least(cap.cast("double"), weight * F.zeroifnull(F.max("level").over(everything))))
+    ratio = F.coalesce(F.try_divide("source_size", F.col("weight").cast("double")), F.lit(math.inf)).alias("ratio")
+    steps = sources.groupBy(ratio).agg(F.sum("source_size").alias("words"), F.sum("weight").alias("weight"))
+    last_capped_first = running_totals(steps, [], -F.col("ratio"), ["words", "weight"])
+    capped = F.col("words_total") - F.col("words_before") - F.col("words")
+    left_over = F.col("words_total") * float(settings.share) - capped * settings.max_epochs
+    level = F.try_divide(left_over, F.col("weight_before") + F.col("weight"))
+    return last_capped_first.agg(F.max(level)).first()[0] or 0.0
+
+
+def _targets(sources: DataFrame, settings: MixSettings) -> DataFrame:
+    """Add each source's target, and its run of the tickets that stand for the slots of the mix."""
+    size, words = F.col("source_size"), F.col("target_words")
+    divisor, epoch_blocks = F.greatest(size, F.lit(1)), _ceil_div(size, settings.block_words)
+    share = F.col("weight").cast("double") * _words_per_weight(sources, settings)
+    targets = (
+        sources.withColumn("target", F.least((size * settings.max_epochs).cast("double"), share))
         .withColumn("target_words", F.round("target").cast("long"))
         .withColumn("tickets", _div(words, divisor) * epoch_blocks + _ceil_div(words % divisor, settings.block_words))
-        .withColumn("first_ticket", F.coalesce(F.sum("tickets").over(before), F.lit(0)))
-        .withColumn("all_tickets", F.sum("tickets").over(everything))
     )
+    cell = F.shiftright(F.xxhash64("stream"), 64 - _SOURCE_CELL_BITS)
+    return running_totals(targets, [], F.col("stream"), ["tickets"], cell)
 
 
 def _placed(sizes: DataFrame) -> DataFrame:
@@ -221,7 +235,7 @@ def _shard_counts(sources: DataFrame, settings: MixSettings) -> DataFrame:
     runs = sources.where("tickets > 0").withColumn("run", _range(_ceil_div(F.col("tickets"), _CELL_ROWS)))
     first = F.col("run") * _CELL_ROWS
     tickets = before_fan_out(runs).withColumn("step", _range(F.least(F.col("tickets") - first, F.lit(_CELL_ROWS))))
-    place = permuted(F.col("first_ticket") + first + F.col("step"), F.col("all_tickets"), F.lit(settings.seed))
+    place = permuted(F.col("tickets_before") + first + F.col("step"), F.col("tickets_total"), F.lit(settings.seed))
     shard = _div(place, settings.shard_blocks).alias("shard")
     return tickets.groupBy("stream", "source_size", "target_words", shard).agg(F.count("*").alias("draws"))
 

@@ -86,6 +86,25 @@ def test_named_weights_leave_other_sources_out(spark):
     assert targets == pytest.approx({"web": budget * 0.75, None: budget / 4})
 
 
+def test_every_document_may_have_a_source_of_its_own(spark):
+    rows = [(doc, numbered(doc, 400 if doc % 97 == 0 else doc % 9), f"site-{doc}") for doc in range(1500)]
+    rows += [(1500, "last of all", None), (1501, "beyond the surrogates", "\uffff"), (1502, "further on", "\U00010000")]
+    usage = Mix(small_table(spark, rows, SCHEMA), queries.SOURCE_WEIGHTS, SMALL).usage().collect()
+    assert_meets_targets(usage, rows)
+    assert sum(row.taken == 3 * row.size > 0 for row in usage) > 100
+
+
+def test_a_mix_larger_than_all_caps_stops_at_them(spark):
+    rows = [(1, "one two", "a"), (2, "three four", "b"), (3, "five", "c"), (4, "six", "unweighted")]
+    sources = Mix(small_table(spark, rows, SCHEMA), {"a": 0.1, "b": 0.1, "c": 0.7}, MixSettings(share=10)).sources
+    assert dict(rows_of(sources, "source", "target")) == {"a": 6, "b": 6, "c": 3, "unweighted": 0}
+
+
+def test_an_empty_table_gives_an_empty_mix(spark):
+    mix = Mix(small_table(spark, [], SCHEMA), queries.SOURCE_WEIGHTS)
+    assert mix.usage().isEmpty() and mix.documents().isEmpty() and mix.blocks().isEmpty()
+
+
 def test_permutations_are_complete_and_differ_by_key(spark):
     indexes = spark.range(1, 40).selectExpr("id AS size", "explode(sequence(0, id - 1)) AS i")
     moved = indexes.select("size", *[permuted(F.col("i"), F.col("size"), F.lit(key)) for key in (1, 2)]).collect()
