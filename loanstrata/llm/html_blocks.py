@@ -1,7 +1,10 @@
 """The visible text blocks of a web page, each with its place in the document tree."""
 
 import html
+import itertools
+import math
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 from enum import Enum
 
@@ -28,6 +31,7 @@ _BLOCK_TAGS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary table tbody td "
     "tfoot th thead tr ul".split()
 )
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 _BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -43,6 +47,18 @@ _BOILERPLATE_NAME = re.compile(
     r"|toolbar|topbar|widget|(?<!entry-)(?<!post-)(?<!article-)header)(?![a-z])"
 )
 _CONTENT_NAME = re.compile(r"(?<![a-z])(?:article|articlebody|entry|main|post|story)(?![a-z])")
+# The names that take an inline element out of the text around it.
+_INLINE_ADVERT_NAME = re.compile(r"(?<![a-z0-9])(?:ads?|advert\w*|adsbygoogle|sponsored)(?![a-z0-9])", re.IGNORECASE)
+# Headings of what commonly follows an article.
+_AFTERWORD_HEADING = re.compile(
+    r"(?:(?:\d+|no|one) )?(?:(?:readers?'?|user|latest|recent) )?comments?(?: ?\(\d+\))?"
+    r"|(?:\d+|no|one) (?:comments?|responses?|repl(?:y|ies))(?: (?:on|to) .*)?"
+    r"|(?:leave|add|post|write) a (?:comment|reply)|join the (?:discussion|conversation)"
+    r"|(?:related|more|recommended|popular|similar) (?:articles|posts|stories|news)|most (?:read|popular)"
+    r"|you (?:may|might) also like|share this(?: (?:article|post|story))?|sponsored (?:content|links)",
+    re.IGNORECASE,
+)
+_PROSE_CHARS = 80
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # A character reference whose number is far too long to be a code point.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{99,};?")
@@ -84,6 +100,7 @@ def page_blocks(page: str) -> list[Block]:
             reader.open(tag.lower(), attributes)
     reader.add_text(page[position:])
     reader.end_block()
+    _mark_afterwords(reader.blocks, reader.elements)
     _settle_regions(reader.elements)
     return reader.blocks
 
@@ -142,17 +159,48 @@ class _Reader:
 def _read_marks(tag: str, attributes: str) -> tuple[Region, bool]:
     """The region that a start tag announces, and whether it hides its content."""
     names, is_hidden = "", tag in _UNSEEN_TAGS
-    if attributes and (tag in _BLOCK_TAGS or "hidden" in attributes or "none" in attributes):
+    if attributes and (tag in _BLOCK_TAGS or _may_hide(attributes)):
         values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
         names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
         names = re.sub("(?<=[a-z])(?=[A-Z])", "-", names).lower() if tag != "body" else ""
         is_hidden |= "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "").lower()))
+        is_hidden |= tag in ("a", "ins", "small", "span") and bool(_INLINE_ADVERT_NAME.search(names))
     if tag in _BOILERPLATE_TAGS or names and tag != "main" and _BOILERPLATE_NAME.search(names):
         return Region.BOILERPLATE, is_hidden
     is_content = tag in ("article", "main") or names and _CONTENT_NAME.search(names)
     return Region.CONTENT if is_content else Region.UNMARKED, is_hidden
 
 
+def _may_hide(attributes: str) -> bool:
+    """A quick test that spares most inline tags the reading of their attributes."""
+    return "hidden" in attributes or "none" in attributes or bool(_INLINE_ADVERT_NAME.search(attributes))
+
+
+def _mark_afterwords(blocks: list[Block], elements: list[Element]) -> None:
+    """Mark as boilerplate the closing sections of a box whose headings announce comments or further reading.
+
+    Such a heading counts for nothing if an ordinary one of its own or a higher rank follows anywhere in the same
+    box, for then it stands before or amid the article. Neither does a title, or a heading before any prose.
+    """
+    later = itertools.dropwhile(lambda block: len(block.text) < _PROSE_CHARS, blocks)
+    headings = {block.element: block.text.rstrip(":.…") for block in later if block.element.tag in HEADING_TAGS}
+    announcing = {element for element, text in headings.items() if _AFTERWORD_HEADING.fullmatch(text)}
+    if not announcing:
+        return
+    openers, top_rank = set(), defaultdict(lambda: math.inf)
+    for element in reversed(elements):
+        rank = int(element.tag[1]) if element in headings else top_rank[element]
+        if element in announcing and 1 < rank < top_rank[element.parent]:
+            openers.add(element)
+        else:
+            top_rank[element.parent] = min(rank, top_rank[element.parent])
+    ended = set()
+    for element in elements:
+        if element in openers or element.parent in ended:
+            ended.add(element.parent)
+            element.region = Region.BOILERPLATE
+
+
 def _settle_regions(elements: list[Element]) -> None:
     """Hand each region down the tree, where boilerplate overrules whatever lies within it.
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanstrata.concurrency import spread
-from loanstrata.llm.html_blocks import Block, Element, Region, page_blocks
+from loanstrata.llm.html_blocks import HEADING_TAGS, Block, Element, Region, page_blocks
 from loanstrata.llm.min_cut import source_side
 from loanstrata.llm.rows import whole_text
 from loanstrata.llm.workers import piecewise_udf
@@ -41,8 +41,7 @@ _PRIOR = {
 _EVIDENCE = 100
 
 _PARAGRAPH_TAGS = frozenset(["p", "blockquote", "pre"])
-_HEADING_TAGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
-_TEXT_TAGS = _PARAGRAPH_TAGS | _HEADING_TAGS | {"li", "ul", "ol", "dd", "dt", "dl"}
+_TEXT_TAGS = _PARAGRAPH_TAGS | HEADING_TAGS | {"li", "ul", "ol", "dd", "dt", "dl"}
 _SENTENCE_ENDS = tuple(".!?:…\"”»。！？")
 _NOTICE_WORDS = re.compile("©|cookies|rights reserved|privacy policy|newsletter|sign in|log in|advertisement|sponsored")
 _NOTICE_CHARS = 200
@@ -131,7 +130,7 @@ def _features(blocks: list[Block], containers: list[Element]) -> Iterator[tuple[
             block.link_share,
             float(text.endswith(_SENTENCE_ENDS)),
             float(tag in _PARAGRAPH_TAGS),
-            float(tag in _HEADING_TAGS),
+            float(tag in HEADING_TAGS),
             plain_chars[container] / page_chars,
             float(len(text) < _NOTICE_CHARS and bool(_NOTICE_WORDS.search(text.lower()))),
         )

@@ -25,6 +25,11 @@ LAYOUTS = {
     "page in a form": f"<form><nav>{LINKS}</nav><div>{STORY}</div><button>Send</button></form>",
     "form in the article": f"<article>{STORY}<form><label>Your address.</label><select><option>One</select></form>",
     "header in the article": f"<article><header><h1>Title</h1></header><p>{FIRST}<br>Yes<div>{SECOND}</div></article>",
+    "unmarked comments": f"<div>{STORY}</div><div><h3>2 Comments</h3><div><h4>Kim</h4><p>{OTHER}</div><p>{OTHER}</div>",
+    "afterwords in the article": f"<article>{STORY}<h2>Related stories</h2><p>{OTHER}<h2>Comments (1)</h2><p>{OTHER}",
+    "teasers before the article": f"<h2>Most read</h2><ul>{LINKS}</ul><article>{STORY}</article>",
+    "inline adverts": f'<article><h1>Title</h1><p>{FIRST}<span class="ad-label">Buy <b>now</b></span><p>'
+    f'<a href="/ads">Yes</a><p>{SECOND}</p><ins class=adsbygoogle>{OTHER}</ins></article>',
 }
 
 
@@ -61,6 +66,15 @@ def test_markup_goes_and_references_are_decoded():
     assert main_text(page, BlockModel()) == "A &lt; Bold! 1 < 2 end\ncut"
 
 
+def test_an_article_about_comments_keeps_its_sections():
+    page = f"<article><h1>Comments</h1><p>{FIRST}<h2>Comments</h2><p>{SECOND}<h2>Strings</h2><p>{OTHER}</article>"
+    assert main_text(page, BlockModel()) == f"Comments\n{FIRST}\nComments\n{SECOND}\nStrings\n{OTHER}"
+
+
+def test_teasers_above_an_article_without_a_title_do_not_end_the_page():
+    assert main_text(f"<h2>Most read</h2><ul>{LINKS}</ul><article><p>{FIRST}</article>", BlockModel()) == FIRST
+
+
 def test_neighbours_keep_a_link_that_alone_would_go():
     link = "<p><a href=x>Source</a></p>"
     assert main_text(f"<article>{link}</article>", BlockModel()) == ""
