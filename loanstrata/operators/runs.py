@@ -1,19 +1,48 @@
-"""Unbroken runs of equal values along an order, without sorting a key's rows in one task."""
+"""Unbroken runs of equal values along an order, without sorting a hot key's rows in one task."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanstrata.operators.joins import lookup_join
+from loanstrata.sources.storage import materialize
 
-def runs(table: DataFrame, key: str, order: str, value: str, cell: Column) -> DataFrame:
+
+def runs(table: DataFrame, key: str, order: str, value: str, cell: Column, hot_rows: int = 1000) -> DataFrame:
     """One row per run: `key`, `run_no` from 1, `value`, `starts`, `ends` and the number of `rows`.
 
     A run ends where the next starts; the last has a null end. `order` must be unique within a key,
-    and `cell` must never fall as it rises. Runs are found inside each cell first. Only one summary
-    row per cell then shares a window with the rest of its key, to join runs across cell edges.
+    and `cell` must never fall as it rises. An ordinary key costs one shuffle. A key with more than
+    `hot_rows` rows is cut into its cells, which gives the same runs.
     """
+    table = table.select(key, order, value, cell.alias("_cell"))
+    hot = materialize(table.groupBy(key).count().where(F.col("count") > hot_rows), "hot-keys")
+    if hot.isEmpty():
+        return _runs_by_key(table, key, order, value)
+    ordinary, crowded = (lookup_join(table, hot, [key], how, counted="count") for how in ("left_anti", "left_semi"))
+    return _runs_by_key(ordinary, key, order, value).unionByName(_runs_by_cell(crowded, key, order, value))
+
+
+def _runs_by_key(table: DataFrame, key: str, order: str, value: str) -> DataFrame:
+    """Keep the first row of each run. Its length is the distance to the next such row."""
+    in_key = Window.partitionBy(key).orderBy(order)
+    place = F.row_number().over(in_key)
+    changes = ~F.col(value).eqNullSafe(F.lag(value).over(in_key)) | (place == 1)
+    past_last = F.count("*").over(Window.partitionBy(key)) + 1
+    firsts = table.withColumns({"_place": place, "_changes": changes, "_past_last": past_last}).where("_changes")
+    return firsts.select(
+        key,
+        place.cast("long").alias("run_no"),
+        value,
+        F.col(order).alias("starts"),
+        F.lead(order).over(in_key).alias("ends"),
+        (F.coalesce(F.lead("_place").over(in_key), "_past_last") - F.col("_place")).alias("rows"),
+    )
+
+
+def _runs_by_cell(cells: DataFrame, key: str, order: str, value: str) -> DataFrame:
+    """Find runs inside each cell. Only one summary row per cell then meets the rest of its key, to join them up."""
     in_cell = Window.partitionBy(key, "_cell").orderBy(order)
     changes = ~F.col(value).eqNullSafe(F.lag(value).over(in_cell)) | (F.row_number().over(in_cell) == 1)
-    cells = table.select(key, order, value, cell.alias("_cell"))
     local = cells.withColumns({"_changes": changes, "_next": F.lead(order).over(in_cell)})
     local = local.withColumn("_local_run", F.count_if("_changes").over(in_cell))
 

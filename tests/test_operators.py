@@ -93,7 +93,10 @@ def test_runs_do_not_depend_on_the_cells(spark, cell_width):
         end = start + len(list(members))
         expected.append(("k", number, value, start, end if end < len(values) else None, end - start))
         start = end
-    assert set(rows_of(runs(table, "key", "place", "value", F.floor(F.col("place") / cell_width)))) == set(expected)
+    table = table.unionByName(small_table(spark, [("rare", 0, "a"), ("rare", 1, "a")], table.schema.toDDL()))
+    for hot_rows in (2, len(values)):
+        found = runs(table, "key", "place", "value", F.floor(F.col("place") / cell_width), hot_rows)
+        assert Counter(rows_of(found)) == Counter([*expected, ("rare", 1, "a", 0, None, 2)])
 
 
 def test_tallies_cancel_exactly(spark):
