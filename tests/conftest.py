@@ -1,9 +1,14 @@
+from collections.abc import Callable, Iterable
+
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from loanstrata.plans.cleaning import typed_loans
 from loanstrata.plans.lake import Lake
 from loanstrata.session import build_session
+from loanstrata.sources.tables import small_table
 from tests import odd_tables
+from tests.support import bronze_of, loan
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +32,19 @@ def lake(tmp_path) -> Lake:
     return Lake(str(tmp_path / "lake"))
 
 
+@pytest.fixture(scope="session")
+def silver_with(spark) -> Callable[[str, Iterable[tuple]], DataFrame]:
+    """Makes silver rows: each is the cleaned plain loan, with the named columns set to the given values."""
+    cleaned = typed_loans(bronze_of(spark, [loan()]))
+    plain, schema = cleaned.first().asDict(), ", ".join(map(" ".join, cleaned.dtypes))
+
+    def build(names: str, rows: Iterable[tuple]) -> DataFrame:
+        changed = [plain | dict(zip(names.split(), row, strict=True)) for row in rows]
+        return small_table(spark, [row.values() for row in changed], schema)
+
+    return build
+
+
 @pytest.fixture(scope="session")
 def odd_folder(tmp_path_factory) -> str:
     """Small made-up tables that are full of nulls, junk, ties and copies."""

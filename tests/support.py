@@ -166,6 +166,13 @@ def assert_same_table(actual: pa.Table | DataFrame, expected: pa.Table | DataFra
         )
 
 
+def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
+    """The table holds just these rows, in any order."""
+    actual = _plain(actual)
+    records = [dict(zip(actual.column_names, row, strict=True)) for row in expected]
+    assert_same_table(actual, pa.Table.from_pylist(records, actual.schema))
+
+
 def records_read_and_written(spark: SparkSession) -> tuple[int, int]:
     """What the session's tasks have read from and written to files so far, by Spark's executor metrics."""
     [source] = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from loanstrata.operators.profiling import null_profile
 from loanstrata.plans.cleaning import typed_loans
 from loanstrata.quality import bronze_checks, silver_checks
-from loanstrata.reports import geography, overview, slicers
+from loanstrata.reports import distributions, geography, overview, slicers
 from loanstrata.risk import timing
-from loanstrata.servicing import statuses
+from loanstrata.servicing import restatement, statuses
 from loanstrata.sources.storage import materialize
 from loanstrata.sources.tables import small_table
-from tests.support import bronze_of, feed_of, loan, message, rows_of
+from tests.support import assert_rows, bronze_of, feed_of, loan, message, rows_of
 
 # Four settled loans, of which one has no id and one no grade, state, rate or funding; an open one; two unusable ones.
 BOOK = [
@@ -136,3 +136,90 @@ def test_roll_rates_take_each_months_last_word_and_skip_gaps(spark):
     ]
     feed = feed_of(spark, [message(n, at, id=key, loan_status=status) for n, (key, at, status) in enumerate(reports)])
     assert rows_of(statuses.status_roll_rates(feed)) == [("Current", "Current", 1, 0.5), ("Current", "Default", 1, 0.5)]
+
+
+def test_histogram_keeps_empty_bins_and_has_open_ends(silver_with):
+    rows = [(-5, 0), (2499, 1), (2500, None), (40_000, 0), (1_000_000, 0), (None, 1)]
+    empty = [(start, 0, 0, 0, 0, 60) for start in range(5000, 40_000, 2500)]
+    assert_rows(
+        distributions.funded_amount_histogram(silver_with("funded_amnt is_default", rows)),
+        [(0, 1, 1, 0, 2494, 40), (2500, 0, 0, 1, 2500, 60), *empty, (40_000, 2, 0, 0, 1_040_000, 100)],
+    )
+
+
+def test_rate_quantiles_interpolate_and_only_positive_amounts_weigh(silver_with):
+    rows = [("A", 10, 100), ("A", 10, 200), ("A", 20, None), ("A", 30, 0), ("A", 40, 100), ("B", 7, -1)]
+    loans = silver_with("grade int_rate funded_amnt", [*rows, ("A", None, 100), (None, 9, 100)])
+    assert_rows(
+        distributions.interest_rate_quantiles(loans),
+        [(2015, "A", 5, 10, 10, 20, 30, 36, 17.5), (2015, "B", 1, 7, 7, 7, 7, 7, None)],
+    )
+
+
+def test_heatmap_has_a_column_for_loans_without_a_band(silver_with):
+    poor, excellent = "Poor (<630)", "Excellent (720+)"
+    rows = [("B2", poor, 1), ("B2", poor, 0), ("B2", excellent, 0), ("B2", None, 1)]
+    loans = silver_with("sub_grade risk_band is_default", [*rows, ("B2", poor, None), (None, poor, 1)])
+    assert_rows(distributions.risk_heatmap(loans), [("B2", 2, 0, 0, 1, 1, 50, None, None, 0, 100)])
+
+
+def test_trailing_year_drops_the_thirteenth_month_and_starts_anew_in_january(silver_with):
+    first, december, last = date(2015, 1, 1), date(2015, 12, 1), date(2016, 1, 1)
+    rows = [("1", "CA", first, 100, 1), ("2", "CA", december, 10, 0), (None, "CA", last, 1, 0)]
+    rows += [("4", "NY", last, 5, 0), ("5", None, date(2010, 1, 1), 7, 0), ("6", "CA", date(2018, 1, 1), 7, None)]
+    report = geography.trailing_year_kpis(silver_with("id addr_state issue_d funded_amnt is_default", rows))
+    found = {row[:2]: row[2:] for row in rows_of(report)}
+    assert len(found) == 2 * 13
+    assert found["CA", december] == (10, 0, 110, 110, 2, 50)
+    assert found["CA", last] == (1, 100, 1, 11, 1, 0)
+    assert found["NY", first] == (0, 0, 0, 0, 0, None)
+
+
+def test_eventual_default_follows_a_loop_and_ignores_moves_out_of_default(spark):
+    moves = [("Current", "Late"), ("Current", "Fully Paid"), ("Late", "Current"), ("Late", "Default")]
+    moves += [("Default", "Current"), ("Frozen", "Frozen"), ("Current", None)]
+    messages = [
+        message(2 * number + month, f"2019-0{month + 1}-15", id=str(number), loan_status=status)
+        for number, move in enumerate(moves)
+        for month, status in enumerate(move)
+    ]
+    # A quarter of the open loans is still open after two months.
+    ended = 1 - 4**-6
+    assert_rows(
+        statuses.eventual_default_by_status(feed_of(spark, messages)),
+        [
+            ("Current", ended / 3, 1 / 3),
+            ("Late", 2 * ended / 3, 2 / 3),
+            ("Default", 1, 1),
+            ("Fully Paid", 0, 0),
+            ("Frozen", 0, 0),
+        ],
+    )
+
+
+def test_restatement_starts_at_a_whole_currency_unit(spark):
+    book = bronze_of(spark, [loan(id=grade, grade=grade) for grade in "ABCD"])
+    messages = [
+        message(1, "2019-01-01", id="A", grade="A", loan_status="Charged Off"),
+        message(2, "2019-01-01", id="B", grade="E"),
+        message(3, "2019-01-01", id="C", grade="C", funded_amnt=10_000.5),
+        message(4, "2019-01-01", id="D", grade="D", funded_amnt=9.0),
+        message(5, "2019-01-01", id="D", grade="D", funded_amnt=10_001.0),
+    ]
+    assert_rows(
+        restatement.preview_restatement(book, feed_of(spark, messages)),
+        [
+            ("2015-Q1", "A", "restated", 1, 1, 0, 1, 10_000, 10_000, 0, 100),
+            ("2015-Q1", "B", "removed", 1, None, 0, None, 10_000, None, 0, None),
+            ("2015-Q1", "D", "restated", 1, 1, 0, 0, 10_000, 10_001, 0, 0),
+            ("2015-Q1", "E", "added", None, 1, None, 0, None, 10_000, None, 0),
+        ],
+    )
+
+
+def test_a_message_sent_at_the_cutoff_was_not_yet_known(spark):
+    book = bronze_of(spark, [loan(loan_status="Current"), loan(loan_status="Current"), loan(id=None)])
+    feed = feed_of(spark, [message(1, "2019-01-31T23:59:59", "2019-02-01", loan_status="Default", funded_amnt=500.0)])
+    found = {row[:2]: row[2:] for row in rows_of(restatement.portfolio_as_known(book, feed))}
+    assert found.pop((date(2019, 2, 1), "known")) == (3, 0, 1, 2, 0)
+    assert list(found.values()) == [(2, 1, 1, 0, 500)] * 23
