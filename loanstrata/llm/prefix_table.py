@@ -74,6 +74,16 @@ class PrefixTableEncoder:
         offsets = word_edges[np.searchsorted(edges, text_edges)] // 4
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.view(np.int32))
 
+    def forget(self) -> None:
+        """Free all that was remembered. Later texts get the same ids."""
+        for memo in (self._words, self._history, self._packed_ids):
+            memo.clear()
+        self._forget_pairs()
+
+    def _forget_pairs(self) -> None:
+        for _, _, may_follow in self._automaton.values():
+            may_follow.clear()
+
     def _encode_word(self, characters: bytes) -> bytes:
         # Entry `i` is for the first `i` characters. Where no piece is entered, the token is the character itself.
         word = _decode_wide(characters)[0]
@@ -112,8 +122,7 @@ class PrefixTableEncoder:
     def _test_pair(self, right: str, left: str) -> bool:
         self._pairs_tested += 1
         if self._pairs_tested % _REMEMBERED_PAIRS == 0:
-            for _, _, may_follow in self._automaton.values():
-                may_follow.clear()
+            self._forget_pairs()
         return self._are_compatible(left, right)
 
     def _are_compatible(self, left: str, right: str) -> bool:

@@ -1,7 +1,8 @@
 """Encoding texts to SentencePiece ids and back, with the same results as the sentencepiece library.
 
 Each is one pass without a shuffle. The model, whose size is that of its vocabulary, is broadcast, and each
-Python worker builds its automaton once. No begin or end ids are added.
+Python worker builds its automaton once, and frees the words it remembers when it falls idle.
+No begin or end ids are added.
 """
 
 import functools
@@ -17,7 +18,7 @@ from loanstrata.concurrency import spread
 from loanstrata.llm.piece_model import SPACE_MARK, PieceModel, PieceType
 from loanstrata.llm.prefix_table import PrefixTableEncoder
 from loanstrata.llm.rows import whole_text, with_fields
-from loanstrata.llm.workers import flat_bytes, piecewise_udf
+from loanstrata.llm.workers import IdleCleanup, flat_bytes, piecewise_udf
 
 # Decoding with `surrogateescape` leaves one of these for each byte that is not UTF-8.
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
@@ -49,6 +50,7 @@ class Codec:
 
     def __init__(self, model: PieceModel) -> None:
         self._encoder = PrefixTableEncoder(model)
+        self._in_use = IdleCleanup(self._encoder.forget)
         self._unknown = model.types.index(PieceType.UNKNOWN)
         self._is_control = np.array(model.types) == PieceType.CONTROL
         self._has_prefix = [model.dummy_prefix and piece.startswith(SPACE_MARK) for piece in model.pieces]
@@ -61,7 +63,8 @@ class Codec:
         self._surfaces = pa.array(surfaces, pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        return self._encoder.encode(texts.to_pylist())
+        with self._in_use:
+            return self._encoder.encode(texts.to_pylist())
 
     def decode(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()

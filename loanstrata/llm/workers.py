@@ -1,6 +1,8 @@
 """Running Python on the executors, over Arrow data in pieces of bounded size."""
 
+import gc
 import io
+import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
@@ -15,6 +17,8 @@ from loanstrata.sources import storage
 
 # Pieces of this many bytes keep the arrays derived from them small, and mostly within the processor's cache.
 _PIECE_SIZE = 1 << 20
+# The tasks of one stage follow each other far sooner than this.
+_IDLE_SECONDS = 1.5
 
 _shipped: weakref.WeakSet = weakref.WeakSet()
 
@@ -57,6 +61,36 @@ def pieces(values: pa.Array) -> Iterator[slice]:
         start = stop
 
 
+def release_free_memory() -> None:
+    """Hand back what the allocators keep for reuse. A worker outlives its task, and counts against its executor."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+class IdleCleanup:
+    """Wraps each use of a worker's cache, and empties the cache once it has gone unused for a while."""
+
+    def __init__(self, empty: Callable[[], None], seconds: float = _IDLE_SECONDS) -> None:
+        self._empty, self._seconds = empty, seconds
+        self._timer: threading.Timer | None = None
+
+    def __enter__(self) -> None:
+        if self._timer:
+            self._timer.cancel()
+            self._timer.join()
+
+    def __exit__(self, *error) -> None:
+        self._timer = threading.Timer(self._seconds, self._clean)
+        self._timer.daemon = True
+        self._timer.start()
+
+    def _clean(self) -> None:
+        self._empty()
+        # A full collection also drops Python's free lists, whose scattered entries keep whole arenas alive.
+        gc.collect()
+        release_free_memory()
+
+
 def piecewise_udf(spark: SparkSession, function: Callable[[pa.Array], pa.Array], kind: str) -> Callable[..., Column]:
     """A column function that applies `function` to bounded runs of a column's strings or lists."""
     ship_library(spark)
@@ -65,5 +99,6 @@ def piecewise_udf(spark: SparkSession, function: Callable[[pa.Array], pa.Array],
         for batch in batches:
             for piece in pieces(batch):
                 yield function(batch[piece])
+        release_free_memory()
 
     return F.arrow_udf(in_pieces, kind)
