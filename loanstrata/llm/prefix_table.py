@@ -6,7 +6,6 @@ and it is the only token ending there that is compatible with the last token of
 lists the tokens that end at each position, and the ids are read off the table from the end of the text.
 """
 
-import codecs
 import functools
 import itertools
 import math
@@ -18,13 +17,10 @@ import numpy as np
 import pyarrow as pa
 
 from loanstrata.llm.piece_model import SPACE_MARK, PieceModel, PieceType
-from loanstrata.llm.workers import flat_bytes
+from loanstrata.llm.word_cache import WordCache
+from loanstrata.llm.workers import offsets_of
 
-_REMEMBERED_WORDS = 650_000
 _REMEMBERED_PAIRS = 1_000_000
-_LONGEST_REMEMBERED = 128
-_WIDE = "utf-32-le"
-_decode_wide = codecs.getdecoder(_WIDE)
 
 
 class PrefixTableEncoder:
@@ -34,10 +30,10 @@ class PrefixTableEncoder:
         self._ids = model.ids_of(PieceType.NORMAL)
         self._scores = {piece: model.scores[place] for piece, place in self._ids.items()}
         self._byte_ids = model.byte_ids()
-        self._prefix = SPACE_MARK if model.dummy_prefix else ""
+        self._prefix = " " if model.dummy_prefix else ""
         self._history = _Memo(self._merge_history, 2 * len(self._ids))
-        self._packed_ids = _Memo(self._pack_ids, 2 * len(self._ids))
-        self._words = _Memo(self._encode_word, _REMEMBERED_WORDS)
+        self._ids_backwards = _Memo(self._reversed_ids, 2 * len(self._ids))
+        self._words = WordCache(self._encode_word, len(model.pieces))
         self._pairs_tested = 0
         self._automaton = ahocorasick.Automaton()
         for piece in self._ids:
@@ -52,6 +48,7 @@ class PrefixTableEncoder:
         self._letter[letters] = np.arange(1, len(letters) + 1)
         self._never_joined = np.ones((len(letters) + 1, len(letters) + 1), bool)
         self._never_joined[tuple(self._letter[neighbours].T)] = False
+        self._letter[ord(" ")] = self._letter[ord(SPACE_MARK)]
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         """The ids of each text. A character that is no piece becomes the ids of its bytes.
@@ -59,24 +56,22 @@ class PrefixTableEncoder:
         No token spans two characters that stand side by side in no piece. Texts are cut into *words* at all such
         places, and each different word is encoded once.
         """
-        marked = [text and self._prefix + text.replace(" ", SPACE_MARK) for text in texts]
-        characters, text_edges = "".join(marked).encode(_WIDE), np.cumsum([0, *map(len, marked)])
-        letters = self._letter.take(np.frombuffer(characters, "<u4"))
+        prefixed = [text and self._prefix + text for text in texts]
+        joined, text_edges = "".join(prefixed), np.cumsum([0, *map(len, prefixed)])
+        letters = self._letter.take(np.frombuffer(joined.encode("utf-32-le"), "<u4"))
         is_edge = np.ones(len(letters) + 1, bool)
         is_edge[1:-1] = self._never_joined.take(letters[:-1] * len(self._never_joined) + letters[1:])
         is_edge[text_edges] = True
         edges = np.flatnonzero(is_edge)
-        buffers = [None, pa.py_buffer(edges * 4), pa.py_buffer(characters)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).dictionary_encode()
+        words = _cut(joined, edges).dictionary_encode()
 
-        known = list(map(self._words.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)))
-        ids, word_edges = flat_bytes(pa.array(known, pa.large_binary()).take(words.indices))
-        offsets = word_edges[np.searchsorted(edges, text_edges)] // 4
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.view(np.int32))
+        ids = self._words.ids_of(words.dictionary).take(words.indices)
+        offsets = offsets_of(ids)[np.searchsorted(edges, text_edges)]
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.values)
 
     def forget(self) -> None:
         """Free all that was remembered. Later texts get the same ids."""
-        for memo in (self._words, self._history, self._packed_ids):
+        for memo in (self._words, self._history, self._ids_backwards):
             memo.clear()
         self._forget_pairs()
 
@@ -84,9 +79,9 @@ class PrefixTableEncoder:
         for _, _, may_follow in self._automaton.values():
             may_follow.clear()
 
-    def _encode_word(self, characters: bytes) -> bytes:
+    def _encode_word(self, characters: str) -> list[int]:
+        word = characters.replace(" ", SPACE_MARK)
         # Entry `i` is for the first `i` characters. Where no piece is entered, the token is the character itself.
-        word = _decode_wide(characters)[0]
         last_tokens, settled = ["", *word], -1
         for end, (token, back, may_follow) in self._automaton.iter(word):
             if end != settled and may_follow[last_tokens[end - back]]:
@@ -95,13 +90,12 @@ class PrefixTableEncoder:
         backwards, end = [], len(word)
         while end:
             token = last_tokens[end]
-            backwards.append(self._packed_ids[token])
+            backwards += self._ids_backwards[token]
             end -= len(token)
-        return b"".join(backwards[::-1])
+        return backwards[::-1]
 
-    def _pack_ids(self, token: str) -> bytes:
-        ids = [self._ids[token]] if token in self._ids else [self._byte_ids[value] for value in token.encode()]
-        return np.array(ids, np.int32).tobytes()
+    def _reversed_ids(self, token: str) -> list[int]:
+        return [self._ids[token]] if token in self._ids else [self._byte_ids[value] for value in token.encode()[::-1]]
 
     def _merge_history(self, token: str) -> tuple[tuple[str, str, float], ...]:
         """The states in which a token forms from its characters: first symbol, last symbol, score of the next merge.
@@ -148,18 +142,25 @@ class PrefixTableEncoder:
                 return True
 
 
+def _cut(text: str, edges: np.ndarray) -> pa.Array:
+    """The parts of a text between successive `edges`, which count characters."""
+    content = text.encode()
+    character_starts = np.flatnonzero(np.frombuffer(content + b" ", np.uint8) & 0xC0 != 0x80)
+    buffers = [None, pa.py_buffer(character_starts[edges]), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_string(), len(edges) - 1, buffers)
+
+
 class _Memo(dict):
-    """A function's results for short arguments, begun afresh when it is full. A hit costs no Python call."""
+    """A function's results, begun afresh when it is full. A hit costs no Python call."""
 
     __slots__ = ("_function", "_capacity")
 
     def __init__(self, function: Callable, capacity: int) -> None:
         self._function, self._capacity = function, capacity
 
-    def __missing__(self, argument: str | bytes):
+    def __missing__(self, argument: str):
         result = self._function(argument)
-        if len(argument) <= _LONGEST_REMEMBERED:
-            if len(self) >= self._capacity:
-                self.clear()
-            self[argument] = result
+        if len(self) >= self._capacity:
+            self.clear()
+        self[argument] = result
         return result

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loanstrata.sources import storage
 
 # Pieces of this many bytes keep the arrays derived from them small, and mostly within the processor's cache.
-_PIECE_SIZE = 1 << 20
+_PIECE_SIZE = 1 << 18
 # The tasks of one stage follow each other far sooner than this.
 _IDLE_SECONDS = 1.5
 
