@@ -1,5 +1,7 @@
 """The changes between two full snapshots of the book, for a source that sends no feed."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,9 @@ from loanstrata.operators.joins import lookup_join
 from loanstrata.plans.cleaning import typed_loans
 from loanstrata.sources import storage
 
+# Each value that a task compares takes an entry in its hash table.
+_VALUES_PER_TASK = 1_000_000
+
 
 def capture_changes(old: DataFrame, new: DataFrame, folder: str) -> DataFrame:
     """Compare two bronze snapshots once cleaned, without filling, and return one stored row per changed `id`.
@@ -15,23 +20,37 @@ def capture_changes(old: DataFrame, new: DataFrame, folder: str) -> DataFrame:
     `changed_columns` names those whose set of values differs. Rows without an id are left out. The result is
     stored as `changes` in `folder`, beside `new_rows`, the cleaned new rows of inserted and updated loans.
 
-    Unchanged loans are compared by digest, so only the values of updated loans are shuffled.
+    Loans are compared by digest first. Only updated ones are then compared value by value, in tasks of bounded size.
     """
     before, after = (typed_loans(snapshot).where(F.col("id") != "") for snapshot in (old, new))
     # Adding 0 turns -0.0 into 0.0, which is the same number.
     values = [f"string({name} + 0)" if kind == "float" else f"string({name})" for name, kind in after.dtypes]
-    sides = before.withColumn("is_new", F.lit(False)).unionByName(after.withColumn("is_new", F.lit(True)))
-    sides = sides.selectExpr("id", "is_new", f"array({', '.join(values)}) AS values")
-
-    changed = storage.materialize(_changed_loans(sides), "changed-loans")
-    updated = lookup_join(sides, changed.where("change = 'updated'"), ["id"], "left_semi")
+    as_text = ("id", "is_new", f"array({', '.join(values)}) AS values")
     names = F.filter(F.lit(after.columns), lambda _, place: F.array_contains("places", place))
-    changes = changed.join(_differing_places(updated), "id", "left").withColumn("changed_columns", names).drop("places")
-    results = {f"{folder}/changes": changes, f"{folder}/new_rows": lookup_join(after, changed, ["id"], "left_semi")}
-    with storage.replacing(old.sparkSession, results) as drafts:
-        for path, table in results.items():
-            storage.write_dataset(table, drafts[path])
-    return storage.read_like(changes, f"{folder}/changes")
+
+    changed = storage.materialize(_changed_loans(_sides(before, after).selectExpr(*as_text)), "changed-loans")
+    updated = changed.where("change = 'updated'")
+    value_count = len(values) * (updated.agg(F.expr("sum(old_rows + new_rows)")).first()[0] or 0)
+
+    changes_path, rows_path = f"{folder}/changes", f"{folder}/new_rows"
+    with storage.replacing(old.sparkSession, [changes_path, rows_path]) as drafts:
+        new_rows = storage.write_dataset(lookup_join(after, changed, ["id"], "left_semi"), drafts[rows_path])
+        compared = _in_bounded_tasks(lookup_join(_sides(before, new_rows), updated, ["id"], "left_semi"), value_count)
+        places = _differing_places(compared.selectExpr(*as_text))
+        changes = changed.join(places, "id", "left").withColumn("changed_columns", names).drop("places")
+        storage.write_dataset(changes, drafts[changes_path])
+    return storage.read_like(changes, changes_path)
+
+
+def _sides(before: DataFrame, after: DataFrame) -> DataFrame:
+    return before.withColumn("is_new", F.lit(False)).unionByName(after.withColumn("is_new", F.lit(True)))
+
+
+def _in_bounded_tasks(rows: DataFrame, value_count: int) -> DataFrame:
+    """Deal out rows by the number of their values. Updated loans often lie together, in a few small files."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(value_count / _VALUES_PER_TASK))
+    # Content spreads the different rows of one loan, and the partition spreads copies.
+    return rows.repartition(tasks, F.spark_partition_id(), *rows.columns)
 
 
 def _changed_loans(sides: DataFrame) -> DataFrame:

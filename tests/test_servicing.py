@@ -1,11 +1,14 @@
 """Incremental jobs give the result of a rebuild, however batches are cut, ordered, repeated or stopped."""
 
 from collections import Counter
+from unittest.mock import patch
 
+import pytest
 from pyspark.sql import functions as F
 
-from loanstrata.plans.cleaning import clean_loans
+from loanstrata.plans.cleaning import SILVER_COLUMNS, clean_loans
 from loanstrata.plans.marts import credit_summary
+from loanstrata.servicing import snapshots
 from loanstrata.servicing.arrivals import GrowingBronze
 from loanstrata.servicing.book import LoanBook
 from loanstrata.servicing.live_mart import LiveCreditSummary
@@ -13,10 +16,12 @@ from loanstrata.servicing.snapshots import capture_changes
 from loanstrata.servicing.statuses import StatusHistory
 from loanstrata.session import with_defaults
 from loanstrata.sources.batches import BatchStore
+from loanstrata.sources.storage import write_dataset
 from loanstrata.sources.tables import read_bronze, read_feed
 from loanstrata.streaming.defaults import ArrearsToDefault
 from tests.odd_tables import export_lines
 from tests.support import (
+    assert_rows,
     assert_same_table,
     bronze_of,
     feed_of,
@@ -149,3 +154,24 @@ def test_snapshots_differ_by_cleaned_rows_and_their_copies(spark, tmp_path):
         ("twice", "updated", 1, 2, []),
     ]
     assert rows_of(spark.read.parquet(f"{tmp_path}/new_rows"), "id") == [("edit",), ("new",), ("twice",), ("twice",)]
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+def test_updates_that_lie_together_are_compared_in_bounded_tasks(spark, tmp_path, settings):
+    numbered = spark.range(0, 1500, 1, 1).toDF("number").crossJoin(F.broadcast(bronze_of(spark, [loan()])))
+    varied = {"id": F.expr("if(number < 500, 'hot', string(number))"), "dti": F.col("number").cast("float")}
+    old = write_dataset(numbered.withColumns(varied).drop("number"), str(tmp_path / "old"))
+    edited = old.withColumn("title", F.expr("if(dti >= 499, 'A boat', title)"))
+    new = write_dataset(edited, str(tmp_path / "new"))
+    tasks, compare = Counter(), snapshots._differing_places
+
+    def counting(rows):
+        tasks.update(rows_of(rows.select(F.spark_partition_id())))
+        return compare(rows)
+
+    small_tasks = {"_VALUES_PER_TASK": 100 * len(SILVER_COLUMNS), "_differing_places": counting}
+    with with_defaults(spark, settings), patch.dict(vars(snapshots), small_tasks):
+        changes = capture_changes(old, new, str(tmp_path))
+    assert tasks.total() == 3000 and max(tasks.values()) < 150
+    ordinary = [(str(number), "updated", 1, 1, ["title"]) for number in range(500, 1500)]
+    assert_rows(changes, [*ordinary, ("hot", "updated", 500, 500, ["title"])])
