@@ -10,6 +10,7 @@ from loanstrata.llm.top_k import quantized, top_inner_products
 from loanstrata.sources.tables import table_path
 
 SOURCE_WEIGHTS = mixing.weights_in_turn([1, 2, 3])
+REPEAT_SETTINGS = repeats.RepeatSettings(report_words=51)
 QUALITY_THRESHOLD = 0.7
 TOKENIZER = "piece_bpe_32k.model"
 
@@ -45,14 +46,22 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each document loses when all repeated passages of 400 bytes go, and a digest of what is left."""
-    removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
-    return repeats.remove_repeats(_texts(spark, data_dir)).select(
+    """How much each document loses when all repeated passages of 400 bytes go, and a digest of what is left.
+
+    The last two columns report passages of over 50 words that another document has too, be they removed or not.
+    """
+
+    def covered(spans: str) -> Column:
+        return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+
+    return repeats.remove_repeats(_texts(spark, data_dir), REPEAT_SETTINGS).select(
         "doc_id",
         F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"),
-        removed.alias("n_removed"),
+        covered("removed_spans").alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         _sha256("kept_bytes").alias("kept_sha256"),
+        covered("shared_spans").alias("n_shared_words"),
+        (F.size("shared_spans") > 0).alias("has_shared_passage"),
     )
 
 

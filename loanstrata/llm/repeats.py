@@ -27,6 +27,7 @@ from loanstrata.concurrency import spread
 from loanstrata.llm import collection_bwt
 from loanstrata.llm.rows import packed, row_key, unpacked
 from loanstrata.llm.segments import SEGMENT_COLUMNS, anchor_choices, cut_segments
+from loanstrata.llm.shared_words import shared_runs
 from loanstrata.llm.workers import offsets_of, pieces, ship_library
 from loanstrata.operators.joins import lookup_join
 from loanstrata.sources import storage
@@ -37,15 +38,21 @@ _SPLIT_WAYS = 6
 
 @dataclass(frozen=True)
 class RepeatSettings:
-    """A passage counts from `min_bytes` on. The other settings bound a task's memory and never change the result."""
+    """A passage is removed from `min_bytes` on, and reported from `report_words` on if that is given.
+
+    The other settings bound a task's memory and never change the result.
+    """
 
     min_bytes: int = 400
     shard_bytes: int = 1 << 19
     key_segments: int = 4096
+    report_words: int | None = None
 
     def __post_init__(self) -> None:
         if self.min_bytes < collection_bwt.SYMBOL_BYTES:
             raise ValueError(f"min_bytes must be at least {collection_bwt.SYMBOL_BYTES}")
+        if self.report_words is not None and self.report_words < 1:
+            raise ValueError("report_words must be at least 1")
 
 
 def remove_repeats(
@@ -57,6 +64,10 @@ def remove_repeats(
     same text or another. No occurrence is spared, so repeated rows lose their text in every copy. Spans are the
     maximal removed runs, as `start` and exclusive `end`. What is kept is binary, since a span can end inside a
     character. Texts shorter than a window, null ones included, lose nothing. Ids may be null or repeated.
+
+    A passage of many short words can stay under `min_bytes`. With `report_words`, `shared_spans` is added too: the
+    maximal runs of words, counted from 0, that lie in a window of so many words which another row also has. Words
+    are parted by any ASCII white space. These spans are judged on the input as well, and remove nothing.
     """
     ship_library(docs.sparkSession)
     content = F.coalesce(F.col("row")[text_column].cast("binary"), F.lit(b""))
@@ -76,9 +87,19 @@ def remove_repeats(
     found = lookup_join(places, runs, ["digest"]).groupBy("doc").agg(F.collect_list(F.array(start, end)).alias("runs"))
     spans = materialize(found.select("doc", _merged(F.flatten("runs")).alias("edges")), "spans")
 
-    edges = F.coalesce("edges", F.array().cast("array<int>"))
-    marked = rows.join(spans, "doc", "left").select("row", edges.alias("edges"))
-    return unpacked(marked, {"removed_spans": _as_spans(marked.edges), "kept_bytes": _outside(content, marked.edges)})
+    no_edges = F.array().cast("array<int>")
+    marked = rows.join(spans, "doc", "left").withColumn("edges", F.coalesce("edges", no_edges))
+    added = {"removed_spans": _as_spans(F.col("edges")), "kept_bytes": _outside(content, F.col("edges"))}
+    if settings.report_words:
+        reported = _shared_edges(texts, settings.report_words)
+        marked = marked.join(reported, "doc", "left").withColumn("shared", F.coalesce("shared", no_edges))
+        added["shared_spans"] = _as_spans(F.col("shared"))
+    return unpacked(marked, added)
+
+
+def _shared_edges(texts: DataFrame, width: int) -> DataFrame:
+    found = shared_runs(texts, width).groupBy("doc").agg(F.collect_set(F.array("start", "end")).alias("runs"))
+    return materialize(found.select("doc", _merged(F.flatten("runs")).alias("shared")), "shared-spans")
 
 
 def _segment_places(texts: DataFrame, width: int) -> DataFrame:

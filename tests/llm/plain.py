@@ -90,6 +90,20 @@ def repeated_spans(texts: Sequence[str | None], width: int) -> list[tuple[list[t
     return results
 
 
+def shared_spans(texts: Sequence[str | None], width: int) -> list[list[tuple[int, int]]]:
+    """For each text, the runs of words in windows that another text has too."""
+    windows = [[tuple(own[at : at + width]) for at in range(len(own) - width + 1)] for own in map(words, texts)]
+    seen = Counter(window for own in windows for window in set(own))
+    results = []
+    for own in windows:
+        shared = bytearray(len(own) + width)
+        for at, window in enumerate(own):
+            if seen[window] > 1:
+                shared[at : at + width] = b"\1" * width
+        results.append([run.span() for run in re.finditer(b"\1+", shared)])
+    return results
+
+
 def mix_targets(sizes: Mapping[str | None, int]) -> dict[str | None, float]:
     """Weights 1, 2, 3 in turn, and the excess over three times a source's size shared out until there is none."""
     weights = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), itertools.cycle([1, 2, 3])))

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -56,9 +57,10 @@ def assert_matches_brute_force(spark, rows, chosen: RepeatSettings) -> None:
 def test_sample_corpus_matches_brute_force(spark):
     texts = plain.sample_texts()
     results = plain.repeated_spans(list(texts.values()), 400)
+    shared = [sum(end - start for start, end in spans) for spans in plain.shared_spans(list(texts.values()), 51)]
     expected = {
-        (doc, len(text.encode()), len(text.encode()) - len(kept), len(spans), plain.sha256(kept))
-        for (doc, text), (spans, kept) in zip(texts.items(), results, strict=True)
+        (doc, len(text.encode()), len(text.encode()) - len(kept), len(spans), plain.sha256(kept), words, words > 0)
+        for (doc, text), (spans, kept), words in zip(texts.items(), results, shared, strict=True)
     }
     assert set(queries.repeated_passages(spark, data_folder("sf0.001")).collect()) == expected
 
@@ -81,3 +83,33 @@ def test_crowded_keys_are_split_down_to_single_windows(spark, no_broadcasts):
 
     rows = [(doc, flank() + "a passage that all of them share"[: 24 + doc % 9] + flank()) for doc in range(150)]
     assert_matches_brute_force(spark, rows, RepeatSettings(min_bytes=30, shard_bytes=4000, key_segments=3))
+
+
+def test_passages_of_over_fifty_short_words_are_reported_but_stay(spark, tmp_path):
+    over, just, own = ([f"{letter}{n}" for n in range(count)] for letter, count in (("a", 51), ("b", 50), ("c", 51)))
+    texts = [" ".join(["one", *over, "two"]), "\n".join(["three", *over])]
+    texts += [" ".join(["one", *just]), " ".join(["two", *just]), " ".join([*own, "and", *own]), None]
+    plain.documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.repeated_passages(spark, str(tmp_path)).orderBy("doc_id")
+    reported = found.select("n_removed", "n_shared_words", "has_shared_passage").collect()
+    assert reported == [(0, 51, True)] * 2 + [(0, 0, False)] * 4
+
+
+@pytest.mark.parametrize("width", [1, 13, 51])
+def test_shared_words_match_brute_force(spark, no_broadcasts, width):
+    chance, common = random.Random(width), plain.prose(9, 130).split()
+
+    def flank() -> list[str]:
+        return chance.choices(["a", "é"], k=chance.randint(0, 40))
+
+    texts = [" ".join(flank() + common[chance.randint(0, 60) :][: chance.randint(30, 99)] + flank()) for _ in range(90)]
+    texts += ["x " * 5000, "x\t" * 51, "y z " * 200, "y z " * 25, *plain.ODD_TEXTS, *[plain.prose(10, 200)] * 3]
+    texts += [f"{plain.prose(11, 60_000)} {plain.prose(10, 70)}", f"{plain.prose(12, 150)} " * 2]
+    rows = [*enumerate(texts), (0, plain.prose(13, 99)), *[(None, plain.prose(14, 99))] * 3]
+    docs = plain.with_clashing_columns(plain.documents(spark, rows))
+    found = remove_repeats(docs, RepeatSettings(report_words=width))
+    assert found.columns == [*docs.columns, "removed_spans", "kept_bytes", "shared_spans"]
+    expected = plain.shared_spans([text for _, text in rows], width)
+    assert Counter((row.doc_id, tuple(row.shared_spans)) for row in found.collect()) == Counter(
+        (doc, tuple(spans)) for (doc, _), spans in zip(rows, expected, strict=True)
+    )
