stream_arrears_to_default: keep stream state in leaner stores

Symptom: The job paid for eight RocksDB stores in every partition, each reserving disk and looking a key up before writing it, however small the feed.
Evidence: On a 0.2 MB feed with 12 partitions it reached 0.31 GB of disk and was stopped at the disk limit, so there is no earlier CPU figure for a larger feed.
Fix: A join of streams keeps one store per partition instead of four; stores no longer reserve disk or keep a row total, so progress reports lack that total. Existing checkpoints keep their format.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 664 -> 529 s, shuffle 0.10 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1007 -> 649 s, shuffle 0.52 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 645 -> 525 s, shuffle 0.10 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -11,15 +11,23 @@ from loanstrata.session import is_local, with_defaults
 from loanstrata.sources.batches import BatchStore
 from loanstrata.sources.storage import escape_glob
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
     """Keep state on disk. Its partitions are never merged, so a single machine gets just one per core."""
     settings = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
+        _PROVIDER: _ROCKS_DB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Each store would reserve megabytes of disk, however little it holds.
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+        # The total of state rows in the progress reports costs a lookup before every write.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
+    if spark.conf.get(_PROVIDER, _ROCKS_DB) == _ROCKS_DB:
+        # A join of streams then needs one store in each partition instead of four.
+        settings["spark.sql.streaming.join.stateFormatVersion"] = "3"
     if is_local(spark):
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     return settings

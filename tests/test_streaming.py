@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from loanstrata.models.default_model import with_default_probability
 from loanstrata.models.features import FEATURES
 from loanstrata.models.linear import INTERCEPT, LinearModel
+from loanstrata.session import with_defaults
 from loanstrata.sources.batches import BatchStore
 from loanstrata.sources.tables import read_bronze, read_feed, read_state_regions
 from loanstrata.streaming.dashboards import LiveGradeKpis, WeeklyRegionArrears
@@ -23,6 +24,11 @@ from tests import odd_tables
 from tests.support import assert_same_table, message, rows_of, sql_table, stopped_before_commit
 
 MODEL = LinearModel({**dict.fromkeys(FEATURES, 0.25), INTERCEPT: -1.0}, training_rows=0)
+STATE_IN_MEMORY = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    )
+}
 
 
 @pytest.fixture(scope="module")
@@ -102,3 +108,22 @@ def test_a_checkpoint_that_does_not_belong_to_the_tables_is_refused(spark, tmp_p
     job.store.commit()
     with pytest.raises(StreamingQueryException, match="is at batch 0, but its tables at 2"):
         job.catch_up(read_feed_stream(spark, str(tmp_path / "feed.parquet")))
+
+
+def link_arrears(spark, folder: Path, messages: list[dict]):
+    """The pairs that one batch of messages gives, and Spark's report on the state of the join."""
+    odd_tables.write_rows(folder / "feed.parquet", "loan_updates", messages)
+    job = ArrearsToDefault(spark, str(folder / "job"))
+    query = job.start(read_feed_stream(spark, str(folder / "feed.parquet")))
+    query.awaitTermination()
+    [join] = [state for state in query.lastProgress.stateOperators if state.operatorName == "symmetricHashJoin"]
+    return rows_of(job.read()), join
+
+
+@pytest.mark.parametrize(("settings", "stores"), [({}, 1), (STATE_IN_MEMORY, 4)], ids=["on disk", "in memory"])
+def test_a_join_of_streams_opens_as_few_stores_as_its_provider_allows(spark, tmp_path, settings, stores):
+    warning = message(1, "2019-01-01", loan_status="In Grace Period")
+    with with_defaults(spark, settings):
+        pairs, join = link_arrears(spark, tmp_path, [warning, message(2, "2019-01-31", loan_status="Default")])
+    assert pairs == [(1, 2, "1", 30)]
+    assert join.numStateStoreInstances == stores * join.numShufflePartitions
