stream_arrears_to_default: hold fewer copies of each message in the join

Symptom: Over half of the job's CPU went into writing and probing the state of the join between warnings and defaults.
Evidence: Each default was copied to all 16 salts, so 23,475 messages of a 22 MB feed became 258,685 join rows; that stage took about 5 of 8.3 JVM CPU seconds.
Fix: The 16 salts form a 4 by 4 square in which a warning takes a row and a default a column, which is less state while there are under four warnings per default. The join key changes, so a running job needs a new folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 664 -> 529 s, shuffle 0.10 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1007 -> 649 s, shuffle 0.52 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 645 -> 525 s, shuffle 0.10 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,5 +1,7 @@
 """Jobs that watch the feed for defaults."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,31 +69,35 @@ class DefaultAlerts(CommittingJob):
 class ArrearsToDefault(AppendingJob):
     """Pairs each early warning with the default reports of the same loan that follow within `days`.
 
-    The streams are joined on the loan and a salt. A warning takes one salt by its message number, and the
-    rarer default takes all of them, so even a burst on one loan is spread over `salts` tasks. That number must
-    stay the same for the life of the job's folder.
+    The streams are joined on the loan and a salt, so even a burst on one loan is spread over `salts` tasks.
+    The salts form a square. By its message number a warning takes one row of it and a default one column: each
+    pair meets exactly once, and the join remembers a message only as often as the square is wide. The number
+    of salts must stay the same for the life of the job's folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str, days: int = 180, salts: int = 16) -> None:
         super().__init__(spark, folder)
         self._reach = days * MICROS_PER_DAY
-        self._salts = salts
+        self._width = math.ceil(math.sqrt(salts))
 
     def transform(self, feed: DataFrame) -> DataFrame:
         messages, moment = _statuses(feed, "reported_at", "update_id"), F.col("reported_at")
-        salt = F.pmod(F.hash("update_id"), F.lit(self._salts))
-        warnings = once_each(messages.where(F.col("status").isin(*EARLY_WARNING_STATUSES)), "update_id").select(
-            "id", F.col("update_id").alias("warning_id"), moment.alias("warned_at"), salt.alias("salt")
+        own = F.pmod(F.hash("update_id"), F.lit(self._width))
+        every = F.explode(F.sequence(F.lit(0), F.lit(self._width - 1)))
+        warnings = (
+            once_each(messages.where(F.col("status").isin(*EARLY_WARNING_STATUSES)), "update_id")
+            .withColumns({"salt_row": own, "salt_column": every})
+            .select("id", "salt_row", "salt_column", F.col("update_id").alias("warning_id"), moment.alias("warned_at"))
         )
         defaults = (
             once_each(messages.where("defaulted"), "update_id")
-            .select("id", F.col("update_id").alias("default_id"), moment)
-            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))))
+            .withColumns({"salt_row": every, "salt_column": own})
+            .select("id", "salt_row", "salt_column", F.col("update_id").alias("default_id"), moment)
         )
         gap = F.unix_micros(moment) - F.unix_micros("warned_at")
         whole_days = F.call_function("div", gap, F.lit(MICROS_PER_DAY)).cast("int")
         return (
-            warnings.join(defaults, ["id", "salt"])
+            warnings.join(defaults, ["id", "salt_row", "salt_column"])
             .where((gap > 0) & (gap <= self._reach))
             .select("warning_id", "default_id", "id", whole_days.alias("days_between"))
         )

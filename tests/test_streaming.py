@@ -127,3 +127,24 @@ def test_a_join_of_streams_opens_as_few_stores_as_its_provider_allows(spark, tmp
         pairs, join = link_arrears(spark, tmp_path, [warning, message(2, "2019-01-31", loan_status="Default")])
     assert pairs == [(1, 2, "1", 30)]
     assert join.numStateStoreInstances == stores * join.numShufflePartitions
+
+
+def test_the_join_remembers_few_copies_of_a_message_and_finds_each_pair_once(spark, tmp_path):
+    warnings = [message(number, "2019-01-01", loan_status="In Grace Period") for number in range(20)]
+    defaults = [message(number, "2019-01-31", loan_status="Default") for number in range(20, 40)]
+    pairs, join = link_arrears(spark, tmp_path, warnings + defaults)
+    assert sorted(pairs) == [(warning, default, "1", 30) for warning in range(20) for default in range(20, 40)]
+    assert join.numRowsUpdated == 4 * 40
+
+
+def test_copies_keyless_messages_and_times_out_of_reach_give_no_further_pairs(spark, tmp_path):
+    times = ["2018-12-31", "2019-01-01", "2019-01-01 00:00:01", "2019-06-30", "2019-06-30 00:00:01"]
+    messages = [
+        message(1, "2019-01-01", id=" 1", loan_status="Late (16-30 days) "),
+        *[message(number, moment, loan_status="Charged Off") for number, moment in enumerate(times, start=2)],
+        message(7, "2019-02-01", loan_status=None),
+        *[message(number, "2019-01-01", id=key, loan_status="In Grace Period") for number, key in [(8, None), (9, "")]],
+        *[message(number, "2019-02-01", id=key, loan_status="Default") for number, key in [(10, None), (11, " ")]],
+    ]
+    pairs, _ = link_arrears(spark, tmp_path, messages * 2)
+    assert pairs == [(1, 4, "1", 0), (1, 5, "1", 180)]
