incremental_mart_refresh: work out a batch's changes once for all tallies

Symptom: The sums, the range counts and the value counts each worked out a batch's changes anew, with their own scan of the whole book and their own join.
Evidence: A book of 1.2 million loans was scanned ten times and shuffled three times, for 16,096,390 rows read and 353 MB of shuffle.
Fix: The rows that enter and leave the book are stored once, with only the tallied columns, and feed all three tallies. For the opening book, the range counts come from the value counts just stored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1279 -> 1234 s, shuffle 0.70 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 2.97 GB, longest task 36 -> 40 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 6256 -> 5191 s, shuffle 36.98 -> 19.62 GB, spill 11.41 -> 11.41 GB, read 30.60 -> 18.57 GB, longest task 70 -> 84 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1407 -> 1284 s, shuffle 0.70 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 2.97 GB, longest task 37 -> 41 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -57,14 +57,16 @@ class LiveCreditSummary:
         amounts = [name for name in SUMMARY_AMOUNTS if name in opening.columns]
         changes = LoanBook(opening, self._store, _typed_messages).stage_changes(messages)
         changes = changes.where(has(*MANDATORY_COLUMNS)).withColumn("has_id", has("id"))
-        values = tally(changes, [], fillable).withColumn("range", leading_bits(F.col("value"), _RANGE_BITS))
+        if self._store.committed:
+            # All tallies share one join with the book. The first batch's changes are the stored book itself.
+            tallied = dict.fromkeys([*_MART_KEYS, *amounts, *fillable, "rows"])
+            changes = storage.materialize(changes.select(*tallied), "book-changes")
         steps = [
             lambda: self._store.total("sums", tally_sums(changes, _MART_KEYS, amounts), add_tallies),
-            lambda: self._store.total("ranges", values.drop("value"), add_tallies),
-            lambda: self._store.accumulate("values", values, _add_in_order),
+            lambda: self._count_values(changes, fillable),
         ]
         with with_defaults(self._spark, storage.SMALL_PAGES):
-            tallies, ranges, values = run_together(self._spark, lambda step: step(), steps)
+            tallies, (ranges, values) = run_together(self._spark, lambda step: step(), steps)
 
         is_middle = _is_middle_range(ranges, self._policy)
         counts = ranges.where(~is_middle).withColumn("value", F.col("range")).unionByName(values.where(is_middle))
@@ -86,6 +88,14 @@ class LiveCreditSummary:
         typed = LoanBook(self._opening(), self._store).read().where(has(*MANDATORY_COLUMNS))
         return apply_fills(typed, dict(self._store.latest("fills").collect()))
 
+    def _count_values(self, changes: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+        """Add the changes to the stored counts per range and per value, and return both."""
+        entries = tally(changes, [], columns).withColumn("range", leading_bits(F.col("value"), _RANGE_BITS))
+        values = self._store.accumulate("values", entries, _add_in_order)
+        # The first counts per value already sum up the whole book, so it need not be counted again.
+        added = entries if self._store.committed else values
+        return self._store.total("ranges", added.drop("value"), add_tallies), values
+
     def _opening(self) -> DataFrame:
         return storage.read_dataset(self._spark, self._opening_path, "opening book")
 

@@ -126,6 +126,36 @@ def test_one_message_reads_and_writes_a_small_part_of_the_book(spark, tmp_path):
     assert rows_of(live.mart(), "total_loans", "total_defaults") == [(size, 1)]
 
 
+@pytest.mark.parametrize(("settings", "scans"), [({}, 1), (AS_IF_LARGE, 2)], ids=["broadcast", "shuffled"])
+def test_the_tallies_of_a_batch_share_one_join_with_the_book(spark, tmp_path, settings, scans):
+    """Opening scans bronze, then the book for sums and for counts. A shuffled join first scans for hot keys."""
+    size = 100_000
+    bronze = spark.range(0, size, 1, 4).toDF("number").crossJoin(F.broadcast(bronze_of(spark, [loan()])))
+    default = feed_of(spark, [message(1, "2019-03-01", loan_status="Default")])
+    batch = default.withColumn("id", F.expr("explode(transform(sequence(1, 2000), number -> string(number)))"))
+    live = LiveCreditSummary(spark, str(tmp_path))
+
+    start, _ = records_read_and_written(spark)
+    live.open(bronze.withColumn("id", F.col("number").cast("string")).drop("number"))
+    opened, _ = records_read_and_written(spark)
+    with with_defaults(spark, settings):
+        live.apply(batch)
+    applied, _ = records_read_and_written(spark)
+    assert ((opened - start) // size, (applied - opened) // size) == (3, scans)
+    assert rows_of(live.mart(), "total_loans", "total_defaults") == [(size, 2000)]
+
+
+def test_the_live_mart_keeps_keyless_and_repeated_loans_through_empty_and_replayed_batches(spark, tmp_path):
+    opening = [loan(id=None), loan(id=" ", dti=None), *[loan(id="kept", dti=1.0)] * 20, *[loan(id="replaced")] * 30]
+    batch = [message(1, "2019-03-01", id=None), *[message(2, "2019-03-01", id="replaced", dti=10.0)] * 2]
+    live = LiveCreditSummary(spark, str(tmp_path))
+    live.open(bronze_of(spark, opening))
+    assert_rows(live.mart().select("total_loans", "total_funded", "avg_dti"), [(51, 520_000, 500 / 52)])
+    for messages in (batch, [], batch):
+        live.apply(feed_of(spark, messages))
+        assert_rows(live.mart().select("total_loans", "total_funded", "avg_dti"), [(22, 230_000, 2)])
+
+
 def test_a_burst_on_one_loan_is_spread_over_the_tasks(spark, tmp_path):
     feed = spark.range(0, 6000, 1, 16).selectExpr(
         "id AS update_id",
