@@ -18,6 +18,7 @@ from loanstrata.plans.marts import MARTS
 from loanstrata.plans.silver import SilverReport, run_silver, stored_silver
 from loanstrata.schema import MANDATORY_COLUMNS, MissingColumnsError
 from loanstrata.sources import storage
+from loanstrata.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +33,7 @@ _OPTIONAL_MEASURES = {
 }
 _FUNDED_NAMES = ("funded_amnt", "total_funded", "total_exposure")
 _DEFAULT_NAMES = ("is_default", "total_defaults")
+_TOTALS_SCHEMA = "dataset string, row_count bigint, funded double, defaults bigint"
 
 
 @dataclass(frozen=True)
@@ -84,10 +86,13 @@ def _check_source(spark: SparkSession, lake: Lake) -> None:
         log.warning("The source has no input for %s of %s", measure, mart)
 
 
-def dataset_totals(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Rows, funded amount and defaults of every dataset stored so far, to compare one refresh with another."""
+def dataset_totals(spark: SparkSession, lake: Lake, with_bronze: bool = True) -> DataFrame:
+    """Rows, funded amount and defaults of every dataset stored so far, to compare one refresh with another.
+
+    Each dataset takes a scan, so leave bronze out if only silver and the marts are compared.
+    """
     paths = {"silver": lake.silver, **{name: lake.gold(name) for name in MARTS}}
-    stored = {"bronze": stored_bronze(spark, lake)}
+    stored = {"bronze": stored_bronze(spark, lake)} if with_bronze else {}
     stored |= {name: spark.read.parquet(path) for name, path in paths.items() if storage.is_complete(spark, path)}
 
     def totals(name: str, dataset: DataFrame) -> DataFrame:
@@ -102,6 +107,8 @@ def dataset_totals(spark: SparkSession, lake: Lake) -> DataFrame:
             defaults.cast("bigint").alias("defaults"),
         )
 
+    if not stored:
+        return small_table(spark, [], _TOTALS_SCHEMA)
     return reduce(DataFrame.unionByName, [totals(name, dataset) for name, dataset in stored.items()])
 
 

@@ -18,7 +18,7 @@ from loanstrata.session import with_defaults
 from loanstrata.sources.storage import MissingDatasetError
 from loanstrata.sources.tables import small_table
 from tests.odd_tables import export_lines
-from tests.support import assert_same_table, bronze_of, loan, rows_of
+from tests.support import assert_same_table, bronze_of, loan, records_read_and_written, rows_of
 
 LOANS = [
     loan(id="87654321", title='a "q", b\nc'),
@@ -161,6 +161,16 @@ def test_good_layers_outlive_a_renamed_header_and_a_failed_write(spark, lake, tm
     assert silver.load_fills(spark, lake) == {"dti": 7.0}
 
 
+def test_totals_without_bronze_do_not_scan_it(spark, lake):
+    bronze.load_extract(bronze_of(spark, [loan(), loan(), loan(id=None), *[loan(issue_d=None)] * 100]), "extract", lake)
+    assert_same_table(dataset_totals(spark, lake, with_bronze=False), dataset_totals(spark, lake).limit(0))
+    refresh(spark, lake, layers=["silver"])
+
+    before, _ = records_read_and_written(spark)
+    assert rows_of(dataset_totals(spark, lake, with_bronze=False)) == [("silver", 3, 30_000, 0)]
+    assert records_read_and_written(spark)[0] - before == 3
+
+
 def test_a_star_has_every_month_and_keys_that_last(spark, lake):
     loans = [loan(), loan(), loan(id=None, issue_d="Apr-2015", grade=None, sub_grade="B", addr_state=None)]
     loans += [loan(grade="B", sub_grade=None), loan(grade="", sub_grade="B")]
