@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loanstrata.concurrency import run_together
 from loanstrata.operators.profiling import NullWatch
 from loanstrata.plans.lake import Lake
-from loanstrata.plans.marts import MARTS
+from loanstrata.plans.marts import MARTS, shared_totals
 from loanstrata.plans.silver import stored_silver
 from loanstrata.sources import storage
 
@@ -64,10 +64,11 @@ _OWN_NAMES = {
 def run_gold(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
     """Overwrite every mart from the stored silver layer, and return the stored marts by name.
 
-    The old marts stay in place until all the new ones are written.
+    They share one scan of silver. The old marts stay in place until all the new ones are written.
     """
     silver = stored_silver(spark, lake)
-    planned = {name: build(silver) for name, build in MARTS.items()}
+    shared = storage.materialize(shared_totals(silver), "mart-totals")
+    planned = {name: build(silver, shared) for name, build in MARTS.items()}
 
     with storage.replacing(spark, map(lake.gold, planned)) as drafts:
 

@@ -1,17 +1,19 @@
 """The four marts behind the dashboard.
 
 All cover settled loans only, volumes included, and leave out loans that lack one of the mart's
-keys. Repeated rows count each time.
+keys. Repeated rows count each time. A mart scans silver itself, unless it is also given that table's
+`shared_totals`.
 """
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanstrata.functions import measures
 from loanstrata.functions.loans import is_settled, risk_band_position, vintage_quarter
 from loanstrata.functions.nulls import has
+from loanstrata.functions.text import look_up
 from loanstrata.plans.cleaning import reads
 
 log = logging.getLogger(__name__)
@@ -19,6 +21,42 @@ log = logging.getLogger(__name__)
 MONTH_KEYS = ("issue_year", "issue_quarter", "issue_month")
 _SUMMARY_MEANS = ("loan_amnt", "int_rate", "dti", "fico_mid")
 SUMMARY_AMOUNTS = ("funded_amnt", *_SUMMARY_MEANS, "recoveries")
+_SUMMARY_INPUTS = (*MONTH_KEYS, "id", "is_default", "funded_amnt", *_SUMMARY_MEANS)
+
+# What each mart's partial totals are split by.
+_GROUPINGS = {
+    "credit_summary": (*MONTH_KEYS, "is_default"),
+    "vintage_analysis": ("issue_year", "issue_quarter", "grade"),
+    "grade_performance": ("grade", "sub_grade", "risk_band"),
+    "geo_distribution": ("addr_state", "purpose"),
+}
+
+
+def _sums(silver: DataFrame) -> list[Column]:
+    amounts = [name for name in SUMMARY_AMOUNTS if name in silver.columns]
+    return [F.count("*").alias("rows"), *measures.partial_totals(*amounts)]
+
+
+@reads(*_SUMMARY_INPUTS, optional=["recoveries", *_GROUPINGS["grade_performance"], *_GROUPINGS["geo_distribution"]])
+def shared_totals(silver: DataFrame) -> DataFrame:
+    """The partial totals of every `mart`, from one scan."""
+    keys = sorted(set().union(*_GROUPINGS.values()))
+    # Spark's grouping id has a binary digit for each key: 1 if the grouping leaves it out.
+    marts = {int("".join("0" if key in own else "1" for key in keys), 2): mart for mart, own in _GROUPINGS.items()}
+    return (
+        silver.withColumns({key: F.lit(None).cast("string") for key in keys if key not in silver.columns})
+        .where(is_settled())
+        .groupingSets(list(map(list, _GROUPINGS.values())), *keys)
+        .agg(look_up(F.grouping_id().cast("int"), marts).alias("mart"), *_sums(silver))
+    )
+
+
+def _totals(silver: DataFrame, mart: str, shared: DataFrame | None) -> DataFrame:
+    """One mart's partial totals of the settled loans, those with null keys among them."""
+    if shared is not None:
+        return shared.where(F.col("mart") == mart)
+    keys = [key for key in _GROUPINGS[mart] if key in silver.columns]
+    return silver.where(is_settled()).groupBy(keys).agg(*_sums(silver))
 
 
 def _with_null_keys(silver: DataFrame, mart: str, *keys: str) -> DataFrame:
@@ -29,12 +67,10 @@ def _with_null_keys(silver: DataFrame, mart: str, *keys: str) -> DataFrame:
     return silver.withColumns({name: F.lit(None).cast("string") for name in absent})
 
 
-@reads(*MONTH_KEYS, "id", "is_default", "funded_amnt", *_SUMMARY_MEANS, optional=["recoveries"])
-def credit_summary(silver: DataFrame) -> DataFrame:
+@reads(*_SUMMARY_INPUTS, optional=["recoveries"])
+def credit_summary(silver: DataFrame, shared: DataFrame | None = None) -> DataFrame:
     """Volume, pricing, defaults and recoveries per month of issue, in calendar order."""
-    amounts = [name for name in SUMMARY_AMOUNTS if name in silver.columns]
-    totals = silver.where(is_settled()).groupBy(*MONTH_KEYS, "is_default").agg(*measures.partial_totals(*amounts))
-    return credit_summary_of_totals(totals)
+    return credit_summary_of_totals(_totals(silver, "credit_summary", shared))
 
 
 def credit_summary_of_totals(totals: DataFrame) -> DataFrame:
@@ -52,13 +88,12 @@ def credit_summary_of_totals(totals: DataFrame) -> DataFrame:
 
 
 @reads("grade", "id", "is_default", *measures.HEADLINE_AMOUNTS, optional=["issue_year", "issue_quarter"])
-def vintage_analysis(silver: DataFrame) -> DataFrame:
+def vintage_analysis(silver: DataFrame, shared: DataFrame | None = None) -> DataFrame:
     """Size, exposure, pricing and default rate of each cohort: a quarter of issue and a grade."""
+    keyed = _with_null_keys(silver, "vintage_analysis", "issue_year", "issue_quarter")
     return (
-        _with_null_keys(silver, "vintage_analysis", "issue_year", "issue_quarter")
-        .where(has("is_default", "issue_year", "issue_quarter", "grade"))
-        .groupBy("issue_year", "issue_quarter", "grade")
-        .agg(*measures.partial_totals(*measures.HEADLINE_AMOUNTS))
+        _totals(keyed, "vintage_analysis", shared)
+        .where(has("issue_year", "issue_quarter", "grade"))
         .groupBy("issue_year", "issue_quarter", vintage_quarter(), "grade")
         .agg(
             measures.loan_count().alias("cohort_size"),
@@ -74,18 +109,13 @@ def vintage_analysis(silver: DataFrame) -> DataFrame:
 
 
 @reads("grade", "sub_grade", "id", "is_default", "funded_amnt", *_SUMMARY_MEANS, optional=["risk_band"])
-def grade_performance(silver: DataFrame) -> DataFrame:
+def grade_performance(silver: DataFrame, shared: DataFrame | None = None) -> DataFrame:
     """Risk per grade and sub-grade, with the sub-grade's most common credit score band.
 
     That band is chosen over all of the sub-grade's loans, even those filed under another grade or
     none. A tie goes to the worse band.
     """
-    bands = ["risk_band"] if "risk_band" in silver.columns else []
-    totals = (
-        silver.where(has("is_default", "sub_grade"))
-        .groupBy("grade", "sub_grade", *bands)
-        .agg(F.count("*").alias("rows"), *measures.partial_totals("funded_amnt", *_SUMMARY_MEANS))
-    )
+    totals = _totals(silver, "grade_performance", shared).where(has("sub_grade"))
     figures = [
         measures.loan_count().alias("loan_count"),
         measures.default_count().alias("total_defaults"),
@@ -93,7 +123,7 @@ def grade_performance(silver: DataFrame) -> DataFrame:
         measures.total("funded_amnt").alias("total_exposure"),
         measures.default_rate().alias("default_rate"),
     ]
-    if bands:
+    if "risk_band" in silver.columns:
         band, sub_grade = F.col("risk_band"), Window.partitionBy("sub_grade")
         same_band = sub_grade.orderBy(band).rangeBetween(Window.currentRow, Window.currentRow)
         dominant = measures.most_frequent(band, F.col("band_rows"), risk_band_position(band))
@@ -104,9 +134,9 @@ def grade_performance(silver: DataFrame) -> DataFrame:
 
 
 @reads("id", "is_default", *measures.HEADLINE_AMOUNTS, optional=["addr_state", "purpose"])
-def geo_distribution(silver: DataFrame) -> DataFrame:
+def geo_distribution(silver: DataFrame, shared: DataFrame | None = None) -> DataFrame:
     """Volume, pricing, default rate and most common purpose per state, the largest state first."""
-    purposes = ["purpose"] if "purpose" in silver.columns else []
+    keyed = _with_null_keys(silver, "geo_distribution", "addr_state")
     figures = [
         measures.loan_count().alias("loan_count"),
         measures.total("funded_amnt").alias("total_funded"),
@@ -115,14 +145,12 @@ def geo_distribution(silver: DataFrame) -> DataFrame:
         measures.default_count().alias("total_defaults"),
         measures.default_rate().alias("default_rate"),
     ]
-    if purposes:
+    if "purpose" in silver.columns:
         purpose = F.col("purpose")
         figures.append(measures.most_frequent(purpose, F.col("rows"), purpose).alias("dominant_purpose"))
     return (
-        _with_null_keys(silver, "geo_distribution", "addr_state")
-        .where(has("is_default", "addr_state"))
-        .groupBy("addr_state", *purposes)
-        .agg(F.count("*").alias("rows"), *measures.partial_totals(*measures.HEADLINE_AMOUNTS))
+        _totals(keyed, "geo_distribution", shared)
+        .where(has("addr_state"))
         .groupBy("addr_state")
         .agg(*figures)
         .orderBy(F.desc("loan_count"), "addr_state")

@@ -15,7 +15,7 @@ from loanstrata.plans.refresh import column_inventory, dataset_totals, refresh
 from loanstrata.quality.export_checks import control_totals
 from loanstrata.schema import BRONZE_COLUMNS, MissingColumnsError
 from loanstrata.session import with_defaults
-from loanstrata.sources.storage import MissingDatasetError
+from loanstrata.sources.storage import MissingDatasetError, write_dataset
 from loanstrata.sources.tables import small_table
 from tests.odd_tables import export_lines
 from tests.support import assert_same_table, bronze_of, loan, records_read_and_written, rows_of
@@ -171,6 +171,38 @@ def test_totals_without_bronze_do_not_scan_it(spark, lake):
     assert records_read_and_written(spark)[0] - before == 3
 
 
+def test_the_marts_share_one_scan_of_silver(spark, lake, silver_with):
+    size = 10_000
+    write_dataset(silver_with("id", [(str(number),) for number in range(size)]), lake.silver)
+    before, _ = records_read_and_written(spark)
+    marts = gold.run_gold(spark, lake)
+    assert (records_read_and_written(spark)[0] - before) // size == 1
+    assert rows_of(gold.combine_marts(marts), "loans") == [(size,)] * len(MARTS)
+
+
+def test_a_null_key_keeps_a_loan_only_from_the_marts_that_need_it(spark, lake, silver_with):
+    rows = [
+        *[("1", 0, "B", "B2", "CA", None)] * 2,
+        (None, 1, "B", "B2", "CA", "car"),
+        ("2", 0, None, "B2", None, None),
+        ("3", 1, None, None, None, "house"),
+        ("4", None, "C", "C1", "NY", "car"),
+    ]
+    loans = write_dataset(silver_with("id is_default grade sub_grade addr_state purpose", rows), lake.silver)
+    marts = gold.run_gold(spark, lake)
+    assert rows_of(gold.combine_marts(marts), "mart", "key_1", "loans", "total_defaults", "funded", "dominant") == [
+        ("credit_summary", "2015", 4, 2, 50_000, None),
+        ("geo_distribution", "CA", 2, 1, 30_000, "car"),
+        ("grade_performance", "B", 2, 1, 30_000, "Good (690–719)"),
+        ("vintage_analysis", "2015-Q1", 2, 1, 30_000, None),
+    ]
+    for name, build in MARTS.items():
+        assert_same_table(marts[name], build(loans))
+
+    write_dataset(silver_with("id", []), lake.silver)
+    assert rows_of(gold.combine_marts(gold.run_gold(spark, lake))) == []
+
+
 def test_a_star_has_every_month_and_keys_that_last(spark, lake):
     loans = [loan(), loan(), loan(id=None, issue_d="Apr-2015", grade=None, sub_grade="B", addr_state=None)]
     loans += [loan(grade="B", sub_grade=None), loan(grade="", sub_grade="B")]
